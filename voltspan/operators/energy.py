@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from voltspan.functions.battery import CHARGE, DISCHARGE, soc_in_range
+from voltspan.functions.battery import CHARGE, DISCHARGE, direction, soc_in_range
 from voltspan.functions.columns import derive, named
 from voltspan.functions.times import HOUR_S
 from voltspan.operators.quantiles import median_of, ranked_values
+from voltspan.operators.readings import usable
 from voltspan.operators.runs import assign_sessions, sign_runs
 from voltspan.operators.sessions import BATCH_RULE
 from voltspan.operators.timeline import Timeline
@@ -58,3 +59,23 @@ def pack_capacity(flows: DataFrame, min_gain: float = MIN_SOC_GAIN) -> DataFrame
         .groupBy("vehicle_id")
         .agg(*named(charges="sum(copies)", capacity_ah=median_of("estimate_ah")))
     )
+
+
+def approx_current_quantiles(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
+    """Typical and peak absolute current per vehicle and direction, from mergeable sketches.
+
+    Each quantile is a value that occurs, at most about ``1 / accuracy`` of the rows from its rank.
+    """
+    quantiles = f"percentile_approx(abs(current_a), array(0.5, 0.95, 0.99), {accuracy})"
+    return (
+        usable(readings)
+        .groupBy("vehicle_id", *named(sign=direction()))
+        .agg(
+            *named(
+                reading_count="count(*)",
+                p50_a=f"{quantiles}[0]",
+                p95_a=f"{quantiles}[1]",
+                p99_a=f"{quantiles}[2]",
+            )
+        )
+    )

@@ -11,3 +11,4 @@ from voltspan.functions.times import DateRange
 
 # The days that the standard completeness and session reports cover.
 REPORT_DAYS = DateRange(date(2015, 5, 5), date(2015, 5, 7))
+MIDDLE_DAY = DateRange(date(2015, 5, 6), date(2015, 5, 6))

@@ -38,7 +38,7 @@ SESSION_MEASURES = """session_type, start_ts, end_ts,
     start_soc, end_soc, end_soc - start_soc AS soc_delta"""
 
 VALID_WRITES = """(
-    SELECT DISTINCT * FROM session_log
+    SELECT DISTINCT ON (put_id) * FROM session_log
     WHERE start_ts IS NOT NULL AND end_ts IS NOT NULL AND isfinite(start_soc) AND isfinite(end_soc))"""
 
 
@@ -133,3 +133,61 @@ def detected(histories: str, bound: int, gap_s: int | None = None) -> str:
 def closed(histories: str, gap_s: int = 1800) -> str:
     """The ended sessions under the streaming rule."""
     return f"(SELECT * FROM {detected(histories, 5, gap_s)} WHERE ended_by IS NOT NULL)"
+
+
+def to_double(text: str, exponent: str = "([eE][+-]?[0-9]+)?") -> str:
+    pattern = rf"[+-]?[0-9]+(\.[0-9]+)?{exponent}"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS DOUBLE) END"
+
+
+def to_int(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN try_cast({text} AS INT) END"
+
+
+def to_time(text: str) -> str:
+    pattern = "[0-9]{4}/[0-9]{1,2}/[0-9]{1,2} [0-9]{1,2}:[0-5][0-9]:[0-5][0-9]"
+    return f"""CASE WHEN regexp_full_match({text}, '{pattern}') AND NOT starts_with({text}, '0000')
+        THEN try_strptime({text}, '%Y/%m/%d %H:%M:%S') END"""
+
+
+PARSED_LINES = f"""(
+    SELECT *, CASE WHEN len(f) < 25 THEN 'fields'
+                   WHEN vehicle_id = '' THEN 'id'
+                   WHEN ts IS NULL THEN 'time'
+                   WHEN current_a IS NULL OR NOT isfinite(current_a) THEN 'current'
+                   WHEN soc IS NULL OR NOT isfinite(soc) THEN 'soc' END AS reason,
+           CASE WHEN current_a < 0 THEN -1 ELSE 1 END AS sign
+    FROM (SELECT *, f[1] AS vehicle_id,
+                 {to_time("f[23] || '/' || f[24] || '/' || f[25] || ' ' || string_split(f[21], ' ')[2]")} AS ts,
+                 {to_double("f[3]")} AS current_a, {to_double("f[4]")} AS soc,
+                 {to_int("f[13]")} AS temp_max, {to_int("f[16]")} AS temp_min
+          FROM (SELECT *, string_split(line_text, ',') AS f FROM telemetry_lines)))"""
+
+ACCEPTED_LINES = f"(SELECT * EXCLUDE (f, line_text) FROM {PARSED_LINES} WHERE reason IS NULL)"
+
+DELIVERED_HISTORIES = numbered(
+    f"""(SELECT * FROM {ACCEPTED_LINES}
+         QUALIFY NOT coalesce(ts < max(ts) OVER (PARTITION BY vehicle_id ORDER BY arrived_at
+             RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING), false))""",
+    order="ts, arrived_at, current_a, soc, temp_max NULLS FIRST, temp_min NULLS FIRST",
+)
+
+BATCH_JOB_SESSIONS = upserted(
+    detected(numbered(ACCEPTED_LINES, IN_REPORT_DAYS, "ts, current_a, soc"), 4), "session_no"
+)
+STREAM_JOB_SESSIONS = upserted(closed(DELIVERED_HISTORIES), "session_no")
+
+CURRENT_ROWS = """(
+    SELECT row_key,
+           arg_max(cell_value, written_at) FILTER (qualifier = 'ID') AS id_text,
+           arg_max(cell_value, written_at) FILTER (qualifier = 'TYPE') AS type_text,
+           arg_max(cell_value, written_at) FILTER (qualifier = 'STARTTIME') AS start_time,
+           arg_max(cell_value, written_at) FILTER (qualifier = 'ENDTIME') AS end_time,
+           arg_max(cell_value, written_at) FILTER (qualifier = 'DURATION') AS duration_text,
+           arg_max(cell_value, written_at) FILTER (qualifier = 'STARTSOC') AS start_soc,
+           arg_max(cell_value, written_at) FILTER (qualifier = 'ENDSOC') AS end_soc,
+           arg_max(cell_value, written_at) FILTER (qualifier = 'DIFFERENCESOC') AS difference_soc,
+           arg_max(cell_value, written_at) FILTER (qualifier = 'MAXTEMPERATURE') AS max_temperature,
+           arg_max(cell_value, written_at) FILTER (qualifier = 'MINTEMPERATURE') AS min_temperature,
+           max(written_at) AS last_written_at, count(*) - count(DISTINCT qualifier) AS superseded_cells
+    FROM session_store WHERE family = 'data' GROUP BY row_key)"""

@@ -1,0 +1,140 @@
+"""All-or-nothing Parquet writes that are safe to repeat.
+
+Each write goes to a new folder under ``data/``. It counts once an empty marker under ``commits/``
+names it, so readers never see half a write and nothing is ever overwritten. A write whose id is
+already marked is skipped, which is what makes a replayed micro-batch harmless.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from voltspan.workspace import Folder
+
+
+@dataclass(frozen=True, order=True)
+class Commit:
+    """A finished write that stands for the writes numbered ``first`` through ``last``."""
+
+    last: int
+    first: int
+    write_id: str
+    folder: str
+
+    @property
+    def marker(self) -> str:
+        return f"{self.first:010d}.{self.last:010d}.{self.write_id}.{self.folder}"
+
+    @classmethod
+    def from_marker(cls, marker: str) -> Commit:
+        first, last, write_id, folder = marker.split(".")
+        return cls(int(last), int(first), write_id, folder)
+
+    def replaces(self, other: Commit) -> bool:
+        """Whether this covers the other's range; of two equal merges the later name counts."""
+        if (self.first, self.last) == (other.first, other.last):
+            return self.first < self.last and self > other
+        return self.first <= other.first and other.last <= self.last
+
+
+class CommitLog:
+    """The ordered writes under one path."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._data = Folder(spark, f"{path}/data")
+        self._markers = Folder(spark, f"{path}/commits")
+        self._made_here: set[Commit] = set()
+
+    def _all(self) -> list[Commit]:
+        return sorted(map(Commit.from_marker, self._markers.names()))
+
+    def live(self) -> list[Commit]:
+        """The commits that no other has replaced, oldest first."""
+        commits = self._all()
+        merges = [commit for commit in commits if commit.first < commit.last]
+        return [commit for commit in commits if not any(m.replaces(commit) for m in merges)]
+
+    def find(self, write_id: str) -> Commit | None:
+        return next((commit for commit in self._all() if commit.write_id == write_id), None)
+
+    def path_of(self, commit: Commit) -> str:
+        return self._data.child(commit.folder)
+
+    def append(self, rows: DataFrame, write_id: str, partition_by: Sequence[str] = ()) -> Commit:
+        """Add the rows after all earlier writes, unless this write was made before."""
+        if done := self.find(write_id):
+            return done
+        folder = self._write(rows, write_id, partition_by)
+        number = max((commit.last for commit in self._all()), default=0) + 1
+        return self._mark(Commit(number, number, write_id, folder))
+
+    def replace(self, rows: DataFrame, write_id: str, first: int, last: int) -> Commit:
+        """Let the rows stand for a range of writes.
+
+        Of the commits that this object made, those replaced by an earlier call are removed now.
+        The ones just replaced stay until the next call, for readers that are still at work.
+        """
+        obsolete = self._made_here.difference(self.live())
+        commit = self._mark(Commit(last, first, write_id, self._write(rows, write_id)))
+        for old in obsolete:
+            self._markers.remove(old.marker)
+            self._data.remove(old.folder)
+        self._made_here -= obsolete
+        return commit
+
+    def _write(self, rows: DataFrame, write_id: str, partition_by: Sequence[str] = ()) -> str:
+        if not re.fullmatch(r"[A-Za-z0-9_-]+", write_id):
+            raise ValueError(f"A write id holds only letters, digits, _ and -, unlike {write_id!r}")
+        folder = uuid.uuid4().hex
+        rows.write.parquet(self._data.child(folder), partitionBy=list(partition_by) or None)
+        return folder
+
+    def _mark(self, commit: Commit) -> Commit:
+        self._markers.touch(commit.marker)
+        self._made_here.add(commit)
+        return commit
+
+
+class AppendOnlyTable:
+    """A table that only gains rows, each write exactly once. Subclasses declare ``schema``."""
+
+    schema: str
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._log = CommitLog(spark, path)
+
+    def append(self, rows: DataFrame, write_id: str) -> None:
+        self._log.append(rows.to(StructType.fromDDL(self.schema)), write_id)
+
+    def read(self) -> DataFrame:
+        folders = map(self._log.path_of, self._log.live())
+        return self._spark.read.schema(self.schema).parquet(*folders)
+
+
+class Snapshots:
+    """A table that each step of a long-running job computes anew from the step before."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._log = CommitLog(spark, path)
+
+    def current(self) -> DataFrame | None:
+        """The newest snapshot, or ``None`` before the first step."""
+        commits = self._log.live()
+        return self._spark.read.parquet(self._log.path_of(commits[-1])) if commits else None
+
+    def advance(self, step_id: str, step: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+        """Store ``step(current snapshot)``. A repeat of the newest step gets its stored result."""
+        if done := self._log.find(step_id):
+            return self._spark.read.parquet(self._log.path_of(done))
+        rows = step(self.current())
+        number = max((commit.last for commit in self._log.live()), default=0) + 1
+        commit = self._log.replace(rows, step_id, first=1, last=number)
+        return self._spark.read.schema(rows.schema).parquet(self._log.path_of(commit))

@@ -62,9 +62,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folders[root]}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return a scan of it."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return a scan of it. An existing path is an error."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Cut lineage: compute ``rows`` once into a scratch table and return a scan of it."""
+    return save(rows, scratch_path(rows.sparkSession, purpose))
