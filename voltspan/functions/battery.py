@@ -12,6 +12,9 @@ SAMPLES_PER_DAY = DAY_S // SAMPLE_INTERVAL_S
 PROBE_FLOOR = -40
 PROBE_CEILING = 100
 
+# A current sensor that reads the end of its scale is faulty.
+CURRENT_SCALE_A = 1_000
+
 
 def is_finite(value: str) -> str:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
@@ -40,6 +43,10 @@ def probe_works(temperature: str) -> str:
     return f"({temperature} > {PROBE_FLOOR} AND {temperature} <= {PROBE_CEILING})"
 
 
+def current_works(current: str = "current_a") -> str:
+    return f"(abs({current}) < {CURRENT_SCALE_A})"
+
+
 def row_key(vehicle_id: str = "vehicle_id", start_ts: str = "start_ts") -> str:
     """The key of a stored session. The session's type is no part of it."""
     return f"concat({vehicle_id}, ' ', {format_time(start_ts)})"

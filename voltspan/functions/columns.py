@@ -1,4 +1,4 @@
-"""Keyword shorthands for naming Spark SQL expressions."""
+"""Small shorthands for writing Spark SQL expressions."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +12,8 @@ def named(**expressions: str) -> list[Column]:
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns, each given as ``name="expression"``."""
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def clamp(value: str, low: str | float, high: str | float) -> str:
+    """A non-null value, limited to the range from ``low`` through ``high``."""
+    return f"least(greatest({value}, {low}), {high})"

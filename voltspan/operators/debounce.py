@@ -16,7 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from voltspan.functions.columns import derive, named
+from voltspan.functions.columns import clamp, derive, named
 from voltspan.operators.timeline import BLOCK, Timeline, running_count, running_sum, window_spec
 
 _UNIT_ORDER = ("_row", "_unit_no")
@@ -31,7 +31,7 @@ def debounce(timeline: Timeline, bound: int | str, steps: str = "sign") -> Timel
     # However the counter stood, this many steps leave it saturated and confirmed.
     reach = f"(2 * {bound} + 1)"
     units = (
-        timeline.derive(_steps=f"INT({_clamp(steps, f'-{reach}', reach)})")
+        timeline.derive(_steps=f"INT({clamp(steps, f'-{reach}', reach)})")
         .scan_blocks(_row=running_count(), _level=running_sum("_steps"))
         .derive(_unit="INT(signum(_steps))", _units="greatest(abs(_steps), 1)")
         .derive(_unit_no="explode(sequence(1, _units))")
@@ -46,10 +46,6 @@ def debounce(timeline: Timeline, bound: int | str, steps: str = "sign") -> Timel
     return Timeline(units.keys, ("_row",), whole, split)
 
 
-def _clamp(value: str, low: str, high: str) -> str:
-    return f"least(greatest({value}, {low}), {high})"
-
-
 def _look_back(units: DataFrame, partition: Sequence[str]) -> DataFrame:
     """Add the way that the last step through the same gate went. Zero steps pass no gate."""
     same_gate = window_spec([*partition, "IF(_unit = 0, NULL, _gate)"], _UNIT_ORDER)
@@ -87,7 +83,7 @@ def _entry_counters(blocks: Timeline, bound: int | str) -> DataFrame:
         low=f"-{bound} + sum({_counter_move(f'(-{bound})')})",
         high=f"{bound} + sum({_counter_move(str(bound))})",
     )
-    leave = _clamp("element_at(entries, -1) + effect.net", "effect.low", "effect.high")
+    leave = clamp("element_at(entries, -1) + effect.net", "effect.low", "effect.high")
     chains = effects.groupBy(*blocks.keys).agg(
         *named(effects=f"sort_array(collect_list(struct({BLOCK}, net, low, high)))")
     )

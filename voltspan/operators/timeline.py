@@ -66,6 +66,10 @@ def _running(before: bool) -> str:
     return _BEFORE_THIS_ROW if before else _THROUGH_THIS_ROW
 
 
+def _last(rows: int) -> str:
+    return f"ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW"
+
+
 def running_sum(value: str) -> Scan:
     """The sum of a non-null value through this row."""
     merge = "{local} + coalesce({carry}, 0)"
@@ -107,7 +111,7 @@ def total(value: str) -> Scan:
 
 def recent_sum(value: str, rows: int) -> Scan:
     """The sum over the last ``rows`` rows. For :meth:`Timeline.scan_blocks` only."""
-    return Scan(value, "sum({value})", f"ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW")
+    return Scan(value, "sum({value})", _last(rows))
 
 
 def window_spec(partition: Sequence[str], order: Sequence[str]) -> str:
@@ -199,6 +203,21 @@ class Timeline:
         split = _apply(self.split, window_spec(self.block_keys, self.order), scans)
         return replace(self, whole=whole, split=split)
 
+    def recent(self, name: str, value: str, rows: int) -> Timeline:
+        """Add an array of the last ``rows`` values through this row, which must not be null."""
+        local = self.scan_blocks(**{name: Scan(value, "collect_list({value})", _last(rows))})
+        if local.split is None:
+            return local
+
+        def newest(values: str) -> str:
+            return f"reverse(slice(reverse({values}), 1, {rows}))"
+
+        earlier = f"{window_spec(self.keys, [BLOCK])} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING"
+        tails = local.summarize_blocks(_carry=f"max_by({name}, struct({', '.join(self.order)}))")
+        carried = derive(tails, _carry=newest(f"flatten(collect_list(_carry) OVER ({earlier}))"))
+        split = derive(local.join_blocks(carried), **{name: newest(f"_carry || {name}")})
+        return replace(local, split=split.drop("_carry"))
+
     def collapse(self, stretch: str, **aggregates: str) -> Timeline:
         """One row per stretch of neighbours, given a column that numbers the stretches in order."""
         columns = named(**aggregates)
