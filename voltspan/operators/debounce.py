@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from voltspan.functions.columns import clamp, derive, named
-from voltspan.operators.timeline import BLOCK, Timeline, running_count, running_sum, window_spec
+from voltspan.operators.timeline import BLOCK, Timeline, latest, running_count, running_sum, window_spec
 
 _UNIT_ORDER = ("_row", "_unit_no")
 
@@ -25,24 +25,23 @@ _UNIT_ORDER = ("_row", "_unit_no")
 def debounce(timeline: Timeline, bound: int | str, steps: str = "sign") -> Timeline:
     """Add ``counter``, its value after the row, and ``confirmed``: -1, 1 or null.
 
-    ``steps`` is the signed number of readings that a row stands for, so a row can be a whole run.
-    ``bound`` is a number or a key column.
+    ``steps`` is the signed number of readings that a row stands for, so a row can be a whole run;
+    ``lead_in`` tells how many of them it takes to reach the clamp. ``bound`` is a number or a key.
     """
     # However the counter stood, this many steps leave it saturated and confirmed.
     reach = f"(2 * {bound} + 1)"
     units = (
         timeline.derive(_steps=f"INT({clamp(steps, f'-{reach}', reach)})")
         .scan_blocks(_row=running_count(), _level=running_sum("_steps"))
-        .derive(_unit="INT(signum(_steps))", _units="greatest(abs(_steps), 1)")
-        .derive(_unit_no="explode(sequence(1, _units))")
+        .derive(_unit=clamp("_steps", -1, 1), _unit_no="explode(sequence(1, greatest(abs(_steps), 1)))")
         .derive(_gate=f"_level - _steps + _unit * (_unit_no - {bound}) - IF(_unit = 1, 1, 0)")
     )
-    whole = _count(_look_back(units.whole, units.keys), units.keys, entry="0")
+    whole = _count(_look_back(units.whole, units.keys), units.keys, bound, entry="0")
     if units.split is None:
         return Timeline(units.keys, ("_row",), whole)
     blocks = Timeline(units.keys, _UNIT_ORDER, whole, _look_back(units.split, units.block_keys))
     entered = blocks.join_blocks(_entry_counters(blocks, bound))
-    split = _count(entered, units.block_keys, entry="_entry").drop("_entry")
+    split = _count(entered, units.block_keys, bound, entry="_entry").drop("_entry")
     return Timeline(units.keys, ("_row",), whole, split)
 
 
@@ -61,15 +60,16 @@ def _counter_move(entry: str) -> str:
     return f"IF({_confirms(entry)}, 0, _unit)"
 
 
-def _count(units: DataFrame, partition: Sequence[str], entry: str) -> DataFrame:
-    so_far = f"{window_spec(partition, _UNIT_ORDER)} ROWS UNBOUNDED PRECEDING"
-    judged = derive(
-        units,
+def _count(units: DataFrame, partition: Sequence[str], bound: int | str, entry: str) -> DataFrame:
+    """Go back to one row per input row, which confirms if its last step does."""
+    slack_after = f"IF({_confirms(entry)}, _level - _unit * {bound}, NULL)"
+    slack = f"coalesce({latest(slack_after, before=True).over(window_spec(partition, ['_row']))}, -{entry})"
+    return derive(
+        units.where("_unit_no >= abs(_steps)"),
         confirmed=f"IF({_confirms(entry)}, _unit, NULL)",
-        counter=f"INT({entry} + sum({_counter_move(entry)}) OVER ({so_far}))",
+        counter=f"INT({clamp(f'_level - {slack}', f'-{bound}', bound)})",
+        lead_in=f"INT({bound} - _unit * (_level - _steps - {slack}))",
     )
-    working_columns = ("_steps", "_level", "_unit", "_units", "_unit_no", "_gate", "_gate_was")
-    return judged.where("_unit_no = _units").drop(*working_columns)
 
 
 def _entry_counters(blocks: Timeline, bound: int | str) -> DataFrame:

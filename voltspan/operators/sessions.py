@@ -28,11 +28,13 @@ from voltspan.operators.debounce import debounce
 from voltspan.operators.timeline import (
     Timeline,
     following,
+    further,
     latest,
     previous,
-    recent_sum,
+    running_count,
     running_sum,
 )
+from voltspan.schemas import TEMPERATURE_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -67,59 +69,69 @@ _SAVED_TYPE = (
     f"STRUCT<sessions: BIGINT, opening: {_READING_TYPE}, counter: INT, anchor: {_READING_TYPE}, "
     "drive: STRUCT<ts: TIMESTAMP_NTZ, soc: DOUBLE>>"
 )
-_OWN_DRIVE = f"coalesce(saved.drive, IF(sign = {DISCHARGE}, struct(ts, soc), NULL))"
+_OWN_DRIVE = f"""coalesce(saved.drive,
+    IF(sign = {DISCHARGE}, struct(coalesce(last_ts, ts) AS ts, coalesce(last_soc, soc) AS soc), NULL))"""
 
 IS_OPEN = "ended_by IS NULL"
 
 
-def mark_cuts(readings: Timeline, rule: SessionRule) -> Timeline:
-    """Flag the readings that fire a transition (``turns``) or a parking cut (``parks``).
+def condense(readings: Timeline, rule: SessionRule) -> Timeline:
+    """Reduce readings to *stretches*: neighbours between which the rule sees no difference.
 
-    Each also gets its run's ``anchor`` and ``drive``, the previous non-negative reading. Readings
-    that can affect no session are left out.
+    A stretch has the columns of its first reading, a ``length``, the ``last_ts`` and ``last_soc``
+    (null for a final single reading) and the ``seqs`` of those readings that could confirm first.
+    This is the only pass over all readings. It needs nothing from other blocks, because the first
+    and the last row of each are stretches of their own.
     """
-    if "saved" not in readings.whole.columns:
-        readings = readings.derive(saved=f"CAST(NULL AS {_SAVED_TYPE})")
-    judged = debounce(_telling(readings, rule), rule.bound, steps="coalesce(saved.counter, sign)")
-    confirmed = f"IF(saved.opening IS NULL, confirmed, {direction('saved.opening.current_a')})"
-    return judged.scan(
-        mode=latest(confirmed),
-        mode_before=latest(confirmed, before=True),
-        anchor=latest(f"coalesce(saved.anchor, IF(opens_run, {_READING}, NULL))"),
-    ).derive(
-        turns="saved IS NULL AND NOT mode <=> mode_before",
-        parks=f"after_gap AND mode <=> {DISCHARGE}",
+    watched = ["current_a", "ts", "soc", *(TEMPERATURE_COLUMNS if rule.temperatures else ())]
+    differences = ["place <= 2", "next_ts IS NULL", f"{direction()} <> {direction('current_a_before')}"]
+    if rule.temperatures:
+        differences += [f"NOT {name} <=> {name}_before" for name in TEMPERATURE_COLUMNS]
+    if rule.parking_gap_s is not None:
+        differences.append(f"{seconds_between('ts_before', 'ts')} >= {rule.parking_gap_s}")
+    ahead = {f"seq_{n}": further("seq", n) for n in range(1, 2 * rule.bound + 1)}
+    return (
+        readings.scan_blocks(
+            place=running_count(),
+            next_ts=following("ts"),
+            **{f"{name}_before": previous(name) for name in watched},
+            **ahead,
+        )
+        .where(" OR ".join(differences))
+        .scan_blocks(
+            next_place=following("place"), last_ts=following("ts_before"), last_soc=following("soc_before")
+        )
+        .derive(sign=direction(), length="coalesce(next_place - place, 1)", seqs=f"array(seq, {', '.join(ahead)})")
     )
 
 
-def _telling(readings: Timeline, rule: SessionRule) -> Timeline:
-    """Compare each reading with its neighbours, then skip those that tell nothing new.
+def mark_cuts(readings: Timeline, rule: SessionRule) -> Timeline:
+    """Flag the stretches that fire a transition (``turns``) or a parking cut (``parks``).
 
-    A run has fired its transition, if any, by reading ``2 * bound + 1``, and the next one starts
-    the new session's temperatures. Later readings matter only after a gap, as the vehicle's last,
-    or for a change of temperature. Skipping the rest is exact and spares the later sorts most rows.
+    A transition fires ``lead_in`` readings into its stretch, and a parking cut at the start. Each
+    stretch also gets its run's ``anchor`` and ``drive``, the previous non-negative reading.
     """
-    settled_at = 2 * rule.bound + 3
-    temperatures = "struct(temp_max, temp_min)"
-    compared = (
-        readings.derive(sign=direction())
+    stretches = condense(readings, rule).pin()
+    if "saved" not in readings.whole.columns:
+        stretches = stretches.derive(saved=f"CAST(NULL AS {_SAVED_TYPE})")
+    stretches = stretches.scan(sign_before=previous("sign"), next_ts=following("ts"))
+    confirmed = f"IF(saved.opening IS NULL, confirmed, {direction('saved.opening.current_a')})"
+    is_discharging = f"IF(lead_in = 0, mode, mode_before) <=> {DISCHARGE}"
+    after_stop = "false" if rule.parking_gap_s is None else follows_stop(rule.parking_gap_s)
+    return (
+        debounce(stretches, rule.bound, steps="coalesce(saved.counter, sign * length)")
         .scan(
-            sign_before=previous("sign"),
+            mode=latest(confirmed),
+            mode_before=latest(confirmed, before=True),
+            anchor=latest(f"coalesce(saved.anchor, IF(sign = sign_before, NULL, {_READING}))"),
             drive=latest(_OWN_DRIVE, before=True),
-            next_ts=following("ts"),
-            temperatures_before=previous(temperatures),
         )
-        .scan_blocks(recent_net=recent_sum("sign", settled_at))
         .derive(
-            opens_run="NOT sign <=> sign_before",
+            turns="saved IS NULL AND NOT mode <=> mode_before",
+            parks=f"{after_stop} AND {is_discharging}",
             is_last="next_ts IS NULL",
-            after_gap="false" if rule.parking_gap_s is None else follows_stop(rule.parking_gap_s),
         )
     )
-    reasons = [f"abs(recent_net) < {settled_at}", "after_gap", "is_last"]
-    if rule.temperatures:
-        reasons.append(f"NOT {temperatures} <=> temperatures_before")
-    return compared.where(" OR ".join(reasons)).pin()
 
 
 def follows_stop(gap_s: int | str) -> str:
@@ -133,7 +145,7 @@ def spans_between_cuts(
 ) -> DataFrame:
     """Assemble spans from :func:`mark_cuts`; ``per_vehicle`` columns are passed along.
 
-    A reading that fires n cuts has a part in n + 1 spans: it closes the first and opens the last.
+    A stretch that fires n cuts has a part in n + 1 spans: it closes the first and opens the last.
     """
     if not temperatures:
         marked = marked.where("turns OR parks OR is_last OR saved IS NOT NULL")
@@ -151,8 +163,9 @@ def spans_between_cuts(
         is_tail="is_last AND part = cuts",
     )
     no_temperature = "CAST(NULL AS INT)"
-    hottest = "max(IF(part = 0, temp_max, opening.temp_max))"
-    coldest = "min(IF(part = 0, temp_min, opening.temp_min))"
+    is_covered = "part = 0 OR (part = cuts AND lead_in + 1 < length)"
+    hottest = f"max(greatest(IF({is_covered}, temp_max, NULL), opening.temp_max))"
+    coldest = f"min(least(IF({is_covered}, temp_min, NULL), opening.temp_min))"
     return parts.groupBy(*marked.keys, "session_no").agg(
         *named(
             opening="max(opening)",
@@ -161,7 +174,7 @@ def spans_between_cuts(
                                  THEN struct(drive.ts, seq, current_a, soc, temp_max, temp_min)
                                  WHEN is_tail THEN {_READING} END)""",
             ended_by="max(ended_by)",
-            closed_seq="max(seq) FILTER (WHERE ended_by IS NOT NULL)",
+            closed_seq="max(CASE ended_by WHEN 'transition' THEN seqs[lead_in] WHEN 'parking' THEN seq END)",
             temp_max=hottest if temperatures else no_temperature,
             temp_min=coldest if temperatures else no_temperature,
             progress=f"""max(struct(counter, anchor, coalesce({_OWN_DRIVE}, drive) AS drive))

@@ -20,11 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltspan.functions.columns import derive, named
-from voltspan.workspace import stage
+from voltspan.workspace import estimated_bytes, stage
 
 # A key below this size is sorted in one task sooner than it is split.
 MIN_HOT_ROWS_SETTING = "spark.voltspan.minHotKeyRows"
-DEFAULT_MIN_HOT_ROWS = 500_000
+DEFAULT_MIN_HOT_ROWS = 1_000_000
+
+# Input that is smaller than so many rows of this size is not worth a job to look for hot keys.
+_STORED_ROW_BYTES = 8
 
 # These two bound every summary table, and so everything that a timeline broadcasts.
 MAX_HOT_KEYS = 10_000
@@ -109,9 +112,9 @@ def total(value: str) -> Scan:
     return Scan(value, "sum({value})", _ALL_ROWS, "sum({value})", "{carry}")
 
 
-def recent_sum(value: str, rows: int) -> Scan:
-    """The sum over the last ``rows`` rows. For :meth:`Timeline.scan_blocks` only."""
-    return Scan(value, "sum({value})", _last(rows))
+def further(value: str, rows: int) -> Scan:
+    """The value that many rows after this one. For :meth:`Timeline.scan_blocks` only."""
+    return Scan(value, f"lead({{value}}, {rows})", "")
 
 
 def window_spec(partition: Sequence[str], order: Sequence[str]) -> str:
@@ -247,6 +250,8 @@ def _apply(rows: DataFrame, window: str, scans: dict[str, Scan]) -> DataFrame:
 def _hot_keys(rows: DataFrame, fingerprint: str, partitions: int) -> list[int]:
     """Fingerprints of the large keys that would fill more than half a shuffle partition."""
     min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    if estimated_bytes(rows) < min_rows * _STORED_ROW_BYTES:
+        return []
     largest = (
         rows.groupBy(*named(key=fingerprint))
         .count()

@@ -71,3 +71,8 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut lineage: compute ``rows`` once into a scratch table and return a scan of it."""
     return save(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a result's size, from file sizes and without running a job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
