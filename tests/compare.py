@@ -42,3 +42,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, statement: str, archive: str) -> None:
     assert_same_table(result.toArrow(), run_sql(statement, archive))
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as tuples in ascending order with nulls first."""
+    picked = map(tuple, rows.select(*(columns or rows.columns)).collect())
+    return sorted(picked, key=lambda row: [(value is not None, value) for value in row])

@@ -15,6 +15,7 @@ from voltspan.jobs.words import count_words
 from voltspan.operators.sessions import BATCH_RULE, STREAM_RULE, SessionRule
 from voltspan.plans.catalog import QUERIES
 from voltspan.schemas import SESSION_STORE
+from voltspan.settings import session_builder
 from voltspan.sinks.readings import Quarantine
 from voltspan.sinks.sessions import CellTable, SessionTable
 from voltspan.streaming.ingest import start_ingest
@@ -155,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    result = args.run(SparkSession.builder.appName("voltspan").getOrCreate(), args)
+    result = args.run(session_builder().getOrCreate(), args)
     if getattr(args, "output", None):
         result.write.parquet(args.output)
     elif result is not None:

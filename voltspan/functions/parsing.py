@@ -29,6 +29,6 @@ def parse_time(text: str) -> str:
     return f"try_cast(replace({_if_spelled(text, SLASHED_TIME)}, '/', '-') AS TIMESTAMP_NTZ)"
 
 
-def event_time(year: str, month: str, day: str, stamp: str) -> str:
-    """The time of a telemetry line. Only the second word of ``stamp``, the clock, is trusted."""
-    return parse_time(f"concat({year}, '/', {month}, '/', {day}, ' ', split_part({stamp}, ' ', 2))")
+def event_time_text(year: str, month: str, day: str, stamp: str) -> str:
+    """A telemetry line's time for :func:`parse_time`. Of ``stamp`` only the second word is trusted."""
+    return f"concat({year}, '/', {month}, '/', {day}, ' ', get(split({stamp}, ' ', 3), 1))"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from voltspan.functions.battery import is_finite
 from voltspan.functions.columns import derive, named
-from voltspan.functions.parsing import event_time, parse_double, parse_int
+from voltspan.functions.parsing import event_time_text, parse_double, parse_int, parse_time
 from voltspan.functions.times import seconds_between
 from voltspan.schemas import SENSOR_COLUMNS
 
@@ -24,7 +24,6 @@ FIELD_POSITIONS = {
 }
 
 TYPED_COLUMNS = ("vehicle_id", "ts", *SENSOR_COLUMNS)
-EVENT_TIME = event_time("year_text", "month_text", "day_text", "stamp_text")
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
@@ -39,15 +38,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     An unreadable temperature becomes null and is no defect.
     """
+    time_text = event_time_text("year_text", "month_text", "day_text", "stamp_text")
     # Filters cannot move below a generator. Otherwise each would split and parse the line again.
     required = f"""inline(array(struct(
         id_text AS vehicle_id,
-        {EVENT_TIME} AS ts,
+        {parse_time("time_text")} AS ts,
         {parse_double("current_text")} AS current_a,
         {parse_double("soc_text")} AS soc,
         has_all_fields AS is_complete)))"""
     typed = derive(
-        split_fields(lines).selectExpr("*", required),
+        derive(split_fields(lines), time_text=time_text).selectExpr("*", required),
         temp_max=parse_int("temp_max_text"),
         temp_min=parse_int("temp_min_text"),
         reason=f"""CASE WHEN NOT is_complete THEN 'fields'

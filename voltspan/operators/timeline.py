@@ -231,8 +231,17 @@ class Timeline:
         return Timeline(self.keys, (stretch,), whole, split).pin()
 
     def pin(self) -> Timeline:
-        """Stage the hot keys' rows, which every later scan reads twice. Worth it once they shrank."""
-        return self if self.split is None else replace(self, split=stage(self.split, "blocks"))
+        """Stage the hot keys' rows after a step that shrank them, since each scan reads them twice.
+
+        If too few are left to be hot, they rejoin the other keys and later scans are plain windows.
+        """
+        if self.split is None:
+            return self
+        split = stage(self.split, "blocks")
+        if split.count() >= _min_hot_rows(split):
+            return replace(self, split=split)
+        rejoined = derive(self.whole, **{BLOCK: "0"}).unionByName(split)
+        return Timeline(self.keys, (BLOCK, *self.order), rejoined)
 
     def summarize_blocks(self, **aggregates: str) -> DataFrame:
         """One row per hot key and block: at most ``MAX_BLOCKS`` + ``MAX_HOT_KEYS`` per fan-out."""
@@ -247,9 +256,13 @@ def _apply(rows: DataFrame, window: str, scans: dict[str, Scan]) -> DataFrame:
     return derive(rows, **{name: scan.over(window) for name, scan in scans.items()})
 
 
+def _min_hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+
+
 def _hot_keys(rows: DataFrame, fingerprint: str, partitions: int) -> list[int]:
     """Fingerprints of the large keys that would fill more than half a shuffle partition."""
-    min_rows = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    min_rows = _min_hot_rows(rows)
     if estimated_bytes(rows) < min_rows * _STORED_ROW_BYTES:
         return []
     largest = (

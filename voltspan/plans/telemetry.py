@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltspan.functions.battery import direction
-from voltspan.functions.columns import derive, named
+from voltspan.functions.columns import named
 from voltspan.jobs.telemetry import ingest_files, report_completeness, run_batch_job
 from voltspan.operators import telemetry
-from voltspan.operators.telemetry import EVENT_TIME, FIELD_POSITIONS, TYPED_COLUMNS
+from voltspan.operators.telemetry import FIELD_POSITIONS, TYPED_COLUMNS
 from voltspan.plans import REPORT_DAYS
 from voltspan.sinks.readings import LandedLines
 from voltspan.sinks.sessions import CellTable
@@ -62,8 +62,7 @@ def scan_telemetry_csv(spark: SparkSession, archive: str) -> DataFrame:
 
 def event_time(spark: SparkSession, archive: str) -> DataFrame:
     """The time that each archived line states, null if it states no real one."""
-    fields = telemetry.split_fields(load(spark, archive, "telemetry_lines"))
-    return derive(fields, ts=EVENT_TIME).select("file_id", "line_no", "ts")
+    return telemetry.parse_lines(load(spark, archive, "telemetry_lines")).select("file_id", "line_no", "ts")
 
 
 def project_readings(spark: SparkSession, archive: str) -> DataFrame:

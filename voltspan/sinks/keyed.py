@@ -10,8 +10,7 @@ from pyspark.sql.types import StructType
 from voltspan.functions.columns import named
 from voltspan.sinks.commits import Commit, CommitLog
 
-# How the versions of a column combine. Each must give the same result when applied in stages.
-LATEST = "max_by({column}, _version)"
+# Other ways than "latest wins" to combine a column's versions. Each can be applied in stages.
 LATEST_NON_NULL = "max_by({column}, _version) FILTER (WHERE {column} IS NOT NULL)"
 EARLIEST = "min_by({column}, _version)"
 SUM = "sum({column})"
@@ -66,9 +65,11 @@ class KeyedTable:
             )
             for age, commit in enumerate(commits)
         ]
-        values = [name for name in (*self._fields.names, "_deleted") if name not in self.keys]
-        merged = {name: self.rules.get(name, LATEST).format(column=name) for name in values}
-        return reduce(DataFrame.union, versions).groupBy(*self.keys).agg(*named(**merged, _order="0L"))
+        plain = [name for name in self._fields.names if name not in (*self.keys, *self.rules)]
+        latest = f"max_by(struct({', '.join([*plain, '_deleted', '_order'])}), _version)"
+        ruled = {name: rule.format(column=name) for name, rule in self.rules.items()}
+        merged = reduce(DataFrame.union, versions).groupBy(*self.keys).agg(*named(_latest=latest, **ruled))
+        return merged.select(*self.keys, "_latest.*", *ruled)
 
     def _merge_small_commits(self) -> None:
         while True:

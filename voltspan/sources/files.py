@@ -12,8 +12,8 @@ _STREAM_OPTIONS = {**_READ_OPTIONS, "maxFileAge": "36500d"}
 
 def folder_number(path: str, name: str) -> str:
     """The number in a path's ``name=<number>`` folder, or null without such a folder."""
-    text = f"substring_index(split_part({path}, '/{name}=', 2), '/', 1)"
-    return f"try_cast(nullif({text}, '') AS BIGINT)"
+    text = f"substring_index(substring_index({path}, '/{name}=', -1), '/', 1)"
+    return f"IF(contains({path}, '/{name}='), try_cast({text} AS BIGINT), NULL)"
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
