@@ -36,7 +36,7 @@ def vehicle_habits(sessions: DataFrame) -> DataFrame:
 def usage_clusters(sessions: DataFrame, clusters: int = 4, restarts: int = 3) -> DataFrame:
     """Each vehicle's habits and ``cluster_no``, from the best of several seeded k-means runs."""
     habits = stage(vehicle_habits(sessions), "habits")
-    if habits.isEmpty():
+    if habits.select(*HABITS).distinct().limit(2).count() < 2:
         return derive(habits, cluster_no="0")
     raw = with_features(habits, HABITS)
     scaler = StandardScaler(withMean=True, inputCol="features", outputCol="scaled")

@@ -6,7 +6,7 @@ response to load is learned by regression, and each pack is judged by what that
 
 from pyspark.sql import DataFrame
 
-from voltspan.functions.battery import current_works, probe_works, soc_in_range
+from voltspan.functions.battery import SAMPLE_INTERVAL_S, current_works, probe_works, soc_in_range
 from voltspan.functions.columns import derive, named
 from voltspan.functions.times import HOUR_S, floor_time, seconds_between
 from voltspan.models.features import fit_least_squares, time_of_day, with_features
@@ -20,6 +20,7 @@ INSPECT_AT = 3.5
 
 # Averages start from this many ordinary windows, so that a short history cannot look extreme.
 _PRIOR_WINDOWS = 5
+_PRIOR_READINGS = _PRIOR_WINDOWS * WINDOW_S // SAMPLE_INTERVAL_S
 
 _IS_SOUND = (
     f"({current_works()} AND {soc_in_range('soc')} AND {probe_works('temp_max')} "
@@ -53,7 +54,8 @@ def _windows(readings: DataFrame) -> DataFrame:
         .agg(
             *named(
                 is_measured=f"({span_s} >= {MIN_SPAN_S}) IS TRUE",
-                faulty_share="avg(INT(NOT is_sound))",
+                readings="count(*)",
+                faulty_readings="count_if(NOT is_sound)",
                 heat_load=f"avg(current_a * current_a) {sound}",
                 net_current=f"avg(current_a) {sound}",
                 temperature=f"avg(temp_min) {sound}",
@@ -98,10 +100,8 @@ def pack_fault_scores(readings: DataFrame, inspect_at: float = INSPECT_AT) -> Da
     """
     windows = stage(_windows(readings), "pack-windows")
     unmeasured = windows.where("NOT is_measured").drop(*_RESPONSES)
-    averages = {
-        name: f"sum({column}) / (count({column}) + {_PRIOR_WINDOWS})"
-        for name, column in zip(SIGNALS, (*_RESPONSES, "faulty_share"), strict=True)
-    }
+    averages = {name: f"sum({name}) / (count({name}) + {_PRIOR_WINDOWS})" for name in _RESPONSES}
+    averages["sensor_faults"] = f"sum(faulty_readings) / (sum(readings) + {_PRIOR_READINGS})"
     packs = (
         _with_residuals(windows.where("is_measured"))
         .unionByName(unmeasured, allowMissingColumns=True)

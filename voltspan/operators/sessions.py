@@ -111,10 +111,15 @@ def mark_cuts(readings: Timeline, rule: SessionRule) -> Timeline:
     A transition fires ``lead_in`` readings into its stretch, and a parking cut at the start. Each
     stretch also gets its run's ``anchor`` and ``drive``, the previous non-negative reading.
     """
-    stretches = condense(readings, rule).pin()
+    absent = {} if rule.temperatures else dict.fromkeys(TEMPERATURE_COLUMNS, "INT(NULL)")
     if "saved" not in readings.whole.columns:
-        stretches = stretches.derive(saved=f"CAST(NULL AS {_SAVED_TYPE})")
-    stretches = stretches.scan(sign_before=previous("sign"), next_ts=following("ts"))
+        absent["saved"] = f"CAST(NULL AS {_SAVED_TYPE})"
+    stretches = (
+        condense(readings, rule)
+        .derive(**absent)
+        .pin()
+        .scan(sign_before=previous("sign"), next_ts=following("ts"))
+    )
     confirmed = f"IF(saved.opening IS NULL, confirmed, {direction('saved.opening.current_a')})"
     is_discharging = f"IF(lead_in = 0, mode, mode_before) <=> {DISCHARGE}"
     after_stop = "false" if rule.parking_gap_s is None else follows_stop(rule.parking_gap_s)
@@ -162,10 +167,7 @@ def spans_between_cuts(
                          ELSE 'parking' END""",
         is_tail="is_last AND part = cuts",
     )
-    no_temperature = "CAST(NULL AS INT)"
     is_covered = "part = 0 OR (part = cuts AND lead_in + 1 < length)"
-    hottest = f"max(greatest(IF({is_covered}, temp_max, NULL), opening.temp_max))"
-    coldest = f"min(least(IF({is_covered}, temp_min, NULL), opening.temp_min))"
     return parts.groupBy(*marked.keys, "session_no").agg(
         *named(
             opening="max(opening)",
@@ -175,8 +177,8 @@ def spans_between_cuts(
                                  WHEN is_tail THEN {_READING} END)""",
             ended_by="max(ended_by)",
             closed_seq="max(CASE ended_by WHEN 'transition' THEN seqs[lead_in] WHEN 'parking' THEN seq END)",
-            temp_max=hottest if temperatures else no_temperature,
-            temp_min=coldest if temperatures else no_temperature,
+            temp_max=f"max(greatest(IF({is_covered}, temp_max, NULL), opening.temp_max))",
+            temp_min=f"min(least(IF({is_covered}, temp_min, NULL), opening.temp_min))",
             progress=f"""max(struct(counter, anchor, coalesce({_OWN_DRIVE}, drive) AS drive))
                          FILTER (WHERE is_tail)""",
             **{name: f"max({name})" for name in per_vehicle},

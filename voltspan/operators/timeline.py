@@ -249,7 +249,10 @@ class Timeline:
 
     def join_blocks(self, summaries: DataFrame) -> DataFrame:
         """The hot keys' rows, each with the columns of its block's summary."""
-        return self.split.join(F.broadcast(stage(summaries, "carry")), list(self.block_keys), "left")
+        renamed = {key: f"_of_{key}" for key in self.block_keys}
+        small = F.broadcast(stage(summaries.withColumnsRenamed(renamed), "carry"))
+        same_block = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+        return self.split.join(small, F.expr(same_block), "left").drop(*renamed.values())
 
 
 def _apply(rows: DataFrame, window: str, scans: dict[str, Scan]) -> DataFrame:
