@@ -32,8 +32,9 @@ def closed_sessions(readings: Sequence[Reading], bound: int, gap_s: int) -> list
         hottest = max((r.temp_max for r in covered if r.temp_max is not None), default=None)
         coldest = min((r.temp_min for r in covered if r.temp_min is not None), default=None)
         kind = "charge" if start.current_a < 0 else "discharge"
+        closed_seq = readings[closed].seq
         sessions.append(
-            (number, kind, start.ts, end_ts, start.soc, end.soc, cause, hottest, coldest, readings[closed].seq)
+            (number, kind, start.ts, end_ts, start.soc, end.soc, cause, hottest, coldest, closed_seq)
         )
     return sessions
 

@@ -17,6 +17,8 @@ from voltspan.sources.archive import TABLE_SCHEMAS
 
 START = datetime(2015, 5, 6, 7)
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 _ARROW_TYPES = {
     "BIGINT": pa.int64(),
     "INT": pa.int32(),
@@ -56,7 +58,10 @@ def at(seconds: float) -> datetime:
 def arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:
     fields = [field.split() for field in schema.split(",")]
     return pa.table(
-        {name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)}
+        {
+            name: pa.array([row[i] for row in rows], _ARROW_TYPES[kind])
+            for i, (name, kind) in enumerate(fields)
+        }
     )
 
 
@@ -106,7 +111,9 @@ def write_lines(path: Path, lines: Iterable[str]) -> None:
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
-def restless_history(rng: random.Random, vehicle_id: str, size: int, start: datetime = START) -> list[Reading]:
+def restless_history(
+    rng: random.Random, vehicle_id: str, size: int, start: datetime = START
+) -> list[Reading]:
     """Usable readings in time order, with runs, pauses and values close to every threshold."""
     readings, ts, sign, soc, heat = [], start, 1, 50.0, 42
     while len(readings) < size:
@@ -162,7 +169,7 @@ def _awkward_lines(rng: random.Random, readings: list[Reading]) -> list[tuple]:
         text = rng.choice(["", " ", text[:40], '"' + text]) if rng.random() < 0.01 else text
         file_no, line_index = divmod(place, 200)
         arrived_at = datetime(2015, 5, 5, 12) + timedelta(hours=6 * (file_no // 2))
-        lines.append((2**33 - file_no, line_index + 1, arrived_at, "﻿" * (place == 200) + text))
+        lines.append((2**33 - file_no, line_index + 1, arrived_at, _BYTE_ORDER_MARK * (place == 200) + text))
     return lines
 
 
@@ -225,7 +232,8 @@ def write_empty_archive(folder: Path) -> str:
 def write_awkward_archive(folder: Path, seed: int = 1) -> str:
     rng = random.Random(seed)
     readings, writes = _awkward_readings(rng), _awkward_writes(rng)
-    notes = ["﻿a b a", "A a,", " a  b ", "a\tb", "", "   ", "a b", "é é", "b "] * 3
+    unusual = "a\N{NO-BREAK SPACE}b \N{LATIN SMALL LETTER E WITH ACUTE} e\N{COMBINING ACUTE ACCENT}"
+    notes = [f"{_BYTE_ORDER_MARK}a b a", "A a,", " a  b ", "a\tb", "", "   ", "a b", unusual, "b "] * 3
     may = [None, *(date(2015, 5, day) for day in (4, 6, 7)), date(2010, 1, 1), date(2015, 1, 31)]
     return write_archive(
         folder,

@@ -42,7 +42,7 @@ def test_rainflow_on_built_histories(spark, either_way):
         "spiral": [50 + (-1) ** i * abs(i - 100) / 2 for i in range(200)],
         "restless": [reading.soc for reading in restless_history(rng, "", 600)],
     }
-    readings = [Reading(i, name, at(i), soc=float(s)) for name, row in socs.items() for i, s in enumerate(row)]
+    readings = [Reading(i, name, at(i), soc=float(s)) for name in socs for i, s in enumerate(socs[name])]
     cycles = tuples(rainflow_cycles(in_time_order(frame(spark, readings + readings[:50]))))
     assert cycles == cycles_by_hand(socs)
     assert [row[1:] for row in cycles if row[0] == "nested"] == [(20, 1, 0), (70, 1, 0), (90, 0, 1)]
@@ -55,8 +55,9 @@ def test_rainflow_on_the_archive(spark, archive):
 
 
 def test_current_quantiles_are_close_in_rank(spark, archive):
-    statement = f"SELECT vehicle_id, sign, list_sort(list(abs(current_a))) AS amps FROM {USABLE_READINGS} GROUP BY ALL"
-    groups = {(row["vehicle_id"], row["sign"]): row["amps"] for row in run_sql(statement, archive).to_pylist()}
+    statement = f"SELECT vehicle_id, sign, list(abs(current_a)) AS amps FROM {USABLE_READINGS} GROUP BY ALL"
+    exact = run_sql(statement, archive).to_pylist()
+    groups = {(row["vehicle_id"], row["sign"]): sorted(row["amps"]) for row in exact}
     estimates = QUERIES["approx_current_quantiles"](spark, archive).collect()
     assert len(estimates) == len(groups)
     for vehicle_id, sign, count, *quantiles in estimates:
@@ -100,7 +101,8 @@ def assert_frequent(reported, counts: Counter) -> None:
 
 
 def test_frequent_words_on_the_archive(spark, archive):
-    counts = Counter({row["word"]: row["n"] for row in run_sql(WORD_COUNT, archive).to_pylist() if row["word"]})
+    exact = run_sql(WORD_COUNT, archive).to_pylist()
+    counts = Counter({row["word"]: row["n"] for row in exact if row["word"]})
     assert_frequent(QUERIES["approx_frequent_words"](spark, archive).collect(), counts)
 
 

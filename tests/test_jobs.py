@@ -22,7 +22,10 @@ def test_batch_job_touches_only_its_own_cells_and_can_be_rerun(spark, tmp_path):
         (FIRST_KEY, "review", "TYPE", "checked", at(0)),
         ("v 2015/5/6 7:00:00", "data", "ENDSOC", "", at(0)),
     ]
-    replaced = [(FIRST_KEY, "data", "MAXTEMPERATURE", "99", at(0)), (FIRST_KEY, "data", "ENDSOC", "1", at(9**9))]
+    replaced = [
+        (FIRST_KEY, "data", "MAXTEMPERATURE", "99", at(0)),
+        (FIRST_KEY, "data", "ENDSOC", "1", at(9**9)),
+    ]
     table = CellTable(spark, str(tmp_path / "table"))
     table.import_cells(frame(spark, untouched + replaced, schemas.SESSION_STORE))
 
@@ -92,7 +95,8 @@ def test_migration_merges_key_formats_and_quarantines_under_the_old_key(spark, t
     migrated = migrate_store(frame(spark, store, schemas.SESSION_STORE), target, quarantine)
     columns = ("row_key", "duration_min", "soc_delta", "temp_max", "old_rows")
     assert tuples(migrated, *columns) == [(FIRST_KEY, 16, 3.0, 35, 2)]
-    assert tuples(spark.read.parquet(quarantine), "row_key", "reason") == [("v 2015/2/30 7:00:00", "STARTTIME")]
+    unreadable = spark.read.parquet(quarantine)
+    assert tuples(unreadable, "row_key", "reason") == [("v 2015/2/30 7:00:00", "STARTTIME")]
 
 
 def test_command_line_runs_both_jobs_into_one_table(spark, tmp_path, capsys):

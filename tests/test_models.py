@@ -27,7 +27,8 @@ from voltspan.sources.archive import load
 
 CHARGES = f"""
 SELECT vehicle_id, start_ts, length_s AS actual_s FROM {LOGGED_SESSIONS}
-WHERE session_type = 'charge' AND length_s >= 60 AND 0 <= start_soc AND start_soc < end_soc AND end_soc <= 100"""
+WHERE session_type = 'charge' AND length_s >= 60
+  AND 0 <= start_soc AND start_soc < end_soc AND end_soc <= 100"""
 
 TRIPS = f"""
 SELECT vehicle_id, start_ts, start_soc - end_soc AS actual_use FROM {LOGGED_SESSIONS}
@@ -147,20 +148,25 @@ def test_rate_models_know_only_sessions_that_have_ended(spark, either_way, predi
 
 def test_next_charge_ignores_later_sessions(spark, awkward_archive):
     log, past = load(spark, awkward_archive, "session_log"), "start_ts < '2015-04-15'"
-    altered = derive(log, session_type=f"IF({past}, session_type, 'charge')", start_soc=f"IF({past}, start_soc, 1)")
+    altered = derive(
+        log, session_type=f"IF({past}, session_type, 'charge')", start_soc=f"IF({past}, start_soc, 1)"
+    )
+    results = (predict_next_charge(session_timeline(rows), SESSION_CUTOFF) for rows in (log, altered))
     before, after = (
-        outcomes(predict_next_charge(session_timeline(rows), SESSION_CUTOFF).where(past).orderBy("start_ts"))[1]
-        for rows in (log, altered)
+        outcomes(result.where(past).orderBy("vehicle_id", "start_ts"))[1] for result in results
     )
     assert 0 <= before.min() and before.max() <= 1
     np.testing.assert_allclose(after, before, atol=1e-6)
 
 
 def test_temperature_forecast_ignores_later_readings(spark, awkward_archive):
-    readings, past, cutoff = load(spark, awkward_archive, "readings"), "ts < '2015-05-07 06:00:00'", date(2015, 5, 6)
+    readings = load(spark, awkward_archive, "readings")
+    past, cutoff = "ts < '2015-05-07 06:00:00'", date(2015, 5, 6)
     result = forecast_temperatures(readings, cutoff)
     training_labels(result, FOLLOWED_READINGS, cutoff, awkward_archive)
-    altered = derive(readings, current_a=f"IF({past}, 1, 9) * current_a", temp_max=f"temp_max - IF({past}, 0, 30)")
+    altered = derive(
+        readings, current_a=f"IF({past}, 1, 9) * current_a", temp_max=f"temp_max - IF({past}, 0, 30)"
+    )
     before, after = (
         outcomes(rows.where(past).orderBy("vehicle_id", "ts"))[1]
         for rows in (result, forecast_temperatures(altered, cutoff))
@@ -178,15 +184,17 @@ def test_planted_faults_are_found_and_hard_driving_is_not_one(spark):
             for i in range(20):
                 heat = ambient + resistance * amps**2 * i / 40_000
                 soc = 255.0 if rng.random() < dropouts else 90 - amps * i / 150 / capacity
-                yield Reading(i, vehicle_id, at(3600 * trip + 30 * i), amps, soc, round(heat + 3 + imbalance), round(heat))
+                probes = round(heat + 3 + imbalance), round(heat)
+                yield Reading(i, vehicle_id, at(3600 * trip + 30 * i), amps, soc, *probes)
 
     packs = [pack(f"healthy {n}") for n in range(40)] + [pack("driven hard", load=100)]
     packs += [pack("heating", resistance=2), pack("soc_swing", capacity=0.6), pack("spread", imbalance=5)]
-    packs += [pack("sensor_faults", dropouts=0.4), [Reading(0, "one bad row", at(0), math.nan), Reading(1, None, None)]]
+    packs += [pack("sensor_faults", dropouts=0.4)]
+    packs += [[Reading(0, "one bad row", at(0), math.nan), Reading(1, None, None)]]
     scores = pack_fault_scores(frame(spark, [reading for readings in packs for reading in readings]))
     assert scores.where("fault_score IS NOT NULL AND NOT isnan(fault_score)").count() == 46
     faults = ("heating", "sensor_faults", "soc_swing", "spread")
-    assert tuples(scores.where("inspect"), "vehicle_id", "main_signal") == [(fault, fault) for fault in faults]
+    assert tuples(scores.where("inspect"), "vehicle_id", "main_signal") == [(name, name) for name in faults]
 
 
 def test_fading_heat_and_deep_cycles_each_bring_replacement_forward(spark):
@@ -194,13 +202,15 @@ def test_fading_heat_and_deep_cycles_each_bring_replacement_forward(spark):
         for n in range(365 * per_day):
             start = datetime(2014, 5, 1) + timedelta(days=n / per_day)
             seconds = round(120 * depth * math.exp(-fade_per_year * n / per_day / 365.25))
-            yield Write(n, vehicle_id, "discharge", start, start + timedelta(seconds=seconds), 90.0, 90.0 - depth)
+            end = start + timedelta(seconds=seconds)
+            yield Write(n, vehicle_id, "discharge", start, end, 90.0, 90.0 - depth)
 
     log = [*year_of_trips("gentle"), *year_of_trips("hot"), *year_of_trips("fading", fade_per_year=0.12)]
     log += [*year_of_trips("deep", depth=80, per_day=1), Write(0, "one bad trip", end_soc=255.0)]
     readings = [Reading(i, "hot", at(30 * i), temp_max=48) for i in range(3)] + [Reading(9, None, None)]
     sessions = current_sessions(frame(spark, log, schemas.SESSION_LOG))
-    packs = {p.vehicle_id: p for p in forecast_pack_life(in_time_order(frame(spark, readings)), sessions).collect()}
+    forecast = forecast_pack_life(in_time_order(frame(spark, readings)), sessions)
+    packs = {pack.vehicle_id: pack for pack in forecast.collect()}
     assert packs["fading"].measured_fade == pytest.approx(12, abs=0.1)
     for worn in ("fading", "hot", "deep"):
         assert packs[worn].replace_date < packs["gentle"].replace_date

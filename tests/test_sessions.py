@@ -24,7 +24,8 @@ from voltspan.operators.sessions import (
 from voltspan.workspace import stage
 
 CLOSED_COLUMNS = (
-    "vehicle_id session_no session_type start_ts end_ts start_soc end_soc ended_by temp_max temp_min closed_seq"
+    "vehicle_id session_no session_type start_ts end_ts start_soc end_soc ended_by "
+    "temp_max temp_min closed_seq"
 ).split()
 
 # Pattern, then per session: type, first reading, last reading and minutes.
@@ -50,7 +51,11 @@ STREAM_CASES = {
     "the end SOC comes from after the gap": ("P8", {7: 1800}, [("discharge", 0, 6, 50, 57, 37, 10)]),
     "a second less is no stop": ("P8", {7: 1799}, []),
     "charges are not split": ("N8", {7: 3600}, []),
-    "braking keeps the gap clock running": ("P7 N1 P1", {7: 900, 8: 900}, [("discharge", 0, 6, 50, 58, 38, 10)]),
+    "braking keeps the gap clock running": (
+        "P7 N1 P1",
+        {7: 900, 8: 900},
+        [("discharge", 0, 6, 50, 58, 38, 10)],
+    ),
     "a stop before charging stays in the trip": ("P6 N11", {6: 7200}, [("discharge", 0, 6, 50, 56, 46, 10)]),
     "one reading can fire two cuts": (
         "N6 P11",
@@ -88,8 +93,10 @@ def stream_results(spark):
 @pytest.mark.parametrize("case", BATCH_CASES)
 def test_batch_rule(batch_results, case):
     _, expected = BATCH_CASES[case]
-    assert [(s.session_type, s.start_ts, s.end_ts, s.duration_min, s.soc_delta) for s in batch_results[case]] == [
-        (kind, at(30 * first), at(30 * last), minutes, last - first) for kind, first, last, minutes in expected
+    found = [(s.session_type, s.start_ts, s.end_ts, s.duration_min, s.soc_delta) for s in batch_results[case]]
+    assert found == [
+        (kind, at(30 * first), at(30 * last), minutes, last - first)
+        for kind, first, last, minutes in expected
     ]
 
 
@@ -136,9 +143,10 @@ def closed_by_hand(histories: dict[str, list[Reading]], rule: SessionRule) -> li
     )
 
 
-@pytest.mark.parametrize("rule", [STREAM_RULE, SessionRule(1, 60, temperatures=True)], ids=["stream", "eager"])
-def test_shuffled_random_histories_match_brute_force(spark, either_way, rule):
-    rng = random.Random(rule.bound)
+@pytest.mark.parametrize("bound, gap_s", [(5, 1800), (1, 60)])
+def test_shuffled_random_histories_match_brute_force(spark, either_way, bound, gap_s):
+    rule = SessionRule(bound, gap_s, temperatures=True, closed_seq=True)
+    rng = random.Random(bound)
     histories = {str(size): restless_history(rng, str(size), size) for size in (1, 7, 60, 90, 120, 2500)}
     readings = [reading for history in histories.values() for reading in history]
     rng.shuffle(readings)
@@ -148,7 +156,7 @@ def test_shuffled_random_histories_match_brute_force(spark, either_way, rule):
 
 def test_stopping_after_any_reading_changes_nothing(spark):
     """Vehicle n gets the first n readings of one history, then one more, then the rest."""
-    rule = SessionRule(2, 300, temperatures=True)
+    rule = SessionRule(2, 300, temperatures=True, closed_seq=True)
     history = restless_history(random.Random(8), "", 150)
     histories = {str(n): [r._replace(vehicle_id=str(n)) for r in history] for n in range(len(history) + 1)}
     readings = frame(spark, [reading for copy in histories.values() for reading in copy])

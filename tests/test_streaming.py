@@ -138,8 +138,9 @@ def test_a_silence_alert_is_raised_while_it_lasts_then_ended_or_withdrawn(spark,
 
     table = alerts.SilenceAlerts(spark, str(tmp_path / "alerts"))
     feed = feed_to(alerts.start_silence_alerts, table)
-    feed(heard(1, "back", 0), heard(2, "delayed", 0), heard(3, "resent", 0), heard(4, "idle", 1), heard(5, "x", 12))
-    assert tuples(table.read(), "vehicle_id", "resumed_ts") == [("back", None), ("delayed", None), ("resent", None)]
+    silent = [heard(1, "back", 0), heard(2, "delayed", 0), heard(3, "resent", 0)]
+    feed(*silent, heard(4, "idle", 1), heard(5, "active", 12))
+    assert tuples(table.read(), "vehicle_id", "resumed_ts") == [(r.vehicle_id, None) for r in silent]
     feed(heard(6, "back", 13), heard(7, "delayed", 5), heard(8, "resent", 0))
     assert tuples(table.read()) == [
         ("back", at(0), 1.0, at(13 * HOUR_S)),

@@ -2,6 +2,8 @@
 
 import math
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -9,8 +11,8 @@ from tests.compare import tuples
 from tests.fleet import Reading, Write, at, drive, frame
 from voltspan import schemas, workspace
 from voltspan.operators.readings import hourly_rollup, vehicle_history
-from voltspan.sinks import keyed
-from voltspan.sinks.commits import CommitLog, Snapshots
+from voltspan.sinks import commits
+from voltspan.sinks.commits import AppendOnlyTable, CommitLog, Snapshots
 from voltspan.sinks.keyed import SUM, KeyedTable
 from voltspan.sinks.readings import HourlyTable, read_history, write_histories
 from voltspan.sinks.sessions import CellTable, SessionTable
@@ -25,6 +27,10 @@ class Sums(Values):
     rules = {"value": SUM}
 
 
+class Journal(AppendOnlyTable):
+    schema = Values.schema
+
+
 @pytest.mark.parametrize("layout", [SessionTable, CellTable])
 def test_last_write_wins_and_omitted_values_survive(spark, tmp_path, layout):
     table = layout(spark, str(tmp_path))
@@ -40,7 +46,8 @@ def test_last_write_wins_and_omitted_values_survive(spark, tmp_path, layout):
     for write_id, writes in [("one", first), ("two", second), ("one", first)]:
         table.upsert(frame(spark, writes, schemas.SESSION_LOG), write_id, order="put_id", writer="batch")
     reopened = layout(spark, str(tmp_path)).sessions()
-    assert tuples(reopened, "row_key", "session_type", "duration_min", "soc_delta", "temp_max", "temp_min") == [
+    columns = ("row_key", "session_type", "duration_min", "soc_delta", "temp_max", "temp_min")
+    assert tuples(reopened, *columns) == [
         ("kept 2015/05/06 07:00:00", "discharge", 10, -10.0, None, None),
         ("later 2015/05/06 07:00:00", "discharge", 16, -10.0, None, None),
         ("streamed 2015/05/06 07:00:00", "charge", 10, -10.0, 35, 20),
@@ -49,19 +56,23 @@ def test_last_write_wins_and_omitted_values_survive(spark, tmp_path, layout):
 
 
 def test_merging_commits_changes_no_content_and_bounds_their_number(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed, "MERGE_FAN_IN", 2)
+    monkeypatch.setattr(commits, "MERGE_FAN_IN", 2)
     rng = random.Random(5)
     values, sums = Values(spark, str(tmp_path / "values")), Sums(spark, str(tmp_path / "sums"))
-    newest, totals = {}, {}
+    journal = Journal(spark, str(tmp_path / "journal"))
+    newest, totals, appended = {}, {}, []
     for number in range(11):
         rows = [(key, rng.randrange(-3, 7)) for key in rng.sample(range(30), 8)]
         written = frame(spark, rows, Values.schema).coalesce(1)
         values.write(written, f"write-{number}", delete="value < 0")
         sums.write(written, f"write-{number}")
+        journal.append(written, f"write-{number}")
+        appended += rows
         newest |= dict(rows)
         totals |= {key: totals.get(key, 0) + value for key, value in rows}
     assert dict(values.read().collect()) == {key: value for key, value in newest.items() if value >= 0}
     assert dict(sums.read().collect()) == totals
+    assert tuples(journal.read()) == sorted(appended)
     assert len(CommitLog(spark, str(tmp_path / "sums")).live()) == 3
     assert len(list((tmp_path / "sums" / "data").iterdir())) <= 5
 
@@ -94,6 +105,8 @@ def test_snapshots_replay_the_last_step_and_remove_only_their_own_files(spark, t
     assert [restarted.advance(step, count_up).first().id for step in "abccde"] == [1, 2, 3, 3, 4, 5]
     left = set((tmp_path / "data").iterdir())
     assert from_earlier_run < left and len(left) == 3
+    replaced = set(map(Path, CommitLog(spark, str(tmp_path)).replaced_paths()))
+    assert from_earlier_run < replaced and len(left - replaced) == 1
 
 
 def test_rerunning_a_date_replaces_only_that_date(spark, tmp_path):
@@ -118,6 +131,18 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get(workspace.SCRATCH_SETTING) in file
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    def staged_file() -> Path:
+        (file,) = workspace.stage(spark.range(0, 1, 1, 1), "probe").inputFiles()
+        return Path(urlparse(file).path)
+
+    outside = staged_file()
+    with workspace.scratch_scope(spark):
+        inside = staged_file()
+        assert inside.exists()
+    assert outside.exists() and not inside.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(workspace, "SCRATCH_SETTING", "spark.checkpoint.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

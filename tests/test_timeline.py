@@ -9,11 +9,7 @@ import pytest
 
 from tests.compare import tuples
 from tests.fleet import frame
-from voltspan.operators.quantiles import median_of, ranked_values
-from voltspan.operators.timeline import (
-    BLOCK,
-    MIN_HOT_ROWS_SETTING,
-    Timeline,
+from voltspan.functions.scans import (
     following,
     latest,
     previous,
@@ -22,6 +18,8 @@ from voltspan.operators.timeline import (
     running_sum,
     total,
 )
+from voltspan.operators.quantiles import median_of, ranked_values
+from voltspan.operators.timeline import BLOCK, MIN_HOT_ROWS_SETTING, Timeline
 
 SCHEMA = "key STRING, place INT, value INT"
 
@@ -70,26 +68,35 @@ def test_recent_values_reach_back_over_several_blocks(spark, either_way):
     assert tuples(recent, "place", "values") == [(i, values[: i + 1][-10:]) for i in range(len(values))]
 
 
-@pytest.mark.parametrize("rows_left, stays_split", [(10, False), (150, True)])
+@pytest.mark.parametrize("rows_left, stays_split", [(5, False), (150, True)])
 def test_a_shrunken_hot_key_rejoins_the_others(spark, hot_keys_split, rows_left, stays_split):
     spark.conf.set(MIN_HOT_ROWS_SETTING, "100")
     timeline = timeline_of(spark, {"hot": list(range(300)), "cold": [0, 0]})
     assert timeline.split is not None
     step = 300 // rows_left
-    shrunken = timeline.where(f"value % {step} = 0").pin()
+    shrunken = timeline.where(f"value % {step} = 0").scan(running=running_sum("value"))
     assert (shrunken.split is not None) == stays_split
-    sums = shrunken.scan(running=running_sum("value")).rows
     expected = [("hot", running) for running in accumulate(range(0, 300, step))]
-    assert tuples(sums, "key", "running") == [("cold", 0), ("cold", 0), *expected]
+    assert tuples(shrunken.rows, "key", "running") == [("cold", 0), ("cold", 0), *expected]
+
+
+def test_copies_keep_their_order_when_a_hot_key_rejoins(spark, hot_keys_split):
+    spark.conf.set(MIN_HOT_ROWS_SETTING, "100")
+    rows = [("hot", place, None) for place in range(300)] + [("cold", 0, 1)] * 90
+    numbered = Timeline.of(frame(spark, rows, SCHEMA), ["place"], ["key"]).scan(first=running_count())
+    again = numbered.where("value = 1").transform(lambda rows: rows.repartition(7))
+    renumbered = again.scan(second=running_count()).rows
+    assert tuples(renumbered, "first", "second") == [(n, n) for n in range(1, 91)]
 
 
-@pytest.mark.parametrize("place", ["id", "id % 3", "0"], ids=["spread", "stuck", "copies"])
+@pytest.mark.parametrize("place", ["id", "id % 2", "0"], ids=["spread", "stuck", "copies"])
 def test_a_key_with_a_third_of_all_rows_is_spread_over_blocks(spark, hot_keys_split, place):
-    rows = spark.range(0, 30_000, 1, 20).selectExpr("IF(id % 3 = 0, -1, id % 500) AS key", f"{place} AS place")
+    ids = spark.range(0, 30_000, 1, 20)
+    rows = ids.selectExpr("IF(id % 3 = 0, -1, id % 500) AS key", f"{place} AS place")
     timeline = Timeline.of(rows, order=["place"], keys=["key"])
     blocks = Counter(block for (block,) in timeline.split.select(BLOCK).collect())
     assert blocks.total() == 10_000
-    assert max(blocks.values()) <= 1_100
+    assert max(blocks.values()) <= 40
     positions = timeline.scan(pos=running_count()).rows.where("key = -1")
     assert tuples(positions, "pos") == [(pos,) for pos in range(1, 10_001)]
 

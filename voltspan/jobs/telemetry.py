@@ -7,13 +7,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from voltspan.functions.battery import SAMPLES_PER_DAY
-from voltspan.functions.columns import derive
 from voltspan.functions.times import DateRange
 from voltspan.operators.completeness import completeness
 from voltspan.operators.sessions import BATCH_RULE, SessionRule, all_sessions, detect_spans
-from voltspan.operators.telemetry import TYPED_COLUMNS, accepted, parse_lines
+from voltspan.operators.telemetry import accepted, parse_lines
 from voltspan.operators.timeline import Timeline
-from voltspan.schemas import SENSOR_COLUMNS, STORED_SESSION_COLUMNS
+from voltspan.schemas import STORED_SESSION_COLUMNS, TEMPERATURE_COLUMNS
 from voltspan.sinks.readings import STATUS, LandedLines, for_landing, read_landed
 from voltspan.sinks.sessions import SessionSink
 from voltspan.sources.files import read_lines
@@ -72,8 +71,8 @@ def run_batch_job(
     report = save(completeness(lines.readings, days, samples_per_day), f"{folder}/completeness")
 
     # Lines carry no message number, so readings of one second are ordered by their values.
-    readings = derive(lines.readings.select(*TYPED_COLUMNS), seq="BIGINT(NULL)")
-    found = all_sessions(detect_spans(Timeline.of(readings, ("ts", *SENSOR_COLUMNS)), rule))
+    order = ("ts", "current_a", "soc", *(TEMPERATURE_COLUMNS if rule.temperatures else ()))
+    found = all_sessions(detect_spans(Timeline.of(lines.readings.select("vehicle_id", *order), order), rule))
     sessions = save(found.select("session_no", *STORED_SESSION_COLUMNS), f"{folder}/sessions")
     target.upsert(sessions, run_id, order="session_no", writer="batch")
     return BatchRun(folder, lines.quarantine, report, sessions)

@@ -7,9 +7,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from voltspan.functions.columns import clamp, derive
+from voltspan.functions.scans import following, running_count, running_sum
 from voltspan.functions.times import HOUR_S, time_literal
 from voltspan.models.features import time_of_day, with_features
-from voltspan.operators.timeline import Timeline, following, running_count, running_sum
+from voltspan.operators.timeline import Timeline
 from voltspan.workspace import stage
 
 # A new vehicle is treated as if it had made this many trips and then plugged in at this SOC.

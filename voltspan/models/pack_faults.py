@@ -59,7 +59,7 @@ def _windows(readings: DataFrame) -> DataFrame:
                 heat_load=f"avg(current_a * current_a) {sound}",
                 net_current=f"avg(current_a) {sound}",
                 temperature=f"avg(temp_min) {sound}",
-                spread=f"avg(temp_max - temp_min) {sound}",
+                spread=f"avg(DOUBLE(temp_max) - temp_min) {sound}",
                 heating=hourly_change("temp_max"),
                 soc_swing=f"abs({hourly_change('soc')})",
             )

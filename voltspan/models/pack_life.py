@@ -99,7 +99,11 @@ def _trends(flows: DataFrame, sessions: DataFrame) -> DataFrame:
     fits = (
         charges.union(trips)
         .groupBy("vehicle_id", "drift")
-        .agg(*named(points="count(level)", fade=f"-regr_slope{line}", spread=f"regr_sxx{line}", scatter=scatter))
+        .agg(
+            *named(
+                points="count(level)", fade=f"-regr_slope{line}", spread=f"regr_sxx{line}", scatter=scatter
+            )
+        )
         .where(f"points >= {_MIN_TREND_POINTS} AND spread > 0")
     )
     variance = f"greatest(scatter / (points - 2), {_MIN_POINT_ERROR**2}) / spread + drift * drift"

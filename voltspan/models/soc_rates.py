@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 
 from voltspan.functions.battery import soc_band
 from voltspan.functions.columns import clamp, derive, named
+from voltspan.functions.scans import latest
 from voltspan.functions.times import HOUR_S, time_literal
-from voltspan.operators.timeline import Timeline, latest
+from voltspan.operators.timeline import Timeline
 from voltspan.operators.wear import HAS_PLAUSIBLE_SOCS
 from voltspan.workspace import stage
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from voltspan.functions.columns import derive, named
+from voltspan.functions.scans import latest, running_count
 from voltspan.functions.times import seconds_between
 from voltspan.operators.readings import TIME_ORDER, usable
-from voltspan.operators.timeline import Timeline, latest, running_count
+from voltspan.operators.timeline import Timeline
 from voltspan.workspace import stage
 
 

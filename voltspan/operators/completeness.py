@@ -10,6 +10,7 @@ from voltspan.functions.battery import (
     percent,
 )
 from voltspan.functions.columns import derive, named
+from voltspan.functions.scans import previous
 from voltspan.functions.times import (
     DAY_S,
     HOUR_S,
@@ -20,7 +21,6 @@ from voltspan.functions.times import (
     seconds_between,
 )
 from voltspan.operators.readings import IS_USABLE, in_time_order, usable, within
-from voltspan.operators.timeline import previous
 
 
 def completeness(
@@ -118,7 +118,8 @@ def hourly_counts(readings: DataFrame) -> DataFrame:
 
 def reporting_gaps(readings: DataFrame, interval_s: int = SAMPLE_INTERVAL_S) -> DataFrame:
     """Every pause between two readings in which one was due, with the change of SOC across it."""
-    pairs = in_time_order(readings).scan(gap_start_ts=previous("ts"), soc_before=previous("soc"))
+    socs = in_time_order(readings).select("soc")
+    pairs = socs.scan(gap_start_ts=previous("ts"), soc_before=previous("soc"))
     gaps = derive(pairs.rows, gap_s=seconds_between("gap_start_ts", "ts"))
     return gaps.where(f"gap_s >= {2 * interval_s}").selectExpr(
         "vehicle_id",

@@ -13,13 +13,15 @@ Pokrovskii, "Systems with Hysteresis", 1989.)
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from voltspan.functions.columns import clamp, derive, named
-from voltspan.operators.timeline import BLOCK, Timeline, latest, running_count, running_sum, window_spec
+from voltspan.functions.scans import latest, running_count, running_sum, window_spec
+from voltspan.operators.timeline import BLOCK, Timeline
 
-_UNIT_ORDER = ("_row", "_unit_no")
+_WORKING_COLUMNS = ("_steps", "_level", "_unit", "_gate", "_gate_was", "_entry")
 
 
 def debounce(timeline: Timeline, bound: int | str, steps: str = "sign") -> Timeline:
@@ -30,25 +32,33 @@ def debounce(timeline: Timeline, bound: int | str, steps: str = "sign") -> Timel
     """
     # However the counter stood, this many steps leave it saturated and confirmed.
     reach = f"(2 * {bound} + 1)"
-    units = (
+    gated = (
         timeline.derive(_steps=f"INT({clamp(steps, f'-{reach}', reach)})")
         .scan_blocks(_row=running_count(), _level=running_sum("_steps"))
-        .derive(_unit=clamp("_steps", -1, 1), _unit_no="explode(sequence(1, greatest(abs(_steps), 1)))")
-        .derive(_gate=f"_level - _steps + _unit * (_unit_no - {bound}) - IF(_unit = 1, 1, 0)")
+        .ordered_by("_row")
+        .transform_blocks(lambda rows, partition: _pass_gates(rows, partition, bound))
+        .staged()
     )
-    whole = _count(_look_back(units.whole, units.keys), units.keys, bound, entry="0")
-    if units.split is None:
-        return Timeline(units.keys, ("_row",), whole)
-    blocks = Timeline(units.keys, _UNIT_ORDER, whole, _look_back(units.split, units.block_keys))
-    entered = blocks.join_blocks(_entry_counters(blocks, bound))
-    split = _count(entered, units.block_keys, bound, entry="_entry").drop("_entry")
-    return Timeline(units.keys, ("_row",), whole, split)
+    whole = _judge(gated.whole, gated.keys, bound, entry="0")
+    if gated.split is None:
+        return replace(gated, whole=whole)
+    entered = gated.join_blocks(_entry_counters(gated, bound))
+    return replace(gated, whole=whole, split=_judge(entered, gated.block_keys, bound, entry="_entry"))
 
 
-def _look_back(units: DataFrame, partition: Sequence[str]) -> DataFrame:
-    """Add the way that the last step through the same gate went. Zero steps pass no gate."""
-    same_gate = window_spec([*partition, "IF(_unit = 0, NULL, _gate)"], _UNIT_ORDER)
-    return derive(units, _gate_was=f"lag(_unit) OVER ({same_gate})")
+def _pass_gates(rows: DataFrame, partition: Sequence[str], bound: int | str) -> DataFrame:
+    """Take each row's steps one by one, and keep the last: a row confirms if that one does.
+
+    ``_gate_was`` is the way that the previous step through its gate went. A row of no steps
+    passes no gate.
+    """
+    units = derive(
+        rows, _unit=clamp("_steps", -1, 1), _unit_no="explode(sequence(1, greatest(abs(_steps), 1)))"
+    )
+    gate = f"_level - _steps + _unit * (_unit_no - {bound}) - CASE _unit WHEN 1 THEN 1 WHEN -1 THEN 0 END"
+    same_gate = window_spec([*partition, "_gate"], ["_row"])
+    compared = derive(derive(units, _gate=gate), _gate_was=f"lag(_unit) OVER ({same_gate})")
+    return compared.where("_unit_no >= abs(_steps)").drop("_unit_no")
 
 
 def _confirms(entry: str) -> str:
@@ -56,44 +66,42 @@ def _confirms(entry: str) -> str:
     return f"(_unit * coalesce(_gate_was, IF(_gate + {entry} < 0, 1, -1)) = -1)"
 
 
-def _counter_move(entry: str) -> str:
-    return f"IF({_confirms(entry)}, 0, _unit)"
+def _new_slack(bound: int | str, entry: str) -> str:
+    """The slack after a confirming row, else null."""
+    return f"IF({_confirms(entry)}, _level - _unit * {bound}, NULL)"
 
 
-def _count(units: DataFrame, partition: Sequence[str], bound: int | str, entry: str) -> DataFrame:
-    """Go back to one row per input row, which confirms if its last step does."""
-    slack_after = f"IF({_confirms(entry)}, _level - _unit * {bound}, NULL)"
-    slack = f"coalesce({latest(slack_after, before=True).over(window_spec(partition, ['_row']))}, -{entry})"
+def _judge(rows: DataFrame, partition: Sequence[str], bound: int | str, entry: str) -> DataFrame:
+    moved = latest(_new_slack(bound, entry), before=True).over(window_spec(partition, ["_row"]))
+    slack = f"coalesce({moved}, -{entry})"
     return derive(
-        units.where("_unit_no >= abs(_steps)"),
+        rows,
         confirmed=f"IF({_confirms(entry)}, _unit, NULL)",
         counter=f"INT({clamp(f'_level - {slack}', f'-{bound}', bound)})",
         lead_in=f"INT({bound} - _unit * (_level - _steps - {slack}))",
-    )
+    ).drop(*_WORKING_COLUMNS)
 
 
-def _entry_counters(blocks: Timeline, bound: int | str) -> DataFrame:
+def _entry_counters(gated: Timeline, bound: int | str) -> DataFrame:
     """The counter on entry to each block of the hot keys.
 
     A block takes counter c to ``clamp(c + net, low, high)``, where low and high are what it makes
     of the two extremes. The fold runs over one such triple per block, never over readings.
     """
-    effects = blocks.summarize_blocks(
-        net="sum(_unit)",
-        low=f"-{bound} + sum({_counter_move(f'(-{bound})')})",
-        high=f"{bound} + sum({_counter_move(str(bound))})",
-    )
-    leave = clamp("element_at(entries, -1) + effect.net", "effect.low", "effect.high")
-    chains = effects.groupBy(*blocks.keys).agg(
-        *named(effects=f"sort_array(collect_list(struct({BLOCK}, net, low, high)))")
+
+    def exit_counter(entry: str) -> str:
+        moved = f"max_by({_new_slack(bound, entry)}, _row) FILTER (WHERE {_confirms(entry)})"
+        return f"sum(_steps) - coalesce({moved}, -{entry})"
+
+    effects = gated.summarize_blocks(
+        net="sum(_steps)", low=exit_counter(f"(-{bound})"), high=exit_counter(str(bound))
     )
+    chain = f"sort_array(collect_list(struct({BLOCK}, net, low, high)))"
+    next_entry = clamp("element_at(entries, -1) + effect.net", "effect.low", "effect.high")
+    entries = f"aggregate(chain, array(0L), (entries, effect) -> entries || array({next_entry}))"
     return (
-        derive(
-            chains,
-            entries=f"aggregate(effects, array(0L), (entries, effect) -> entries || array({leave}))",
-        )
-        .selectExpr(
-            *blocks.keys, f"inline(arrays_zip(effects.{BLOCK}, entries)) AS ({BLOCK}, _entry)"
-        )
+        effects.groupBy(*gated.keys)
+        .agg(*named(chain=chain))
+        .selectExpr(*gated.keys, f"inline(arrays_zip(chain.{BLOCK}, {entries})) AS ({BLOCK}, _entry)")
         .where(f"{BLOCK} IS NOT NULL")
     )

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 from voltspan.functions.battery import soc_in_range
 from voltspan.functions.columns import derive, named
+from voltspan.functions.scans import latest, previous, running_count, running_max
 from voltspan.functions.times import HOUR_S, seconds_between
 from voltspan.operators.quantiles import median_of, ranked_values
 from voltspan.operators.readings import in_time_order, usable
-from voltspan.operators.timeline import Timeline, latest, previous, running_count, running_max
+from voltspan.operators.timeline import Timeline
 from voltspan.schemas import SENSOR_COLUMNS
 
 _IS_FIRST_COPY = "NOT seq <=> seq_before"
@@ -42,7 +43,7 @@ def late_readings_report(readings: DataFrame) -> DataFrame:
 
 def soc_faults(readings: DataFrame, max_step: float = 5, within_s: int = 60) -> DataFrame:
     """Readings whose SOC is impossible (``range``) or far from the last possible one (``jump``)."""
-    compared = in_time_order(readings).scan(
+    compared = in_time_order(readings).select("soc").scan(
         seq_before=previous("seq"),
         prev_ts=latest(f"IF({soc_in_range('soc')}, ts, NULL)", before=True),
         prev_soc=latest(f"IF({soc_in_range('soc')}, soc, NULL)", before=True),

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from voltspan.functions.columns import named
-from voltspan.operators.timeline import Timeline, running_sum, total
+from voltspan.functions.scans import running_sum, total
+from voltspan.operators.timeline import Timeline
 from voltspan.workspace import stage
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 
 from voltspan.functions.battery import soc_band, soc_in_range
 from voltspan.functions.columns import derive, named
-from voltspan.operators.timeline import BLOCK, Timeline, following, previous, running_count
+from voltspan.functions.scans import following, previous, running_count
+from voltspan.operators.timeline import BLOCK, Timeline
 from voltspan.workspace import stage
 
 # Executors receive this module's functions with the task, so they need not have the package.
@@ -24,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _POINT_COLUMNS = ("vehicle_id", BLOCK, "place", "soc")
 _COUNTED_SCHEMA = (
-    f"vehicle_id STRING, {BLOCK} INT, residue ARRAY<DOUBLE>, "
+    f"vehicle_id STRING, {BLOCK} BIGINT, residue ARRAY<DOUBLE>, "
     "full_depths MAP<DOUBLE, BIGINT>, half_depths MAP<DOUBLE, BIGINT>"
 )
 
@@ -32,7 +33,7 @@ _COUNTED_SCHEMA = (
 def rainflow_cycles(readings: Timeline) -> DataFrame:
     """Full and half cycles per vehicle and ten-point band of depth."""
     points = _turning_points(readings)
-    histories = derive(points.whole, **{BLOCK: "0"}).select(*_POINT_COLUMNS)
+    histories = derive(points.whole, **{BLOCK: "0L"}).select(*_POINT_COLUMNS)
     inner_cycles = None
     if points.split is not None:
         blocks = stage(_count_per(points.split.select(*_POINT_COLUMNS), BLOCK), "rainflow")
@@ -55,10 +56,10 @@ def rainflow_cycles(readings: Timeline) -> DataFrame:
 def _turning_points(readings: Timeline) -> Timeline:
     """The first and last SOC of each vehicle and every reversal between, with their ``place``."""
     return (
-        readings.where(soc_in_range("soc"))
+        readings.select("soc")
+        .where(soc_in_range("soc"))
         .scan(soc_before=previous("soc"))
         .where("NOT soc <=> soc_before")
-        .pin()
         .scan(soc_after=following("soc"))
         .scan_blocks(place=running_count())
         .where("((soc > soc_before) = (soc > soc_after)) IS NOT FALSE")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from voltspan.functions.battery import SAMPLE_INTERVAL_S, is_finite
 from voltspan.functions.columns import derive, named
+from voltspan.functions.scans import following, running_count
 from voltspan.functions.times import (
     HOUR_S,
     DateRange,
@@ -12,7 +13,7 @@ from voltspan.functions.times import (
     floor_time,
     seconds_between,
 )
-from voltspan.operators.timeline import Timeline, following, running_count
+from voltspan.operators.timeline import Timeline
 from voltspan.schemas import SENSOR_COLUMNS
 
 IS_USABLE = (

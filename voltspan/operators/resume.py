@@ -10,23 +10,23 @@ from pyspark.sql import DataFrame
 
 from voltspan.functions.battery import direction, mode_name
 from voltspan.functions.columns import derive, named
+from voltspan.functions.scans import running_max, total
 from voltspan.operators.sessions import IS_OPEN, SessionRule, detect_spans, resume_points
-from voltspan.operators.timeline import Timeline, running_max, total
+from voltspan.operators.timeline import Timeline
 
 
 def continue_timeline(saved: DataFrame | None, readings: DataFrame, order: Sequence[str]) -> Timeline:
     """Each vehicle's saved row, then its new readings in order of arrival, without the late ones.
 
-    ``is_new`` tells the two kinds apart. Every row carries its vehicle's number of ``new_rows`` and
-    of ``late_rows``, which includes the count in the saved row if that has one.
+    ``is_new`` tells the two kinds apart. Every row carries two counts for its vehicle, late readings
+    included: the ``new_rows``, and all ``received`` so far if the saved row keeps that count.
     """
-    rows = derive(readings, is_new="true", late_rows="0L")
+    rows = derive(readings, is_new="true", received="1L")
     if saved is not None:
         rows = rows.unionByName(derive(saved, is_new="false"), allowMissingColumns=True)
     return (
         Timeline.of(rows, ("is_new", *order))
-        .scan(newest_ts=running_max("ts"), new_rows=total("INT(is_new)"))
-        .scan(late_rows=total("IF(ts < newest_ts, 1, late_rows)"))
+        .scan(newest_ts=running_max("ts"), new_rows=total("INT(is_new)"), received=total("received"))
         .where("ts = newest_ts")
     )
 
@@ -38,9 +38,9 @@ def continue_spans(
 
     The result holds the sessions that closed in this step and every vehicle's open span.
     """
-    saved = None if before is None else resume_points(before, per_vehicle=["late_rows"])
+    saved = None if before is None else resume_points(before, per_vehicle=["received"])
     timeline = continue_timeline(saved, readings, order)
-    return detect_spans(timeline, rule, per_vehicle=["late_rows", "new_rows"])
+    return detect_spans(timeline, rule, per_vehicle=["received", "new_rows"])
 
 
 def vehicle_states(spans: DataFrame) -> DataFrame:
@@ -54,6 +54,6 @@ def vehicle_states(spans: DataFrame) -> DataFrame:
             open_start_soc="opening.soc",
             last_ts="closing.ts",
             last_soc="closing.soc",
+            late_rows="received - progress.readings",
         ),
-        "late_rows",
     )

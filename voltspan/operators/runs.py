@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 
 from voltspan.functions.battery import direction, mode_name
 from voltspan.functions.columns import derive, named
+from voltspan.functions.scans import following, latest, previous, running_count
 from voltspan.operators.debounce import debounce
 from voltspan.operators.readings import held_seconds
-from voltspan.operators.timeline import Timeline, following, latest, previous, running_count
+from voltspan.operators.timeline import Timeline
 
 
 def sign_runs(readings: Timeline) -> Timeline:
@@ -15,7 +16,7 @@ def sign_runs(readings: Timeline) -> Timeline:
     The *anchor* is a run's first reading. ``until_ts`` and ``until_soc`` belong to the next run's
     anchor, or to the vehicle's last reading. Spark prunes the measures that a caller ignores.
     """
-    neighbours = readings.derive(sign=direction()).scan(
+    neighbours = readings.select("current_a", "soc").derive(sign=direction()).scan(
         sign_before=previous("sign"),
         sign_after=following("sign"),
         next_ts=following("ts"),
@@ -60,7 +61,7 @@ def assign_sessions(runs: Timeline, bound: int | str) -> DataFrame:
 
 def charge_state(readings: Timeline, bound: int) -> DataFrame:
     """Every reading with the debounce counter after it and the mode confirmed so far."""
-    numbered = readings.derive(sign=direction()).scan(pos=running_count())
+    numbered = readings.derive(sign=direction()).select("sign").scan(pos=running_count())
     judged = debounce(numbered, bound).scan(mode=latest("confirmed"))
     return judged.rows.select(
         "vehicle_id",

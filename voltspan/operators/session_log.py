@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from voltspan.functions.battery import is_finite
 from voltspan.functions.columns import derive, named
+from voltspan.functions.scans import following
 from voltspan.functions.times import seconds_between
-from voltspan.operators.timeline import Timeline, following
+from voltspan.operators.timeline import Timeline
 
 # What a write needs in order to be stored, in the order in which defects are reported.
 _REQUIREMENTS = {

@@ -23,17 +23,10 @@ from pyspark.sql import DataFrame
 
 from voltspan.functions.battery import DISCHARGE, direction, mode_name, row_key
 from voltspan.functions.columns import derive, named
+from voltspan.functions.scans import ahead, following, latest, previous, running_count, running_sum
 from voltspan.functions.times import minutes_between, seconds_between
 from voltspan.operators.debounce import debounce
-from voltspan.operators.timeline import (
-    Timeline,
-    following,
-    further,
-    latest,
-    previous,
-    running_count,
-    running_sum,
-)
+from voltspan.operators.timeline import Timeline
 from voltspan.schemas import TEMPERATURE_COLUMNS
 
 
@@ -42,12 +35,15 @@ class SessionRule:
     """How readings are cut into sessions.
 
     A first direction takes a net ``bound + 1`` readings to confirm, and a reversal a net
-    ``2 * bound + 1``. Without ``parking_gap_s``, a discharge includes its stops.
+    ``2 * bound + 1``. Without ``parking_gap_s``, a discharge includes its stops. The two flags
+    ask for columns that cost extra work and are otherwise null: the temperature extremes, and the
+    ``seq`` of the reading that fired the closing cut.
     """
 
     bound: int
     parking_gap_s: int | None = None
     temperatures: bool = False
+    closed_seq: bool = False
 
     def __post_init__(self) -> None:
         if self.bound < 1:
@@ -66,9 +62,10 @@ _READING_TYPE = (
     "temp_max: INT, temp_min: INT>"
 )
 _SAVED_TYPE = (
-    f"STRUCT<sessions: BIGINT, opening: {_READING_TYPE}, counter: INT, anchor: {_READING_TYPE}, "
-    "drive: STRUCT<ts: TIMESTAMP_NTZ, soc: DOUBLE>>"
+    f"STRUCT<sessions: BIGINT, opening: {_READING_TYPE}, readings: BIGINT, counter: INT, "
+    f"anchor: {_READING_TYPE}, drive: STRUCT<ts: TIMESTAMP_NTZ, soc: DOUBLE>>"
 )
+_OPTIONAL = {"seq": "BIGINT", "temp_max": "INT", "temp_min": "INT", "saved": _SAVED_TYPE}
 _OWN_DRIVE = f"""coalesce(saved.drive,
     IF(sign = {DISCHARGE}, struct(coalesce(last_ts, ts) AS ts, coalesce(last_soc, soc) AS soc), NULL))"""
 
@@ -89,19 +86,25 @@ def condense(readings: Timeline, rule: SessionRule) -> Timeline:
         differences += [f"NOT {name} <=> {name}_before" for name in TEMPERATURE_COLUMNS]
     if rule.parking_gap_s is not None:
         differences.append(f"{seconds_between('ts_before', 'ts')} >= {rule.parking_gap_s}")
-    ahead = {f"seq_{n}": further("seq", n) for n in range(1, 2 * rule.bound + 1)}
+    seqs = {f"seq_{n}": ahead("seq", n) for n in range(2 * rule.bound + 1) if rule.closed_seq}
     return (
         readings.scan_blocks(
             place=running_count(),
             next_ts=following("ts"),
             **{f"{name}_before": previous(name) for name in watched},
-            **ahead,
+            **seqs,
         )
         .where(" OR ".join(differences))
         .scan_blocks(
             next_place=following("place"), last_ts=following("ts_before"), last_soc=following("soc_before")
         )
-        .derive(sign=direction(), length="coalesce(next_place - place, 1)", seqs=f"array(seq, {', '.join(ahead)})")
+        .derive(
+            sign=direction(),
+            length="coalesce(next_place - place, 1)",
+            seqs=f"CAST(array({', '.join(seqs)}) AS ARRAY<BIGINT>)",
+        )
+        .ordered_by("place")
+        .select(*readings.columns, "sign", "length", "last_ts", "last_soc", "seqs")
     )
 
 
@@ -111,13 +114,11 @@ def mark_cuts(readings: Timeline, rule: SessionRule) -> Timeline:
     A transition fires ``lead_in`` readings into its stretch, and a parking cut at the start. Each
     stretch also gets its run's ``anchor`` and ``drive``, the previous non-negative reading.
     """
-    absent = {} if rule.temperatures else dict.fromkeys(TEMPERATURE_COLUMNS, "INT(NULL)")
-    if "saved" not in readings.whole.columns:
-        absent["saved"] = f"CAST(NULL AS {_SAVED_TYPE})"
+    given = set(readings.columns).difference(() if rule.temperatures else TEMPERATURE_COLUMNS)
+    absent = {name: f"CAST(NULL AS {kind})" for name, kind in _OPTIONAL.items() if name not in given}
     stretches = (
         condense(readings, rule)
         .derive(**absent)
-        .pin()
         .scan(sign_before=previous("sign"), next_ts=following("ts"))
     )
     confirmed = f"IF(saved.opening IS NULL, confirmed, {direction('saved.opening.current_a')})"
@@ -130,6 +131,7 @@ def mark_cuts(readings: Timeline, rule: SessionRule) -> Timeline:
             mode_before=latest(confirmed, before=True),
             anchor=latest(f"coalesce(saved.anchor, IF(sign = sign_before, NULL, {_READING}))"),
             drive=latest(_OWN_DRIVE, before=True),
+            readings=running_sum("coalesce(saved.readings, length)"),
         )
         .derive(
             turns="saved IS NULL AND NOT mode <=> mode_before",
@@ -154,7 +156,7 @@ def spans_between_cuts(
     """
     if not temperatures:
         marked = marked.where("turns OR parks OR is_last OR saved IS NOT NULL")
-    numbered = marked.derive(cuts="INT(turns) + INT(parks)").pin()
+    numbered = marked.derive(cuts="INT(turns) + INT(parks)")
     numbered = numbered.scan(opened=running_sum("coalesce(saved.sessions, cuts)"))
     parts = derive(
         derive(numbered.rows, part="explode(sequence(0, cuts))"),
@@ -176,10 +178,11 @@ def spans_between_cuts(
                                  THEN struct(drive.ts, seq, current_a, soc, temp_max, temp_min)
                                  WHEN is_tail THEN {_READING} END)""",
             ended_by="max(ended_by)",
-            closed_seq="max(CASE ended_by WHEN 'transition' THEN seqs[lead_in] WHEN 'parking' THEN seq END)",
+            closed_seq="""max(CASE ended_by WHEN 'transition' THEN get(seqs, lead_in)
+                                            WHEN 'parking' THEN get(seqs, 0) END)""",
             temp_max=f"max(greatest(IF({is_covered}, temp_max, NULL), opening.temp_max))",
             temp_min=f"min(least(IF({is_covered}, temp_min, NULL), opening.temp_min))",
-            progress=f"""max(struct(counter, anchor, coalesce({_OWN_DRIVE}, drive) AS drive))
+            progress=f"""max(struct(readings, counter, anchor, coalesce({_OWN_DRIVE}, drive) AS drive))
                          FILTER (WHERE is_tail)""",
             **{name: f"max({name})" for name in per_vehicle},
         )
@@ -207,8 +210,7 @@ def resume_points(spans: DataFrame, per_vehicle: Sequence[str] = ()) -> DataFram
         "closing.soc",
         "temp_max",
         "temp_min",
-        """struct(IF(opening IS NULL, 0, session_no) AS sessions, opening,
-                  progress.counter, progress.anchor, progress.drive) AS saved""",
+        "struct(IF(opening IS NULL, 0, session_no) AS sessions, opening, progress.*) AS saved",
         *per_vehicle,
     )
 

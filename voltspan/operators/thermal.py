@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from voltspan.functions.battery import PROBE_CEILING, probe_works, soc_band, soc_in_range
 from voltspan.functions.columns import derive, named
+from voltspan.functions.scans import following, previous, running_count
 from voltspan.functions.times import date_of, seconds_between
 from voltspan.operators.readings import MAX_HOLD_S, held_seconds, in_time_order, usable
-from voltspan.operators.timeline import Timeline, following, previous, running_count
+from voltspan.operators.timeline import Timeline
 from voltspan.workspace import stage
 
 OVERHEATED_AT = 45
@@ -23,7 +24,6 @@ def overheat_episodes(
     continues = f"{seconds_between('hot_before', 'ts')} <= {max_gap_s}"
     return (
         hot.where(f"temp_max >= {threshold}")
-        .pin()
         .scan(episode_no=running_count(f"({continues}) IS NOT TRUE"))
         .rows.groupBy("vehicle_id", "episode_no")
         .agg(
@@ -72,7 +72,8 @@ def spread_ranking(readings: DataFrame) -> DataFrame:
 def soc_temperature_exposure(readings: Timeline) -> DataFrame:
     """Readings and seconds per vehicle, ten-point SOC band and five-degree temperature band."""
     return (
-        readings.scan(next_ts=following("ts"))
+        readings.select("soc", "temp_max")
+        .scan(next_ts=following("ts"))
         .rows.where(f"{soc_in_range('soc')} AND {probe_works('temp_max')}")
         .groupBy(
             "vehicle_id", *named(soc_band=soc_band("soc"), temp_band="temp_max - pmod(temp_max, 5)")

@@ -1,8 +1,9 @@
 """Ordered per-key windows that keep working when one key holds most of the rows.
 
 A plain ``Window.partitionBy(key)`` sorts each key in one task. A :class:`Timeline` does that only
-for keys of ordinary size. Hot keys are range-partitioned into *blocks* of consecutive rows, and each
-window over them runs as a prefix scan (Blelloch, "Prefix Sums and Their Applications", 1990):
+for keys of ordinary size. Hot keys are sorted across the cluster and cut into *blocks* of
+consecutive rows, and each window over them runs as a prefix scan (Blelloch, "Prefix Sums and Their
+Applications", 1990):
 
 1. aggregate every block to one summary row;
 2. run the window over the summaries, which gives the value carried into each block;
@@ -13,120 +14,46 @@ Blocks follow the data, not the calendar, so a stuck clock or a flood of copies
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltspan.functions.columns import derive, named
+from voltspan.functions.scans import Scan, last_values, window_spec
 from voltspan.workspace import estimated_bytes, stage
 
 # A key below this size is sorted in one task sooner than it is split.
 MIN_HOT_ROWS_SETTING = "spark.voltspan.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 1_000_000
 
-# Input that is smaller than so many rows of this size is not worth a job to look for hot keys.
-_STORED_ROW_BYTES = 8
-
-# These two bound every summary table, and so everything that a timeline broadcasts.
+# These two bound every summary table, and so everything that a timeline collects or broadcasts.
+# A key that is not among the largest MAX_HOT_KEYS holds too small a share to hold up a stage.
 MAX_HOT_KEYS = 10_000
 MAX_BLOCKS = 50_000
-BLOCKS_PER_PARTITION = 4
-
-BLOCK = "_block"
-_TIE_BREAK = "_tie_break"
-
-_THROUGH_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE_THIS_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-
-
-@dataclass(frozen=True)
-class Scan:
-    """A window function, with templates that tell how to continue it across blocks."""
-
-    value: str
-    function: str
-    frame: str
-    summary: str = ""
-    merge: str = ""
-
-    def over(self, window: str) -> str:
-        return f"{self.function.format(value=self.value)} OVER ({window} {self.frame})"
-
-    def carried(self, summary: str, window: str) -> str:
-        """What a block inherits, as a window over the ``summary`` column of its key's blocks."""
-        frame = _BEFORE_THIS_ROW if self.frame == _THROUGH_THIS_ROW else self.frame
-        return replace(self, value=summary, frame=frame).over(window)
-
-    def merged(self, carry: str, window: str) -> str:
-        local = self.over(window)
-        return self.merge.format(local=local, carry=carry, value=self.value, window=window)
-
-
-def _running(before: bool) -> str:
-    return _BEFORE_THIS_ROW if before else _THROUGH_THIS_ROW
-
-
-def _last(rows: int) -> str:
-    return f"ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW"
-
-
-def running_sum(value: str) -> Scan:
-    """The sum of a non-null value through this row."""
-    merge = "{local} + coalesce({carry}, 0)"
-    return Scan(value, "sum({value})", _THROUGH_THIS_ROW, "sum({value})", merge)
-
-
-def running_count(condition: str = "true") -> Scan:
-    """How many rows through this one meet the condition."""
-    return running_sum(f"IF({condition}, 1, 0)")
-
-
-def running_max(value: str, before: bool = False) -> Scan:
-    """The highest value through this row, or strictly before it."""
-    return Scan(value, "max({value})", _running(before), "max({value})", "greatest({local}, {carry})")
-
-
-def latest(value: str, before: bool = False) -> Scan:
-    """The last non-null value through this row, or strictly before it."""
-    summary = "max_by({value}, {order}) FILTER (WHERE ({value}) IS NOT NULL)"
-    return Scan(value, "last({value}, true)", _running(before), summary, "coalesce({local}, {carry})")
-
-
-def previous(value: str) -> Scan:
-    """The value on the row before this one."""
-    merge = "lag({value}, 1, {carry}) OVER ({window})"
-    return Scan(value, "lag({value})", "", "max_by({value}, {order})", merge)
-
-
-def following(value: str) -> Scan:
-    """The value on the row after this one."""
-    merge = "lead({value}, 1, {carry}) OVER ({window})"
-    return Scan(value, "lead({value})", "", "min_by({value}, {order})", merge)
 
+# Blocks are hashed to tasks, which evens out only if each task gets many.
+_BLOCKS_PER_PARTITION = 32
 
-def total(value: str) -> Scan:
-    """The sum over all rows of the key."""
-    return Scan(value, "sum({value})", _ALL_ROWS, "sum({value})", "{carry}")
-
-
-def further(value: str, rows: int) -> Scan:
-    """The value that many rows after this one. For :meth:`Timeline.scan_blocks` only."""
-    return Scan(value, f"lead({{value}}, {rows})", "")
+# About the least that a stored row takes; smaller input than a hot key's worth is not searched for one.
+_STORED_ROW_BYTES = 8
 
+# Hot keys stay split until they have shrunk to this share of the minimum. The rows that are left
+# often stand for whole runs of readings, and cost more to process.
+_REJOIN_SHARE = 0.25
 
-def window_spec(partition: Sequence[str], order: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
+BLOCK = "_block"
+_TIE_BREAK = "_tie_break"
 
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows in ascending ``order`` within each key.
 
-    ``whole`` holds the keys that one task can take. ``split`` holds the hot keys with a block
-    number, and is ``None`` without any. Rows that tie on ``order`` must be interchangeable.
+    ``whole`` holds the keys that one task can take. ``split`` holds the hot keys, with the same
+    columns and a block number; it is ``None`` if there are none.
     """
 
     keys: tuple[str, ...]
@@ -135,10 +62,8 @@ class Timeline:
     split: DataFrame | None = None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ("vehicle_id",)
-    ) -> Timeline:
-        """Measure the keys, and split the hot ones.
+    def of(cls, rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ("vehicle_id",)) -> Timeline:
+        """Measure the keys, and split the hot ones. Rows that tie on ``order`` must be copies.
 
         This reads ``rows`` at once and again later, so stage input that is costly to compute.
         """
@@ -149,17 +74,20 @@ class Timeline:
         if not hot_keys:
             return cls(keys, order, rows)
         is_hot = f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot_keys)})"
-        blocks = min(partitions * BLOCKS_PER_PARTITION, MAX_BLOCKS)
-        split = _cut_into_blocks(rows.where(is_hot), (*keys, *order), blocks)
-        whole = derive(rows.where(f"NOT {is_hot}"), **{_TIE_BREAK: "0L"})
-        return cls(keys, (*order, _TIE_BREAK), whole, split)
+        blocks = min(partitions * _BLOCKS_PER_PARTITION, MAX_BLOCKS)
+        block_rows = math.ceil(sum(hot_keys.values()) / blocks)
+        split = _cut_into_blocks(rows.where(is_hot), (*keys, *order), block_rows)
+        return cls(keys, (*order, _TIE_BREAK), _with_tie_break(rows.where(f"NOT {is_hot}")), split)
 
     @property
     def rows(self) -> DataFrame:
         """All rows as one unordered DataFrame."""
-        if self.split is None:
-            return self.whole
-        return self.whole.unionByName(self.split.drop(BLOCK)).drop(_TIE_BREAK)
+        rows = self.whole if self.split is None else self.whole.unionByName(self.split.drop(BLOCK))
+        return rows.drop(BLOCK, _TIE_BREAK)
+
+    @property
+    def columns(self) -> list[str]:
+        return self.whole.columns
 
     @property
     def block_keys(self) -> tuple[str, ...]:
@@ -167,8 +95,12 @@ class Timeline:
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Timeline:
         """Apply a row-by-row step that keeps the key, order and block columns."""
-        split = None if self.split is None else step(self.split)
-        return replace(self, whole=step(self.whole), split=split)
+        return self.transform_blocks(lambda rows, _: step(rows))
+
+    def transform_blocks(self, step: Callable[[DataFrame, Sequence[str]], DataFrame]) -> Timeline:
+        """Apply ``step(rows, partition)``, where the partition is a whole key or one of its blocks."""
+        split = None if self.split is None else step(self.split, self.block_keys)
+        return replace(self, whole=step(self.whole, self.keys), split=split)
 
     def where(self, condition: str) -> Timeline:
         return self.transform(lambda rows: rows.where(condition))
@@ -176,6 +108,15 @@ class Timeline:
     def derive(self, **expressions: str) -> Timeline:
         return self.transform(lambda rows: derive(rows, **expressions))
 
+    def select(self, *names: str) -> Timeline:
+        """Keep the named columns beside key and order, so that hot keys are staged without others."""
+        kept = [name for name in dict.fromkeys((*self.order, *names)) if name not in self.keys]
+        return self.transform_blocks(lambda rows, partition: rows.select(*partition, *kept))
+
+    def ordered_by(self, place: str) -> Timeline:
+        """From now on order by a column that numbers each block's rows in their present order."""
+        return replace(self, order=(place,))
+
     def fan_out(self, name: str, values: Sequence[int]) -> Timeline:
         """Repeat every key's history once per value of a parameter, which joins the key."""
         repeated = self.derive(**{name: f"explode(array({', '.join(map(str, values))}))"})
@@ -183,32 +124,20 @@ class Timeline:
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add window columns, each exact over the key's entire history."""
-        whole = _apply(self.whole, window_spec(self.keys, self.order), scans)
-        if self.split is None:
-            return replace(self, whole=whole)
-        order = f"struct({', '.join(self.order)})"
-        between_blocks = window_spec(self.keys, [BLOCK])
-        within_block = window_spec(self.block_keys, self.order)
-        summaries, carried, merged = {}, {}, {}
-        for name, scan in scans.items():
-            carry = f"_carry_{name}"
-            summaries[carry] = scan.summary.format(value=scan.value, order=order)
-            carried[carry] = scan.carried(carry, between_blocks)
-            merged[name] = scan.merged(carry, within_block)
-        joined = self.join_blocks(derive(self.summarize_blocks(**summaries), **carried))
-        return replace(self, whole=whole, split=derive(joined, **merged).drop(*carried))
+        timeline = self.staged()
+        if timeline.split is None:
+            return timeline.scan_blocks(**scans)
+        if timeline.split.count() < _REJOIN_SHARE * _min_hot_rows(timeline.split):
+            return timeline._rejoined().scan_blocks(**scans)
+        return timeline._scan_across_blocks(scans)
 
     def scan_blocks(self, **scans: Scan) -> Timeline:
         """Add window columns that start afresh in each block, which needs no extra pass."""
-        whole = _apply(self.whole, window_spec(self.keys, self.order), scans)
-        if self.split is None:
-            return replace(self, whole=whole)
-        split = _apply(self.split, window_spec(self.block_keys, self.order), scans)
-        return replace(self, whole=whole, split=split)
+        return self.transform_blocks(lambda rows, partition: self._windows(rows, partition, scans))
 
     def recent(self, name: str, value: str, rows: int) -> Timeline:
         """Add an array of the last ``rows`` values through this row, which must not be null."""
-        local = self.scan_blocks(**{name: Scan(value, "collect_list({value})", _last(rows))})
+        local = self.scan_blocks(**{name: last_values(value, rows)}).staged()
         if local.split is None:
             return local
 
@@ -228,46 +157,59 @@ class Timeline:
         if self.split is None:
             return Timeline(self.keys, (stretch,), whole)
         split = self.split.groupBy(*self.keys, stretch).agg(*columns, F.min(BLOCK).alias(BLOCK))
-        return Timeline(self.keys, (stretch,), whole, split).pin()
+        return Timeline(self.keys, (stretch,), whole, split)
 
-    def pin(self) -> Timeline:
-        """Stage the hot keys' rows after a step that shrank them, since each scan reads them twice.
+    def staged(self) -> Timeline:
+        """Store the hot keys' rows, as is needed before :meth:`summarize_blocks`.
 
-        If too few are left to be hot, they rejoin the other keys and later scans are plain windows.
+        Block bounds come from a sample, so two computations of the same rows may cut them differently.
         """
-        if self.split is None:
-            return self
-        split = stage(self.split, "blocks")
-        if split.count() >= _min_hot_rows(split):
-            return replace(self, split=split)
-        rejoined = derive(self.whole, **{BLOCK: "0"}).unionByName(split)
-        return Timeline(self.keys, (BLOCK, *self.order), rejoined)
+        return self if self.split is None else replace(self, split=stage(self.split, "blocks"))
 
     def summarize_blocks(self, **aggregates: str) -> DataFrame:
-        """One row per hot key and block: at most ``MAX_BLOCKS`` + ``MAX_HOT_KEYS`` per fan-out."""
+        """One row per hot key and block.
+
+        Whatever the data, that is at most ``MAX_BLOCKS + MAX_HOT_KEYS`` plus one per shuffle
+        partition, for each fan-out value.
+        """
         return self.split.groupBy(*self.block_keys).agg(*named(**aggregates))
 
     def join_blocks(self, summaries: DataFrame) -> DataFrame:
         """The hot keys' rows, each with the columns of its block's summary."""
         renamed = {key: f"_of_{key}" for key in self.block_keys}
-        small = F.broadcast(stage(summaries.withColumnsRenamed(renamed), "carry"))
         same_block = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
+        small = F.broadcast(summaries.withColumnsRenamed(renamed))
         return self.split.join(small, F.expr(same_block), "left").drop(*renamed.values())
 
+    def _windows(self, rows: DataFrame, partition: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
+        window = window_spec(partition, self.order)
+        return derive(rows, **{name: scan.over(window) for name, scan in scans.items()})
+
+    def _scan_across_blocks(self, scans: Mapping[str, Scan]) -> Timeline:
+        summaries, carried, merged = {}, {}, {}
+        for name, scan in scans.items():
+            carry = f"_carry_{name}"
+            summaries[carry] = scan.summarized(self.order)
+            carried[carry] = scan.carried(carry, window_spec(self.keys, [BLOCK]))
+            merged[name] = scan.merged(carry, window_spec(self.block_keys, self.order))
+        joined = self.join_blocks(derive(self.summarize_blocks(**summaries), **carried))
+        split = derive(joined, **merged).drop(*carried)
+        return replace(self, whole=self._windows(self.whole, self.keys, scans), split=split)
 
-def _apply(rows: DataFrame, window: str, scans: dict[str, Scan]) -> DataFrame:
-    return derive(rows, **{name: scan.over(window) for name, scan in scans.items()})
+    def _rejoined(self) -> Timeline:
+        rows = derive(self.whole, **{BLOCK: "0L"}).unionByName(self.split)
+        return Timeline(self.keys, (BLOCK, *self.order), rows)
 
 
 def _min_hot_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
 
 
-def _hot_keys(rows: DataFrame, fingerprint: str, partitions: int) -> list[int]:
-    """Fingerprints of the large keys that would fill more than half a shuffle partition."""
+def _hot_keys(rows: DataFrame, fingerprint: str, partitions: int) -> dict[int, int]:
+    """The sizes, by fingerprint, of the large keys that would fill over half a shuffle partition."""
     min_rows = _min_hot_rows(rows)
     if estimated_bytes(rows) < min_rows * _STORED_ROW_BYTES:
-        return []
+        return {}
     largest = (
         rows.groupBy(*named(key=fingerprint))
         .count()
@@ -279,17 +221,18 @@ def _hot_keys(rows: DataFrame, fingerprint: str, partitions: int) -> list[int]:
     )
     sizes = dict(largest.collect())
     all_rows = sizes.pop(None, 0)
-    return [key for key, size in sizes.items() if size * 2 * partitions > all_rows]
+    return {key: size for key, size in sizes.items() if size * 2 * partitions > all_rows}
 
 
-def _cut_into_blocks(rows: DataFrame, sort: Sequence[str], blocks: int) -> DataFrame:
-    """Number ranges of about equal size. Staging fixes their bounds, which come from a sample.
+def _with_tie_break(rows: DataFrame) -> DataFrame:
+    """Tell copies apart, so that they keep their order through later shuffles."""
+    return rows.withColumn(_TIE_BREAK, F.monotonically_increasing_id())
 
-    Copies are told apart by their input partition, which a retried task reproduces.
+
+def _cut_into_blocks(rows: DataFrame, sort: Sequence[str], block_rows: int) -> DataFrame:
+    """Sort the rows across the cluster, and number them off into blocks of at most ``block_rows``.
+
+    The sort spreads copies by their input partition, which a retried task reproduces.
     """
-    ranged = (
-        rows.withColumn(_TIE_BREAK, F.spark_partition_id())
-        .repartitionByRange(blocks, *sort, _TIE_BREAK)
-        .withColumns({BLOCK: F.spark_partition_id(), _TIE_BREAK: F.monotonically_increasing_id()})
-    )
-    return stage(ranged, "blocks")
+    ordered = rows.withColumn(_TIE_BREAK, F.spark_partition_id()).orderBy(*sort, _TIE_BREAK)
+    return derive(_with_tie_break(ordered), **{BLOCK: f"{_TIE_BREAK} DIV {block_rows}"})

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from voltspan.functions.columns import derive, named
+from voltspan.functions.scans import latest
 from voltspan.functions.times import seconds_between
 from voltspan.operators.runs import assign_sessions, sign_runs
 from voltspan.operators.sessions import (
@@ -15,7 +16,7 @@ from voltspan.operators.sessions import (
     mark_cuts,
     spans_between_cuts,
 )
-from voltspan.operators.timeline import Timeline, latest
+from voltspan.operators.timeline import Timeline
 from voltspan.workspace import stage
 
 SHORT_SESSION_S = 300

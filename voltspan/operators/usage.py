@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from voltspan.functions.columns import derive, named
+from voltspan.functions.scans import following, latest, running_max
 from voltspan.functions.times import (
     DAY_S,
     HOUR_S,
@@ -14,7 +15,7 @@ from voltspan.functions.times import (
     seconds_between,
 )
 from voltspan.operators.quantiles import median_of, ranked_values
-from voltspan.operators.timeline import Timeline, following, latest, running_max
+from voltspan.operators.timeline import Timeline
 
 # 2^14 registers give a standard error below one percent, and small counts stay nearly exact.
 _HLL_PRECISION = 14

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from voltspan.functions.battery import soc_band, soc_in_range
 from voltspan.functions.columns import derive, named
+from voltspan.functions.scans import following
 from voltspan.functions.times import DAY_S, HOUR_S, date_of, epoch_seconds, seconds_between
-from voltspan.operators.timeline import Timeline, following
+from voltspan.operators.timeline import Timeline
 
 HAS_PLAUSIBLE_SOCS = soc_in_range("start_soc", "end_soc")
 DRAINS = f"session_type = 'discharge' AND {HAS_PLAUSIBLE_SOCS} AND start_soc > end_soc"

@@ -115,7 +115,7 @@ def detected(histories: str, bound: int, gap_s: int | None = None) -> str:
         QUALIFY step < 3),
     covered AS (
         SELECT vehicle_id, session_no,
-               unnest([start_pos] || generate_series(if(session_no = 1, 1, opened_pos + 1), closed_pos)) AS pos
+               unnest([start_pos] || range(if(session_no = 1, 1, opened_pos + 1), closed_pos + 1)) AS pos
         FROM spans),
     extremes AS (
         SELECT vehicle_id, session_no, max(temp_max) AS temp_max, min(temp_min) AS temp_min
@@ -150,6 +150,8 @@ def to_time(text: str) -> str:
         THEN try_strptime({text}, '%Y/%m/%d %H:%M:%S') END"""
 
 
+_LINE_TIME = "f[23] || '/' || f[24] || '/' || f[25] || ' ' || string_split(f[21], ' ')[2]"
+
 PARSED_LINES = f"""(
     SELECT *, CASE WHEN len(f) < 25 THEN 'fields'
                    WHEN vehicle_id = '' THEN 'id'
@@ -158,7 +160,7 @@ PARSED_LINES = f"""(
                    WHEN soc IS NULL OR NOT isfinite(soc) THEN 'soc' END AS reason,
            CASE WHEN current_a < 0 THEN -1 ELSE 1 END AS sign
     FROM (SELECT *, f[1] AS vehicle_id,
-                 {to_time("f[23] || '/' || f[24] || '/' || f[25] || ' ' || string_split(f[21], ' ')[2]")} AS ts,
+                 {to_time(_LINE_TIME)} AS ts,
                  {to_double("f[3]")} AS current_a, {to_double("f[4]")} AS soc,
                  {to_int("f[13]")} AS temp_max, {to_int("f[16]")} AS temp_min
           FROM (SELECT *, string_split(line_text, ',') AS f FROM telemetry_lines)))"""

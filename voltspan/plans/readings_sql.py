@@ -124,7 +124,8 @@ HAVING count(*) >= 10 AND current_a <> 0 AND date_diff('second', min(ts), max(ts
 
 OVERHEAT_EPISODES = f"""
 WITH flagged AS (
-    SELECT *, coalesce(lag(temp_max) OVER w < 45 OR date_diff('second', lag(ts) OVER w, ts) > 300, true) AS opens
+    SELECT *,
+           coalesce(lag(temp_max) OVER w < 45 OR date_diff('second', lag(ts) OVER w, ts) > 300, true) AS opens
     FROM {HISTORIES} WHERE temp_max <= 100 {_IN_ORDER})
 SELECT vehicle_id, episode_no, min(ts) AS start_ts, max(ts) AS end_ts, max(temp_max) AS peak_temp,
        count(*) AS reading_count, count(*) FILTER (sign = -1) AS negative_rows

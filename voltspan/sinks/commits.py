@@ -7,6 +7,7 @@ already marked is skipped, which is what makes a replayed micro-batch harmless.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -15,7 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from voltspan.workspace import Folder
+from voltspan.workspace import Folder, empty_table
+
+# This many commits of similar age are merged into one, so each row is rewritten only log(n) times.
+MERGE_FAN_IN = 8
 
 
 @dataclass(frozen=True, order=True)
@@ -31,6 +35,11 @@ class Commit:
     def marker(self) -> str:
         return f"{self.first:010d}.{self.last:010d}.{self.write_id}.{self.folder}"
 
+    @property
+    def tier(self) -> int:
+        """How many times its rows have been merged."""
+        return round(math.log(self.last - self.first + 1, MERGE_FAN_IN))
+
     @classmethod
     def from_marker(cls, marker: str) -> Commit:
         first, last, write_id, folder = marker.split(".")
@@ -66,6 +75,11 @@ class CommitLog:
     def path_of(self, commit: Commit) -> str:
         return self._data.child(commit.folder)
 
+    def replaced_paths(self) -> list[str]:
+        """The markers and data folders that new readers no longer use, for housekeeping."""
+        replaced = sorted(set(self._all()).difference(self.live()))
+        return [path for old in replaced for path in (self._markers.child(old.marker), self.path_of(old))]
+
     def append(self, rows: DataFrame, write_id: str, partition_by: Sequence[str] = ()) -> Commit:
         """Add the rows after all earlier writes, unless this write was made before."""
         if done := self.find(write_id):
@@ -88,6 +102,15 @@ class CommitLog:
         self._made_here -= obsolete
         return commit
 
+    def merge_small_commits(self, merge: Callable[[Sequence[Commit]], DataFrame]) -> None:
+        """Keep the number of live commits logarithmic in the number of writes."""
+        while len(commits := self.live()) >= MERGE_FAN_IN:
+            oldest, newest = commits[-MERGE_FAN_IN], commits[-1]
+            if oldest.tier > newest.tier:
+                return
+            rows = merge([commit for commit in commits if commit.first >= oldest.first])
+            self.replace(rows, f"merged-{oldest.first}-{newest.last}", oldest.first, newest.last)
+
     def _write(self, rows: DataFrame, write_id: str, partition_by: Sequence[str] = ()) -> str:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", write_id):
             raise ValueError(f"A write id holds only letters, digits, _ and -, unlike {write_id!r}")
@@ -111,11 +134,16 @@ class AppendOnlyTable:
         self._log = CommitLog(spark, path)
 
     def append(self, rows: DataFrame, write_id: str) -> None:
-        self._log.append(rows.to(StructType.fromDDL(self.schema)), write_id)
+        if not self._log.find(write_id):
+            self._log.merge_small_commits(self._scan)
+            self._log.append(rows.to(StructType.fromDDL(self.schema)), write_id)
 
     def read(self) -> DataFrame:
-        folders = map(self._log.path_of, self._log.live())
-        return self._spark.read.schema(self.schema).parquet(*folders)
+        commits = self._log.live()
+        return self._scan(commits) if commits else empty_table(self._spark, self.schema)
+
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._spark.read.schema(self.schema).parquet(*map(self._log.path_of, commits))
 
 
 class Snapshots:

@@ -1,6 +1,5 @@
 """A keyed table whose upserts cost as much as the write, however large the table has grown."""
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -9,15 +8,13 @@ from pyspark.sql.types import StructType
 
 from voltspan.functions.columns import named
 from voltspan.sinks.commits import Commit, CommitLog
+from voltspan.workspace import empty_table
 
 # Other ways than "latest wins" to combine a column's versions. Each can be applied in stages.
 LATEST_NON_NULL = "max_by({column}, _version) FILTER (WHERE {column} IS NOT NULL)"
 EARLIEST = "min_by({column}, _version)"
 SUM = "sum({column})"
 
-# This many commits of similar age are merged into one, so each row is rewritten only log(n) times.
-MERGE_FAN_IN = 8
-
 
 class KeyedTable:
     """Writes are appended as they come, and reading aggregates them by key.
@@ -45,7 +42,7 @@ class KeyedTable:
             raise ValueError("Keys cannot be deleted from a table whose columns outlive a write")
         if self._log.find(write_id):
             return
-        self._merge_small_commits()
+        self._log.merge_small_commits(self._compacted)
         typed = {f.name: f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self._fields}
         stored = named(**typed, _order=f"BIGINT({order})", _deleted=delete or "false")
         self._log.append(rows.select(*stored), write_id)
@@ -54,7 +51,7 @@ class KeyedTable:
         """One row per key, as of now. Filters on the keys reach the files."""
         commits = self._log.live()
         if not commits:
-            return self._spark.createDataFrame([], self._fields)
+            return empty_table(self._spark, self.schema)
         return self._merged(commits).where("NOT _deleted").select(*self._fields.names)
 
     def _merged(self, commits: Sequence[Commit]) -> DataFrame:
@@ -71,18 +68,7 @@ class KeyedTable:
         merged = reduce(DataFrame.union, versions).groupBy(*self.keys).agg(*named(_latest=latest, **ruled))
         return merged.select(*self.keys, "_latest.*", *ruled)
 
-    def _merge_small_commits(self) -> None:
-        while True:
-            commits = self._log.live()
-            newest = commits[-MERGE_FAN_IN:]
-            if len(newest) < MERGE_FAN_IN or _tier(newest[0]) > _tier(newest[-1]):
-                return
-            first, last = newest[0].first, newest[-1].last
-            merged = self._merged([commit for commit in commits if commit.first >= first])
-            # A deletion must be remembered for as long as older commits may hold its key.
-            rows = merged.where("NOT _deleted") if first == 1 else merged
-            self._log.replace(rows, f"merged-{first}-{last}", first, last)
-
-
-def _tier(commit: Commit) -> int:
-    return round(math.log(commit.last - commit.first + 1, MERGE_FAN_IN))
+    def _compacted(self, commits: Sequence[Commit]) -> DataFrame:
+        """A deletion must be remembered for as long as older commits may hold its key."""
+        merged = self._merged(commits)
+        return merged.where("NOT _deleted") if commits[0].first == 1 else merged

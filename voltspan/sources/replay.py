@@ -23,7 +23,7 @@ MAX_FILE_LINES = 1_000_000
 # The archive's id of the delivered file that a line was read from.
 FILE_ID = folder_number("source_file", "file_id")
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def write_text_files(lines: DataFrame, folder: str) -> None:

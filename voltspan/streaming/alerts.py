@@ -5,11 +5,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltspan.functions.battery import PROBE_CEILING
 from voltspan.functions.columns import derive, named
+from voltspan.functions.scans import following, latest
 from voltspan.functions.times import HOUR_S, epoch_seconds, seconds_between
 from voltspan.operators.readings import usable
 from voltspan.operators.resume import continue_timeline
 from voltspan.operators.thermal import COOLED_AT, OVERHEATED_AT
-from voltspan.operators.timeline import following, latest
 from voltspan.sinks.keyed import KeyedTable
 from voltspan.streaming.runner import TRIGGER_S, for_each_batch, vehicle_state
 
@@ -74,7 +74,6 @@ def _track_heat(
         .scan(was_hot=latest(is_hot, before=True), is_hot=latest(is_hot), next_ts=following("ts"))
         .derive(in_alert="is_hot IS TRUE OR was_hot IS TRUE")
         .where("in_alert OR next_ts IS NULL")
-        .pin()
         .scan(alert=latest(f"IF(is_hot AND was_hot IS NOT TRUE, {raising}, NULL)"))
     )
     return tracked.rows.groupBy("vehicle_id", *named(alert="IF(in_alert, alert, NULL)")).agg(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voltspan.sinks.commits import Snapshots
+from voltspan.workspace import scratch_scope
 
 TRIGGER_S = 5
 
@@ -37,7 +38,8 @@ def for_each_batch(
         query_id = batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID_PROPERTY)
         if query_id is None:
             raise RuntimeError("The streaming query's id is unknown, so replays cannot be told apart")
-        handle(batch, f"{query_id}-{batch_id}")
+        with scratch_scope(batch.sparkSession):
+            handle(batch, f"{query_id}-{batch_id}")
 
     return start(stream.writeStream.foreachBatch(handle_batch), checkpoint, trigger_s)
 

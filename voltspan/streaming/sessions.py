@@ -4,12 +4,12 @@ Results do not depend on micro-batch boundaries. A reading older than its vehicl
 and counted. An idle vehicle keeps its open session, since a trip's end SOC is known only after it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from voltspan.functions.columns import derive
 from voltspan.operators.readings import usable
 from voltspan.operators.resume import continue_spans, vehicle_states
 from voltspan.operators.sessions import STREAM_RULE, SessionRule, closed_sessions
@@ -20,6 +20,7 @@ from voltspan.sinks.readings import Quarantine, for_landing
 from voltspan.sinks.sessions import SessionSink
 from voltspan.sources.files import stream_lines
 from voltspan.streaming.runner import TRIGGER_S, for_each_batch, vehicle_state
+from voltspan.workspace import empty_table
 
 # Lines carry no message number, so those of one delivery and second are ordered by their values.
 _DELIVERY_ORDER = ("arrived_at", "ts", *SENSOR_COLUMNS)
@@ -52,7 +53,7 @@ def start_stream_job(
         parsed = for_landing(lines).persist()
         try:
             quarantine.append(rejected(parsed), write_id)
-            readings = derive(accepted(parsed).select("arrived_at", *TYPED_COLUMNS), seq="BIGINT(NULL)")
+            readings = accepted(parsed).select("arrived_at", *TYPED_COLUMNS)
             spans = state.advance(
                 write_id, lambda before: continue_spans(before, readings, _DELIVERY_ORDER, rule)
             )
@@ -92,7 +93,7 @@ def start_session_stream(
     def publish(spans: DataFrame, write_id: str) -> None:
         target.upsert(closed_sessions(spans), write_id, order="session_no", writer="stream")
 
-    return _track_readings(readings, checkpoint, publish, rule, trigger_s)
+    return _track_readings(readings, checkpoint, publish, replace(rule, closed_seq=True), trigger_s)
 
 
 def start_vehicle_state_stream(
@@ -107,7 +108,7 @@ def start_vehicle_state_stream(
     def publish(spans: DataFrame, write_id: str) -> None:
         target.write(vehicle_states(spans.where("new_rows > 0")), write_id)
 
-    return _track_readings(readings, checkpoint, publish, rule, trigger_s)
+    return _track_readings(readings, checkpoint, publish, replace(rule, temperatures=False), trigger_s)
 
 
 def start_session_sink(
@@ -125,5 +126,5 @@ def read_vehicle_states(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Every vehicle's state as of a session stream's last micro-batch."""
     spans = vehicle_state(spark, checkpoint).current()
     if spans is None:
-        return spark.createDataFrame([], VehicleStateTable.schema)
+        return empty_table(spark, VehicleStateTable.schema)
     return vehicle_states(spans)

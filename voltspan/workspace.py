@@ -2,11 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_run_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 class Folder:
     """A folder on any file system that Spark can reach."""
@@ -51,15 +59,31 @@ def _shared_root(spark: SparkSession) -> str:
     raise ValueError(f"Set {SCRATCH_SETTING} to a folder that all executors share")
 
 
-_run_folders: dict[str, str] = {}
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the cluster's shared scratch folder, valid until the application exits."""
+def _run_folder(spark: SparkSession) -> str:
     root = _shared_root(spark)
     if root not in _run_folders:
         _run_folders[root] = Folder(spark, root).make_temporary("voltspan")
-    return f"{_run_folders[root]}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return _run_folders[root]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the cluster's shared scratch folder.
+
+    It lasts until the application exits, or until the end of a surrounding :func:`scratch_scope`.
+    """
+    return f"{_scope_folder.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block, so that a long-running job piles up none."""
+    parent, name = Folder(spark, _run_folder(spark)), f"scope-{uuid.uuid4().hex}"
+    token = _scope_folder.set(parent.child(name))
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        parent.remove(name)
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -73,6 +97,11 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return save(rows, scratch_path(rows.sparkSession, purpose))
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    fields = StructType.fromDDL(schema)
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a result's size, from file sizes and without running a job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
