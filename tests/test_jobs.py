@@ -1,10 +1,12 @@
 """The batch jobs end to end, and the command line."""
 
+import pytest
+
 from tests.compare import tuples
 from tests.fleet import Reading, Write, at, drive, frame, line_of, write_lines
 from voltspan import schemas
 from voltspan.cli import main
-from voltspan.jobs.backfill import RepairableSessions
+from voltspan.jobs import backfill
 from voltspan.jobs.incremental import IncrementalSessions
 from voltspan.jobs.store import migrate_store, screen_writes
 from voltspan.jobs.telemetry import run_batch_job
@@ -56,10 +58,12 @@ def test_incremental_runs_extend_the_open_session_and_can_be_repeated(spark, tmp
     assert run(readings[10:], 2) == [(1, at(0), at(180), 1), (2, at(180), at(420), 2)]
 
 
-def test_a_late_reading_that_moves_a_start_deletes_the_old_key(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_bytes", [backfill.MAX_BROADCAST_BYTES, 0])
+def test_a_late_reading_that_moves_a_start_deletes_the_old_key(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(backfill, "MAX_BROADCAST_BYTES", broadcast_bytes)
     readings = drive("P5 N4 P1 N6") + drive("P5", "unaffected")
     late = [readings[9]]
-    table = RepairableSessions(spark, str(tmp_path))
+    table = backfill.RepairableSessions(spark, str(tmp_path))
     table.build(frame(spark, [reading for reading in readings if reading not in late]), "punctual")
 
     changes = table.repair(frame(spark, readings), frame(spark, late), "repair")

@@ -9,7 +9,7 @@ import pytest
 from tests import by_hand
 from tests.compare import tuples
 from tests.fleet import Reading, at, drive, frame, restless_history
-from voltspan.operators.boundaries import pair_boundaries, session_boundaries
+from voltspan.operators.boundaries import pair_boundaries, session_boundaries, union_session_types
 from voltspan.operators.readings import in_time_order
 from voltspan.operators.resume import continue_spans
 from voltspan.operators.runs import charge_state
@@ -178,6 +178,12 @@ def test_an_end_without_a_start_gives_no_interval(spark):
     ]
 
 
+def test_separate_interval_tables_are_tagged_and_keep_their_repeats(spark):
+    intervals = frame(spark, [("v", 1)] * 2, "vehicle_id STRING, n INT")
+    both = union_session_types(intervals, intervals.select("n", "vehicle_id"))
+    assert tuples(both) == [("v", 1, "charge")] * 2 + [("v", 1, "discharge")] * 2
+
+
 @pytest.mark.parametrize("settings", [{"bound": 0}, {"bound": 4, "parking_gap_s": 0}])
 def test_senseless_rules_are_refused(settings):
     with pytest.raises(ValueError):

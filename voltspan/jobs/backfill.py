@@ -1,6 +1,7 @@
 """Repair of stored batch sessions after readings have come late."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from voltspan.functions.columns import named
 from voltspan.operators.readings import in_time_order
@@ -8,6 +9,9 @@ from voltspan.operators.sessions import BATCH_RULE, SessionRule, all_sessions, d
 from voltspan.sinks.keyed import KeyedTable
 from voltspan.workspace import stage
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+_BROADCAST_ROW_OVERHEAD = 64
+
 _VALUES = ("session_type", "end_ts", "start_soc", "end_soc")
 _VALUE_STRUCT = f"struct({', '.join(_VALUES)})"
 
@@ -31,16 +35,24 @@ class RepairableSessions(KeyedTable):
         A late reading can move a session's start and with it the key, so upserts alone would leave
         orphans. Inserts, updates and deletes are one atomic write, and a second repair finds none.
         """
-        vehicles = late.select("vehicle_id").distinct()
-        stored = self.read().join(vehicles, "vehicle_id", "left_semi")
-        redone = _detect(readings.join(vehicles, "vehicle_id", "left_semi"), rule)
-        changes = stage(_differences(stored, redone), "changes")
+        stored = self.read()
+        vehicles = stage(late.select("vehicle_id").distinct(), "late-vehicles")
+        if _fits_a_broadcast(vehicles):
+            stored = stored.join(F.broadcast(vehicles), "vehicle_id", "left_semi")
+            readings = readings.join(F.broadcast(vehicles), "vehicle_id", "left_semi")
+        changes = stage(_differences(stored, _detect(readings, rule)), "changes")
         self.write(changes.select("*", "new.*"), write_id, delete="new IS NULL")
         sides = {f"{side}_{name}": f"{side}.{name}" for side in ("old", "new") for name in _VALUES}
         kind = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
         return changes.select(*self.keys, *named(change_kind=kind, **sides))
 
 
+def _fits_a_broadcast(vehicles: DataFrame) -> bool:
+    """If not, all vehicles are redone: a shuffled join would send a hot one to a single task."""
+    (size,) = vehicles.selectExpr(f"sum(octet_length(vehicle_id) + {_BROADCAST_ROW_OVERHEAD})").first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def _detect(readings: DataFrame, rule: SessionRule) -> DataFrame:
     return all_sessions(detect_spans(in_time_order(readings), rule))
 

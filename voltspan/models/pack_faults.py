@@ -1,6 +1,6 @@
 """Which packs behave unlike the fleet, and in what way.
 
-Hard driving heats any pack, so raw levels would only rank drivers. Instead the fleet's normal
+Hard driving heats any pack, so raw levels would only rank styles of driving. Instead the fleet's normal
 response to load is learned by regression, and each pack is judged by what that leaves unexplained.
 """
 

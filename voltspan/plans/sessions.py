@@ -18,7 +18,6 @@ from voltspan.operators.timeline import Timeline
 from voltspan.plans import REPORT_DAYS
 from voltspan.schemas import SESSION_COLUMNS, TEMPERATURE_COLUMNS
 from voltspan.sources.archive import load
-from voltspan.workspace import stage
 
 _TRIP_RULE = replace(STREAM_RULE, temperatures=False)
 
@@ -84,16 +83,6 @@ def pair_session_bounds(spark: SparkSession, archive: str) -> DataFrame:
     return boundaries.pair_boundaries(session_boundaries(spark, archive))
 
 
-def union_session_types(spark: SparkSession, archive: str) -> DataFrame:
-    """The charge and the discharge intervals of the report days as one table, tagged by type."""
-    intervals = stage(pair_session_bounds(spark, archive), "intervals")
-    charges, discharges = (
-        intervals.where(f"session_type = '{kind}'").drop("session_type")
-        for kind in ("charge", "discharge")
-    )
-    return boundaries.union_session_types(charges, discharges)
-
-
 def close_trailing_session(spark: SparkSession, archive: str) -> DataFrame:
     """The sessions still under way when the report days end, closed at the last reading."""
     trailing = _reported_sessions(spark, archive).where(IS_OPEN)

@@ -55,8 +55,6 @@ PAIR_SESSION_BOUNDS = f"""
 SELECT vehicle_id, session_type, {_NUMBER_IN_TYPE} AS n, start_ts, end_ts, start_soc, end_soc
 FROM {_REPORTED_SESSIONS}"""
 
-UNION_SESSION_TYPES = f"SELECT * EXCLUDE (session_type), session_type FROM ({PAIR_SESSION_BOUNDS})"
-
 CLOSE_TRAILING_SESSION = f"""
 SELECT vehicle_id, session_no, {SESSION_MEASURES} FROM {_REPORTED_SESSIONS} WHERE ended_by IS NULL"""
 

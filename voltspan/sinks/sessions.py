@@ -66,8 +66,10 @@ class CellTable(KeyedTable):
 
     def sessions(self, keys: DataFrame | None = None) -> DataFrame:
         """The readable rows as typed sessions; with ``keys``, only those under its ``row_key``s."""
-        cells = self.read() if keys is None else self.read().join(keys, "row_key", "left_semi")
-        readable = parse_rows(text_rows(cells), SCIENTIFIC).where("reason IS NULL")
+        rows = text_rows(self.read())
+        if keys is not None:
+            rows = rows.join(keys, "row_key", "left_semi")
+        readable = parse_rows(rows, SCIENTIFIC).where("reason IS NULL")
         typed = with_session_measures(readable.selectExpr("row_key AS stored_key", "session.*"))
         return derive(typed, row_key="stored_key").select(*STORED_SESSION_COLUMNS)
 
