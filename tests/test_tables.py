@@ -13,12 +13,14 @@ from voltspan import schemas, workspace
 from voltspan.operators.readings import hourly_rollup, vehicle_history
 from voltspan.sinks import commits
 from voltspan.sinks.commits import AppendOnlyTable, CommitLog, Snapshots
+from voltspan.sinks.connector import ConnectorSink, hbase_sink
 from voltspan.sinks.keyed import SUM, KeyedTable
 from voltspan.sinks.readings import HourlyTable, read_history, write_histories
 from voltspan.sinks.sessions import CellTable, SessionTable
 
 
 class Values(KeyedTable):
+    kind = "values"
     schema = "key INT, value BIGINT"
     keys = ("key",)
 
@@ -28,6 +30,7 @@ class Sums(Values):
 
 
 class Journal(AppendOnlyTable):
+    kind = "journal"
     schema = Values.schema
 
 
@@ -57,6 +60,7 @@ def test_last_write_wins_and_omitted_values_survive(spark, tmp_path, layout):
 
 def test_merging_commits_changes_no_content_and_bounds_their_number(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "MERGE_FAN_IN", 2)
+    monkeypatch.setattr(commits, "READER_GRACE_S", 0)
     rng = random.Random(5)
     values, sums = Values(spark, str(tmp_path / "values")), Sums(spark, str(tmp_path / "sums"))
     journal = Journal(spark, str(tmp_path / "journal"))
@@ -73,10 +77,33 @@ def test_merging_commits_changes_no_content_and_bounds_their_number(spark, tmp_p
     assert dict(values.read().collect()) == {key: value for key, value in newest.items() if value >= 0}
     assert dict(sums.read().collect()) == totals
     assert tuples(journal.read()) == sorted(appended)
-    assert len(CommitLog(spark, str(tmp_path / "sums")).live()) == 3
+    assert len(CommitLog(spark, str(tmp_path / "sums"), Sums.kind).live()) == 3
     assert len(list((tmp_path / "sums" / "data").iterdir())) <= 5
 
 
+def test_a_query_under_way_survives_the_merging_of_its_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "MERGE_FAN_IN", 2)
+    table, row = Journal(spark, str(tmp_path)), frame(spark, [(1, 1)], Values.schema)
+    table.append(row, "first")
+    under_way = table.read()
+    for number in range(4):
+        table.append(row, f"later-{number}")
+    assert (under_way.count(), table.read().count()) == (1, 5)
+
+
+def test_an_external_store_gets_one_row_of_text_per_key(spark, tmp_path):
+    writes = [Write(2, end_ts=at(992), end_soc=58.0), Write(1, temp_max=35), Write(3, end_ts=None)]
+    sink = ConnectorSink("parquet", {"path": str(tmp_path)})
+    sink.upsert(frame(spark, writes, schemas.SESSION_LOG), "write", order="put_id", writer="stream")
+    written = spark.read.parquet(str(tmp_path))
+    start, end = "2015/05/06 07:00:00", "2015/05/06 07:16:32"
+    assert tuples(written) == [
+        (f"v {start}", "v", "discharge", start, end, "16", "60.0", "58.0", "-2.0", "35", None)
+    ]
+    mapping = hbase_sink("sessions").options["hbase.columns.mapping"]
+    assert [entry.split()[0] for entry in mapping.split(", ")] == written.columns
+
+
 def test_a_failed_write_leaves_no_trace_and_can_be_retried(spark, tmp_path):
     table = Sums(spark, str(tmp_path))
     failing = spark.range(0, 4, 1, 4).selectExpr("id AS key", "IF(id = 3, raise_error('lost'), 1) AS value")
@@ -93,6 +120,9 @@ def test_unsafe_writes_are_refused(spark, tmp_path):
         Values(spark, str(tmp_path)).write(rows, "../escape")
     with pytest.raises(ValueError, match="deleted"):
         Sums(spark, str(tmp_path)).write(rows, "fine", delete="true")
+    Journal(spark, str(tmp_path)).append(rows, "fine")
+    with pytest.raises(ValueError, match="another kind"):
+        Values(spark, str(tmp_path)).write(rows, "other")
 
 
 def test_snapshots_replay_the_last_step_and_remove_only_their_own_files(spark, tmp_path):
@@ -105,7 +135,7 @@ def test_snapshots_replay_the_last_step_and_remove_only_their_own_files(spark, t
     assert [restarted.advance(step, count_up).first().id for step in "abccde"] == [1, 2, 3, 3, 4, 5]
     left = set((tmp_path / "data").iterdir())
     assert from_earlier_run < left and len(left) == 3
-    replaced = set(map(Path, CommitLog(spark, str(tmp_path)).replaced_paths()))
+    replaced = set(map(Path, commits.unused_paths(spark, str(tmp_path))))
     assert from_earlier_run < replaced and len(left - replaced) == 1
 
 

@@ -16,8 +16,9 @@ from voltspan.operators.sessions import BATCH_RULE, STREAM_RULE, SessionRule
 from voltspan.plans.catalog import QUERIES
 from voltspan.schemas import SESSION_STORE
 from voltspan.settings import session_builder
+from voltspan.sinks.connector import hbase_sink
 from voltspan.sinks.readings import Quarantine
-from voltspan.sinks.sessions import CellTable, SessionTable
+from voltspan.sinks.sessions import CellTable, SessionSink, SessionTable
 from voltspan.streaming.ingest import start_ingest
 from voltspan.streaming.runner import TRIGGER_S, UNTIL_CAUGHT_UP
 from voltspan.streaming.sessions import read_vehicle_states, start_stream_job
@@ -27,13 +28,17 @@ _LAYOUTS = {"typed": SessionTable, "cells": CellTable}
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 
+def _target(spark: SparkSession, args: argparse.Namespace) -> SessionSink:
+    return hbase_sink(args.table) if args.hbase else _LAYOUTS[args.layout](spark, args.table)
+
+
 def _batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report completeness and upsert the sessions of a date range."""
     run = run_batch_job(
         spark,
         args.input,
         DateRange(args.first, args.last),
-        _LAYOUTS[args.layout](spark, args.table),
+        _target(spark, args),
         args.reports,
         SessionRule(args.bound),
         args.samples_per_day,
@@ -47,7 +52,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         spark,
         args.input,
         args.checkpoint,
-        _LAYOUTS[args.layout](spark, args.table),
+        _target(spark, args),
         Quarantine(spark, args.quarantine),
         SessionRule(args.bound, args.parking_minutes * 60, temperatures=True),
         args.trigger_s,
@@ -135,9 +140,10 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     batch = add("batch", _batch, "input table reports", "days layout")
-    batch.add_argument("--bound", type=int, default=BATCH_RULE.bound, help="debounce bound")
     stream = add("stream", _stream, "input checkpoint table quarantine", "layout trigger")
-    stream.add_argument("--bound", type=int, default=STREAM_RULE.bound, help="debounce bound")
+    for job, rule in ((batch, BATCH_RULE), (stream, STREAM_RULE)):
+        job.add_argument("--bound", type=int, default=rule.bound, help="debounce bound")
+        job.add_argument("--hbase", action="store_true", help="the table is an HBase table's name")
     stream.add_argument("--parking-minutes", type=int, default=STREAM_RULE.parking_gap_s // 60)
     add("completeness", _completeness, "input", "days output")
     add("ingest", _ingest, "input target")

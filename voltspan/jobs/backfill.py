@@ -19,6 +19,7 @@ _VALUE_STRUCT = f"struct({', '.join(_VALUES)})"
 class RepairableSessions(KeyedTable):
     """The batch sessions of one date range, keyed by vehicle and start."""
 
+    kind = "repairable_sessions"
     schema = """vehicle_id STRING, start_ts TIMESTAMP_NTZ, session_type STRING,
         end_ts TIMESTAMP_NTZ, start_soc DOUBLE, end_soc DOUBLE"""
     keys = ("vehicle_id", "start_ts")

@@ -16,6 +16,7 @@ class IncrementalSessions(KeyedTable):
     After any number of runs it equals one run over all their readings.
     """
 
+    kind = "incremental_sessions"
     schema = """vehicle_id STRING, session_no BIGINT, session_type STRING, start_ts TIMESTAMP_NTZ,
         end_ts TIMESTAMP_NTZ, start_soc DOUBLE, end_soc DOUBLE, first_run INT"""
     keys = ("vehicle_id", "session_no")

@@ -84,30 +84,32 @@ def file_quality(lines: DataFrame) -> DataFrame:
     Every distinct line is new exactly once, in the first file that holds it. So the repeats follow
     from one minimum per line, however often that line was sent.
     """
-    parsed = derive(parse_lines(lines), ok="reason IS NULL")
-    per_sender = parsed.groupBy("file_id", *named(sender="IF(ok, vehicle_id, NULL)")).agg(
+    parsed = parse_lines(lines).selectExpr(
+        "file_id",
+        "arrived_at",
+        *(f"IF(reason IS NULL, {name}, NULL) AS {name}" for name in ("vehicle_id", "ts", "line_text")),
+    )
+    # Two groupings in one pass, since parsing is the costly part. Rejected lines group under null.
+    groupings = [["file_id", "vehicle_id"], ["line_text"]]
+    groups = parsed.groupingSets(groupings, "file_id", "vehicle_id", "line_text").agg(
         *named(
-            lines="count(*)",
-            first_ts="min(ts) FILTER (WHERE ok)",
-            last_ts="max(ts) FILTER (WHERE ok)",
-            max_delay_s=f"max({seconds_between('ts', 'arrived_at')}) FILTER (WHERE ok)",
+            first_file="min(file_id)",
+            lines="IF(grouping(line_text) = 1, count(*), 0)",
+            first_ts="min(ts)",
+            last_ts="max(ts)",
+            max_delay_s=f"max({seconds_between('ts', 'arrived_at')})",
         )
     )
-    debuts = parsed.where("ok").groupBy("line_text").agg(*named(file_id="min(file_id)", debuts="1"))
-    accepted_lines = "sum(IF(sender IS NULL, 0, lines))"
-    return (
-        per_sender.unionByName(debuts.drop("line_text"), allowMissingColumns=True)
-        .groupBy("file_id")
-        .agg(
-            *named(
-                line_count="sum(lines)",
-                accepted=accepted_lines,
-                rejected=f"sum(lines) - {accepted_lines}",
-                repeated=f"{accepted_lines} - count(debuts)",
-                vehicles="count(sender)",
-                first_ts="min(first_ts)",
-                last_ts="max(last_ts)",
-                max_delay_s="max(max_delay_s)",
-            )
+    accepted_lines = "sum(IF(vehicle_id IS NULL, 0, lines))"
+    return groups.groupBy(*named(file_id="first_file")).agg(
+        *named(
+            line_count="sum(lines)",
+            accepted=accepted_lines,
+            rejected=f"sum(lines) - {accepted_lines}",
+            repeated=f"{accepted_lines} - count(line_text)",
+            vehicles="count(vehicle_id)",
+            first_ts="min(first_ts)",
+            last_ts="max(last_ts)",
+            max_delay_s="max(max_delay_s) FILTER (WHERE lines > 0)",
         )
     )

@@ -2,13 +2,17 @@
 
 Each write goes to a new folder under ``data/``. It counts once an empty marker under ``commits/``
 names it, so readers never see half a write and nothing is ever overwritten. A write whose id is
-already marked is skipped, which is what makes a replayed micro-batch harmless.
+already marked is skipped, which is what makes a replayed micro-batch harmless. Ids are remembered
+at least until their commit has been merged into a later one.
+
+A write gets its number only when its files are complete, so several jobs can share one path.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -21,6 +25,9 @@ from voltspan.workspace import Folder, empty_table
 # This many commits of similar age are merged into one, so each row is rewritten only log(n) times.
 MERGE_FAN_IN = 8
 
+# How long a running job leaves replaced files in place for queries that are still reading them.
+READER_GRACE_S = 3_600
+
 
 @dataclass(frozen=True, order=True)
 class Commit:
@@ -31,6 +38,11 @@ class Commit:
     write_id: str
     folder: str
 
+    @classmethod
+    def from_marker(cls, marker: str) -> Commit:
+        first, last, write_id, folder = marker.split(".")
+        return cls(int(last), int(first), write_id, folder)
+
     @property
     def marker(self) -> str:
         return f"{self.first:010d}.{self.last:010d}.{self.write_id}.{self.folder}"
@@ -40,11 +52,6 @@ class Commit:
         """How many times its rows have been merged."""
         return round(math.log(self.last - self.first + 1, MERGE_FAN_IN))
 
-    @classmethod
-    def from_marker(cls, marker: str) -> Commit:
-        first, last, write_id, folder = marker.split(".")
-        return cls(int(last), int(first), write_id, folder)
-
     def replaces(self, other: Commit) -> bool:
         """Whether this covers the other's range; of two equal merges the later name counts."""
         if (self.first, self.last) == (other.first, other.last):
@@ -53,54 +60,40 @@ class Commit:
 
 
 class CommitLog:
-    """The ordered writes under one path."""
+    """The ordered writes under one path. ``kind`` guards against opening it as another table."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, kind: str, grace_s: float | None = None) -> None:
         self._data = Folder(spark, f"{path}/data")
         self._markers = Folder(spark, f"{path}/commits")
+        self._prefix = f"{kind}-"
+        self._grace_s = READER_GRACE_S if grace_s is None else grace_s
         self._made_here: set[Commit] = set()
-
-    def _all(self) -> list[Commit]:
-        return sorted(map(Commit.from_marker, self._markers.names()))
+        self._retired_at: dict[Commit, float] = {}
 
     def live(self) -> list[Commit]:
         """The commits that no other has replaced, oldest first."""
-        commits = self._all()
-        merges = [commit for commit in commits if commit.first < commit.last]
-        return [commit for commit in commits if not any(m.replaces(commit) for m in merges)]
+        return _live(self._all())
 
     def find(self, write_id: str) -> Commit | None:
         return next((commit for commit in self._all() if commit.write_id == write_id), None)
 
+    def next_number(self) -> int:
+        return max((commit.last for commit in self._all()), default=0) + 1
+
     def path_of(self, commit: Commit) -> str:
         return self._data.child(commit.folder)
 
-    def replaced_paths(self) -> list[str]:
-        """The markers and data folders that new readers no longer use, for housekeeping."""
-        replaced = sorted(set(self._all()).difference(self.live()))
-        return [path for old in replaced for path in (self._markers.child(old.marker), self.path_of(old))]
-
-    def append(self, rows: DataFrame, write_id: str, partition_by: Sequence[str] = ()) -> Commit:
+    def append(self, rows: DataFrame, write_id: str, partition_by: Sequence[str] = ()) -> None:
         """Add the rows after all earlier writes, unless this write was made before."""
-        if done := self.find(write_id):
-            return done
-        folder = self._write(rows, write_id, partition_by)
-        number = max((commit.last for commit in self._all()), default=0) + 1
-        return self._mark(Commit(number, number, write_id, folder))
+        if not self.find(write_id):
+            folder = self._write(rows, write_id, partition_by)
+            number = self.next_number()
+            self._mark(Commit(number, number, write_id, folder))
 
     def replace(self, rows: DataFrame, write_id: str, first: int, last: int) -> Commit:
-        """Let the rows stand for a range of writes.
-
-        Of the commits that this object made, those replaced by an earlier call are removed now.
-        The ones just replaced stay until the next call, for readers that are still at work.
-        """
-        obsolete = self._made_here.difference(self.live())
-        commit = self._mark(Commit(last, first, write_id, self._write(rows, write_id)))
-        for old in obsolete:
-            self._markers.remove(old.marker)
-            self._data.remove(old.folder)
-        self._made_here -= obsolete
-        return commit
+        """Let the rows stand for a range of writes."""
+        self._remove_own_replaced()
+        return self._mark(Commit(last, first, write_id, self._write(rows, write_id)))
 
     def merge_small_commits(self, merge: Callable[[Sequence[Commit]], DataFrame]) -> None:
         """Keep the number of live commits logarithmic in the number of writes."""
@@ -111,10 +104,16 @@ class CommitLog:
             rows = merge([commit for commit in commits if commit.first >= oldest.first])
             self.replace(rows, f"merged-{oldest.first}-{newest.last}", oldest.first, newest.last)
 
+    def _all(self) -> list[Commit]:
+        commits = sorted(map(Commit.from_marker, self._markers.names()))
+        if any(not commit.folder.startswith(self._prefix) for commit in commits):
+            raise ValueError(f"{self._data.path} belongs to another kind of table than {self._prefix[:-1]}")
+        return commits
+
     def _write(self, rows: DataFrame, write_id: str, partition_by: Sequence[str] = ()) -> str:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", write_id):
             raise ValueError(f"A write id holds only letters, digits, _ and -, unlike {write_id!r}")
-        folder = uuid.uuid4().hex
+        folder = self._prefix + uuid.uuid4().hex
         rows.write.parquet(self._data.child(folder), partitionBy=list(partition_by) or None)
         return folder
 
@@ -123,15 +122,40 @@ class CommitLog:
         self._made_here.add(commit)
         return commit
 
+    def _remove_own_replaced(self) -> None:
+        """Clear away replaced commits, but only those that this very object wrote."""
+        for commit in self._made_here.difference(self.live()):
+            self._markers.remove(commit.marker)
+            self._made_here.remove(commit)
+            self._retired_at[commit] = time.monotonic()
+        for commit, retired_at in list(self._retired_at.items()):
+            if time.monotonic() - retired_at >= self._grace_s:
+                self._data.remove(commit.folder)
+                del self._retired_at[commit]
+
+
+def _live(commits: Sequence[Commit]) -> list[Commit]:
+    merges = [commit for commit in commits if commit.first < commit.last]
+    return [commit for commit in commits if not any(merge.replaces(commit) for merge in merges)]
+
+
+def unused_paths(spark: SparkSession, path: str) -> list[str]:
+    """What replaced and failed writes left under a table. Safe to delete while no job is using it."""
+    data, markers = Folder(spark, f"{path}/data"), Folder(spark, f"{path}/commits")
+    live = _live([Commit.from_marker(name) for name in markers.names()])
+    used = {name for commit in live for name in (commit.marker, commit.folder)}
+    return [folder.child(name) for folder in (markers, data) for name in folder.names() if name not in used]
+
 
 class AppendOnlyTable:
-    """A table that only gains rows, each write exactly once. Subclasses declare ``schema``."""
+    """A table that only gains rows, each write exactly once. Subclasses declare ``kind`` and ``schema``."""
 
+    kind: str
     schema: str
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._log = CommitLog(spark, path)
+        self._log = CommitLog(spark, path, self.kind)
 
     def append(self, rows: DataFrame, write_id: str) -> None:
         if not self._log.find(write_id):
@@ -151,10 +175,10 @@ class Snapshots:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._log = CommitLog(spark, path)
+        self._log = CommitLog(spark, path, "snapshot", grace_s=0)
 
     def current(self) -> DataFrame | None:
-        """The newest snapshot, or ``None`` before the first step."""
+        """The newest snapshot, or ``None`` before the first step. It outlives one more step."""
         commits = self._log.live()
         return self._spark.read.parquet(self._log.path_of(commits[-1])) if commits else None
 
@@ -163,6 +187,5 @@ class Snapshots:
         if done := self._log.find(step_id):
             return self._spark.read.parquet(self._log.path_of(done))
         rows = step(self.current())
-        number = max((commit.last for commit in self._log.live()), default=0) + 1
-        commit = self._log.replace(rows, step_id, first=1, last=number)
+        commit = self._log.replace(rows, step_id, first=1, last=self._log.next_number())
         return self._spark.read.schema(rows.schema).parquet(self._log.path_of(commit))

@@ -19,17 +19,18 @@ SUM = "sum({column})"
 class KeyedTable:
     """Writes are appended as they come, and reading aggregates them by key.
 
-    Subclasses declare ``schema``, ``keys`` and the ``rules`` of the columns that do not simply
-    take the latest value.
+    Subclasses declare a ``kind``, the ``schema``, the ``keys`` and the ``rules`` of the columns that
+    do not simply take the latest value.
     """
 
+    kind: str
     schema: str
     keys: Sequence[str]
     rules: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._log = CommitLog(spark, path)
+        self._log = CommitLog(spark, path, self.kind)
         self._fields = StructType.fromDDL(self.schema)
 
     def write(self, rows: DataFrame, write_id: str, order: str = "0", delete: str = "") -> None:

@@ -9,7 +9,7 @@ from voltspan.functions.columns import derive
 from voltspan.functions.times import date_of
 from voltspan.operators.telemetry import accepted, rejected
 from voltspan.sinks.commits import AppendOnlyTable, CommitLog
-from voltspan.workspace import Folder, save
+from voltspan.workspace import Folder, empty_table, save
 
 STATUS = "status"
 LANDED_SCHEMA = f"""source_file STRING, arrived_at TIMESTAMP, line_text STRING, vehicle_id STRING,
@@ -49,6 +49,7 @@ def read_landed(spark: SparkSession, path: str) -> LandedLines:
 class Quarantine(AppendOnlyTable):
     """The lines that the streaming job could not use, to be fixed and delivered again."""
 
+    kind = "quarantine"
     schema = "source_file STRING, arrived_at TIMESTAMP, line_text STRING, reason STRING"
 
 
@@ -71,7 +72,7 @@ class HourlyTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._log = CommitLog(spark, path)
+        self._log = CommitLog(spark, path, "hourly_rollup")
 
     def replace_dates(self, hours: DataFrame, write_id: str) -> None:
         self._log.append(derive(hours, date=date_of("hour_start")), write_id, partition_by=["date"])
@@ -82,4 +83,6 @@ class HourlyTable:
         for commit in self._log.live():
             folder = Folder(self._spark, self._log.path_of(commit))
             newest |= {n: folder.child(n) for n in folder.names() if n.startswith("date=")}
+        if not newest:
+            return empty_table(self._spark, self.schema)
         return self._spark.read.schema(self.schema).parquet(*newest.values())

@@ -29,6 +29,7 @@ class SessionSink(Protocol):
 class SessionTable(KeyedTable):
     """One typed row per session, which also tells the last write and the jobs that wrote it."""
 
+    kind = "sessions"
     schema = """row_key STRING, vehicle_id STRING, session_type STRING, start_ts TIMESTAMP_NTZ,
         end_ts TIMESTAMP_NTZ, duration_min BIGINT, start_soc DOUBLE, end_soc DOUBLE,
         soc_delta DOUBLE, temp_max INT, temp_min INT, last_put_id BIGINT, written_by STRING"""
@@ -53,6 +54,7 @@ class CellTable(KeyedTable):
     ``written_at`` is the version that an imported cell came with, and null for later writes.
     """
 
+    kind = "cells"
     schema = SESSION_STORE
     keys = ("row_key", "family", "qualifier")
 
@@ -80,6 +82,7 @@ class SessionFeed(AppendOnlyTable):
     ``run_no`` labels what one run of a job adds, so that restarts can be audited.
     """
 
+    kind = "session_feed"
     schema = """vehicle_id STRING, session_no BIGINT, run_no INT, session_type STRING,
         start_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ, duration_min BIGINT, start_soc DOUBLE,
         end_soc DOUBLE, soc_delta DOUBLE, ended_by STRING, temp_max INT, temp_min INT,

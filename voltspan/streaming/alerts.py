@@ -19,6 +19,7 @@ SILENCE_S = 12 * HOUR_S
 class OverheatAlerts(KeyedTable):
     """One row per alert; ``cleared_ts`` is null while it is open."""
 
+    kind = "overheat_alerts"
     schema = """raised_seq BIGINT, vehicle_id STRING, raised_ts TIMESTAMP_NTZ,
         cleared_ts TIMESTAMP_NTZ, peak_temp INT"""
     keys = ("raised_seq",)
@@ -27,6 +28,7 @@ class OverheatAlerts(KeyedTable):
 class SilenceAlerts(KeyedTable):
     """One row per silence; ``resumed_ts`` is null while it lasts."""
 
+    kind = "silence_alerts"
     schema = """vehicle_id STRING, silent_since_ts TIMESTAMP_NTZ, last_soc DOUBLE,
         resumed_ts TIMESTAMP_NTZ"""
     keys = ("vehicle_id", "silent_since_ts")

@@ -29,6 +29,7 @@ _DELIVERY_ORDER = ("arrived_at", "ts", *SENSOR_COLUMNS)
 class VehicleStateTable(KeyedTable):
     """Each vehicle's mode, debounce counter, open session, last reading and late readings."""
 
+    kind = "vehicle_states"
     schema = """vehicle_id STRING, mode STRING, counter INT, open_start_ts TIMESTAMP_NTZ,
         open_start_soc DOUBLE, last_ts TIMESTAMP_NTZ, last_soc DOUBLE, late_rows BIGINT"""
     keys = ("vehicle_id",)

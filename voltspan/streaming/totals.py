@@ -20,6 +20,7 @@ from voltspan.streaming.runner import TRIGGER_S, for_each_batch
 class HourlyCompleteness(KeyedTable):
     """Readings per vehicle and clock hour; every write adds to the count."""
 
+    kind = "hourly_counts"
     schema = "vehicle_id STRING, hour_start TIMESTAMP_NTZ, actual BIGINT"
     keys = ("vehicle_id", "hour_start")
     rules = {"actual": SUM}
@@ -32,6 +33,7 @@ class HourlyCompleteness(KeyedTable):
 class DailyTotals(KeyedTable):
     """The fleet's sessions, seconds and SOC moved per day and type."""
 
+    kind = "daily_totals"
     schema = "start_date DATE, session_type STRING, sessions BIGINT, total_s BIGINT, soc_moved DOUBLE"
     keys = ("start_date", "session_type")
 
@@ -39,6 +41,7 @@ class DailyTotals(KeyedTable):
 class _Contributions(KeyedTable):
     """What the latest version of each session adds to its day."""
 
+    kind = "contributions"
     schema = """start_date DATE, vehicle_id STRING, start_ts TIMESTAMP_NTZ, session_type STRING,
         length_s BIGINT, soc_moved DOUBLE"""
     keys = ("start_date", "vehicle_id", "start_ts")
