@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import tuples
-from tests.fleet import Reading, Write, at, drive, frame, line_of, write_lines
+from tests.fleet import Reading, Write, at, deliver, drive, frame, line_of, write_lines
 from voltspan import schemas
 from voltspan.cli import main
 from voltspan.jobs import backfill
@@ -119,3 +119,21 @@ def test_command_line_runs_both_jobs_into_one_table(spark, tmp_path, capsys):
 def test_command_line_runs_a_query_by_name(spark, small_archive, tmp_path):
     main(["query", "preview_readings", small_archive, "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10
+
+
+ONE_DAY = "--first 2015-05-06 --last 2015-05-06"
+
+
+@pytest.mark.parametrize(
+    "command, kind, rows",
+    [
+        (f"extend {{0}}/in {{0}}/table 1 {ONE_DAY}", "incremental_sessions", 2),
+        (f"roll-up {{0}}/in {{0}}/table {ONE_DAY}", "hourly_rollup", 1),
+        ("watch hourly_completeness {0}/in {0}/state {0}/table --until-caught-up", "hourly_completeness", 2),
+    ],
+)
+def test_command_line_keeps_tables_of_typed_readings(spark, tmp_path, command, kind, rows):
+    deliver(tmp_path / "in", [*drive("P5 N9"), Reading(99, "v", at(86_400))])
+    main([word.format(tmp_path) for word in command.split()])
+    main(["read", kind, str(tmp_path / "table"), "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == rows

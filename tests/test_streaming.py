@@ -105,7 +105,7 @@ def test_a_replayed_micro_batch_is_not_counted_twice(spark, tmp_path, feed_to):
     feed(Reading(1, "v", at(0)), Reading(2, "v", at(900 * HOUR_S)))
     crash_after(table, "write", lambda: feed(Reading(3, "v", at(5)), Reading(4, "v", at(6))))
     feed()
-    assert tuples(table.report(), "hour_start", "actual") == [(at(0), 3), (at(900 * HOUR_S), 1)]
+    assert tuples(table.read(), "hour_start", "actual") == [(at(0), 3), (at(900 * HOUR_S), 1)]
 
 
 def test_a_rewrite_moves_a_session_to_its_new_total(spark, tmp_path, feed_to):

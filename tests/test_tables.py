@@ -2,6 +2,7 @@
 
 import math
 import random
+import tempfile
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -158,7 +159,7 @@ def test_one_stored_history_reads_back_in_order(spark, tmp_path, either_way):
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
     (file,) = workspace.stage(spark.range(0, 1, 1, 1), "probe").inputFiles()
-    assert spark.conf.get(workspace.SCRATCH_SETTING) in file
+    assert spark.conf.get(workspace.SCRATCH_SETTING, tempfile.gettempdir()) in file
 
 
 def test_a_scope_removes_only_the_scratch_tables_made_inside_it(spark):

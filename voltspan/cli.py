@@ -1,7 +1,8 @@
-"""Run the jobs and the ready-made queries. Master and settings come from Spark's own configuration."""
+"""Run the jobs and the ready-made queries. Master and resources come from Spark's own configuration."""
 
 import argparse
 import inspect
+import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -9,153 +10,187 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltspan.functions.battery import SAMPLES_PER_DAY
 from voltspan.functions.times import DateRange
+from voltspan.jobs.incremental import IncrementalSessions
 from voltspan.jobs.store import migrate_store
 from voltspan.jobs.telemetry import ingest_files, report_completeness, run_batch_job
 from voltspan.jobs.words import count_words
+from voltspan.operators.readings import hourly_rollup, within
 from voltspan.operators.sessions import BATCH_RULE, STREAM_RULE, SessionRule
 from voltspan.plans.catalog import QUERIES
-from voltspan.schemas import SESSION_STORE
+from voltspan.schemas import READINGS, SESSION_LOG, SESSION_STORE
 from voltspan.settings import session_builder
 from voltspan.sinks.connector import hbase_sink
-from voltspan.sinks.readings import Quarantine
-from voltspan.sinks.sessions import CellTable, SessionSink, SessionTable
-from voltspan.streaming.ingest import start_ingest
+from voltspan.sinks.readings import HourlyTable, Quarantine
+from voltspan.sinks.sessions import CellTable, SessionFeed, SessionSink, SessionTable
+from voltspan.sources.files import stream_table
+from voltspan.streaming import alerts, ingest, sessions, totals
 from voltspan.streaming.runner import TRIGGER_S, UNTIL_CAUGHT_UP
-from voltspan.streaming.sessions import read_vehicle_states, start_stream_job
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 _LAYOUTS = {"typed": SessionTable, "cells": CellTable}
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
+# The tables that a stream of Parquet files can keep: the table, its job and the files' schema.
+_LIVE_TABLES = {
+    table.kind: (table, start, schema)
+    for table, start, schema in (
+        (SessionFeed, sessions.start_session_stream, READINGS),
+        (sessions.VehicleStateTable, sessions.start_vehicle_state_stream, READINGS),
+        (totals.HourlyCompleteness, totals.start_hourly_completeness, READINGS),
+        (alerts.OverheatAlerts, alerts.start_overheat_alerts, READINGS),
+        (alerts.SilenceAlerts, alerts.start_silence_alerts, READINGS),
+        (SessionTable, sessions.start_session_sink, SESSION_LOG),
+        (totals.DailyTotals, totals.start_daily_totals, SESSION_LOG),
+    )
+}
+_TABLES = {kind: table for kind, (table, _, _) in _LIVE_TABLES.items()} | {
+    table.kind: table for table in (CellTable, Quarantine, HourlyTable, IncrementalSessions)
+}
 
 
-def _target(spark: SparkSession, args: argparse.Namespace) -> SessionSink:
+def _session_sink(spark: SparkSession, args: Arguments) -> SessionSink:
     return hbase_sink(args.table) if args.hbase else _LAYOUTS[args.layout](spark, args.table)
 
 
-def _batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Report completeness and upsert the sessions of a date range."""
-    run = run_batch_job(
-        spark,
-        args.input,
-        DateRange(args.first, args.last),
-        _target(spark, args),
-        args.reports,
-        SessionRule(args.bound),
-        args.samples_per_day,
-    )
+def _days(args: Arguments) -> DateRange:
+    return DateRange(args.first, args.last)
+
+
+def _readings_of_days(spark: SparkSession, args: Arguments) -> DataFrame:
+    return within(spark.read.schema(READINGS).parquet(args.input), _days(args))
+
+
+def _batch(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Report completeness and upsert the sessions of a date range of telemetry files."""
+    target, rule = _session_sink(spark, args), SessionRule(args.bound)
+    run = run_batch_job(spark, args.input, _days(args), target, args.reports, rule, args.samples_per_day)
     return run.completeness.select("report")
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Watch a folder and upsert sessions as they close."""
-    start_stream_job(
-        spark,
-        args.input,
-        args.checkpoint,
-        _target(spark, args),
-        Quarantine(spark, args.quarantine),
-        SessionRule(args.bound, args.parking_minutes * 60, temperatures=True),
-        args.trigger_s,
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Watch a folder of telemetry files and upsert sessions as they close."""
+    target, quarantine = _session_sink(spark, args), Quarantine(spark, args.quarantine)
+    rule = SessionRule(args.bound, args.parking_minutes * 60, temperatures=True)
+    sessions.start_stream_job(
+        spark, args.input, args.checkpoint, target, quarantine, rule, args.trigger_s
     ).awaitTermination()
 
 
-def _completeness(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _completeness(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report each vehicle's share of its expected readings."""
-    days = DateRange(args.first, args.last)
-    return report_completeness(spark, args.input, days, args.samples_per_day)
+    return report_completeness(spark, args.input, _days(args), args.samples_per_day)
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn telemetry files into a typed table and a quarantine."""
     return ingest_files(spark, args.input, args.target).quarantine.groupBy("reason").count()
 
 
-def _stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Watch a folder and ingest each file once."""
-    start_ingest(spark, args.input, args.checkpoint, args.target, args.trigger_s).awaitTermination()
+def _stream_ingest(spark: SparkSession, args: Arguments) -> None:
+    """Watch a folder of telemetry files and ingest each one once."""
+    ingest.start_ingest(spark, args.input, args.checkpoint, args.target, args.trigger_s).awaitTermination()
 
 
-def _word_count(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _word_count(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count the words of text files."""
     return count_words(spark, args.input)
 
 
-def _sessions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Read a session table."""
-    return _LAYOUTS[args.layout](spark, args.table).sessions()
+def _watch(spark: SparkSession, args: Arguments) -> None:
+    """Keep a live table from arriving Parquet files of readings or of session writes."""
+    table, start, schema = _LIVE_TABLES[args.kind]
+    stream = stream_table(spark, args.input, schema)
+    start(stream, args.checkpoint, table(spark, args.table), trigger_s=args.trigger_s).awaitTermination()
+
 
+def _extend(spark: SparkSession, args: Arguments) -> None:
+    """Extend the incremental sessions by the next dates of a Parquet table of readings."""
+    IncrementalSessions(spark, args.table).extend(_readings_of_days(spark, args), args.run_no)
 
-def _vehicles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Read each vehicle's mode, open session and late readings from a stream's checkpoint."""
-    return read_vehicle_states(spark, args.checkpoint)
 
+def _roll_up(spark: SparkSession, args: Arguments) -> None:
+    """Write or redo the hourly rollup for some dates of a Parquet table of readings."""
+    hours = hourly_rollup(_readings_of_days(spark, args))
+    HourlyTable(spark, args.table).replace_dates(hours, write_id=uuid.uuid4().hex)
 
-def _import_cells(spark: SparkSession, args: argparse.Namespace) -> None:
+
+def _import_cells(spark: SparkSession, args: Arguments) -> None:
     """Start a session table in the cell layout from a Parquet export of versioned cells."""
     CellTable(spark, args.table).import_cells(spark.read.schema(SESSION_STORE).parquet(args.input))
 
 
-def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+def _migrate(spark: SparkSession, args: Arguments) -> None:
     """Turn a Parquet export of versioned cells into typed sessions."""
     migrate_store(spark.read.schema(SESSION_STORE).parquet(args.input), args.target, args.quarantine)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _read(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read a table that one of the jobs keeps."""
+    return _TABLES[args.kind](spark, args.table).read()
+
+
+def _vehicles(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read each vehicle's mode, open session and late readings from a session stream's checkpoint."""
+    return sessions.read_vehicle_states(spark, args.checkpoint)
+
+
+def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on an archive folder."""
     return QUERIES[args.name](spark, args.archive)
 
 
-def _option_groups() -> dict[str, argparse.ArgumentParser]:
-    groups = {
-        name: argparse.ArgumentParser(add_help=False) for name in ("days", "layout", "trigger", "output")
-    }
-    groups["days"].add_argument("--first", type=date.fromisoformat, required=True, help="first day")
-    groups["days"].add_argument("--last", type=date.fromisoformat, required=True, help="last day")
-    groups["days"].add_argument("--samples-per-day", type=int, default=SAMPLES_PER_DAY)
-    groups["layout"].add_argument("--layout", choices=_LAYOUTS, default="typed")
-    groups["trigger"].add_argument("--trigger-s", type=int, default=TRIGGER_S)
-    groups["trigger"].add_argument(
-        "--until-caught-up", dest="trigger_s", action="store_const", const=UNTIL_CAUGHT_UP
-    )
-    groups["output"].add_argument("--output", help="write all rows to this new Parquet table")
-    return groups
+# The arguments that are more than a path.
+_ARGUMENTS = {
+    "name": {"choices": QUERIES, "metavar": "name"},
+    "run_no": {"type": int, "help": "numbers the runs; repeating the latest changes nothing"},
+    "--first": {"type": date.fromisoformat, "required": True, "help": "first day, as 2015-05-05"},
+    "--last": {"type": date.fromisoformat, "required": True, "help": "last day, included"},
+    "--samples-per-day": {"type": int, "default": SAMPLES_PER_DAY},
+    "--bound": {"type": int, "help": "debounce bound"},
+    "--parking-minutes": {"type": int, "default": STREAM_RULE.parking_gap_s // 60},
+    "--layout": {"choices": _LAYOUTS, "default": "typed"},
+    "--hbase": {"action": "store_true", "help": "the table is an HBase table's name"},
+    "--trigger-s": {"type": int, "default": TRIGGER_S, "help": "seconds between looks at the folder"},
+    "--until-caught-up": {"dest": "trigger_s", "action": "store_const", "const": UNTIL_CAUGHT_UP},
+    "--output": {"help": "write all rows to this new Parquet table instead of showing the first"},
+}
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="voltspan", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    groups = _option_groups()
 
-    def add(name: str, run: Command, paths: str, options: str = "") -> argparse.ArgumentParser:
+    def add(name: str, run: Command, arguments: str, kinds: Sequence[str] = ()) -> argparse.ArgumentParser:
         command = commands.add_parser(
-            name,
-            help=run.__doc__,
-            description=run.__doc__,
-            parents=[groups[group] for group in options.split()],
-            formatter_class=argparse.RawDescriptionHelpFormatter,
+            name, help=run.__doc__, description=run.__doc__, formatter_class=argparse.RawTextHelpFormatter
         )
-        for path in paths.split():
-            command.add_argument(path)
-        command.set_defaults(run=run)
+        if kinds:
+            command.add_argument("kind", choices=kinds)
+        for argument in arguments.split():
+            command.add_argument(argument, **_ARGUMENTS.get(argument, {}))
+        command.set_defaults(run=run, output=None)
         return command
 
-    batch = add("batch", _batch, "input table reports", "days layout")
-    stream = add("stream", _stream, "input checkpoint table quarantine", "layout trigger")
-    for job, rule in ((batch, BATCH_RULE), (stream, STREAM_RULE)):
-        job.add_argument("--bound", type=int, default=rule.bound, help="debounce bound")
-        job.add_argument("--hbase", action="store_true", help="the table is an HBase table's name")
-    stream.add_argument("--parking-minutes", type=int, default=STREAM_RULE.parking_gap_s // 60)
-    add("completeness", _completeness, "input", "days output")
+    days, trigger, sink = "--first --last", "--trigger-s --until-caught-up", "--layout --hbase"
+    batch = add("batch", _batch, f"input table reports {days} --samples-per-day --bound {sink}")
+    batch.set_defaults(bound=BATCH_RULE.bound)
+    stream = add(
+        "stream", _stream, f"input checkpoint table quarantine --bound --parking-minutes {sink} {trigger}"
+    )
+    stream.set_defaults(bound=STREAM_RULE.bound)
+    add("completeness", _completeness, f"input {days} --samples-per-day --output")
     add("ingest", _ingest, "input target")
-    add("stream-ingest", _stream_ingest, "input checkpoint target", "trigger")
-    add("word-count", _word_count, "input", "output")
-    add("sessions", _sessions, "table", "layout output")
-    add("vehicles", _vehicles, "checkpoint", "output")
+    add("stream-ingest", _stream_ingest, f"input checkpoint target {trigger}")
+    add("word-count", _word_count, "input --output")
+    add("watch", _watch, f"input checkpoint table {trigger}", kinds=list(_LIVE_TABLES))
+    add("extend", _extend, f"input table run_no {days}")
+    add("roll-up", _roll_up, f"input table {days}")
     add("import-cells", _import_cells, "input table")
     add("migrate", _migrate, "input target quarantine")
-    query = add("query", _query, "", "output")
-    query.add_argument("name", choices=QUERIES, metavar="name")
-    query.add_argument("archive")
+    add("read", _read, "table --output", kinds=list(_TABLES))
+    add("vehicles", _vehicles, "checkpoint --output")
+    query = add("query", _query, "name archive --output")
     query.epilog = "\n".join(f"{name}: {inspect.getdoc(run)}" for name, run in QUERIES.items())
     return parser
 
@@ -163,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     result = args.run(session_builder().getOrCreate(), args)
-    if getattr(args, "output", None):
+    if args.output:
         result.write.parquet(args.output)
     elif result is not None:
         result.show(truncate=False)

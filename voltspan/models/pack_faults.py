@@ -35,8 +35,9 @@ _RESPONSES = {
 }
 SIGNALS = (*_RESPONSES, "sensor_faults")
 
-# Differences below these never matter: degrees per hour, degrees, SOC points per hour, a share.
-_MIN_SCALES = {"heating": 0.2, "spread": 0.1, "soc_swing": 0.5, "sensor_faults": 0.02}
+# Differences below these never matter. The units are degrees per hour, degrees, SOC points per hour
+# and doublings of the faulty percentage, a scale on which a dead sensor does not dwarf all else.
+_MIN_SCALES = {"heating": 0.2, "spread": 0.1, "soc_swing": 0.5, "sensor_faults": 1.0}
 
 
 def _windows(readings: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def pack_fault_scores(readings: DataFrame, inspect_at: float = INSPECT_AT) -> Da
     windows = stage(_windows(readings), "pack-windows")
     unmeasured = windows.where("NOT is_measured").drop(*_RESPONSES)
     averages = {name: f"sum({name}) / (count({name}) + {_PRIOR_WINDOWS})" for name in _RESPONSES}
-    averages["sensor_faults"] = f"sum(faulty_readings) / (sum(readings) + {_PRIOR_READINGS})"
+    averages["sensor_faults"] = f"log2(1 + 100 * sum(faulty_readings) / (sum(readings) + {_PRIOR_READINGS}))"
     packs = (
         _with_residuals(windows.where("is_measured"))
         .unionByName(unmeasured, allowMissingColumns=True)

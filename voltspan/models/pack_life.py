@@ -1,9 +1,9 @@
 """When each pack will have faded enough to need replacing.
 
-A wear model turns cycle depth and heat into an expected rate of fade. The pack's own capacity
-trends then correct it, each weighted by its precision. A few days of data leave the wear model in
-charge, while months of it overrule it. Ratings are unknown, so health is relative to the capacity
-on the day a pack was first seen.
+A wear model turns cycle depth and heat into a rate of fade, and is scaled to what the fleet as a
+whole shows. Each pack's own capacity trends then correct that, weighted by their precision: a few
+days of data leave the model in charge, while months of it overrule it. Ratings are unknown, so
+health is relative to the capacity on the day a pack was first seen.
 """
 
 from dataclasses import dataclass
@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from voltspan.functions.columns import derive, named
+from voltspan.functions.columns import clamp, derive, named
 from voltspan.functions.times import DAY_S, date_of, epoch_seconds
 from voltspan.operators.energy import charge_capacities, pack_capacity, session_flows
 from voltspan.operators.thermal import soc_temperature_exposure
@@ -22,6 +22,10 @@ from voltspan.workspace import stage
 _YEAR_DAYS = 365.25
 _MIN_TREND_POINTS = 5
 _MIN_TRIP_S = 600
+_HORIZON_DAYS = 36_525
+
+# Packs do not recover, so no measurement can lower a fade below this share of the expected one.
+_MIN_SHARE_OF_MODEL = 0.25
 
 # SOC is coarse, so a few capacity points that happen to line up are still this uncertain.
 _MIN_POINT_ERROR = 0.02
@@ -114,33 +118,51 @@ def _trends(flows: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-def forecast_pack_life(
-    readings: Timeline, sessions: DataFrame, wear: WearModel = WearModel()
-) -> DataFrame:
+def _fleet_factor(packs: DataFrame, wear: WearModel) -> float:
+    """How many times faster than modelled the fleet as a whole is measured to fade.
+
+    Pooled, the packs' noisy trends are precise. Without any, the factor stays 1.
+    """
+    weight = f"1 / (1 / precision + pow({wear.relative_error} * modelled, 2))"
+    prior_weight = wear.relative_error**-2
+    agreement, evidence = packs.selectExpr(
+        f"coalesce(sum({weight} * modelled * measured), 0)",
+        f"coalesce(sum({weight} * modelled * modelled), 0)",
+    ).first()
+    return max((prior_weight + agreement) / (prior_weight + evidence), _MIN_SHARE_OF_MODEL)
+
+
+def forecast_pack_life(readings: Timeline, sessions: DataFrame, wear: WearModel = WearModel()) -> DataFrame:
     """One row per vehicle with a session: its wear, its fade and the date to replace its pack.
 
     ``sessions`` should cover earlier dates than ``readings``. ``earliest_replace_date`` assumes a
     fade that is faster by one standard error. Fades are in percent of capacity per year.
     """
     flows, sessions = stage(session_flows(readings), "flows"), stage(sessions, "sessions")
-    packs = reduce(
+    evidence = reduce(
         lambda known, more: known.join(more, "vehicle_id", "left"),
         (pack_capacity(flows), _heat(readings, wear), _trends(flows, sessions)),
         _usage(flows, sessions, wear),
     )
-    allowance = 1 - wear.end_of_life
-    shelf_fade = f"{allowance / (wear.shelf_years * _YEAR_DAYS)}D"
-    cycle_fade = f"{allowance / wear.rated_cycles}D * cycles_per_day"
-    packs = derive(packs, modelled=f"({shelf_fade} + {cycle_fade}) * coalesce(heat_factor, 1)")
-    packs = derive(packs, model_precision=f"pow({wear.relative_error} * modelled, -2)")
-    packs = derive(packs, total_precision="model_precision + coalesce(precision, 0)")
-    blend = "(modelled * model_precision + coalesce(measured * precision, 0)) / total_precision"
-    packs = derive(packs, fade=f"greatest({blend}, least(modelled, {shelf_fade}))")
+    allowance = f"{1 - wear.end_of_life}D"
+    life_per_day = f"1 / {wear.shelf_years * _YEAR_DAYS}D + cycles_per_day / {wear.rated_cycles}"
+    modelled = f"{allowance} * ({life_per_day}) * coalesce(heat_factor, 1)"
+    packs = stage(derive(evidence, modelled=modelled), "pack-wear")
+
+    expected = f"({_fleet_factor(packs, wear)}D * modelled)"
+    trust = f"pow({wear.relative_error} * {expected}, -2)"
+    total_precision = f"({trust} + coalesce(precision, 0))"
+    blend = f"({expected} * {trust} + coalesce(measured * precision, 0)) / {total_precision}"
+    forecast = derive(
+        packs,
+        fade=f"greatest({blend}, {_MIN_SHARE_OF_MODEL} * {expected})",
+        fade_error=f"pow({total_precision}, -0.5)",
+    )
 
     def replace_date(fade: str) -> str:
-        return f"date_add(as_of, INT(greatest({allowance} / ({fade}) - days_seen, 0)))"
+        return f"date_add(as_of, INT({clamp(f'{allowance} / ({fade}) - days_seen', 0, _HORIZON_DAYS)}))"
 
-    return packs.select(
+    return forecast.select(
         "vehicle_id",
         "as_of",
         "days_seen",
@@ -153,7 +175,7 @@ def forecast_pack_life(
             measured_fade=f"measured * {100 * _YEAR_DAYS}",
             forecast_fade=f"fade * {100 * _YEAR_DAYS}",
             health_pct="greatest(100 * (1 - fade * days_seen), 0)",
-            earliest_replace_date=replace_date("fade + pow(total_precision, -0.5)"),
+            earliest_replace_date=replace_date("fade + fade_error"),
             replace_date=replace_date("fade"),
         ),
     )

@@ -61,11 +61,18 @@ _READING_TYPE = (
     "STRUCT<ts: TIMESTAMP_NTZ, seq: BIGINT, current_a: DOUBLE, soc: DOUBLE, "
     "temp_max: INT, temp_min: INT>"
 )
+
+# What a vehicle carries from one run to the next: its sessions and readings so far, the open
+# session's first reading, the counter, the current run's anchor and the last non-negative reading.
 _SAVED_TYPE = (
     f"STRUCT<sessions: BIGINT, opening: {_READING_TYPE}, readings: BIGINT, counter: INT, "
     f"anchor: {_READING_TYPE}, drive: STRUCT<ts: TIMESTAMP_NTZ, soc: DOUBLE>>"
 )
+
+# Columns that the input may lack, and that then count as null.
 _OPTIONAL = {"seq": "BIGINT", "temp_max": "INT", "temp_min": "INT", "saved": _SAVED_TYPE}
+
+# The last reading of a stretch if it is non-negative, or the saved one.
 _OWN_DRIVE = f"""coalesce(saved.drive,
     IF(sign = {DISCHARGE}, struct(coalesce(last_ts, ts) AS ts, coalesce(last_soc, soc) AS soc), NULL))"""
 
@@ -77,8 +84,8 @@ def condense(readings: Timeline, rule: SessionRule) -> Timeline:
 
     A stretch has the columns of its first reading, a ``length``, the ``last_ts`` and ``last_soc``
     (null for a final single reading) and the ``seqs`` of those readings that could confirm first.
-    This is the only pass over all readings. It needs nothing from other blocks, because the first
-    and the last row of each are stretches of their own.
+    This is the only pass over all readings. It needs nothing from other blocks. The first row and
+    the last are stretches of their own, since they may be a saved state and the final reading.
     """
     watched = ["current_a", "ts", "soc", *(TEMPERATURE_COLUMNS if rule.temperatures else ())]
     differences = ["place <= 2", "next_ts IS NULL", f"{direction()} <> {direction('current_a_before')}"]
@@ -147,12 +154,12 @@ def follows_stop(gap_s: int | str) -> str:
     return f"(sign = {DISCHARGE} AND coalesce({waited} >= {gap_s}, false))"
 
 
-def spans_between_cuts(
-    marked: Timeline, temperatures: bool, per_vehicle: Sequence[str] = ()
-) -> DataFrame:
+def spans_between_cuts(marked: Timeline, temperatures: bool, per_vehicle: Sequence[str] = ()) -> DataFrame:
     """Assemble spans from :func:`mark_cuts`; ``per_vehicle`` columns are passed along.
 
     A stretch that fires n cuts has a part in n + 1 spans: it closes the first and opens the last.
+    Its temperatures count for the first, and for the last if it goes on after the cut has fired.
+    Each end of a span comes from exactly one part, so ``max`` merely picks the value that is there.
     """
     if not temperatures:
         marked = marked.where("turns OR parks OR is_last OR saved IS NOT NULL")
@@ -189,9 +196,7 @@ def spans_between_cuts(
     )
 
 
-def detect_spans(
-    readings: Timeline, rule: SessionRule, per_vehicle: Sequence[str] = ()
-) -> DataFrame:
+def detect_spans(readings: Timeline, rule: SessionRule, per_vehicle: Sequence[str] = ()) -> DataFrame:
     """Run the detector. The readings may be preceded by :func:`resume_points`."""
     return spans_between_cuts(mark_cuts(readings, rule), rule.temperatures, per_vehicle)
 

@@ -120,7 +120,7 @@ def stream_hourly_completeness(spark: SparkSession, archive: str) -> DataFrame:
     """Each vehicle's hourly completeness, which late readings keep correcting."""
     table = totals.HourlyCompleteness(spark, scratch_path(spark, "hourly-completeness"))
     _replay_table(spark, archive, "readings", totals.start_hourly_completeness, table)
-    return table.report()
+    return table.read()
 
 
 def stream_daily_totals(spark: SparkSession, archive: str) -> DataFrame:

@@ -66,13 +66,14 @@ def read_history(spark: SparkSession, path: str, vehicle_id: str) -> DataFrame:
 class HourlyTable:
     """Hourly rollups, partitioned by date. A write replaces the dates it holds and no others."""
 
+    kind = "hourly_rollup"
     schema = """vehicle_id STRING, hour_start TIMESTAMP_NTZ, reading_count BIGINT,
         min_current_a DOUBLE, max_current_a DOUBLE, mean_abs_current_a DOUBLE, first_soc DOUBLE,
         last_soc DOUBLE, temp_max INT, temp_min INT"""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._log = CommitLog(spark, path, "hourly_rollup")
+        self._log = CommitLog(spark, path, self.kind)
 
     def replace_dates(self, hours: DataFrame, write_id: str) -> None:
         self._log.append(derive(hours, date=date_of("hour_start")), write_id, partition_by=["date"])

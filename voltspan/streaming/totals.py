@@ -20,14 +20,14 @@ from voltspan.streaming.runner import TRIGGER_S, for_each_batch
 class HourlyCompleteness(KeyedTable):
     """Readings per vehicle and clock hour; every write adds to the count."""
 
-    kind = "hourly_counts"
+    kind = "hourly_completeness"
     schema = "vehicle_id STRING, hour_start TIMESTAMP_NTZ, actual BIGINT"
     keys = ("vehicle_id", "hour_start")
     rules = {"actual": SUM}
 
-    def report(self, interval_s: int = SAMPLE_INTERVAL_S) -> DataFrame:
-        """The counts with ``pct``, their share of one reading per ``interval_s``."""
-        return derive(self.read(), pct=percent("actual", HOUR_S // interval_s))
+    def read(self) -> DataFrame:
+        """The counts with ``pct``, their share of the readings due in an hour."""
+        return derive(super().read(), pct=percent("actual", HOUR_S // SAMPLE_INTERVAL_S))
 
 
 class DailyTotals(KeyedTable):
