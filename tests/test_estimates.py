@@ -10,7 +10,7 @@ import pytest
 from tests import by_hand
 from tests.compare import run_sql, tuples
 from tests.fleet import Reading, at, frame, restless_history
-from voltspan.operators.rainflow import rainflow_cycles
+from voltspan.operators import rainflow
 from voltspan.operators.readings import in_time_order
 from voltspan.operators.usage import approx_active_vehicles
 from voltspan.operators.words import frequent_words
@@ -32,7 +32,8 @@ def cycles_by_hand(socs_by_vehicle: dict[str, list[float]]) -> list[tuple]:
     )
 
 
-def test_rainflow_on_built_histories(spark, either_way):
+def test_rainflow_on_built_histories(spark, either_way, monkeypatch):
+    monkeypatch.setattr(rainflow, "CHUNK_POINTS", 25)
     rng = random.Random(2)
     socs = {
         "nested": [100, 20, 60, 40, 90, 0],
@@ -43,7 +44,7 @@ def test_rainflow_on_built_histories(spark, either_way):
         "restless": [reading.soc for reading in restless_history(rng, "", 600)],
     }
     readings = [Reading(i, name, at(i), soc=float(s)) for name in socs for i, s in enumerate(socs[name])]
-    cycles = tuples(rainflow_cycles(in_time_order(frame(spark, readings + readings[:50]))))
+    cycles = tuples(rainflow.rainflow_cycles(in_time_order(frame(spark, readings + readings[:50]))))
     assert cycles == cycles_by_hand(socs)
     assert [row[1:] for row in cycles if row[0] == "nested"] == [(20, 1, 0), (70, 1, 0), (90, 0, 1)]
 

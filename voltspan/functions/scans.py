@@ -29,10 +29,10 @@ class Scan:
     def over(self, window: str) -> str:
         return f"{self.function.format(value=self.value)} OVER ({window} {self.frame})"
 
-    def summarized(self, order: Sequence[str]) -> str:
+    def summarized(self, order: str) -> str:
         if self.summary is None:
             raise ValueError(f"{self.function} cannot be continued across blocks")
-        return self.summary.format(value=self.value, order=f"struct({', '.join(order)})")
+        return self.summary.format(value=self.value, order=order)
 
     def carried(self, summary: str, window: str) -> str:
         """What a block inherits, as a window over the ``summary`` column of its key's blocks."""

@@ -1,60 +1,58 @@
 """Rainflow counting of SOC cycles with the four-point rule (Amzallag et al., 1994).
 
-Closing a cycle needs only four neighbouring turning points, so blocks of a history can be counted
+Closing a cycle needs only four neighbouring turning points, so pieces of a history can be counted
 apart. Each leaves a *residue* of unclosed points whose swings first grow and then shrink; it is at
-most twice as long as there are SOC levels. The joined residues are then counted once more.
+most twice as long as there are SOC levels. Joined residues are then counted again: first short
+chunks, then a hot vehicle's blocks, then the vehicle.
 """
 
-import sys
-from collections import Counter
-from collections.abc import Iterable
-from itertools import pairwise
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from voltspan.functions.battery import soc_band, soc_in_range
 from voltspan.functions.columns import derive, named
 from voltspan.functions.scans import following, previous, running_count
 from voltspan.operators.timeline import BLOCK, Timeline
-from voltspan.workspace import stage
 
-# Executors receive this module's functions with the task, so they need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+CHUNK_POINTS = 4_096
 
-_POINT_COLUMNS = ("vehicle_id", BLOCK, "place", "soc")
-_COUNTED_SCHEMA = (
-    f"vehicle_id STRING, {BLOCK} BIGINT, residue ARRAY<DOUBLE>, "
-    "full_depths MAP<DOUBLE, BIGINT>, half_depths MAP<DOUBLE, BIGINT>"
-)
+_BANDS = "sequence(0, 90, 10)"
+_NO_CYCLES = "array_repeat(0L, 10)"
+
+# The fold keeps the residue newest first, and the full cycles per band of depth. A new point closes
+# the residue's newest swing if that is no larger than the swings on both sides of it.
+_DEPTH = "abs(now.stack[0] - now.stack[1])"
+_CLOSE_ONE = f"""IF(
+    size(now.stack) >= 3
+        AND {_DEPTH} <= abs(point - now.stack[0]) AND {_DEPTH} <= abs(now.stack[1] - now.stack[2]),
+    struct(slice(now.stack, 3, size(now.stack)) AS stack,
+           transform(now.cycles, (n, i) -> n + INT(10 * i = {soc_band(_DEPTH)})) AS cycles),
+    now)"""
+_ADD_POINT = f"""aggregate(
+    array_repeat(0, INT(size(state.stack) / 2)), state, (now, attempt) -> {_CLOSE_ONE},
+    now -> struct(array(point) || now.stack AS stack, now.cycles AS cycles))"""
 
 
 def rainflow_cycles(readings: Timeline) -> DataFrame:
     """Full and half cycles per vehicle and ten-point band of depth."""
-    points = _turning_points(readings)
-    histories = derive(points.whole, **{BLOCK: "0L"}).select(*_POINT_COLUMNS)
-    inner_cycles = None
-    if points.split is not None:
-        blocks = stage(_count_per(points.split.select(*_POINT_COLUMNS), BLOCK), "rainflow")
-        residues = blocks.selectExpr("vehicle_id", BLOCK, "posexplode(residue) AS (place, soc)")
-        histories = histories.union(residues)
-        inner_cycles = blocks.drop("half_depths")
-    counted = _count_per(histories)
-    if inner_cycles is not None:
-        counted = counted.unionByName(inner_cycles, allowMissingColumns=True)
+    counted = _turning_points(readings).transform_blocks(_count_in_chunks)
+    vehicles = counted.whole
+    if counted.split is not None:
+        vehicles = vehicles.union(_join_pieces(counted.split, counted.keys, BLOCK))
+    swings = f"transform(slice(residue, 2, size(residue)), (soc, i) -> {soc_band('abs(soc - residue[i])')})"
+    per_band = derive(vehicles, swings=swings).selectExpr(
+        "vehicle_id", "swings", f"inline(arrays_zip({_BANDS}, cycles)) AS (depth_band, full_cycles)"
+    )
     return (
-        counted.selectExpr(
-            "vehicle_id", "stack(2, true, full_depths, false, half_depths) AS (is_full, depths)"
-        )
-        .selectExpr("vehicle_id", "is_full", "explode(depths) AS (depth, cycles)")
-        .groupBy("vehicle_id", *named(depth_band=soc_band("depth")))
-        .agg(*named(full_cycles="sum(IF(is_full, cycles, 0))", half_cycles="sum(IF(is_full, 0, cycles))"))
+        derive(per_band, half_cycles="BIGINT(size(filter(swings, band -> band = depth_band)))")
+        .where("full_cycles + half_cycles > 0")
+        .drop("swings")
     )
 
 
 def _turning_points(readings: Timeline) -> Timeline:
-    """The first and last SOC of each vehicle and every reversal between, with their ``place``."""
+    """The first and last SOC of each vehicle and every reversal between, with a rising ``place``."""
     return (
         readings.select("soc")
         .where(soc_in_range("soc"))
@@ -66,36 +64,23 @@ def _turning_points(readings: Timeline) -> Timeline:
     )
 
 
-def _count_per(points: DataFrame, *finer_keys: str) -> DataFrame:
-    return points.groupBy("vehicle_id", *finer_keys).applyInArrow(_count_group, _COUNTED_SCHEMA)
+def _count_in_chunks(points: DataFrame, partition: Sequence[str]) -> DataFrame:
+    chunks = points.groupBy(*partition, *named(chunk=f"place DIV {CHUNK_POINTS}")).agg(
+        *named(points="sort_array(collect_list(struct(place, soc))).soc", cycles=_NO_CYCLES)
+    )
+    return _join_pieces(_close_cycles(chunks, [*partition, "chunk"]), partition, "chunk")
 
 
-def _count_group(points: pa.Table) -> pa.Table:
-    ordered = points.sort_by([(BLOCK, "ascending"), ("place", "ascending")])
-    full_depths, residue = _close_cycles(ordered["soc"].to_numpy().tolist())
-    half_depths = Counter(abs(b - a) for a, b in pairwise(residue))
-    tally = pa.map_(pa.float64(), pa.int64())
-    return pa.table(
-        {
-            "vehicle_id": ordered["vehicle_id"][:1],
-            BLOCK: ordered[BLOCK][:1],
-            "residue": pa.array([residue], pa.list_(pa.float64())),
-            "full_depths": pa.array([list(full_depths.items())], tally),
-            "half_depths": pa.array([list(half_depths.items())], tally),
-        }
-    )
+def _join_pieces(pieces: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    cycles = ", ".join(f"sum(cycles[{band}])" for band in range(10))
+    points = f"flatten(sort_array(collect_list(struct({order}, residue))).residue)"
+    return _close_cycles(pieces.groupBy(*keys).agg(*named(points=points, cycles=f"array({cycles})")), keys)
 
 
-def _close_cycles(points: Iterable[float]) -> tuple[Counter, list[float]]:
-    """The depths of the cycles that close, and the points left over."""
-    depths, stack = Counter(), []
-    for point in points:
-        while len(stack) >= 3:
-            a, b, c = stack[-3:]
-            depth = abs(b - c)
-            if depth > abs(a - b) or depth > abs(c - point):
-                break
-            depths[depth] += 1
-            del stack[-2:]
-        stack.append(point)
-    return depths, stack
+def _close_cycles(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reduce each row's ``points`` to a ``residue``, adding the closed cycles to its ``cycles``."""
+    start = "struct(CAST(array() AS ARRAY<DOUBLE>) AS stack, cycles)"
+    fold = f"aggregate(points, {start}, (state, point) -> {_ADD_POINT})"
+    return pieces.selectExpr(*keys, f"inline(array({fold}))").selectExpr(
+        *keys, "reverse(stack) AS residue", "cycles"
+    )

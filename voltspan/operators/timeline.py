@@ -53,13 +53,15 @@ class Timeline:
     """Rows in ascending ``order`` within each key.
 
     ``whole`` holds the keys that one task can take. ``split`` holds the hot keys, with the same
-    columns and a block number; it is ``None`` if there are none.
+    columns and a block number; it is ``None`` if there are none. Within a block, the last ``order``
+    column alone is decisive. ``is_staged`` tells that ``split`` is cheap and safe to compute twice.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     whole: DataFrame
     split: DataFrame | None = None
+    is_staged: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ("vehicle_id",)) -> Timeline:
@@ -69,7 +71,7 @@ class Timeline:
         """
         keys, order = tuple(keys), tuple(order)
         fingerprint = f"xxhash64({', '.join(keys)})"
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = _shuffle_partitions(rows)
         hot_keys = _hot_keys(rows, fingerprint, partitions)
         if not hot_keys:
             return cls(keys, order, rows)
@@ -103,7 +105,8 @@ class Timeline:
         return replace(self, whole=step(self.whole, self.keys), split=split)
 
     def where(self, condition: str) -> Timeline:
-        return self.transform(lambda rows: rows.where(condition))
+        """Filter the rows. The next scan stages those that are left of the hot keys."""
+        return replace(self.transform(lambda rows: rows.where(condition)), is_staged=False)
 
     def derive(self, **expressions: str) -> Timeline:
         return self.transform(lambda rows: derive(rows, **expressions))
@@ -124,16 +127,20 @@ class Timeline:
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add window columns, each exact over the key's entire history."""
+        if self.split is None:
+            return self.scan_blocks(**scans)
+        if self.is_staged:
+            return self._scan_across_blocks(scans)
         timeline = self.staged()
-        if timeline.split is None:
-            return timeline.scan_blocks(**scans)
         if timeline.split.count() < _REJOIN_SHARE * _min_hot_rows(timeline.split):
             return timeline._rejoined().scan_blocks(**scans)
         return timeline._scan_across_blocks(scans)
 
     def scan_blocks(self, **scans: Scan) -> Timeline:
         """Add window columns that start afresh in each block, which needs no extra pass."""
-        return self.transform_blocks(lambda rows, partition: self._windows(rows, partition, scans))
+        whole = _with_windows(self.whole, window_spec(self.keys, self.order), scans)
+        split = None if self.split is None else _with_windows(self._by_block(), self._block_window, scans)
+        return replace(self, whole=whole, split=split)
 
     def recent(self, name: str, value: str, rows: int) -> Timeline:
         """Add an array of the last ``rows`` values through this row, which must not be null."""
@@ -145,7 +152,7 @@ class Timeline:
             return f"reverse(slice(reverse({values}), 1, {rows}))"
 
         earlier = f"{window_spec(self.keys, [BLOCK])} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING"
-        tails = local.summarize_blocks(_carry=f"max_by({name}, struct({', '.join(self.order)}))")
+        tails = local.summarize_blocks(_carry=f"max_by({name}, {self.order[-1]})")
         carried = derive(tails, _carry=newest(f"flatten(collect_list(_carry) OVER ({earlier}))"))
         split = derive(local.join_blocks(carried), **{name: newest(f"_carry || {name}")})
         return replace(local, split=split.drop("_carry"))
@@ -164,7 +171,9 @@ class Timeline:
 
         Block bounds come from a sample, so two computations of the same rows may cut them differently.
         """
-        return self if self.split is None else replace(self, split=stage(self.split, "blocks"))
+        if self.split is None:
+            return self
+        return replace(self, split=stage(self.split, "blocks"), is_staged=True)
 
     def summarize_blocks(self, **aggregates: str) -> DataFrame:
         """One row per hot key and block.
@@ -178,29 +187,44 @@ class Timeline:
         """The hot keys' rows, each with the columns of its block's summary."""
         renamed = {key: f"_of_{key}" for key in self.block_keys}
         same_block = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-        small = F.broadcast(summaries.withColumnsRenamed(renamed))
-        return self.split.join(small, F.expr(same_block), "left").drop(*renamed.values())
+        small = F.broadcast(stage(summaries.withColumnsRenamed(renamed), "carry"))
+        return self._by_block().join(small, F.expr(same_block), "left").drop(*renamed.values())
+
+    def _by_block(self) -> DataFrame:
+        """A hot key's rows compress so well that adaptive execution would put them back in one task.
 
-    def _windows(self, rows: DataFrame, partition: Sequence[str], scans: Mapping[str, Scan]) -> DataFrame:
-        window = window_spec(partition, self.order)
-        return derive(rows, **{name: scan.over(window) for name, scan in scans.items()})
+        It leaves an explicit partition count alone, and Spark skips the shuffle if it is not needed.
+        """
+        return self.split.repartition(_shuffle_partitions(self.split), *self.block_keys)
+
+    @property
+    def _block_window(self) -> str:
+        return window_spec(self.block_keys, self.order[-1:])
 
     def _scan_across_blocks(self, scans: Mapping[str, Scan]) -> Timeline:
         summaries, carried, merged = {}, {}, {}
         for name, scan in scans.items():
             carry = f"_carry_{name}"
-            summaries[carry] = scan.summarized(self.order)
+            summaries[carry] = scan.summarized(self.order[-1])
             carried[carry] = scan.carried(carry, window_spec(self.keys, [BLOCK]))
-            merged[name] = scan.merged(carry, window_spec(self.block_keys, self.order))
+            merged[name] = scan.merged(carry, self._block_window)
         joined = self.join_blocks(derive(self.summarize_blocks(**summaries), **carried))
-        split = derive(joined, **merged).drop(*carried)
-        return replace(self, whole=self._windows(self.whole, self.keys, scans), split=split)
+        whole = _with_windows(self.whole, window_spec(self.keys, self.order), scans)
+        return replace(self, whole=whole, split=derive(joined, **merged).drop(*carried))
 
     def _rejoined(self) -> Timeline:
         rows = derive(self.whole, **{BLOCK: "0L"}).unionByName(self.split)
         return Timeline(self.keys, (BLOCK, *self.order), rows)
 
 
+def _with_windows(rows: DataFrame, window: str, scans: Mapping[str, Scan]) -> DataFrame:
+    return derive(rows, **{name: scan.over(window) for name, scan in scans.items()})
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _min_hot_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
 
@@ -234,5 +258,9 @@ def _cut_into_blocks(rows: DataFrame, sort: Sequence[str], block_rows: int) -> D
 
     The sort spreads copies by their input partition, which a retried task reproduces.
     """
-    ordered = rows.withColumn(_TIE_BREAK, F.spark_partition_id()).orderBy(*sort, _TIE_BREAK)
+    ordered = (
+        rows.withColumn(_TIE_BREAK, F.spark_partition_id())
+        .repartitionByRange(_shuffle_partitions(rows), *sort, _TIE_BREAK)
+        .sortWithinPartitions(*sort)
+    )
     return derive(_with_tie_break(ordered), **{BLOCK: f"{_TIE_BREAK} DIV {block_rows}"})
