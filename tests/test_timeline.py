@@ -97,8 +97,10 @@ def test_a_key_with_a_third_of_all_rows_is_spread_over_blocks(spark, hot_keys_sp
     blocks = Counter(block for (block,) in timeline.split.select(BLOCK).collect())
     assert blocks.total() == 10_000
     assert max(blocks.values()) <= 40
-    positions = timeline.scan(pos=running_count()).rows.where("key = -1")
-    assert tuples(positions, "pos") == [(pos,) for pos in range(1, 10_001)]
+    numbered = timeline.scan(pos=running_count()).rows.selectExpr("*", "spark_partition_id() AS task")
+    hot = numbered.where("key = -1").collect()
+    assert sorted(row.pos for row in hot) == list(range(1, 10_001))
+    assert max(Counter(row.task for row in hot).values()) <= 2_000
 
 
 def test_evenly_sized_keys_are_not_split(spark, hot_keys_split):

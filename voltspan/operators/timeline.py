@@ -35,7 +35,10 @@ MAX_HOT_KEYS = 10_000
 MAX_BLOCKS = 50_000
 
 # Blocks are hashed to tasks, which evens out only if each task gets many.
-_BLOCKS_PER_PARTITION = 32
+_BLOCKS_PER_TASK = 32
+
+# However large the cluster, a barely hot key is spread over no more tasks than this.
+_TASKS_PER_MIN_HOT_KEY = 16
 
 # About the least that a stored row takes; smaller input than a hot key's worth is not searched for one.
 _STORED_ROW_BYTES = 8
@@ -53,14 +56,16 @@ class Timeline:
     """Rows in ascending ``order`` within each key.
 
     ``whole`` holds the keys that one task can take. ``split`` holds the hot keys, with the same
-    columns and a block number; it is ``None`` if there are none. Within a block, the last ``order``
-    column alone is decisive. ``is_staged`` tells that ``split`` is cheap and safe to compute twice.
+    columns and a block number; it is ``None`` if there are none, and is otherwise worked on by
+    ``tasks`` tasks. Within a block, the last ``order`` column alone is decisive. ``is_staged`` tells
+    that ``split`` is cheap and safe to compute twice.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     whole: DataFrame
     split: DataFrame | None = None
+    tasks: int = 0
     is_staged: bool = False
 
     @classmethod
@@ -71,15 +76,17 @@ class Timeline:
         """
         keys, order = tuple(keys), tuple(order)
         fingerprint = f"xxhash64({', '.join(keys)})"
-        partitions = _shuffle_partitions(rows)
-        hot_keys = _hot_keys(rows, fingerprint, partitions)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        min_rows = _min_hot_rows(rows)
+        hot_keys = _hot_keys(rows, fingerprint, partitions, min_rows)
         if not hot_keys:
             return cls(keys, order, rows)
         is_hot = f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot_keys)})"
-        blocks = min(partitions * _BLOCKS_PER_PARTITION, MAX_BLOCKS)
-        block_rows = math.ceil(sum(hot_keys.values()) / blocks)
-        split = _cut_into_blocks(rows.where(is_hot), (*keys, *order), block_rows)
-        return cls(keys, (*order, _TIE_BREAK), _with_tie_break(rows.where(f"NOT {is_hot}")), split)
+        hot_rows = sum(hot_keys.values())
+        tasks = min(partitions, math.ceil(_TASKS_PER_MIN_HOT_KEY * hot_rows / min_rows), MAX_BLOCKS)
+        block_rows = math.ceil(hot_rows / min(tasks * _BLOCKS_PER_TASK, MAX_BLOCKS))
+        split = _cut_into_blocks(rows.where(is_hot), (*keys, *order), tasks, block_rows)
+        return cls(keys, (*order, _TIE_BREAK), _with_tie_break(rows.where(f"NOT {is_hot}")), split, tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -162,9 +169,9 @@ class Timeline:
         columns = named(**aggregates)
         whole = self.whole.groupBy(*self.keys, stretch).agg(*columns)
         if self.split is None:
-            return Timeline(self.keys, (stretch,), whole)
+            return replace(self, order=(stretch,), whole=whole)
         split = self.split.groupBy(*self.keys, stretch).agg(*columns, F.min(BLOCK).alias(BLOCK))
-        return Timeline(self.keys, (stretch,), whole, split)
+        return replace(self, order=(stretch,), whole=whole, split=split, is_staged=False)
 
     def staged(self) -> Timeline:
         """Store the hot keys' rows, as is needed before :meth:`summarize_blocks`.
@@ -178,8 +185,8 @@ class Timeline:
     def summarize_blocks(self, **aggregates: str) -> DataFrame:
         """One row per hot key and block.
 
-        Whatever the data, that is at most ``MAX_BLOCKS + MAX_HOT_KEYS`` plus one per shuffle
-        partition, for each fan-out value.
+        Whatever the data, that is at most ``2 * MAX_BLOCKS + MAX_HOT_KEYS`` per fan-out value: the
+        full blocks, and a short one where a task's range or a key ends.
         """
         return self.split.groupBy(*self.block_keys).agg(*named(**aggregates))
 
@@ -195,7 +202,7 @@ class Timeline:
 
         It leaves an explicit partition count alone, and Spark skips the shuffle if it is not needed.
         """
-        return self.split.repartition(_shuffle_partitions(self.split), *self.block_keys)
+        return self.split.repartition(self.tasks, *self.block_keys)
 
     @property
     def _block_window(self) -> str:
@@ -221,17 +228,12 @@ def _with_windows(rows: DataFrame, window: str, scans: Mapping[str, Scan]) -> Da
     return derive(rows, **{name: scan.over(window) for name, scan in scans.items()})
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _min_hot_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    return max(int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS))), 1)
 
 
-def _hot_keys(rows: DataFrame, fingerprint: str, partitions: int) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, fingerprint: str, partitions: int, min_rows: int) -> dict[int, int]:
     """The sizes, by fingerprint, of the large keys that would fill over half a shuffle partition."""
-    min_rows = _min_hot_rows(rows)
     if estimated_bytes(rows) < min_rows * _STORED_ROW_BYTES:
         return {}
     largest = (
@@ -253,14 +255,14 @@ def _with_tie_break(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_TIE_BREAK, F.monotonically_increasing_id())
 
 
-def _cut_into_blocks(rows: DataFrame, sort: Sequence[str], block_rows: int) -> DataFrame:
+def _cut_into_blocks(rows: DataFrame, sort: Sequence[str], tasks: int, block_rows: int) -> DataFrame:
     """Sort the rows across the cluster, and number them off into blocks of at most ``block_rows``.
 
     The sort spreads copies by their input partition, which a retried task reproduces.
     """
     ordered = (
         rows.withColumn(_TIE_BREAK, F.spark_partition_id())
-        .repartitionByRange(_shuffle_partitions(rows), *sort, _TIE_BREAK)
+        .repartitionByRange(tasks, *sort, _TIE_BREAK)
         .sortWithinPartitions(*sort)
     )
     return derive(_with_tie_break(ordered), **{BLOCK: f"{_TIE_BREAK} DIV {block_rows}"})

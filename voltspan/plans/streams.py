@@ -4,7 +4,9 @@ The archive is delivered in waves. The job is started anew for each, so it resum
 checkpoint, and stops once it has caught up.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,7 @@ from voltspan.functions.times import date_of, time_literal
 from voltspan.jobs.telemetry import run_batch_job
 from voltspan.operators.telemetry import TYPED_COLUMNS
 from voltspan.plans import REPORT_DAYS
+from voltspan.sinks.keyed import KeyedTable
 from voltspan.sinks.readings import Quarantine, read_landed
 from voltspan.sinks.sessions import SessionFeed, SessionSink, SessionTable
 from voltspan.sources.archive import TABLE_SCHEMAS, load
@@ -22,7 +25,7 @@ from voltspan.sources.files import stream_table
 from voltspan.sources.replay import FILE_ID, deliver_rows, deliver_text_files, write_text_files
 from voltspan.streaming import alerts, ingest, sessions, totals
 from voltspan.streaming.runner import UNTIL_CAUGHT_UP
-from voltspan.workspace import scratch_path
+from voltspan.workspace import scratch_path, scratch_scope
 
 # The restart drill stops the streaming job before the first file of this time or later.
 RESTART_AT = datetime(2015, 5, 6, 12)
@@ -30,61 +33,79 @@ RESTART_AT = datetime(2015, 5, 6, 12)
 _ARRIVAL_COLUMNS = {"readings": "seq", "session_log": "put_id"}
 
 
-def _replay_table(
-    spark: SparkSession, archive: str, table: str, start: Callable[..., StreamingQuery], target: object
-) -> None:
-    folder = scratch_path(spark, "replay")
-    inbox = f"{folder}/inbox"
-    for _ in deliver_rows(load(spark, archive, table), _ARRIVAL_COLUMNS[table], inbox):
-        stream = stream_table(spark, inbox, TABLE_SCHEMAS[table])
-        start(stream, f"{folder}/checkpoint", target, trigger_s=UNTIL_CAUGHT_UP).awaitTermination()
+@dataclass(frozen=True)
+class _Replay:
+    """The folders of one replay."""
+
+    spark: SparkSession
+    inbox: str
+    checkpoint: str
+    reports: str
+
+    def catch_up_stream_job(self, target: SessionSink) -> None:
+        quarantine = Quarantine(self.spark, f"{self.reports}/quarantine")
+        sessions.start_stream_job(
+            self.spark, self.inbox, self.checkpoint, target, quarantine, trigger_s=UNTIL_CAUGHT_UP
+        ).awaitTermination()
 
 
-def _catch_up_stream_job(spark: SparkSession, folder: str, target: SessionSink) -> None:
-    quarantine = Quarantine(spark, f"{folder}/quarantine")
-    inbox, checkpoint = f"{folder}/inbox", f"{folder}/checkpoint"
-    sessions.start_stream_job(
-        spark, inbox, checkpoint, target, quarantine, trigger_s=UNTIL_CAUGHT_UP
-    ).awaitTermination()
+@contextmanager
+def _replay(spark: SparkSession) -> Iterator[_Replay]:
+    """Fresh folders that are removed afterwards, so targets must be placed before entering."""
+    with scratch_scope(spark):
+        yield _Replay(spark, *(scratch_path(spark, name) for name in ("inbox", "checkpoint", "reports")))
 
 
-def _replay_stream_job(spark: SparkSession, archive: str, folder: str) -> SessionTable:
-    table = SessionTable(spark, f"{folder}/sessions")
-    for _ in deliver_text_files(load(spark, archive, "telemetry_lines"), f"{folder}/inbox"):
-        _catch_up_stream_job(spark, folder, table)
-    return table
+def _replay_table(
+    spark: SparkSession,
+    archive: str,
+    table: str,
+    start: Callable[..., StreamingQuery],
+    target: KeyedTable | SessionFeed,
+) -> None:
+    with _replay(spark) as replay:
+        for _ in deliver_rows(load(spark, archive, table), _ARRIVAL_COLUMNS[table], replay.inbox):
+            stream = stream_table(spark, replay.inbox, TABLE_SCHEMAS[table])
+            start(stream, replay.checkpoint, target, trigger_s=UNTIL_CAUGHT_UP).awaitTermination()
 
 
 def battery_stream_job(spark: SparkSession, archive: str) -> DataFrame:
     """The streaming job's table: closed sessions from the files, split at stops, with temperatures."""
-    return _replay_stream_job(spark, archive, scratch_path(spark, "stream-job")).sessions()
+    table = SessionTable(spark, scratch_path(spark, "sessions"))
+    with _replay(spark) as replay:
+        for _ in deliver_text_files(load(spark, archive, "telemetry_lines"), replay.inbox):
+            replay.catch_up_stream_job(table)
+    return table.sessions()
 
 
 def both_jobs_one_table(spark: SparkSession, archive: str) -> DataFrame:
     """One table after the streaming and then the batch job: batch values win, temperatures stay."""
-    folder = scratch_path(spark, "both-jobs")
-    table = _replay_stream_job(spark, archive, folder)
-    run_batch_job(spark, f"{folder}/inbox", REPORT_DAYS, table, f"{folder}/reports")
+    table = SessionTable(spark, scratch_path(spark, "sessions"))
+    with _replay(spark) as replay:
+        for _ in deliver_text_files(load(spark, archive, "telemetry_lines"), replay.inbox):
+            replay.catch_up_stream_job(table)
+        run_batch_job(spark, replay.inbox, REPORT_DAYS, table, replay.reports)
     return table.read().drop("last_put_id")
 
 
 def stream_checkpoint_resume(spark: SparkSession, archive: str) -> DataFrame:
     """A restart drill: the streaming job's sessions, each with the run that closed it."""
-    folder = scratch_path(spark, "restart")
-    lines = load(spark, archive, "telemetry_lines")
+    lines, feed = load(spark, archive, "telemetry_lines"), scratch_path(spark, "feed")
     before_stop = f"arrived_at < {time_literal(RESTART_AT)}"
-    for run_no, arrived in enumerate((before_stop, f"NOT {before_stop}"), start=1):
-        write_text_files(lines.where(arrived), f"{folder}/inbox")
-        _catch_up_stream_job(spark, folder, SessionFeed(spark, f"{folder}/feed", run_no))
-    return SessionFeed(spark, f"{folder}/feed").read().drop("ended_by", "closed_seq")
+    with _replay(spark) as replay:
+        for run_no, arrived in enumerate((before_stop, f"NOT {before_stop}"), start=1):
+            write_text_files(lines.where(arrived), replay.inbox)
+            replay.catch_up_stream_job(SessionFeed(spark, feed, run_no))
+    return SessionFeed(spark, feed).read().drop("ended_by", "closed_seq")
 
 
 def stream_telemetry_files(spark: SparkSession, archive: str) -> DataFrame:
     """The typed readings that continuous ingest loads from the files, each file once."""
-    folder = scratch_path(spark, "stream-ingest")
-    inbox, checkpoint, target = (f"{folder}/{name}" for name in ("inbox", "checkpoint", "lines"))
-    for _ in deliver_text_files(load(spark, archive, "telemetry_lines"), inbox):
-        ingest.start_ingest(spark, inbox, checkpoint, target, UNTIL_CAUGHT_UP).awaitTermination()
+    target = scratch_path(spark, "ingested")
+    with _replay(spark) as replay:
+        for _ in deliver_text_files(load(spark, archive, "telemetry_lines"), replay.inbox):
+            query = ingest.start_ingest(spark, replay.inbox, replay.checkpoint, target, UNTIL_CAUGHT_UP)
+            query.awaitTermination()
     readings = read_landed(spark, target).readings
     return readings.select(*named(file_id=FILE_ID, reading_date=date_of("ts")), *TYPED_COLUMNS)
 

@@ -13,7 +13,7 @@ from voltspan.sinks.sessions import CellTable
 from voltspan.sources.archive import load
 from voltspan.sources.files import read_lines
 from voltspan.sources.replay import FILE_ID, restore_files
-from voltspan.workspace import scratch_path
+from voltspan.workspace import scratch_path, scratch_scope
 
 
 def _files(spark: SparkSession, archive: str) -> str:
@@ -21,7 +21,9 @@ def _files(spark: SparkSession, archive: str) -> str:
 
 
 def _ingested(spark: SparkSession, archive: str) -> LandedLines:
-    return ingest_files(spark, _files(spark, archive), scratch_path(spark, "ingested"))
+    target = scratch_path(spark, "ingested")
+    with scratch_scope(spark):
+        return ingest_files(spark, _files(spark, archive), target)
 
 
 def battery_batch_job(spark: SparkSession, archive: str) -> DataFrame:
@@ -29,7 +31,8 @@ def battery_batch_job(spark: SparkSession, archive: str) -> DataFrame:
     table = CellTable(spark, scratch_path(spark, "session-cells"))
     table.import_cells(load(spark, archive, "session_store"))
     reports = scratch_path(spark, "reports")
-    run = run_batch_job(spark, _files(spark, archive), REPORT_DAYS, table, reports)
+    with scratch_scope(spark):
+        run = run_batch_job(spark, _files(spark, archive), REPORT_DAYS, table, reports)
     return table.sessions(keys=run.sessions)
 
 
