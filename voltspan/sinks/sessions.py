@@ -27,7 +27,11 @@ class SessionSink(Protocol):
 
 
 class SessionTable(KeyedTable):
-    """One typed row per session, which also tells the last write and the jobs that wrote it."""
+    """One typed row per session.
+
+    ``last_put_id`` is that of the last write if it came from a log. ``written_by`` names the job
+    that wrote the key, or is ``both``.
+    """
 
     kind = "sessions"
     schema = """row_key STRING, vehicle_id STRING, session_type STRING, start_ts TIMESTAMP_NTZ,
@@ -42,7 +46,8 @@ class SessionTable(KeyedTable):
 
     def upsert(self, sessions: DataFrame, write_id: str, order: str, writer: str) -> None:
         rows = with_session_measures(valid_writes(sessions))
-        self.write(derive(rows, last_put_id=order, written_by=f"'{writer}'"), write_id, order)
+        put_id = "put_id" if "put_id" in sessions.columns else "NULL"
+        self.write(derive(rows, last_put_id=put_id, written_by=f"'{writer}'"), write_id, order)
 
     def sessions(self) -> DataFrame:
         return self.read().select(*STORED_SESSION_COLUMNS)
