@@ -82,6 +82,25 @@ def test_merging_commits_changes_no_content_and_bounds_their_number(spark, tmp_p
     assert len(list((tmp_path / "sums" / "data").iterdir())) <= 5
 
 
+def test_two_jobs_that_merge_at_the_same_time_count_nothing_twice(spark, tmp_path, monkeypatch):
+    row = frame(spark, [(1, 1)], Values.schema)
+    slow, quick = (CommitLog(spark, str(tmp_path), Journal.kind) for _ in range(2))
+    for write_id in ("one", "two", "three"):
+        slow.append(row, write_id)
+    monkeypatch.setattr(commits, "MERGE_FAN_IN", 3)
+
+    def scan(group):
+        return spark.read.parquet(*map(slow.path_of, group))
+
+    def overtaken(group):
+        quick.append(row, "four")
+        quick.merge_small_commits(scan)
+        return scan(group)
+
+    slow.merge_small_commits(overtaken)
+    assert Journal(spark, str(tmp_path)).read().count() == 4
+
+
 def test_a_query_under_way_survives_the_merging_of_its_commits(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "MERGE_FAN_IN", 2)
     table, row = Journal(spark, str(tmp_path)), frame(spark, [(1, 1)], Values.schema)

@@ -5,12 +5,13 @@ from datetime import date, datetime
 import pytest
 
 from tests.compare import tuples
-from tests.fleet import Reading, frame, line_of, write_lines
+from tests.fleet import Reading, drive, frame, line_of, write_lines
 from voltspan import schemas
 from voltspan.functions.times import DateRange
 from voltspan.jobs.telemetry import ingest_files, report_completeness
 from voltspan.jobs.words import count_words
 from voltspan.operators.completeness import completeness
+from voltspan.operators.readings import resample_readings
 from voltspan.operators.telemetry import TYPED_COLUMNS, parse_lines
 from voltspan.plans import REPORT_DAYS
 from voltspan.sources import replay
@@ -70,6 +71,13 @@ def test_ingest_accounts_for_every_line(spark, tmp_path):
     assert landed.readings.where("endswith(source_file, 'day.csv')").count() == len(CASES) - len(rejects)
 
 
+def test_ingested_readings_feed_the_operators_for_typed_readings(spark, tmp_path):
+    readings = drive("P5 N9")
+    write_lines(tmp_path / "in" / "day.csv", map(line_of, readings))
+    landed = ingest_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert tuples(resample_readings(landed.readings)) == tuples(resample_readings(frame(spark, readings)))
+
+
 def test_archived_lines_survive_delivery_in_parts(spark, monkeypatch):
     monkeypatch.setattr(replay, "MAX_FILE_LINES", 4)
     texts = ["\N{ZERO WIDTH NO-BREAK SPACE}marked", "", '"quoted, \\', " ", "\N{LINE SEPARATOR}"] * 5

@@ -196,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or store its result."""
     args = _parser().parse_args(argv)
     result = args.run(session_builder().getOrCreate(), args)
     if args.output:

@@ -27,10 +27,12 @@ def direction(current: str = "current_a") -> str:
 
 
 def mode_name(sign: str) -> str:
+    """``charge`` or ``discharge`` for a direction, else null."""
     return f"CASE {sign} WHEN {CHARGE} THEN 'charge' WHEN {DISCHARGE} THEN 'discharge' END"
 
 
 def soc_in_range(*socs: str) -> str:
+    """Whether all the SOCs are possible percentages."""
     return "(" + " AND ".join(f"{soc} BETWEEN 0 AND 100" for soc in socs) + ")"
 
 
@@ -40,10 +42,12 @@ def soc_band(soc: str) -> str:
 
 
 def probe_works(temperature: str) -> str:
+    """Whether a temperature is a measurement rather than a fault value."""
     return f"({temperature} > {PROBE_FLOOR} AND {temperature} <= {PROBE_CEILING})"
 
 
 def current_works(current: str = "current_a") -> str:
+    """Whether a current is a measurement rather than a fault value."""
     return f"(abs({current}) < {CURRENT_SCALE_A})"
 
 
@@ -58,6 +62,7 @@ def expected_samples(first: str, last: str, per_day: int = SAMPLES_PER_DAY) -> s
 
 
 def percent(actual: str, expected: str | int) -> str:
+    """A share in percent, neither rounded nor capped."""
     return f"({actual} / {expected} * 100)"
 
 

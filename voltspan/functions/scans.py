@@ -9,6 +9,7 @@ _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def window_spec(partition: Sequence[str], order: Sequence[str]) -> str:
+    """The inside of an ``OVER`` clause, without a frame."""
     return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"
 
 

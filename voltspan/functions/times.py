@@ -20,6 +20,7 @@ EPOCH = time_literal(date(1970, 1, 1))
 
 
 def seconds_between(start: str, end: str) -> str:
+    """Whole seconds from ``start`` to ``end``, negative if it ends earlier."""
     return f"CAST(({end}) - ({start}) AS BIGINT)"
 
 
@@ -29,10 +30,12 @@ def minutes_between(start: str, end: str) -> str:
 
 
 def epoch_seconds(ts: str) -> str:
+    """Seconds on the same wall clock since 1970."""
     return seconds_between(EPOCH, ts)
 
 
 def add_seconds(ts: str, seconds: str | int) -> str:
+    """The time that many seconds later."""
     return f"({ts} + ({seconds}) * INTERVAL '1' SECOND)"
 
 
@@ -42,6 +45,7 @@ def floor_time(ts: str, step_s: int) -> str:
 
 
 def date_of(ts: str) -> str:
+    """The calendar date."""
     return f"CAST({ts} AS DATE)"
 
 

@@ -112,6 +112,7 @@ def daily_completeness(readings: DataFrame, interval_s: int = SAMPLE_INTERVAL_S)
 
 
 def hourly_counts(readings: DataFrame) -> DataFrame:
+    """The usable readings per vehicle and clock hour, repeats included."""
     hours = usable(readings).groupBy("vehicle_id", *named(hour_start=floor_time("ts", HOUR_S)))
     return hours.agg(*named(actual="count(*)"))
 

@@ -43,7 +43,8 @@ def late_readings_report(readings: DataFrame) -> DataFrame:
 
 def soc_faults(readings: DataFrame, max_step: float = 5, within_s: int = 60) -> DataFrame:
     """Readings whose SOC is impossible (``range``) or far from the last possible one (``jump``)."""
-    compared = in_time_order(readings).select("soc").scan(
+    socs = in_time_order(readings).select("soc")
+    compared = socs.scan(
         seq_before=previous("seq"),
         prev_ts=latest(f"IF({soc_in_range('soc')}, ts, NULL)", before=True),
         prev_soc=latest(f"IF({soc_in_range('soc')}, soc, NULL)", before=True),

@@ -31,6 +31,7 @@ def usable(readings: DataFrame) -> DataFrame:
 
 
 def within(readings: DataFrame, days: DateRange) -> DataFrame:
+    """The readings dated in the range."""
     return readings.where(days.contains("ts"))
 
 

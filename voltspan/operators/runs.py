@@ -16,7 +16,8 @@ def sign_runs(readings: Timeline) -> Timeline:
     The *anchor* is a run's first reading. ``until_ts`` and ``until_soc`` belong to the next run's
     anchor, or to the vehicle's last reading. Spark prunes the measures that a caller ignores.
     """
-    neighbours = readings.select("current_a", "soc").derive(sign=direction()).scan(
+    signed = readings.select("current_a", "soc").derive(sign=direction())
+    neighbours = signed.scan(
         sign_before=previous("sign"),
         sign_after=following("sign"),
         next_ts=following("ts"),

@@ -28,6 +28,7 @@ def tokenize(lines: DataFrame) -> DataFrame:
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
+    """Each distinct token and its number of occurrences, ``n``."""
     return tokenize(lines).groupBy("word").agg(*named(n="count(*)"))
 
 

@@ -16,6 +16,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -97,12 +98,9 @@ class CommitLog:
 
     def merge_small_commits(self, merge: Callable[[Sequence[Commit]], DataFrame]) -> None:
         """Keep the number of live commits logarithmic in the number of writes."""
-        while len(commits := self.live()) >= MERGE_FAN_IN:
-            oldest, newest = commits[-MERGE_FAN_IN], commits[-1]
-            if oldest.tier > newest.tier:
-                return
-            rows = merge([commit for commit in commits if commit.first >= oldest.first])
-            self.replace(rows, f"merged-{oldest.first}-{newest.last}", oldest.first, newest.last)
+        while group := _next_merge(self.live()):
+            first, last = group[0].first, group[-1].last
+            self.replace(merge(group), f"merged-{first}-{last}", first, last)
 
     def _all(self) -> list[Commit]:
         commits = sorted(map(Commit.from_marker, self._markers.names()))
@@ -139,6 +137,19 @@ def _live(commits: Sequence[Commit]) -> list[Commit]:
     return [commit for commit in commits if not any(merge.replaces(commit) for merge in merges)]
 
 
+def _next_merge(live: Sequence[Commit]) -> list[Commit]:
+    """The oldest full group of one tier, so that jobs merging at once never pick overlapping ones.
+
+    Writes that finished together may share a number, and then stay together.
+    """
+    for _, same_tier in groupby(live, key=lambda commit: commit.tier):
+        commits = list(same_tier)
+        numbers = sorted({commit.last for commit in commits})
+        if len(numbers) >= MERGE_FAN_IN:
+            return [commit for commit in commits if commit.last <= numbers[MERGE_FAN_IN - 1]]
+    return []
+
+
 def unused_paths(spark: SparkSession, path: str) -> list[str]:
     """What replaced and failed writes left under a table. Safe to delete while no job is using it."""
     data, markers = Folder(spark, f"{path}/data"), Folder(spark, f"{path}/commits")

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from voltspan.functions.columns import derive
 from voltspan.functions.times import date_of
-from voltspan.operators.telemetry import accepted, rejected
+from voltspan.operators.telemetry import TYPED_COLUMNS, accepted, rejected
 from voltspan.sinks.commits import AppendOnlyTable, CommitLog
 from voltspan.workspace import Folder, empty_table, save
 
 STATUS = "status"
-LANDED_SCHEMA = f"""source_file STRING, arrived_at TIMESTAMP, line_text STRING, vehicle_id STRING,
+LANDED_SCHEMA = f"""source_file STRING, arrived_at TIMESTAMP_LTZ, line_text STRING, vehicle_id STRING,
     ts TIMESTAMP_NTZ, current_a DOUBLE, soc DOUBLE, temp_max INT, temp_min INT, reason STRING,
     {STATUS} STRING"""
 
@@ -38,10 +38,15 @@ class LandedLines:
 
 
 def read_landed(spark: SparkSession, path: str) -> LandedLines:
-    """Read what was written from :func:`for_landing`; each half scans only its own folder."""
+    """Read what was written from :func:`for_landing`; each half scans only its own folder.
+
+    Lines have no message number, so ``seq`` is a hash of the reading. That settles ties for the
+    operators that go by time, but says nothing about arrival; ``arrived_at`` does.
+    """
     lines = spark.read.schema(LANDED_SCHEMA).parquet(path)
+    readings = accepted(lines.where(f"{STATUS} = 'accepted'")).drop(STATUS)
     return LandedLines(
-        readings=accepted(lines.where(f"{STATUS} = 'accepted'")).drop(STATUS),
+        readings=readings.withColumn("seq", F.xxhash64(*TYPED_COLUMNS)),
         quarantine=rejected(lines.where(f"{STATUS} = 'quarantined'")).drop(STATUS),
     )
 
@@ -50,7 +55,7 @@ class Quarantine(AppendOnlyTable):
     """The lines that the streaming job could not use, to be fixed and delivered again."""
 
     kind = "quarantine"
-    schema = "source_file STRING, arrived_at TIMESTAMP, line_text STRING, reason STRING"
+    schema = "source_file STRING, arrived_at TIMESTAMP_LTZ, line_text STRING, reason STRING"
 
 
 def write_histories(histories: DataFrame, path: str) -> DataFrame:

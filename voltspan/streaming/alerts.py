@@ -15,6 +15,8 @@ from voltspan.streaming.runner import TRIGGER_S, for_each_batch, vehicle_state
 
 SILENCE_S = 12 * HOUR_S
 
+_NO_ALERT = "CAST(NULL AS STRUCT<raised_seq: BIGINT, raised_ts: TIMESTAMP_NTZ>)"
+
 
 class OverheatAlerts(KeyedTable):
     """One row per alert; ``cleared_ts`` is null while it is open."""
@@ -57,10 +59,11 @@ def start_overheat_alerts(
     return for_each_batch(usable(readings), handle, checkpoint, trigger_s)
 
 
-def _track_heat(
-    before: DataFrame | None, readings: DataFrame, raise_at: int, clear_at: int
-) -> DataFrame:
-    """One row per alert of this step. Each vehicle has one row with ``last_ts``, alert or not."""
+def _track_heat(before: DataFrame | None, readings: DataFrame, raise_at: int, clear_at: int) -> DataFrame:
+    """One row per alert of this step. Each vehicle has one row with ``last_ts``, alert or not.
+
+    An open alert enters the next step as a reading at its peak, which raises the same alert again.
+    """
     saved = None
     if before is not None:
         is_open = "alert IS NOT NULL AND cleared_ts IS NULL"
@@ -71,7 +74,7 @@ def _track_heat(
     is_hot = f"CASE WHEN temperature >= {raise_at} THEN true WHEN temperature <= {clear_at} THEN false END"
     raising = "coalesce(saved_alert, struct(seq AS raised_seq, ts AS raised_ts))"
     tracked = (
-        continue_timeline(saved, derive(readings, saved_alert="NULL"), ["seq"])
+        continue_timeline(saved, derive(readings, saved_alert=_NO_ALERT), ["seq"])
         .derive(temperature=f"IF(temp_max <= {PROBE_CEILING}, temp_max, NULL)")
         .scan(was_hot=latest(is_hot, before=True), is_hot=latest(is_hot), next_ts=following("ts"))
         .derive(in_alert="is_hot IS TRUE OR was_hot IS TRUE")

@@ -17,6 +17,7 @@ _QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger_s: int | None) -> StreamingQuery:
+    """Start a query that resumes from ``checkpoint`` and looks for input every ``trigger_s`` seconds."""
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger_s is UNTIL_CAUGHT_UP:
         return writer.trigger(availableNow=True).start()

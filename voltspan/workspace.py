@@ -98,6 +98,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows. Unlike ``createDataFrame``, this starts no Python workers."""
     fields = StructType.fromDDL(schema)
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
 
