@@ -46,7 +46,8 @@ def test_every_turn_and_target_is_read_back_once(spark, either_way):
     rows += [(rng.randrange(1, 30), rng.choice([None, 1, 2, 3]), rng.choice(roles), text()) for _ in range(200)]
     rows += [*rows[5:9], (30, 0, "assistant", prose(1, 60_000)), (None, 0, "user", "nobody's")]
     turns = with_clashing_columns(table(spark, rows, TURNS), "tokens", "window", "start")
-    windows = read_back(format_conversations(turns, WindowBudget(100, 30, 2))).orderBy("conv_id", "first_turn").collect()
+    windows = read_back(format_conversations(turns, WindowBudget(100, 30, 2)))
+    windows = windows.orderBy("conv_id", "first_turn").collect()
 
     ordered = sorted((conv, turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows[:-1])
     assert [(row.conv_id, *turn) for row in windows for turn in row.turns] == [(row[0], *row[3:]) for row in ordered]
@@ -59,7 +60,8 @@ def test_every_turn_and_target_is_read_back_once(spark, either_way):
 
 
 def test_the_report_digests_unescaped_text(spark):
-    turns = table(spark, [(7, 1, "assistant", FORGERIES[0]), (7, 0, "user", None), (7, 2, "assistant", "é😀")], TURNS)
+    rows = [(7, 1, "assistant", FORGERIES[0]), (7, 0, "user", None), (7, 2, "assistant", "é😀")]
+    turns = table(spark, rows, TURNS)
     transcript, targets = f"user\n\nassistant\n{FORGERIES[0]}\nassistant\né😀\n", f"{FORGERIES[0]}é😀"
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (transcript, targets)]
     report = chat_report(turns)

@@ -1,5 +1,4 @@
 import re
-from string import ascii_lowercase, ascii_uppercase
 
 from tests.compare import tuples
 from tests.llm.corpus import by_id, odd_rows, prose, table, with_clashing_columns
@@ -11,7 +10,7 @@ QUERIES = "query_id bigint, terms array<string>"
 
 
 def terms(text: str | None) -> list[str]:
-    return re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+    return re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").encode().lower().decode())
 
 
 def contamination_by_hand(rows: list[tuple], items: list[tuple]) -> list[tuple]:

@@ -8,7 +8,6 @@ from tests.llm.corpus import by_id, odd_rows, table, with_clashing_columns
 from voltspan.llm.batches import regroup
 from voltspan.llm.components import connected_components
 from voltspan.llm.documents import one_row_per_id
-from voltspan.llm.joins import salted_join
 from voltspan.llm.slabs import Slabs
 
 
@@ -18,19 +17,6 @@ def test_rows_without_an_id_go_and_rows_with_one_id_become_one(spark):
     assert tuples(docs, "doc_id", F.coalesce("text", F.lit(""))) == list(by_id(rows).items())
 
 
-def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, as_at_scale):
-    rows = spark.range(6_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 500) AS key")
-    facts = spark.range(400).selectExpr("id DIV 2 AS key", "id AS fact")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        joined = salted_join(rows, facts, "key", ["id"], "left").withColumn("task", F.spark_partition_id())
-        found = joined.collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert tuples(joined, "id", "fact") == tuples(rows.join(facts, "key", "left"), "id", "fact")
-    assert len({row.task for row in found if row.key == 0}) > 2
-
-
 def test_components_of_a_shuffled_chain_a_star_and_a_loop(spark):
     chain = random.Random(1).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 400)), (50, 50), (61, 60), (60, 61)]

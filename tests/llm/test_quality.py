@@ -40,7 +40,8 @@ def test_a_hosts_boilerplate_goes_and_depleted_documents_are_rejected(spark, as_
     copies = documents(spark, [(doc_id, notice) for doc_id in range(300, 350)], "mirror")
     crowd = [(doc_id, prose(doc_id, 20)) for doc_id in range(1_011, 2_100)]
     rare = documents(spark, [*(page(doc_id, 5) for doc_id in range(1_000, 1_011)), *crowd], "large")
-    judged = {row.doc_id: row for row in apply_quality_rules(templated.union(at_the_limit).union(copies).union(rare)).collect()}
+    docs = templated.union(at_the_limit).union(copies).union(rare)
+    judged = {row.doc_id: row for row in apply_quality_rules(docs).collect()}
     assert {doc_id for doc_id, row in judged.items() if row.removed_lines} == set(range(200))
     assert {doc_id for doc_id, row in judged.items() if not row.kept} == {0, 1}
     assert (judged[2].text, judged[2].removed_lines, judged[2].n_removed_words) == (f"{prose(12, 24)}\n", [2], 71)

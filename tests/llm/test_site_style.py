@@ -56,9 +56,10 @@ def test_a_template_without_telling_names_is_learned_from_the_hosts_pages(spark,
 
 def test_lone_and_odd_pages(spark):
     story = "<header><h1>Title</h1></header><p>First part of it.</p><div class='ad-slot'>Buy</div><ul><li>Point</ul>"
-    furnished = f"""<form><header>Site</header><nav>Menu</nav><div class="has-sidebar"><div id=cookie-notice>Agree?</div>
-        <article>{story}</article><aside>More</aside></div><p>Bye</p></form>"""
-    discussed = f"<main><h1>Title</h1><div class=body>Body text, long enough.</div><ol class=comments><li>{prose(1, 99)}</ol>"
+    furnished = f"""<form><header>Site</header><nav>Menu</nav><div class="has-sidebar">
+        <div id=cookie-notice>Agree?</div><article>{story}</article><aside>More</aside></div><p>Bye</p></form>"""
+    discussed = "<main><h1>Title</h1><div class=body>Body text, long enough.</div>"
+    discussed += f"<ol class=comments><li>{prose(1, 99)}</ol>"
     sources = [furnished, discussed, None, "", f"<p>{prose(1, 200_000)}", "<div>" * 5_000 + "deep"]
     rows = [(page_id, None, source) for page_id, source in enumerate(sources)]
     pages = with_clashing_columns(table(spark, [*rows, rows[0], (None, "u", "<p>x")], PAGES), "text")

@@ -20,7 +20,8 @@ def test_unseen_misspellings_score_like_the_words_they_come_from(spark):
     docs = with_clashing_columns(table(spark, rows + odd_rows()), "toxic", "label", "score")
     model = ToxicityModel.fit(docs, with_clashing_columns(table(spark, labels, LABELS), "text"))
     unseen = ["GRUBBLEFAZE!", "dunderhumf", "fuzzzbrained", "pleasant", "wonderful"]
-    scores = tuples(model.score(table(spark, [(at, f"{word} {prose(at + 500, 12)}") for at, word in enumerate(unseen)])))
+    texts = [(at, f"{word} {prose(at + 500, 12)}") for at, word in enumerate(unseen)]
+    scores = tuples(model.score(table(spark, texts)))
     assert [score > 0.5 for _, score in scores] == [True, True, True, False, False]
     odd = tuples(model.score(docs.where("doc_id >= 900 OR doc_id IS NULL")), "score")
     assert len(odd) == len(odd_rows()) and all(0 <= score < 0.5 for (score,) in odd)
@@ -46,5 +47,6 @@ def test_held_out_accuracy(spark, request, archive, least_f1):
 def test_held_out_labels_change_no_score(spark, small_archive, tmp_path):
     load(spark, small_archive, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     flipped = f"IF({HELD_OUT}, 1 - toxic, toxic) AS toxic"
-    load(spark, small_archive, "labels").selectExpr("doc_id", "quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    labels = load(spark, small_archive, "labels").selectExpr("doc_id", "quality", flipped)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     assert tuples(toxicity_report(spark, str(tmp_path))) == tuples(toxicity_report(spark, small_archive))

@@ -3,10 +3,3 @@
 Operators that compare documents need each to have an id; ``documents.one_row_per_id`` says what
 becomes of rows that lack or repeat one. Nothing outside this package depends on it.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task functions carry their code with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

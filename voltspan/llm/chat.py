@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from voltspan.functions.columns import derive, named
 from voltspan.functions.scans import running_count, running_sum, total
 from voltspan.llm.expressions import let, quoted, running_totals
-from voltspan.llm.joins import salted_join
+from voltspan.operators.joins import salted_join
 from voltspan.operators.timeline import Timeline
 from voltspan.workspace import stage
 

@@ -7,7 +7,7 @@ edges, and the number of passes grows with the logarithm of a component's size.
 from pyspark.sql import DataFrame
 
 from voltspan.functions.columns import named
-from voltspan.llm.joins import salted_join
+from voltspan.operators.joins import salted_join
 from voltspan.workspace import stage
 
 

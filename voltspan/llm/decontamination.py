@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from voltspan.functions.columns import derive, named
 from voltspan.llm.expressions import shingles
 from voltspan.llm.inverted_index import PositionalIndex, terms_of
-from voltspan.llm.joins import salted_join
+from voltspan.operators.joins import salted_join
 from voltspan.workspace import save, scratch_path, scratch_scope, stage
 
 _COVERED_WORDS = """aggregate(

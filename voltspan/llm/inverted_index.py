@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from voltspan.functions.columns import derive, named
 from voltspan.llm.documents import ids_and_texts
 from voltspan.llm.expressions import let
-from voltspan.llm.joins import salted_join
+from voltspan.operators.joins import salted_join
 from voltspan.workspace import stage
 
 # Every ASCII character that is neither a letter nor a digit, as an escape for a SQL string.

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 from voltspan.functions.columns import named
 from voltspan.llm.batches import as_bytes
 from voltspan.llm.documents import CARRIED, carry, one_row_per_id, restore
-from voltspan.llm.joins import salted_join
 from voltspan.llm.slabs import Slabs
+from voltspan.operators.joins import salted_join
 from voltspan.workspace import stage
 
 # About one unique line in 400 is suspected wrongly.

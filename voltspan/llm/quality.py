@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from voltspan.functions.columns import derive, named
 from voltspan.llm.documents import carry, one_row_per_id, restore
 from voltspan.llm.expressions import WORD, ascii_lower, derive_once, let, quoted, shingles, words
-from voltspan.llm.joins import salted_join
+from voltspan.operators.joins import salted_join
 from voltspan.workspace import stage
 
 SYMBOL = "[#*$%&|<>]"

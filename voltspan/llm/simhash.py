@@ -9,7 +9,7 @@ from voltspan.functions.columns import named
 from voltspan.llm.components import connected_components
 from voltspan.llm.documents import ids_and_texts
 from voltspan.llm.expressions import ascii_lower, shingles, words
-from voltspan.llm.joins import salted_join
+from voltspan.operators.joins import salted_join
 from voltspan.workspace import stage
 
 BITS = 64

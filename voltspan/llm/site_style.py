@@ -19,9 +19,9 @@ from voltspan.functions.columns import named
 from voltspan.llm.batches import as_bytes
 from voltspan.llm.documents import one_row_per_id
 from voltspan.llm.expressions import quoted
-from voltspan.llm.joins import salted_join
 from voltspan.llm.page_tree import Block, Node, PageTree, short_hash
 from voltspan.llm.slabs import Slabs
+from voltspan.operators.joins import salted_join
 from voltspan.workspace import stage
 
 _HOST = r"^(?:[^/?#]*//)?(?:[^/?#]*@)?(?:www\.)?([^/?#:]*)"
@@ -93,7 +93,8 @@ def style_tree(observed: DataFrame, min_pages: int) -> DataFrame:
         content="round(1 - block_log / ln(pages), 9)",
         usual_chars="chars / pages",
     )
-    return features.groupBy("node").agg(*sums).where(f"pages >= {max(min_pages, 2)}").select("node", "styles", *importances)
+    nodes = features.groupBy("node").agg(*sums).where(f"pages >= {max(min_pages, 2)}")
+    return nodes.select("node", "styles", *importances)
 
 
 def _trees(slab: pa.Table) -> Iterator[PageTree]:
