@@ -39,6 +39,13 @@ def test_ordered_work_takes_one_shuffle_and_no_python(plan_of, name):
     assert not re.search("Python|Pandas|Arrow|Join|SinglePartition", plan)
 
 
+def test_split_keys_are_filtered_at_the_scan_and_never_meet_in_one_task(spark, plan_of, hot_keys_split):
+    plan = plan_of("sessions_gap_split")
+    assert re.search(r"PushedFilters: .*Not\((In|EqualTo)\(vehicle_id", plan)
+    assert "BroadcastHashJoin" in plan and "_block" in plan
+    assert not re.search("Python|Arrow|SortMergeJoin|NestedLoop|SinglePartition", plan)
+
+
 def test_the_date_range_and_the_needed_columns_reach_the_scan(plan_of):
     plan = plan_of("sessions_batch")
     assert "GreaterThanOrEqual(ts,2015-05-05" in plan and "LessThan(ts,2015-05-08" in plan

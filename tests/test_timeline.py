@@ -17,9 +17,10 @@ from voltspan.functions.scans import (
     running_max,
     running_sum,
     total,
+    upcoming,
 )
 from voltspan.operators.quantiles import median_of, ranked_values
-from voltspan.operators.timeline import BLOCK, MIN_HOT_ROWS_SETTING, Timeline
+from voltspan.operators.timeline import BLOCK, DEFAULT_MIN_HOT_ROWS, MIN_HOT_ROWS_SETTING, Timeline
 
 SCHEMA = "key STRING, place INT, value INT"
 
@@ -48,6 +49,7 @@ def test_scans_match_a_loop(spark, either_way):
         before=previous("value"),
         after=following("value"),
         overall=total("value"),
+        coming=upcoming("value"),
     )
     rows = scanned.rows.collect()
     assert len(rows) == sum(map(len, by_key.values()))
@@ -60,6 +62,7 @@ def test_scans_match_a_loop(spark, either_way):
         assert (row.last, row.last_before) == ([None, *so_far][-1], [None, *earlier][-1])
         assert (row.before, row.after) == ([None, *values][row.place], [*values, None][row.place + 1])
         assert row.overall == sum(filter(None, values))
+        assert row.coming == next((value for value in values[row.place + 1 :] if value is not None), None)
 
 
 def test_recent_values_reach_back_over_several_blocks(spark, either_way):
@@ -103,6 +106,12 @@ def test_a_key_with_a_third_of_all_rows_is_spread_over_blocks(spark, hot_keys_sp
     assert max(Counter(row.task for row in hot).values()) <= 2_000
 
 
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(DEFAULT_MIN_HOT_ROWS).selectExpr("'stuck' AS key", "0 AS place").write.parquet(f"{tmp_path}/rows")
+    assert sum(file.stat().st_size for file in tmp_path.glob("rows/*")) < 100_000
+    assert Timeline.of(spark.read.parquet(f"{tmp_path}/rows"), ["place"], ["key"]).split is not None
+
+
 def test_evenly_sized_keys_are_not_split(spark, hot_keys_split):
     rows = spark.range(4_000).selectExpr("id % 40 AS key", "id AS place")
     assert Timeline.of(rows, order=["place"], keys=["key"]).split is None

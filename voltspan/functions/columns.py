@@ -14,6 +14,17 @@ def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def running_fold(array: str, combine: str) -> str:
+    """Each element of a non-empty array column, folded with all before it.
+
+    ``combine`` is an associative expression of ``earlier`` and ``later``. Spans double in each of
+    log n passes, because appending to an array one element at a time would be quadratic.
+    """
+    shifted = "transform(folded, (element, place) -> get(folded, place - shiftleft(1, level)))"
+    step = f"zip_with({shifted}, folded, (earlier, later) -> IF(earlier IS NULL, later, {combine}))"
+    return f"aggregate(sequence(0, INT(log2(size({array})))), {array}, (folded, level) -> {step})"
+
+
 def clamp(value: str, low: str | float, high: str | float) -> str:
     """A non-null value, limited to the range from ``low`` through ``high``."""
     return f"least(greatest({value}, {low}), {high})"

@@ -79,6 +79,12 @@ def following(value: str) -> Scan:
     return Scan(value, "lead({value})", summary="min_by({value}, {order})", merge=merge)
 
 
+def upcoming(value: str) -> Scan:
+    """The first non-null value after this row."""
+    summary = "min_by({value}, {order}) FILTER (WHERE ({value}) IS NOT NULL)"
+    return Scan(value, "lead({value}) IGNORE NULLS", summary=summary, merge="coalesce({local}, {carry})")
+
+
 def total(value: str) -> Scan:
     """The sum over all rows of the key."""
     return Scan(value, "sum({value})", _ALL_ROWS, "sum({value})", "{carry}")

@@ -4,6 +4,7 @@
 times that fall into a daylight-saving gap. Nothing here depends on that zone.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -65,6 +66,9 @@ class DateRange:
         if self.last < self.first:
             raise ValueError(f"The range ends on {self.last}, before it starts on {self.first}")
 
+    def __iter__(self) -> Iterator[date]:
+        return map(date.fromordinal, range(self.first.toordinal(), self.last.toordinal() + 1))
+
     def starts_after(self, ts: str) -> str:
         return f"{ts} < {time_literal(self.first)}"
 

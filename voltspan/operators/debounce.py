@@ -17,7 +17,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from voltspan.functions.columns import clamp, derive, named
+from voltspan.functions.columns import clamp, derive, named, running_fold
 from voltspan.functions.scans import latest, running_count, running_sum, window_spec
 from voltspan.operators.timeline import BLOCK, Timeline
 
@@ -96,12 +96,18 @@ def _entry_counters(gated: Timeline, bound: int | str) -> DataFrame:
     effects = gated.summarize_blocks(
         net="sum(_steps)", low=exit_counter(f"(-{bound})"), high=exit_counter(str(bound))
     )
-    chain = f"sort_array(collect_list(struct({BLOCK}, net, low, high)))"
-    next_entry = clamp("element_at(entries, -1) + effect.net", "effect.low", "effect.high")
-    entries = f"aggregate(chain, array(0L), (entries, effect) -> entries || array({next_entry}))"
-    return (
-        effects.groupBy(*gated.keys)
-        .agg(*named(chain=chain))
-        .selectExpr(*gated.keys, f"inline(arrays_zip(chain.{BLOCK}, {entries})) AS ({BLOCK}, _entry)")
-        .where(f"{BLOCK} IS NOT NULL")
-    )
+    return chain_effects(effects, gated.keys)
+
+
+def chain_effects(effects: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each block's ``_entry`` counter from the blocks' ``(net, low, high)``; two such triples make another."""
+
+    def then(counter: str, effect: str) -> str:
+        return clamp(f"{counter} + {effect}.net", f"{effect}.low", f"{effect}.high")
+
+    both = f"""struct(later.{BLOCK}, earlier.net + later.net AS net,
+        {then("earlier.low", "later")} AS low, {then("earlier.high", "later")} AS high)"""
+    chains = effects.groupBy(*keys).agg(*named(chain=f"sort_array(collect_list(struct({BLOCK}, net, low, high)))"))
+    through = chains.select(*keys, *named(through=f"explode({running_fold('chain', both)})"))
+    entry = f"lag({then('0', 'through')}, 1, 0L) OVER ({window_spec(keys, [f'through.{BLOCK}'])})"
+    return through.select(*keys, f"through.{BLOCK}", *named(_entry=entry))

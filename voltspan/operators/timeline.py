@@ -18,12 +18,12 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltspan.functions.columns import derive, named
 from voltspan.functions.scans import Scan, last_values, window_spec
-from voltspan.workspace import estimated_bytes, stage
+from voltspan.workspace import stage
 
 # A key below this size is sorted in one task sooner than it is split.
 MIN_HOT_ROWS_SETTING = "spark.voltspan.minHotKeyRows"
@@ -40,9 +40,6 @@ _BLOCKS_PER_TASK = 32
 # However large the cluster, a barely hot key is spread over no more tasks than this.
 _TASKS_PER_MIN_HOT_KEY = 16
 
-# About the least that a stored row takes; smaller input than a hot key's worth is not searched for one.
-_STORED_ROW_BYTES = 8
-
 # Hot keys stay split until they have shrunk to this share of the minimum. The rows that are left
 # often stand for whole runs of readings, and cost more to process.
 _REJOIN_SHARE = 0.25
@@ -75,18 +72,17 @@ class Timeline:
         This reads ``rows`` at once and again later, so stage input that is costly to compute.
         """
         keys, order = tuple(keys), tuple(order)
-        fingerprint = f"xxhash64({', '.join(keys)})"
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         min_rows = _min_hot_rows(rows)
-        hot_keys = _hot_keys(rows, fingerprint, partitions, min_rows)
+        hot_keys = _hot_keys(rows, keys, partitions, min_rows)
         if not hot_keys:
             return cls(keys, order, rows)
-        is_hot = f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot_keys)})"
+        is_hot = _is_one_of(keys, list(hot_keys))
         hot_rows = sum(hot_keys.values())
         tasks = min(partitions, math.ceil(_TASKS_PER_MIN_HOT_KEY * hot_rows / min_rows), MAX_BLOCKS)
         block_rows = math.ceil(hot_rows / min(tasks * _BLOCKS_PER_TASK, MAX_BLOCKS))
         split = _cut_into_blocks(rows.where(is_hot), (*keys, *order), tasks, block_rows)
-        return cls(keys, (*order, _TIE_BREAK), _with_tie_break(rows.where(f"NOT {is_hot}")), split, tasks)
+        return cls(keys, (*order, _TIE_BREAK), _with_tie_break(rows.where(~is_hot)), split, tasks)
 
     @property
     def rows(self) -> DataFrame:
@@ -138,6 +134,7 @@ class Timeline:
             return self.scan_blocks(**scans)
         if self.is_staged:
             return self._scan_across_blocks(scans)
+        # An Observation would save this count, but leaves the session unable to serialize MLlib models.
         timeline = self.staged()
         if timeline.split.count() < _REJOIN_SHARE * _min_hot_rows(timeline.split):
             return timeline._rejoined().scan_blocks(**scans)
@@ -194,7 +191,7 @@ class Timeline:
         """The hot keys' rows, each with the columns of its block's summary."""
         renamed = {key: f"_of_{key}" for key in self.block_keys}
         same_block = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-        small = F.broadcast(stage(summaries.withColumnsRenamed(renamed), "carry"))
+        small = F.broadcast(summaries.withColumnsRenamed(renamed))
         return self._by_block().join(small, F.expr(same_block), "left").drop(*renamed.values())
 
     def _by_block(self) -> DataFrame:
@@ -232,22 +229,24 @@ def _min_hot_rows(rows: DataFrame) -> int:
     return max(int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS))), 1)
 
 
-def _hot_keys(rows: DataFrame, fingerprint: str, partitions: int, min_rows: int) -> dict[int, int]:
-    """The sizes, by fingerprint, of the large keys that would fill over half a shuffle partition."""
-    if estimated_bytes(rows) < min_rows * _STORED_ROW_BYTES:
-        return {}
-    largest = (
-        rows.groupBy(*named(key=fingerprint))
-        .count()
-        .rollup("key")
-        .agg(*named(size="sum(count)"))
-        .where(f"size >= {min_rows}")
-        .orderBy("size", ascending=False)
-        .limit(MAX_HOT_KEYS + 1)
-    )
-    sizes = dict(largest.collect())
-    all_rows = sizes.pop(None, 0)
-    return {key: size for key, size in sizes.items() if size * 2 * partitions > all_rows}
+def _hot_keys(rows: DataFrame, keys: Sequence[str], partitions: int, min_rows: int) -> dict[object, int]:
+    """The numbers of rows, by :func:`_label`, of the large keys that would fill over half a partition."""
+    counts = rows.groupBy(_label(keys).alias("label")).count()
+    largest = counts.where(f"count >= {min_rows}").orderBy("count", ascending=False).limit(MAX_HOT_KEYS)
+    found = largest.unionByName(counts.agg(*named(total="sum(count)")), allowMissingColumns=True).collect()
+    all_rows = max(total or 0 for _, _, total in found)
+    return {label: size for label, size, _ in found if size and size * 2 * partitions > all_rows}
+
+
+def _label(keys: Sequence[str]) -> Column:
+    """A single key column stands for itself, so that filters on it reach the files."""
+    return F.col(*keys) if len(keys) == 1 else F.xxhash64(*keys)
+
+
+def _is_one_of(keys: Sequence[str], labels: list[object]) -> Column:
+    """A test that is never null, so that its opposite selects all other rows."""
+    is_listed = _label(keys).isNotNull() & _label(keys).isin([label for label in labels if label is not None])
+    return is_listed | _label(keys).isNull() if None in labels else is_listed
 
 
 def _with_tie_break(rows: DataFrame) -> DataFrame:
