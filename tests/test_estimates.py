@@ -32,8 +32,7 @@ def cycles_by_hand(socs_by_vehicle: dict[str, list[float]]) -> list[tuple]:
     )
 
 
-def test_rainflow_on_built_histories(spark, either_way, monkeypatch):
-    monkeypatch.setattr(rainflow, "CHUNK_POINTS", 25)
+def test_rainflow_on_built_histories(spark, either_way):
     rng = random.Random(2)
     socs = {
         "nested": [100, 20, 60, 40, 90, 0],
@@ -41,6 +40,7 @@ def test_rainflow_on_built_histories(spark, either_way, monkeypatch):
         "one swing": [0, 30, 30, 100],
         "ties": [rng.choice([0, 10, 20, 100]) for _ in range(400)],
         "spiral": [50 + (-1) ** i * abs(i - 100) / 2 for i in range(200)],
+        "shrinking": [50 + (-1) ** i * (20_000 - i) / 401 for i in range(20_000)],
         "restless": [reading.soc for reading in restless_history(rng, "", 600)],
     }
     readings = [Reading(i, name, at(i), soc=float(s)) for name in socs for i, s in enumerate(socs[name])]

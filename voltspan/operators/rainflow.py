@@ -1,54 +1,38 @@
 """Rainflow counting of SOC cycles with the four-point rule (Amzallag et al., 1994).
 
-Closing a cycle needs only four neighbouring turning points, so pieces of a history can be counted
-apart. Each leaves a *residue* of unclosed points whose swings first grow and then shrink; it is at
-most twice as long as there are SOC levels. Joined residues are then counted again: first short
-chunks, then a hot vehicle's blocks, then the vehicle.
+Closing a cycle needs only four neighbouring turning points, so the blocks of a hot vehicle can be
+counted apart. Each leaves a *residue* of unclosed points, and the residues are then counted in a row.
+Every point is pushed on a stack once and popped at most once.
 """
 
-from collections.abc import Sequence
+from array import array
+from collections import Counter
+from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from voltspan.functions.battery import soc_band, soc_in_range
-from voltspan.functions.columns import derive, named
+from voltspan.functions.battery import soc_in_range
+from voltspan.functions.columns import named
 from voltspan.functions.scans import following, previous, running_count
+from voltspan.operators.sweep import sweep
 from voltspan.operators.timeline import BLOCK, Timeline
+from voltspan.workspace import stage
 
-CHUNK_POINTS = 4_096
-
-_BANDS = "sequence(0, 90, 10)"
-_NO_CYCLES = "array_repeat(0L, 10)"
-
-# The fold keeps the residue newest first, and the full cycles per band of depth. A new point closes
-# the residue's newest swing if that is no larger than the swings on both sides of it.
-_DEPTH = "abs(now.stack[0] - now.stack[1])"
-_CLOSE_ONE = f"""IF(
-    size(now.stack) >= 3
-        AND {_DEPTH} <= abs(point - now.stack[0]) AND {_DEPTH} <= abs(now.stack[1] - now.stack[2]),
-    struct(slice(now.stack, 3, size(now.stack)) AS stack,
-           transform(now.cycles, (n, i) -> n + INT(10 * i = {soc_band(_DEPTH)})) AS cycles),
-    now)"""
-_ADD_POINT = f"""aggregate(
-    array_repeat(0, INT(size(state.stack) / 2)), state, (now, attempt) -> {_CLOSE_ONE},
-    now -> struct(array(point) || now.stack AS stack, now.cycles AS cycles))"""
+_CYCLES = "depth_band INT, full_cycles BIGINT, half_cycles BIGINT"
 
 
 def rainflow_cycles(readings: Timeline) -> DataFrame:
     """Full and half cycles per vehicle and ten-point band of depth."""
-    counted = _turning_points(readings).transform_blocks(_count_in_chunks)
-    vehicles = counted.whole
-    if counted.split is not None:
-        vehicles = vehicles.union(_join_pieces(counted.split, counted.keys, BLOCK))
-    swings = f"transform(slice(residue, 2, size(residue)), (soc, i) -> {soc_band('abs(soc - residue[i])')})"
-    per_band = derive(vehicles, swings=swings).selectExpr(
-        "vehicle_id", "swings", f"inline(arrays_zip({_BANDS}, cycles)) AS (depth_band, full_cycles)"
-    )
-    return (
-        derive(per_band, half_cycles="BIGINT(size(filter(swings, band -> band = depth_band)))")
-        .where("full_cycles + half_cycles > 0")
-        .drop("swings")
-    )
+    points = _turning_points(readings)
+    cycles = sweep(points.whole, points.keys, ["place"], ["soc"], _count_history, _CYCLES)
+    if points.split is None:
+        return cycles
+    blocks = f"{_CYCLES}, place BIGINT, soc DOUBLE"
+    blocks = stage(sweep(points.split, points.block_keys, ["place"], ["soc"], _count_block, blocks), "residues")
+    across = sweep(blocks.where("soc IS NOT NULL"), points.keys, [BLOCK, "place"], ["soc"], _count_history, _CYCLES)
+    hot = across.union(blocks.where("soc IS NULL").select(across.columns)).groupBy(*points.keys, "depth_band")
+    return cycles.union(hot.agg(*named(full_cycles="sum(full_cycles)", half_cycles="sum(half_cycles)")))
 
 
 def _turning_points(readings: Timeline) -> Timeline:
@@ -64,23 +48,27 @@ def _turning_points(readings: Timeline) -> Timeline:
     )
 
 
-def _count_in_chunks(points: DataFrame, partition: Sequence[str]) -> DataFrame:
-    chunks = points.groupBy(*partition, *named(chunk=f"place DIV {CHUNK_POINTS}")).agg(
-        *named(points="sort_array(collect_list(struct(place, soc))).soc", cycles=_NO_CYCLES)
-    )
-    return _join_pieces(_close_cycles(chunks, [*partition, "chunk"]), partition, "chunk")
+def _band(a: float, b: float) -> int:
+    return min(int(abs(a - b) // 10), 9) * 10
 
 
-def _join_pieces(pieces: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    cycles = ", ".join(f"sum(cycles[{band}])" for band in range(10))
-    points = f"flatten(sort_array(collect_list(struct({order}, residue))).residue)"
-    return _close_cycles(pieces.groupBy(*keys).agg(*named(points=points, cycles=f"array({cycles})")), keys)
+def _close_cycles(points: Iterator[tuple[float]]) -> tuple[Counter[int], array]:
+    """Full cycles per band, and the residue. A swing closes if it is no larger than those beside it."""
+    full, stack = Counter(), array("d")
+    for (point,) in points:
+        while len(stack) >= 3 and abs(stack[-3] - stack[-2]) >= abs(stack[-2] - stack[-1]) <= abs(stack[-1] - point):
+            full[_band(stack.pop(), stack.pop())] += 1
+        stack.append(point)
+    return full, stack
 
 
-def _close_cycles(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Reduce each row's ``points`` to a ``residue``, adding the closed cycles to its ``cycles``."""
-    start = "struct(CAST(array() AS ARRAY<DOUBLE>) AS stack, cycles)"
-    fold = f"aggregate(points, {start}, (state, point) -> {_ADD_POINT})"
-    return pieces.selectExpr(*keys, f"inline(array({fold}))").selectExpr(
-        *keys, "reverse(stack) AS residue", "cycles"
-    )
+def _count_history(points: Iterator[tuple[float]]) -> list[tuple]:
+    full, residue = _close_cycles(points)
+    half = Counter(_band(a, b) for a, b in pairwise(residue))
+    return [(band, full[band], half[band]) for band in full | half]
+
+
+def _count_block(points: Iterator[tuple[float]]) -> Iterator[tuple]:
+    full, residue = _close_cycles(points)
+    yield from ((band, count, 0, None, None) for band, count in full.items())
+    yield from ((None, None, None, place, soc) for place, soc in enumerate(residue))
