@@ -15,7 +15,7 @@ from voltspan.models.charging_load import forecast_charging_load
 from voltspan.models.clusters import HABITS, usage_clusters
 from voltspan.models.next_charge import predict_next_charge
 from voltspan.models.pack_faults import pack_fault_scores
-from voltspan.models.pack_life import forecast_pack_life
+from voltspan.models.pack_life import WearModel, forecast_pack_life
 from voltspan.models.soc_rates import predict_charge_durations, predict_trip_soc_use
 from voltspan.models.temperature import forecast_temperatures
 from voltspan.operators.readings import in_time_order
@@ -106,6 +106,61 @@ def test_load_forecast_beats_the_recent_mean_and_ignores_the_forecast_week(spark
     np.testing.assert_allclose(outcomes(blind.orderBy("hour_start"))[1], predicted)
 
 
+def test_load_forecast_learns_from_old_weeks_and_only_from_days_with_data(spark):
+    first = datetime.combine(LOAD_CUTOFF, datetime.min.time()) - timedelta(days=300, hours=-7)
+    charges = [Write(day, "v", "charge", first + timedelta(days=day)) for day in range(112)]
+    stray = Write(999, start_ts=datetime(2010, 1, 1))
+    forecast = forecast_charging_load(frame(spark, [*charges, stray], schemas.SESSION_LOG), LOAD_CUTOFF)
+    for row in forecast.collect():
+        assert row.predicted_charges == pytest.approx(float(row.hour_start.hour == 7), abs=0.05)
+
+
+def test_pack_life_goes_by_calendar_days(spark):
+    def trips(vehicle_id: str, days: range) -> list[Write]:
+        return [Write(0, vehicle_id, "discharge", at(d * 86_400), at(d * 86_400 + 3_600), 100.0, 0.0) for d in days]
+
+    writes = trips("daily", range(71)) + trips("weekly", range(0, 71, 7))
+    writes += trips("absent", range(5)) + trips("absent", range(61, 71)) + trips("absent", range(-2_000, -1_999))
+    sessions, no_readings = current_sessions(frame(spark, writes, schemas.SESSION_LOG)), in_time_order(frame(spark, []))
+    packs = {row.vehicle_id: row for row in forecast_pack_life(no_readings, sessions).collect()}
+    assert {name: (row.days_seen, row.cycles_per_day) for name, row in packs.items()} == {
+        "daily": (71, 1.0),
+        "weekly": (71, 11 / 71),
+        "absent": (71, 1.0),
+    }
+    assert packs["daily"].replace_date < packs["weekly"].replace_date
+    everlasting = forecast_pack_life(no_readings, sessions, WearModel(rated_cycles=1e7, shelf_years=1e4))
+    assert tuples(everlasting, "replace_date") == [(None,)] * 3
+
+
+@pytest.mark.parametrize("archive", ["medium_archive", "awkward_archive"])
+def test_the_charging_plan_is_feasible_and_within_a_percent_of_the_best(spark, request, archive):
+    archive = request.getfixturevalue(archive)
+    plan = forecasts.charging_peak_shaving(spark, archive)
+    windows = f"""
+        WITH charges AS (
+            SELECT *, least(greatest(end_ts, lead(start_ts) OVER (PARTITION BY vehicle_id ORDER BY start_ts)),
+                            end_ts + INTERVAL 12 HOUR) AS deadline
+            FROM {LOGGED_SESSIONS} QUALIFY session_type = 'charge' AND length_s > 0),
+        hours AS (SELECT *, unnest(range(date_trunc('hour', start_ts), deadline, INTERVAL 1 HOUR)) AS h FROM charges)
+        SELECT vehicle_id, start_ts, h AS hour_start,
+            date_diff('second', greatest(h, start_ts), least(h + INTERVAL 1 HOUR, deadline)) AS window_s,
+            greatest(date_diff('second', greatest(h, start_ts), least(h + INTERVAL 1 HOUR, end_ts)), 0) AS actual_s
+        FROM hours"""
+    assert_matches_sql(plan.drop("planned_s"), windows, archive)
+    slots, charge = plan.toPandas(), ["vehicle_id", "start_ts"]
+    assert slots.planned_s.between(0, slots.window_s).all()
+    totals = slots.groupby(charge)[["planned_s", "actual_s"]].transform("sum")
+    np.testing.assert_allclose(totals.planned_s, totals.actual_s, rtol=0, atol=1e-4)
+
+    # By convexity, no plan has fewer squares than this bound from the cheapest plan at the present loads.
+    slots = slots.assign(price=slots.groupby("hour_start").planned_s.transform("sum"), length=totals.actual_s)
+    slots = slots.sort_values("price")
+    cheapest = (slots.length - slots.groupby(charge).window_s.cumsum() + slots.window_s).clip(0, slots.window_s)
+    squares = slots.price @ slots.planned_s
+    assert squares <= 1.01 * (slots.price @ cheapest) ** 2 / squares
+
+
 def test_clusters_are_tight_and_vehicles_sit_in_their_nearest(spark, medium_archive):
     vehicles = forecasts.usage_clusters(spark, medium_archive).toPandas()
     habits, labels = vehicles[list(HABITS)].to_numpy(), vehicles.cluster_no.to_numpy()

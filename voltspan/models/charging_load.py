@@ -14,21 +14,21 @@ WEEK_HOURS = 7 * 24
 _HALF_TRUST_CHARGES = 30
 
 
-def forecast_charging_load(sessions: DataFrame, first_day: date, history_weeks: int = 12) -> DataFrame:
+def forecast_charging_load(sessions: DataFrame, first_day: date) -> DataFrame:
     """One row per hour of the week from ``first_day``, with its actual and predicted charges.
 
-    The forecast is that hour's mean over earlier weeks. Where counts are small and so mostly noise,
-    it leans toward the mean of the same hour on all days.
+    The forecast is that hour's mean over all earlier days of the same weekday on which any session
+    started. Where counts are small and so mostly noise, it leans toward that hour's mean on all days.
     """
     origin = time_literal(first_day)
     counts = (
-        sessions.where("session_type = 'charge'")
-        .groupBy(*named(hour=f"floor({seconds_between(origin, 'start_ts')} / {HOUR_S})"))
-        .count()
-        .where(f"hour >= {-history_weeks * WEEK_HOURS} AND hour < {WEEK_HOURS}")
+        sessions.groupBy(*named(hour=f"floor({seconds_between(origin, 'start_ts')} / {HOUR_S})"))
+        .agg(*named(count="count_if(session_type = 'charge')"))
+        .where(f"hour < {WEEK_HOURS}")
     )
     hourly = stage(counts, "hourly-charges")
-    history_hours = 24 * hourly.selectExpr("greatest(ceil(-min(hour) / 24), 0)").first()[0]
+    days = hourly.where("hour < 0").select(*named(day="floor(hour / 24)")).distinct()
+    seen = days.selectExpr(*(f"count_if(pmod(day, 7) = {weekday})" for weekday in range(7))).first()
     empty_week = sessions.sparkSession.range(0, WEEK_HOURS, 1, 1).selectExpr("id AS hour", "0L AS count")
     slots = (
         hourly.union(empty_week)
@@ -37,7 +37,7 @@ def forecast_charging_load(sessions: DataFrame, first_day: date, history_weeks:
     )
     same_hour = "OVER (PARTITION BY slot % 24)"
     means = derive(
-        derive(slots, weeks=f"(slot + {history_hours}) DIV {WEEK_HOURS}"),
+        derive(slots, weeks=f"array{tuple(seen)}[INT(slot DIV 24)]"),
         daily_mean=f"coalesce(try_divide(sum(past) {same_hour}, sum(weeks) {same_hour}), 0)",
     )
     blend = f"daily_mean * (past + {_HALF_TRUST_CHARGES}) / (daily_mean * weeks + {_HALF_TRUST_CHARGES})"

@@ -11,7 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from voltspan.functions.columns import clamp, derive, named
+from voltspan.functions.columns import derive, named
 from voltspan.functions.times import DAY_S, date_of, epoch_seconds
 from voltspan.operators.energy import charge_capacities, pack_capacity, session_flows
 from voltspan.operators.thermal import soc_temperature_exposure
@@ -22,8 +22,13 @@ from voltspan.workspace import stage
 _YEAR_DAYS = 365.25
 _MIN_TREND_POINTS = 5
 _MIN_TRIP_S = 600
+
+# A replacement that is further off than this gets no date.
 _HORIZON_DAYS = 36_525
 
+# Sessions that lie further than this from a vehicle's others were stamped by a reset clock.
+_MAX_SILENT_DAYS = 730
+
 # Packs do not recover, so no measurement can lower a fade below this share of the expected one.
 _MIN_SHARE_OF_MODEL = 0.25
 
@@ -54,7 +59,10 @@ class WearModel:
 
 
 def _usage(flows: DataFrame, sessions: DataFrame, wear: WearModel) -> DataFrame:
-    """Depth-weighted cycles per day, over the weeks in which the vehicle was heard from."""
+    """The pack's age in calendar days, and its depth-weighted cycles per calendar day.
+
+    Only whole weeks without any session are left out of that rate.
+    """
     columns = ("vehicle_id", "session_type", "start_ts", "start_soc", "end_soc")
     both = flows.select(*columns).union(sessions.select(*columns))
     weeks = (
@@ -64,19 +72,28 @@ def _usage(flows: DataFrame, sessions: DataFrame, wear: WearModel) -> DataFrame:
             *named(
                 first_day="min(day)",
                 last_day="max(day)",
+                sessions="count(*)",
                 drains="count(depth)",
                 depth="sum(depth)",
                 cycles=f"sum(pow(depth / 100, {wear.depth_exponent}))",
             )
         )
     )
-    return weeks.groupBy("vehicle_id").agg(
-        *named(
-            as_of="max(last_day)",
-            days_seen="sum(datediff(last_day, first_day) + 1)",
-            mean_depth="try_divide(sum(depth), sum(drains))",
-            cycles_per_day="coalesce(sum(cycles), 0) / sum(datediff(last_day, first_day) + 1)",
-        )
+    in_order = "OVER (PARTITION BY vehicle_id ORDER BY week)"
+    breaks = derive(weeks, after_break=f"datediff(week, lag(week) {in_order}) > {_MAX_SILENT_DAYS}")
+    days_in_use = "7 * count(*) - weekday(min(first_day)) - (6 - weekday(max(last_day)))"
+    usage = f"""struct(
+        max(last_day) AS as_of,
+        datediff(max(last_day), min(first_day)) + 1L AS days_seen,
+        try_divide(sum(depth), sum(drains)) AS mean_depth,
+        coalesce(sum(cycles), 0) / ({days_in_use}) AS cycles_per_day)"""
+    return (
+        derive(breaks, era=f"count_if(after_break) {in_order}")
+        .groupBy("vehicle_id", "era")
+        .agg(*named(sessions="sum(sessions)", usage=usage))
+        .groupBy("vehicle_id")
+        .agg(*named(usage="max_by(usage, struct(sessions, era))"))
+        .select("vehicle_id", "usage.*")
     )
 
 
@@ -136,7 +153,8 @@ def forecast_pack_life(readings: Timeline, sessions: DataFrame, wear: WearModel
     """One row per vehicle with a session: its wear, its fade and the date to replace its pack.
 
     ``sessions`` should cover earlier dates than ``readings``. ``earliest_replace_date`` assumes a
-    fade that is faster by one standard error. Fades are in percent of capacity per year.
+    fade that is faster by one standard error. Fades are in percent of capacity per year. A date over a
+    century away is null.
     """
     flows, sessions = stage(session_flows(readings), "flows"), stage(sessions, "sessions")
     evidence = reduce(
@@ -160,7 +178,8 @@ def forecast_pack_life(readings: Timeline, sessions: DataFrame, wear: WearModel
     )
 
     def replace_date(fade: str) -> str:
-        return f"date_add(as_of, INT({clamp(f'{allowance} / ({fade}) - days_seen', 0, _HORIZON_DAYS)}))"
+        days_left = f"greatest({allowance} / ({fade}) - days_seen, 0)"
+        return f"IF({days_left} <= {_HORIZON_DAYS}, date_add(as_of, INT({days_left})), NULL)"
 
     return forecast.select(
         "vehicle_id",

@@ -20,6 +20,8 @@ from voltspan.operators.wear import HAS_PLAUSIBLE_SOCS
 from voltspan.workspace import stage
 
 MIN_EXAMPLE_S = 60
+
+# How many of a vehicle's last sessions make up its usual rate. Every session is still an example.
 RECENT_SESSIONS = 15
 
 _SLOWEST_CHARGE_RATE = 0.1
@@ -60,10 +62,10 @@ def _by_band(values: dict[int | None, float]) -> str:
     return f"CASE band {cases} ELSE {values[None]}D END"
 
 
-def with_usual_rate(examples: DataFrame) -> DataFrame:
-    """Add the median ``rate`` of the vehicle's last examples that had ended before this one began."""
+def with_usual_rate(examples: DataFrame, recent: int = RECENT_SESSIONS) -> DataFrame:
+    """Add the median ``rate`` of the vehicle's last ``recent`` examples that ended before this one began."""
     outcomes = examples.selectExpr("vehicle_id", "end_ts AS ts", "start_ts", "rate")
-    known = Timeline.of(outcomes, ("ts", "start_ts")).recent("rates", "rate", RECENT_SESSIONS)
+    known = Timeline.of(outcomes, ("ts", "start_ts")).recent("rates", "rate", recent)
     told = known.rows.selectExpr(
         "vehicle_id",
         "ts",
@@ -77,11 +79,11 @@ def with_usual_rate(examples: DataFrame) -> DataFrame:
     return filled.rows.where("NOT is_outcome").select(*examples.columns, "usual_rate")
 
 
-def _held_out(sessions: DataFrame, rate: str, band: str, cutoff: date) -> DataFrame:
+def _held_out(sessions: DataFrame, rate: str, band: str, cutoff: date, recent: int) -> DataFrame:
     """Train on the sessions before ``cutoff``, and return the others with their ``expected_rate``."""
     eligible = sessions.where(f"length_s >= {MIN_EXAMPLE_S} AND {HAS_PLAUSIBLE_SOCS}")
     rated = derive(eligible.drop("temp_max", "temp_min"), rate=f"({rate}) * {HOUR_S} / length_s", band=band)
-    examples = stage(with_usual_rate(stage(rated, "rates")), "rate-examples")
+    examples = stage(with_usual_rate(stage(rated, "rates"), recent), "rate-examples")
     is_training = f"start_ts < {time_literal(cutoff)}"
     model = RateModel.fit(examples.where(is_training))
     if model is None:
@@ -89,21 +91,21 @@ def _held_out(sessions: DataFrame, rate: str, band: str, cutoff: date) -> DataFr
     return model.predict(examples.where(f"NOT {is_training}"))
 
 
-def predict_charge_durations(sessions: DataFrame, cutoff: date) -> DataFrame:
+def predict_charge_durations(sessions: DataFrame, cutoff: date, recent: int = RECENT_SESSIONS) -> DataFrame:
     """Actual and predicted seconds of each charge from ``cutoff`` on, given its target SOC.
 
     Charging slows near the top, so the model is corrected per band of target.
     """
     charges = sessions.where("session_type = 'charge' AND start_soc < end_soc")
     rate = f"greatest(expected_rate, {_SLOWEST_CHARGE_RATE})"
-    return _held_out(charges, "end_soc - start_soc", soc_band("end_soc"), cutoff).select(
+    return _held_out(charges, "end_soc - start_soc", soc_band("end_soc"), cutoff, recent).select(
         "vehicle_id",
         "start_ts",
         *named(actual_s="length_s", predicted_s=f"(end_soc - start_soc) * {HOUR_S} / {rate}"),
     )
 
 
-def predict_trip_soc_use(sessions: DataFrame, cutoff: date) -> DataFrame:
+def predict_trip_soc_use(sessions: DataFrame, cutoff: date, recent: int = RECENT_SESSIONS) -> DataFrame:
     """Actual and predicted SOC use of each trip from ``cutoff`` on, given its length.
 
     Long trips tend to include stops, so the model is corrected per band of length.
@@ -111,6 +113,6 @@ def predict_trip_soc_use(sessions: DataFrame, cutoff: date) -> DataFrame:
     trips = sessions.where("session_type = 'discharge'")
     band = f"INT(2 * log2(1 + length_s / {_TRIP_BAND_S}))"
     use = clamp(f"expected_rate * length_s / {HOUR_S}", 0, "start_soc")
-    return _held_out(trips, "start_soc - end_soc", band, cutoff).select(
+    return _held_out(trips, "start_soc - end_soc", band, cutoff, recent).select(
         "vehicle_id", "start_ts", *named(actual_use="start_soc - end_soc", predicted_use=use)
     )

@@ -8,6 +8,7 @@ from voltspan.models import clusters, pack_faults, soc_rates
 from voltspan.models.charging_load import forecast_charging_load
 from voltspan.models.next_charge import predict_next_charge
 from voltspan.models.pack_life import forecast_pack_life
+from voltspan.models.peak_shaving import plan_charging
 from voltspan.models.temperature import forecast_temperatures
 from voltspan.operators.readings import in_time_order
 from voltspan.operators.session_log import current_sessions, session_timeline
@@ -48,6 +49,11 @@ def charging_load_forecast(spark: SparkSession, archive: str) -> DataFrame:
     return forecast_charging_load(_sessions(spark, archive), LOAD_CUTOFF)
 
 
+def charging_peak_shaving(spark: SparkSession, archive: str) -> DataFrame:
+    """A plan that spreads each charge over the time its vehicle stood, so that the hourly load is level."""
+    return plan_charging(session_timeline(load(spark, archive, "session_log")))
+
+
 def usage_clusters(spark: SparkSession, archive: str) -> DataFrame:
     """The vehicles in four groups, by how they are driven and charged."""
     return clusters.usage_clusters(_sessions(spark, archive))
