@@ -173,6 +173,14 @@ def _awkward_lines(rng: random.Random, readings: list[Reading]) -> list[tuple]:
     return lines
 
 
+def _awkward_corrections(rng: random.Random, lines: list[tuple], readings: list[Reading]) -> list[tuple]:
+    """Several attempts for most lines, damaged or not, that state any reading, junk or nothing."""
+    targets = [line[:2] for line in lines] * 2 + [(None, 1), (5, None), (5, 5)]
+    texts = [*map(line_of, readings), *[None, "cut,off"] * 300]
+    corrections = [(3 * place, *target, rng.choice(texts)) for place, target in enumerate(targets)]
+    return rng.choices(corrections, k=len(corrections))
+
+
 def _awkward_writes(rng: random.Random) -> list[Write]:
     writes = []
     for vehicle_id, size in {"007": 400, "": 40, "7": 40, "gone": 40, "車": 30, "once": 1}.items():
@@ -235,12 +243,14 @@ def write_awkward_archive(folder: Path, seed: int = 1) -> str:
     unusual = "a\N{NO-BREAK SPACE}b \N{LATIN SMALL LETTER E WITH ACUTE} e\N{COMBINING ACUTE ACCENT}"
     notes = [f"{_BYTE_ORDER_MARK}a b a", "A a,", " a  b ", "a\tb", "", "   ", "a b", unusual, "b "] * 3
     may = [None, *(date(2015, 5, day) for day in (4, 6, 7)), date(2010, 1, 1), date(2015, 1, 31)]
+    lines = _awkward_lines(rng, readings)
     return write_archive(
         folder,
         readings=readings,
-        telemetry_lines=_awkward_lines(rng, readings),
+        telemetry_lines=lines,
         session_log=writes,
         session_store=_awkward_cells(rng, writes, readings),
         note_lines=[(place // 9, place % 9 + 1, text) for place, text in enumerate(notes)],
+        line_corrections=_awkward_corrections(rng, lines, readings),
         report_periods=[(10 * i + j, a, b) for i, a in enumerate(may) for j, b in enumerate(may)],
     )

@@ -7,13 +7,16 @@ from tests.fleet import Reading, Write, at, deliver, drive, frame, line_of, writ
 from voltspan import schemas
 from voltspan.cli import main
 from voltspan.jobs import backfill
+from voltspan.jobs.corrections import CorrectableTelemetry
 from voltspan.jobs.incremental import IncrementalSessions
 from voltspan.jobs.store import migrate_store, screen_writes
-from voltspan.jobs.telemetry import run_batch_job
+from voltspan.jobs.telemetry import ingest_files, run_batch_job
+from voltspan.operators import joins
 from voltspan.plans import REPORT_DAYS
-from voltspan.sinks.sessions import CellTable, SessionTable
+from voltspan.sinks.sessions import BoundaryLines, CellTable, SessionTable
 
 FIRST_KEY = "v 2015/05/06 07:00:00"
+ONE_DAY = "--first 2015-05-06 --last 2015-05-06"
 
 
 def test_batch_job_touches_only_its_own_cells_and_can_be_rerun(spark, tmp_path):
@@ -58,13 +61,14 @@ def test_incremental_runs_extend_the_open_session_and_can_be_repeated(spark, tmp
     assert run(readings[10:], 2) == [(1, at(0), at(180), 1), (2, at(180), at(420), 2)]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [backfill.MAX_BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
 def test_a_late_reading_that_moves_a_start_deletes_the_old_key(spark, tmp_path, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(backfill, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     readings = drive("P5 N4 P1 N6") + drive("P5", "unaffected")
     late = [readings[9]]
     table = backfill.RepairableSessions(spark, str(tmp_path))
     table.build(frame(spark, [reading for reading in readings if reading not in late]), "punctual")
+    readings += drive("P5 N9", "unaffected")[5:]
 
     changes = table.repair(frame(spark, readings), frame(spark, late), "repair")
     assert tuples(changes, "start_ts", "change_kind") == [
@@ -79,6 +83,95 @@ def test_a_late_reading_that_moves_a_start_deletes_the_old_key(spark, tmp_path,
     assert tuples(table.read(), "vehicle_id", "start_ts", "end_ts") == repaired
 
 
+def run_command(command: str, folder) -> None:
+    main([word.format(folder) for word in command.split()])
+
+
+def test_boundary_lines_are_the_raw_lines_and_a_rerun_repeats_none(spark, tmp_path):
+    lines = list(map(line_of, drive("P5 N9")))
+    write_lines(tmp_path / "in" / "day.csv", [lines[13] + ",x", lines[5] + ",x", *lines])
+    for _ in range(2):
+        run_command(f"batch {{0}}/in {{0}}/table {{0}}/reports {ONE_DAY} --boundary-lines {{0}}/lines", tmp_path)
+    assert tuples(BoundaryLines(spark, f"{tmp_path}/lines").read(), "session_type", "n", "edge", "line_text") == [
+        ("charge", 1, "end", lines[13] + ",x"),
+        ("charge", 1, "start", lines[5]),
+        ("discharge", 1, "end", lines[5]),
+        ("discharge", 1, "start", lines[0]),
+    ]
+
+
+def test_a_preview_keeps_the_order_of_a_file_that_is_read_in_pieces(spark, tmp_path):
+    lines = ["id,header", "", *map(line_of, drive("P30")[::-1])]
+    write_lines(tmp_path / "in" / "long.csv", lines)
+    write_lines(tmp_path / "in" / "short.csv", ["junk"])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        run_command("preview {0}/in --lines 8 --output {0}/out", tmp_path)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [row[1:] for row in tuples(spark.read.parquet(f"{tmp_path}/out"))] == [
+        (1, "id", "id,header", "fields"),
+        (2, "", "", "fields"),
+        *((pos, "v", lines[pos - 1], None) for pos in range(3, 9)),
+        (1, "junk", "junk", "fields"),
+    ]
+
+
+def test_one_day_of_ingested_readings_opens_only_its_folder(spark, tmp_path):
+    write_lines(tmp_path / "in" / "days.csv", [line_of(Reading(0, "v", at(seconds))) for seconds in (0, 86_400)])
+    landed = ingest_files(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    (other,) = tmp_path.glob("out/*/reading_date=2015-05-07/*.parquet")
+    other.write_text("deliberately made unreadable")
+    assert tuples(landed.readings.where("reading_date = '2015-05-06'"), "ts") == [(at(0),)]
+
+
+def test_clock_faults_get_times_between_their_sound_neighbours(spark, tmp_path, either_way):
+    arrival, reset = 1_000, -(10**8)
+    stated = [reset, 0, *[30] * 9, *[60] * 10, 105, arrival + 1, reset, arrival - 30 * 86_400, reset]
+    lines = [(1, no, at(arrival), line_of(Reading(0, "v", at(second)))) for no, second in enumerate(stated, 1)]
+    deliver(tmp_path / "in", [*lines, (1, 99, at(arrival), "cut,off")], schemas.TELEMETRY_LINES)
+    run_command("repair-clocks {0}/in {0}/readings {0}/quarantine --output {0}/faults", tmp_path)
+    readings, quarantine, faults = (spark.read.parquet(f"{tmp_path}/{n}") for n in ("readings", "quarantine", "faults"))
+    assert tuples(faults, "line_no", "fault", "repaired_ts") == [
+        (1, "reset", None),
+        *((12 + k, "stuck", at(60 + 45 * k // 10)) for k in range(1, 10)),
+        (23, "reset", at(135)),
+        (24, "reset", at(165)),
+        (26, "reset", at(stated[24] + 30)),
+    ]
+    rejects = tuples(quarantine, "line_no", "line_text", "reason")
+    assert rejects == [(1, lines[0][3], "clock"), (99, "cut,off", "fields")]
+    assert tuples(readings.where("line_no IN (2, 13)"), "ts", "stated_ts") == [(at(0), at(0)), (at(64), at(60))]
+    assert readings.count() == len(stated) - 1
+
+
+def test_corrections_recover_a_line_once_even_if_a_replay_is_cut_short(spark, tmp_path, monkeypatch):
+    texts = list(map(line_of, drive("P5 N4 P1 N6")))
+    lines = [(1, no, at(999), "cut,off" if no in (10, 17) else text) for no, text in enumerate([*texts, ""], 1)]
+    offers = [(1, 1, 10, "junk"), (2, 1, 10, texts[9]), (3, 1, 17, texts[0]), (4, 1, 17, None), (5, 1, 1, texts[9])]
+    stored = CorrectableTelemetry(spark, f"{tmp_path}/table")
+    stored.load(frame(spark, lines, schemas.TELEMETRY_LINES))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(stored.sessions, "repair", None)
+        stored.replay(frame(spark, offers, schemas.LINE_CORRECTIONS), "cut-short")
+
+    deliver(tmp_path / "in", lines, schemas.TELEMETRY_LINES)
+    deliver(tmp_path / "offers", offers * 2, schemas.LINE_CORRECTIONS)
+    for run, changes in enumerate([[(at(0), "update", 1), (at(150), "delete", 1), (at(300), "insert", 1)], []]):
+        run_command(f"correct {{0}}/in {{0}}/offers {{0}}/table --output {{0}}/{run}", tmp_path)
+        assert tuples(spark.read.parquet(f"{tmp_path}/{run}"), "start_ts", "change_kind", "recovered_lines") == changes
+        assert tuples(stored.sessions.read(), "start_ts", "end_ts") == [(at(0), at(300)), (at(300), at(450))]
+        assert tuples(stored.quarantine.read(), "line_no", "reason") == [(17, "fields")]
+        assert stored.readings().count() == 16
+
+
+def test_command_line_combines_charges_and_discharges(spark, tmp_path):
+    for name in ("charges", "discharges"):
+        deliver(tmp_path / name, [(name,)], "vehicle_id STRING")
+    run_command("combine {0}/charges {0}/discharges --output {0}/out", tmp_path)
+    assert tuples(spark.read.parquet(f"{tmp_path}/out")) == [("charges", "charge"), ("discharges", "discharge")]
+
+
 def test_screening_loses_no_write(spark, tmp_path):
     broken = Write(2, end_ts=None, end_soc=None)
     log = frame(spark, [Write(1, end_ts=at(-1), end_soc=255.0), broken, broken], schemas.SESSION_LOG)
@@ -121,9 +214,6 @@ def test_command_line_runs_a_query_by_name(spark, small_archive, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10
 
 
-ONE_DAY = "--first 2015-05-06 --last 2015-05-06"
-
-
 @pytest.mark.parametrize(
     "command, kind, rows",
     [
@@ -134,6 +224,7 @@ ONE_DAY = "--first 2015-05-06 --last 2015-05-06"
 )
 def test_command_line_keeps_tables_of_typed_readings(spark, tmp_path, command, kind, rows):
     deliver(tmp_path / "in", [*drive("P5 N9"), Reading(99, "v", at(86_400))])
-    main([word.format(tmp_path) for word in command.split()])
+    run_command(command, tmp_path)
+    main(["compact", kind, str(tmp_path / "table")])
     main(["read", kind, str(tmp_path / "table"), "--output", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == rows

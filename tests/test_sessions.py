@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import product
+from itertools import accumulate, product
 
 import pytest
 
@@ -10,8 +10,9 @@ from tests import by_hand
 from tests.compare import tuples
 from tests.fleet import Reading, at, drive, frame, restless_history
 from voltspan.operators.boundaries import pair_boundaries, session_boundaries, union_session_types
+from voltspan.operators.debounce import chain_effects
 from voltspan.operators.readings import in_time_order
-from voltspan.operators.resume import continue_spans
+from voltspan.operators.resume import DETECTOR_STATE, continue_spans, detector_states
 from voltspan.operators.runs import charge_state
 from voltspan.operators.sessions import (
     BATCH_RULE,
@@ -21,7 +22,8 @@ from voltspan.operators.sessions import (
     closed_sessions,
     detect_spans,
 )
-from voltspan.workspace import stage
+from voltspan.operators.timeline import BLOCK, MAX_BLOCKS
+from voltspan.workspace import empty_table, stage
 
 CLOSED_COLUMNS = (
     "vehicle_id session_no session_type start_ts end_ts start_soc end_soc ended_by "
@@ -160,14 +162,23 @@ def test_stopping_after_any_reading_changes_nothing(spark):
     history = restless_history(random.Random(8), "", 150)
     histories = {str(n): [r._replace(vehicle_id=str(n)) for r in history] for n in range(len(history) + 1)}
     readings = frame(spark, [reading for copy in histories.values() for reading in copy])
-    spans, found = None, []
+    saved, found = empty_table(spark, DETECTOR_STATE), []
     for part in ("<", "=", ">"):
         arrived = readings.where(f"seq {part} INT(vehicle_id)")
-        spans = stage(continue_spans(spans, arrived, ["seq"], rule), "spans")
+        spans = stage(continue_spans(saved, arrived, ["seq"], rule), "spans")
+        saved = detector_states(spans)
         found += tuples(closed_sessions(spans), *CLOSED_COLUMNS)
     assert sorted(found) == closed_by_hand(histories, rule)
 
 
+def test_the_counter_is_carried_through_the_most_blocks_that_a_key_can_have(spark):
+    rng = random.Random(1)
+    effects = [("v", block, rng.randrange(-2, 3), rng.choice([-5, -4]), 5) for block in range(MAX_BLOCKS)]
+    entries = accumulate(effects[:-1], lambda entry, e: min(max(entry + e[2], e[3]), e[4]), initial=0)
+    rows = frame(spark, effects, f"vehicle_id STRING, {BLOCK} BIGINT, net BIGINT, low BIGINT, high BIGINT")
+    assert tuples(chain_effects(rows, ["vehicle_id"]), BLOCK, "_entry") == list(enumerate(entries))
+
+
 def test_an_end_without_a_start_gives_no_interval(spark):
     readings = in_time_order(frame(spark, drive("P5 N9 P9")))
     edges = session_boundaries(all_sessions(detect_spans(readings, BATCH_RULE)))

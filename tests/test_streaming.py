@@ -1,18 +1,23 @@
 """What the streaming jobs deliver in which micro-batch, and how they recover from a crash."""
 
 import os
+import random
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests import by_hand
 from tests.compare import tuples
-from tests.fleet import Reading, Write, at, deliver, drive, line_of, write_lines
+from tests.fleet import Reading, Write, at, deliver, drive, line_of, restless_history, write_lines
 from voltspan import schemas
 from voltspan.functions.times import HOUR_S
+from voltspan.sinks import keyed
 from voltspan.sinks.readings import Quarantine, read_landed
 from voltspan.sinks.sessions import SessionFeed, SessionTable
 from voltspan.sources.files import stream_table
 from voltspan.streaming import alerts, ingest, sessions, totals
+from voltspan.streaming.reports import DeliveryReport, LateReadings
 from voltspan.streaming.runner import UNTIL_CAUGHT_UP
 
 
@@ -63,6 +68,58 @@ def test_a_session_is_emitted_once_when_it_closes(spark, tmp_path, feed_to):
     ]
 
 
+def test_a_micro_batch_writes_only_the_state_of_its_own_vehicles(spark, tmp_path, feed_to):
+    feed = feed_to(sessions.start_session_stream, SessionFeed(spark, str(tmp_path / "feed")))
+    feed(*(Reading(seq, str(seq), at(0)) for seq in range(10_000)))
+    feed(Reading(10_000, "7", at(30)))
+    (written,) = tmp_path.glob("checkpoint/vehicles/*.writes/write=*-1")
+    assert tuples(spark.read.parquet(str(written)), "vehicle_id", "saved.counter") == [("7", 2)]
+    assert sessions.read_vehicle_states(spark, str(tmp_path / "checkpoint")).count() == 10_000
+
+
+def test_uneven_micro_batches_with_a_crash_and_compactions_equal_brute_force(spark, tmp_path, feed_to, monkeypatch):
+    monkeypatch.setattr(keyed, "STEPS_PER_COMPACTION", 6)
+    rng = random.Random(4)
+    histories = [restless_history(rng, str(size), size) for size in (40, 150, 400)]
+    sent = sorted((reading for history in histories for reading in history), key=lambda reading: reading.ts)
+    sent = [reading._replace(seq=seq) for seq, reading in enumerate(sent)]
+    emitted = SessionFeed(spark, str(tmp_path / "feed"))
+    feed = feed_to(sessions.start_session_stream, emitted)
+    for number, (start, end) in enumerate(pairwise([0, *sorted(rng.sample(range(1, 590), 19)), 590])):
+        deliver(tmp_path / "in", sent[start:end])
+        if number == 11:
+            crash_after(emitted, "append", feed)
+            emitted.compact()
+        feed()
+    columns = ("session_no", "session_type", "start_ts", "end_ts", "start_soc", "end_soc", "ended_by")
+    assert tuples(emitted.read(), "vehicle_id", *columns, "temp_max", "temp_min", "closed_seq") == [
+        (vehicle_id, *session)
+        for vehicle_id in ("150", "40", "400")
+        for session in by_hand.closed_sessions([r for r in sent if r.vehicle_id == vehicle_id], 5, 1800)
+    ]
+
+
+def test_reports_tell_each_delivery_and_late_reading_once(spark, tmp_path):
+    lines = list(map(line_of, drive("P6 N11")))
+    deliveries, late = DeliveryReport(spark, f"{tmp_path}/deliveries"), LateReadings(spark, f"{tmp_path}/late")
+
+    def run() -> None:
+        tables = SessionTable(spark, f"{tmp_path}/t"), Quarantine(spark, f"{tmp_path}/q")
+        options = {"trigger_s": UNTIL_CAUGHT_UP, "reports": [deliveries, late]}
+        sessions.start_stream_job(spark, f"{tmp_path}/in", f"{tmp_path}/c", *tables, **options).awaitTermination()
+
+    write_lines(tmp_path / "in" / "arrived=1" / "a.csv", lines[:10][::-1])
+    run()
+    write_lines(tmp_path / "in" / "arrived=2" / "a.csv", [lines[3], lines[3], lines[9], "cut,off"])
+    write_lines(tmp_path / "in" / "arrived=3" / "a.csv", lines[10:])
+    crash_after(late, "append", run)
+    run()
+    counts = tuples(deliveries.read(), "batch_id", "received", "late_rows", "sessions_closed")
+    assert counts == [(0, 10, 0, 0), (1, 3, 2, 0), (1, 7, 0, 1)]
+    assert tuples(late.with_totals(), "ts", "behind_s", "vehicle_late_rows") == [(at(90), 180, 2)] * 2
+    assert tuples(sessions.read_vehicle_states(spark, f"{tmp_path}/c"), "late_rows") == [(2,)]
+
+
 def test_running_job_picks_up_plain_files_and_dates_them_by_modification(spark, tmp_path):
     def arrive(name: str, lines: list[str], second: int) -> None:
         write_lines(tmp_path / "upload" / name, lines)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 import tempfile
 from pathlib import Path
 from urllib.parse import urlparse
@@ -11,13 +12,14 @@ import pytest
 from tests.compare import tuples
 from tests.fleet import Reading, Write, at, drive, frame
 from voltspan import schemas, workspace
+from voltspan.functions.times import DAY_S, DateRange
 from voltspan.operators.readings import hourly_rollup, vehicle_history
-from voltspan.sinks import commits
-from voltspan.sinks.commits import AppendOnlyTable, CommitLog, Snapshots
+from voltspan.sinks import keyed
 from voltspan.sinks.connector import ConnectorSink, hbase_sink
-from voltspan.sinks.keyed import SUM, KeyedTable
+from voltspan.sinks.keyed import SUM, KeyedTable, Step, VehicleState
 from voltspan.sinks.readings import HourlyTable, read_history, write_histories
 from voltspan.sinks.sessions import CellTable, SessionTable
+from voltspan.sinks.tables import AppendOnlyTable
 
 
 class Values(KeyedTable):
@@ -40,9 +42,9 @@ def test_last_write_wins_and_omitted_values_survive(spark, tmp_path, layout):
     table = layout(spark, str(tmp_path))
     first = [Write(1, "later"), Write(2, "streamed", temp_max=35, temp_min=27), Write(3, "kept")]
     second = [
-        Write(1, "later", end_ts=at(1019)),
-        Write(2, "streamed", "charge", temp_min=20),
-        Write(3, "kept", end_soc=math.nan),
+        Write(7, "later", end_ts=at(1019)),
+        Write(8, "streamed", "charge", temp_min=20),
+        Write(9, "kept", end_soc=math.nan),
         Write(5, "twice", end_ts=at(-119)),
         Write(4, "twice", temp_max=9),
         Write(6, "broken", start_ts=None),
@@ -59,9 +61,12 @@ def test_last_write_wins_and_omitted_values_survive(spark, tmp_path, layout):
     ]
 
 
-def test_merging_commits_changes_no_content_and_bounds_their_number(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "MERGE_FAN_IN", 2)
-    monkeypatch.setattr(commits, "READER_GRACE_S", 0)
+def delete_unused(table) -> None:
+    for path in table.unused_paths():
+        shutil.rmtree(path)
+
+
+def test_compaction_changes_no_content_and_leaves_one_folder(spark, tmp_path):
     rng = random.Random(5)
     values, sums = Values(spark, str(tmp_path / "values")), Sums(spark, str(tmp_path / "sums"))
     journal = Journal(spark, str(tmp_path / "journal"))
@@ -75,40 +80,73 @@ def test_merging_commits_changes_no_content_and_bounds_their_number(spark, tmp_p
         appended += rows
         newest |= dict(rows)
         totals |= {key: totals.get(key, 0) + value for key, value in rows}
+        for table in (values, sums, journal) if number in (3, 8) else ():
+            table.compact()
+            delete_unused(table)
+    sums.write(written, "write-8")
     assert dict(values.read().collect()) == {key: value for key, value in newest.items() if value >= 0}
     assert dict(sums.read().collect()) == totals
     assert tuples(journal.read()) == sorted(appended)
-    assert len(CommitLog(spark, str(tmp_path / "sums"), Sums.kind).live()) == 3
-    assert len(list((tmp_path / "sums" / "data").iterdir())) <= 5
+    assert len(list((tmp_path / "sums").glob("*/write=*"))) == 3
+
 
+def test_old_and_repeated_writes_of_a_log_roll_nothing_back(spark, tmp_path):
+    def put(put_id: int, write_id: str, temp_max: int | None = None) -> None:
+        rows = frame(spark, [Write(put_id, end_soc=float(put_id), temp_max=temp_max)], schemas.SESSION_LOG)
+        table.upsert(rows, write_id, order="put_id", writer="batch")
 
-def test_two_jobs_that_merge_at_the_same_time_count_nothing_twice(spark, tmp_path, monkeypatch):
+    table = SessionTable(spark, str(tmp_path))
+    for put_id in [*range(1, 10), *range(11, 22)]:
+        put(put_id, f"write-{put_id}", 31 if put_id == 1 else None)
+    table.compact()
+    delete_unused(table)
+    put(10, "delayed", 40)
+    put(1, "write-1", 31)
+    put(1, "under-another-id", 31)
+    assert tuples(table.read(), "last_put_id", "end_soc", "temp_max") == [(21, 21.0, 40)]
+
+
+def test_jobs_that_write_and_compact_at_the_same_time_lose_and_double_nothing(spark, tmp_path, monkeypatch):
     row = frame(spark, [(1, 1)], Values.schema)
-    slow, quick = (CommitLog(spark, str(tmp_path), Journal.kind) for _ in range(2))
-    for write_id in ("one", "two", "three"):
-        slow.append(row, write_id)
-    monkeypatch.setattr(commits, "MERGE_FAN_IN", 3)
+    slow, quick = Sums(spark, str(tmp_path)), Sums(spark, str(tmp_path))
 
-    def scan(group):
-        return spark.read.parquet(*map(slow.path_of, group))
+    def overtake_next_write(write_id: str) -> None:
+        def rename(folder, name, new_name):
+            monkeypatch.undo()
+            quick.write(row, write_id)
+            quick.compact()
+            folder.rename(name, new_name)
 
-    def overtaken(group):
-        quick.append(row, "four")
-        quick.merge_small_commits(scan)
-        return scan(group)
+        monkeypatch.setattr(workspace.Folder, "rename", rename)
 
-    slow.merge_small_commits(overtaken)
-    assert Journal(spark, str(tmp_path)).read().count() == 4
+    overtake_next_write("two")
+    slow.write(row, "one")
+    overtake_next_write("three")
+    slow.compact()
+    slow.write(row, "one")
+    assert tuples(quick.read()) == [(1, 3)]
 
 
-def test_a_query_under_way_survives_the_merging_of_its_commits(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(commits, "MERGE_FAN_IN", 2)
+def test_a_query_under_way_survives_a_compaction(spark, tmp_path):
     table, row = Journal(spark, str(tmp_path)), frame(spark, [(1, 1)], Values.schema)
     table.append(row, "first")
     under_way = table.read()
-    for number in range(4):
-        table.append(row, f"later-{number}")
-    assert (under_way.count(), table.read().count()) == (1, 5)
+    table.append(row, "second")
+    table.compact()
+    assert (under_way.count(), table.read().count()) == (1, 2)
+
+
+@pytest.mark.parametrize("layout", [SessionTable, CellTable])
+def test_reading_one_day_opens_no_other_days_files(spark, tmp_path, layout):
+    table = layout(spark, str(tmp_path))
+    writes = [Write(day, start_ts=at(day * DAY_S)) for day in (-1, 0, 1)]
+    table.upsert(frame(spark, writes, schemas.SESSION_LOG), "write", order="put_id", writer="batch")
+    others = list(tmp_path.glob("*/*/day=2015-05-0[57]/*.parquet"))
+    for file in others:
+        file.write_text("deliberately made unreadable")
+    one_day = table.sessions([at(0).date()])
+    assert len(others) == 2 and tuples(one_day, "start_ts") == [(at(0),)]
+    assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString()
 
 
 def test_an_external_store_gets_one_row_of_text_per_key(spark, tmp_path):
@@ -145,18 +183,23 @@ def test_unsafe_writes_are_refused(spark, tmp_path):
         Values(spark, str(tmp_path)).write(rows, "other")
 
 
-def test_snapshots_replay_the_last_step_and_remove_only_their_own_files(spark, tmp_path):
-    def count_up(before):
-        return spark.range(1, 2) if before is None else before.selectExpr("id + 1 AS id")
+def test_state_skips_a_finished_step_and_removes_only_its_own_folders(spark, tmp_path, monkeypatch):
+    class Steps(VehicleState):
+        kind = "steps"
+        schema = "vehicle_id STRING, steps BIGINT"
 
-    Snapshots(spark, str(tmp_path)).advance("a", count_up)
-    from_earlier_run = set((tmp_path / "data").iterdir())
-    restarted = Snapshots(spark, str(tmp_path))
-    assert [restarted.advance(step, count_up).first().id for step in "abccde"] == [1, 2, 3, 3, 4, 5]
-    left = set((tmp_path / "data").iterdir())
-    assert from_earlier_run < left and len(left) == 3
-    replaced = set(map(Path, commits.unused_paths(spark, str(tmp_path))))
-    assert from_earlier_run < replaced and len(left - replaced) == 1
+    def count_up(saved):
+        return saved.selectExpr("'v' AS vehicle_id", "coalesce(max(steps), 0) + 1 AS steps")
+
+    monkeypatch.setattr(keyed, "STEPS_PER_COMPACTION", 3)
+    readings = frame(spark, drive("P1"))
+    Steps(spark, str(tmp_path)).advance(readings, Step(0, "0"), count_up)
+    restarted = Steps(spark, str(tmp_path))
+    for number in (0, 1, 2, 2, 3):
+        restarted.advance(readings, Step(number, str(number)), count_up)
+    assert tuples(restarted.read()) == [("v", 4)]
+    assert {path.name for path in (tmp_path / "steps.writes").iterdir()} == {"write=0", "write=3"}
+    assert restarted.unused_paths() == [str(tmp_path / "steps.writes" / "write=0")]
 
 
 def test_rerunning_a_date_replaces_only_that_date(spark, tmp_path):
@@ -167,6 +210,11 @@ def test_rerunning_a_date_replaces_only_that_date(spark, tmp_path):
     stored = tuples(table.read(), "vehicle_id", "hour_start", "reading_count")
     assert stored == [("v", at(0), 1), ("v", at(86_400), 2)]
 
+    table.replace_dates(hourly_rollup(frame(spark, [])), "empty", DateRange(at(0).date(), at(0).date()))
+    assert tuples(table.read(), "hour_start") == [(at(86_400),)]
+    table.compact()
+    assert tuples(table.read(), "hour_start") == [(at(86_400),)]
+
 
 def test_one_stored_history_reads_back_in_order(spark, tmp_path, either_way):
     history = drive("P40 N30")

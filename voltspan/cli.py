@@ -10,20 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltspan.functions.battery import SAMPLES_PER_DAY
 from voltspan.functions.times import DateRange
+from voltspan.jobs.clocks import repair_clocks
+from voltspan.jobs.corrections import CorrectableTelemetry
 from voltspan.jobs.incremental import IncrementalSessions
 from voltspan.jobs.store import migrate_store
-from voltspan.jobs.telemetry import ingest_files, report_completeness, run_batch_job
+from voltspan.jobs.telemetry import ingest_files, preview_feed, report_completeness, run_batch_job
 from voltspan.jobs.words import count_words
+from voltspan.operators.boundaries import union_session_types
 from voltspan.operators.readings import hourly_rollup, within
 from voltspan.operators.sessions import BATCH_RULE, STREAM_RULE, SessionRule
 from voltspan.plans.catalog import QUERIES
-from voltspan.schemas import READINGS, SESSION_LOG, SESSION_STORE
+from voltspan.schemas import LINE_CORRECTIONS, READINGS, SESSION_LOG, SESSION_STORE, TELEMETRY_LINES
 from voltspan.settings import session_builder
 from voltspan.sinks.connector import hbase_sink
 from voltspan.sinks.readings import HourlyTable, Quarantine
-from voltspan.sinks.sessions import CellTable, SessionFeed, SessionSink, SessionTable
+from voltspan.sinks.sessions import BoundaryLines, CellTable, SessionFeed, SessionSink, SessionTable
 from voltspan.sources.files import stream_table
 from voltspan.streaming import alerts, ingest, sessions, totals
+from voltspan.streaming.reports import DeliveryReport, LateReadings
 from voltspan.streaming.runner import TRIGGER_S, UNTIL_CAUGHT_UP
 
 Arguments = argparse.Namespace
@@ -45,7 +49,17 @@ _LIVE_TABLES = {
     )
 }
 _TABLES = {kind: table for kind, (table, _, _) in _LIVE_TABLES.items()} | {
-    table.kind: table for table in (CellTable, Quarantine, HourlyTable, IncrementalSessions)
+    table.kind: table
+    for table in (
+        CellTable,
+        Quarantine,
+        HourlyTable,
+        IncrementalSessions,
+        BoundaryLines,
+        DeliveryReport,
+        LateReadings,
+        totals.Contributions,
+    )
 }
 
 
@@ -64,7 +78,8 @@ def _readings_of_days(spark: SparkSession, args: Arguments) -> DataFrame:
 def _batch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report completeness and upsert the sessions of a date range of telemetry files."""
     target, rule = _session_sink(spark, args), SessionRule(args.bound)
-    run = run_batch_job(spark, args.input, _days(args), target, args.reports, rule, args.samples_per_day)
+    days, evidence = _days(args), args.boundary_lines and BoundaryLines(spark, args.boundary_lines)
+    run = run_batch_job(spark, args.input, days, target, args.reports, rule, args.samples_per_day, evidence)
     return run.completeness.select("report")
 
 
@@ -72,11 +87,36 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     """Watch a folder of telemetry files and upsert sessions as they close."""
     target, quarantine = _session_sink(spark, args), Quarantine(spark, args.quarantine)
     rule = SessionRule(args.bound, args.parking_minutes * 60, temperatures=True)
+    wanted = {DeliveryReport: args.delivery_report, LateReadings: args.late_readings}
+    reports = [report(spark, path) for report, path in wanted.items() if path]
     sessions.start_stream_job(
-        spark, args.input, args.checkpoint, target, quarantine, rule, args.trigger_s
+        spark, args.input, args.checkpoint, target, quarantine, rule, args.trigger_s, reports
     ).awaitTermination()
 
 
+def _preview(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show the first lines of each raw file, and why any would be rejected."""
+    return preview_feed(spark, args.input, args.lines).orderBy("source_file", "pos")
+
+
+def _repair_clocks(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store archived lines as readings with reset and stuck clocks repaired, and list the faults."""
+    lines = spark.read.schema(TELEMETRY_LINES).parquet(args.input)
+    return repair_clocks(lines, args.target, args.quarantine).faults
+
+
+def _correct(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load archived lines once, take in a Parquet table of corrections, and list the changed sessions."""
+    stored = CorrectableTelemetry(spark, args.table)
+    stored.load(spark.read.schema(TELEMETRY_LINES).parquet(args.input))
+    return stored.replay(spark.read.schema(LINE_CORRECTIONS).parquet(args.corrections), uuid.uuid4().hex)
+
+
+def _combine(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Put a Parquet table of charges and one of discharges into one table, tagged by type."""
+    return union_session_types(spark.read.parquet(args.charges), spark.read.parquet(args.discharges))
+
+
 def _completeness(spark: SparkSession, args: Arguments) -> DataFrame:
     """Report each vehicle's share of its expected readings."""
     return report_completeness(spark, args.input, _days(args), args.samples_per_day)
@@ -112,7 +152,7 @@ def _extend(spark: SparkSession, args: Arguments) -> None:
 def _roll_up(spark: SparkSession, args: Arguments) -> None:
     """Write or redo the hourly rollup for some dates of a Parquet table of readings."""
     hours = hourly_rollup(_readings_of_days(spark, args))
-    HourlyTable(spark, args.table).replace_dates(hours, write_id=uuid.uuid4().hex)
+    HourlyTable(spark, args.table).replace_dates(hours, uuid.uuid4().hex, _days(args))
 
 
 def _import_cells(spark: SparkSession, args: Arguments) -> None:
@@ -130,6 +170,13 @@ def _read(spark: SparkSession, args: Arguments) -> DataFrame:
     return _TABLES[args.kind](spark, args.table).read()
 
 
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a table into one folder, and print the folders that it no longer needs."""
+    table = _TABLES[args.kind](spark, args.table)
+    table.compact()
+    print(*table.unused_paths(), sep="\n")
+
+
 def _vehicles(spark: SparkSession, args: Arguments) -> DataFrame:
     """Read each vehicle's mode, open session and late readings from a session stream's checkpoint."""
     return sessions.read_vehicle_states(spark, args.checkpoint)
@@ -149,6 +196,10 @@ _ARGUMENTS = {
     "--samples-per-day": {"type": int, "default": SAMPLES_PER_DAY},
     "--bound": {"type": int, "help": "debounce bound"},
     "--parking-minutes": {"type": int, "default": STREAM_RULE.parking_gap_s // 60},
+    "--boundary-lines": {"help": "a table for the raw lines at which sessions start and end"},
+    "--delivery-report": {"help": "a table for each vehicle's readings per delivery"},
+    "--late-readings": {"help": "a table for the readings dropped as late"},
+    "--lines": {"type": int, "default": 10, "help": "lines per file"},
     "--layout": {"choices": _LAYOUTS, "default": "typed"},
     "--hbase": {"action": "store_true", "help": "the table is an HBase table's name"},
     "--trigger-s": {"type": int, "default": TRIGGER_S, "help": "seconds between looks at the folder"},
@@ -173,13 +224,13 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     days, trigger, sink = "--first --last", "--trigger-s --until-caught-up", "--layout --hbase"
-    batch = add("batch", _batch, f"input table reports {days} --samples-per-day --bound {sink}")
+    batch = add("batch", _batch, f"input table reports {days} --samples-per-day --bound --boundary-lines {sink}")
     batch.set_defaults(bound=BATCH_RULE.bound)
-    stream = add(
-        "stream", _stream, f"input checkpoint table quarantine --bound --parking-minutes {sink} {trigger}"
-    )
+    options = f"--bound --parking-minutes --delivery-report --late-readings {sink} {trigger}"
+    stream = add("stream", _stream, f"input checkpoint table quarantine {options}")
     stream.set_defaults(bound=STREAM_RULE.bound)
     add("completeness", _completeness, f"input {days} --samples-per-day --output")
+    add("preview", _preview, "input --lines --output")
     add("ingest", _ingest, "input target")
     add("stream-ingest", _stream_ingest, f"input checkpoint target {trigger}")
     add("word-count", _word_count, "input --output")
@@ -188,6 +239,10 @@ def _parser() -> argparse.ArgumentParser:
     add("roll-up", _roll_up, f"input table {days}")
     add("import-cells", _import_cells, "input table")
     add("migrate", _migrate, "input target quarantine")
+    add("repair-clocks", _repair_clocks, "input target quarantine --output")
+    add("correct", _correct, "input corrections table --output")
+    add("combine", _combine, "charges discharges --output")
+    add("compact", _compact, "table", kinds=list(_TABLES))
     add("read", _read, "table --output", kinds=list(_TABLES))
     add("vehicles", _vehicles, "checkpoint --output")
     query = add("query", _query, "name archive --output")

@@ -1,32 +1,36 @@
 """Repair of stored batch sessions after readings have come late."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from voltspan.functions.columns import named
-from voltspan.operators.readings import in_time_order
+from voltspan.operators.joins import lookup_join
+from voltspan.operators.readings import TIME_ORDER, usable
 from voltspan.operators.sessions import BATCH_RULE, SessionRule, all_sessions, detect_spans
+from voltspan.operators.timeline import Timeline
 from voltspan.sinks.keyed import KeyedTable
 from voltspan.workspace import stage
 
-MAX_BROADCAST_BYTES = 64 * 2**20
-_BROADCAST_ROW_OVERHEAD = 64
-
 _VALUES = ("session_type", "end_ts", "start_soc", "end_soc")
 _VALUE_STRUCT = f"struct({', '.join(_VALUES)})"
 
 
 class RepairableSessions(KeyedTable):
-    """The batch sessions of one date range, keyed by vehicle and start."""
+    """The batch sessions of one date range, keyed by vehicle and start. Readings are taken in ``order``."""
 
     kind = "repairable_sessions"
     schema = """vehicle_id STRING, start_ts TIMESTAMP_NTZ, session_type STRING,
         end_ts TIMESTAMP_NTZ, start_soc DOUBLE, end_soc DOUBLE"""
     keys = ("vehicle_id", "start_ts")
 
+    def __init__(self, spark: SparkSession, path: str, order: Sequence[str] = TIME_ORDER) -> None:
+        super().__init__(spark, path)
+        self._order = order
+
     def build(self, readings: DataFrame, write_id: str, rule: SessionRule = BATCH_RULE) -> None:
         """Store the sessions of the readings known so far."""
-        self.write(_detect(readings, rule), write_id, order="session_no")
+        self.write(self._detect(readings, rule), write_id, order="session_no")
 
     def repair(
         self, readings: DataFrame, late: DataFrame, write_id: str, rule: SessionRule = BATCH_RULE
@@ -36,26 +40,16 @@ class RepairableSessions(KeyedTable):
         A late reading can move a session's start and with it the key, so upserts alone would leave
         orphans. Inserts, updates and deletes are one atomic write, and a second repair finds none.
         """
-        stored = self.read()
         vehicles = stage(late.select("vehicle_id").distinct(), "late-vehicles")
-        if _fits_a_broadcast(vehicles):
-            stored = stored.join(F.broadcast(vehicles), "vehicle_id", "left_semi")
-            readings = readings.join(F.broadcast(vehicles), "vehicle_id", "left_semi")
-        changes = stage(_differences(stored, _detect(readings, rule)), "changes")
+        theirs = lookup_join(readings, vehicles, "vehicle_id", self._order, "left_semi")
+        changes = stage(_differences(self.read(only=vehicles), self._detect(theirs, rule)), "changes")
         self.write(changes.select("*", "new.*"), write_id, delete="new IS NULL")
         sides = {f"{side}_{name}": f"{side}.{name}" for side in ("old", "new") for name in _VALUES}
         kind = "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"
         return changes.select(*self.keys, *named(change_kind=kind, **sides))
 
-
-def _fits_a_broadcast(vehicles: DataFrame) -> bool:
-    """If not, all vehicles are redone: a shuffled join would send a hot one to a single task."""
-    (size,) = vehicles.selectExpr(f"sum(octet_length(vehicle_id) + {_BROADCAST_ROW_OVERHEAD})").first()
-    return (size or 0) <= MAX_BROADCAST_BYTES
-
-
-def _detect(readings: DataFrame, rule: SessionRule) -> DataFrame:
-    return all_sessions(detect_spans(in_time_order(readings), rule))
+    def _detect(self, readings: DataFrame, rule: SessionRule) -> DataFrame:
+        return all_sessions(detect_spans(Timeline.of(usable(readings), self._order), rule))
 
 
 def _differences(stored: DataFrame, redone: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltspan.functions.columns import derive
+from voltspan.functions.times import date_of
 from voltspan.operators.readings import TIME_ORDER, usable
-from voltspan.operators.resume import continue_spans
+from voltspan.operators.resume import continue_spans, detector_states
 from voltspan.operators.sessions import BATCH_RULE, SessionRule, all_sessions
-from voltspan.sinks.commits import Snapshots
-from voltspan.sinks.keyed import EARLIEST, KeyedTable
+from voltspan.sinks.keyed import EARLIEST, KeyedTable, Step
+from voltspan.sinks.sessions import DetectorState
+from voltspan.workspace import scratch_scope, stage
 
 
 class IncrementalSessions(KeyedTable):
@@ -21,21 +23,25 @@ class IncrementalSessions(KeyedTable):
         end_ts TIMESTAMP_NTZ, start_soc DOUBLE, end_soc DOUBLE, first_run INT"""
     keys = ("vehicle_id", "session_no")
     rules = {"first_run": EARLIEST}
+    day = date_of("start_ts")
 
     def __init__(self, spark: SparkSession, path: str, rule: SessionRule = BATCH_RULE) -> None:
         super().__init__(spark, f"{path}/sessions")
-        self._state = Snapshots(spark, f"{path}/state")
+        self._state = DetectorState(spark, f"{path}/state")
         self._rule = rule
 
     def extend(self, readings: DataFrame, run_no: int) -> None:
         """Take in the readings of the next dates; the sessions left open are extended in place.
 
-        Repeating the latest run changes nothing. Readings older than their vehicle's last are
-        skipped as late.
+        ``run_no`` must rise from run to run, and repeating a run changes nothing. Readings older than
+        their vehicle's last are skipped as late.
         """
-        run_id = f"run-{run_no}"
-        spans = self._state.advance(
-            run_id, lambda before: continue_spans(before, usable(readings), TIME_ORDER, self._rule)
-        )
-        changed = all_sessions(spans.where("new_rows > 0"))
-        self.write(derive(changed, first_run=str(run_no)), run_id)
+        readings, step = usable(readings), Step(run_no, f"run-{run_no}")
+
+        def work(saved: DataFrame) -> DataFrame:
+            spans = stage(continue_spans(saved, readings, TIME_ORDER, self._rule), "spans")
+            self.write(derive(all_sessions(spans), first_run=str(run_no)), step.write_id, version=str(run_no))
+            return detector_states(spans)
+
+        with scratch_scope(self._spark):
+            self._state.advance(readings, step, work)

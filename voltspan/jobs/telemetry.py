@@ -7,23 +7,30 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from voltspan.functions.battery import SAMPLES_PER_DAY
+from voltspan.functions.columns import derive
 from voltspan.functions.times import DateRange
+from voltspan.operators.boundaries import boundary_lines
 from voltspan.operators.completeness import completeness
 from voltspan.operators.sessions import BATCH_RULE, SessionRule, all_sessions, detect_spans
-from voltspan.operators.telemetry import accepted, parse_lines
+from voltspan.operators.telemetry import LINE_ORDER, accepted, parse_lines, preview_files
 from voltspan.operators.timeline import Timeline
 from voltspan.schemas import STORED_SESSION_COLUMNS, TEMPERATURE_COLUMNS
-from voltspan.sinks.readings import STATUS, LandedLines, for_landing, read_landed
-from voltspan.sinks.sessions import SessionSink
-from voltspan.sources.files import read_lines
+from voltspan.sinks.readings import LANDED_PARTITIONS, LandedLines, for_landing, read_landed
+from voltspan.sinks.sessions import BoundaryLines, SessionSink
+from voltspan.sources.files import FILE_ORDER, read_lines, read_ordered_lines
 from voltspan.workspace import save
 
 
-def _land(parsed: DataFrame, target: str) -> LandedLines:
-    for_landing(parsed).write.partitionBy(STATUS).parquet(target)
+def _land(parsed: DataFrame, target: str, keep_text: bool = False) -> LandedLines:
+    for_landing(parsed, keep_text).write.partitionBy(*LANDED_PARTITIONS).parquet(target)
     return read_landed(parsed.sparkSession, target)
 
 
+def preview_feed(spark: SparkSession, input_path: str, count: int = 10) -> DataFrame:
+    """The first lines of a raw file, or of each file in a folder, and why any would be rejected."""
+    return preview_files(read_ordered_lines(spark, input_path), FILE_ORDER, count)
+
+
 def ingest_files(spark: SparkSession, input_path: str, target: str) -> LandedLines:
     """Write the files' readings as a typed table, and their other lines to a quarantine.
 
@@ -57,22 +64,28 @@ def run_batch_job(
     reports_path: str,
     rule: SessionRule = BATCH_RULE,
     samples_per_day: int = SAMPLES_PER_DAY,
+    evidence: BoundaryLines | None = None,
 ) -> BatchRun:
     """Report completeness for the days, and upsert their sessions into ``target``.
 
     The range clips sessions: detection starts afresh on its first day, and each vehicle's last
     session ends at its last reading. Every run reports to a new folder under ``reports_path``.
+    ``evidence`` gets the raw lines at which the sessions start and end.
     The upsert comes last and is atomic, so a stopped run can simply be started again.
     """
     run_id = f"batch-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     folder = f"{reports_path}/{run_id}"
     parsed = parse_lines(read_lines(spark, input_path))
-    lines = _land(parsed.where(f"reason IS NOT NULL OR {days.contains('ts')}"), f"{folder}/lines")
+    in_range = parsed.where(f"reason IS NOT NULL OR {days.contains('ts')}")
+    lines = _land(in_range, f"{folder}/lines", keep_text=evidence is not None)
     report = save(completeness(lines.readings, days, samples_per_day), f"{folder}/completeness")
 
-    # Lines carry no message number, so readings of one second are ordered by their values.
-    order = ("ts", "current_a", "soc", *(TEMPERATURE_COLUMNS if rule.temperatures else ()))
+    order = (*LINE_ORDER, *(TEMPERATURE_COLUMNS if rule.temperatures else ()))
     found = all_sessions(detect_spans(Timeline.of(lines.readings.select("vehicle_id", *order), order), rule))
-    sessions = save(found.select("session_no", *STORED_SESSION_COLUMNS), f"{folder}/sessions")
+    ends = ("opening", "closing", "ended_by")
+    sessions = save(found.select("session_no", *STORED_SESSION_COLUMNS, *ends), f"{folder}/sessions")
+    if evidence is not None:
+        span = {"first_day": f"DATE '{days.first}'", "last_day": f"DATE '{days.last}'"}
+        evidence.write(derive(boundary_lines(sessions, lines.readings), **span), run_id)
     target.upsert(sessions, run_id, order="session_no", writer="batch")
     return BatchRun(folder, lines.quarantine, report, sessions)

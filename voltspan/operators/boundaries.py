@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame
 from voltspan.functions.columns import derive, named
 from voltspan.functions.scans import latest, running_count
 from voltspan.functions.times import seconds_between
+from voltspan.operators.joins import lookup_join
 from voltspan.operators.readings import TIME_ORDER, usable
 from voltspan.operators.timeline import Timeline
 from voltspan.workspace import stage
 
 
-def session_boundaries(sessions: DataFrame) -> DataFrame:
+def session_boundaries(sessions: DataFrame, *carried: str) -> DataFrame:
     """A ``start`` and an ``end`` reading per session, with ``n`` counting per vehicle and type.
 
     The sessions must alternate in type, as they do under a rule without parking cuts.
@@ -20,6 +21,7 @@ def session_boundaries(sessions: DataFrame) -> DataFrame:
         "session_type",
         "(session_no + 1) DIV 2 AS n",
         "stack(2, 'start', opening, 'end', closing) AS (edge, reading)",
+        *carried,
     )
     return edges.select(
         "vehicle_id",
@@ -30,9 +32,24 @@ def session_boundaries(sessions: DataFrame) -> DataFrame:
         "reading.ts",
         "reading.current_a",
         "reading.soc",
+        *carried,
     )
 
 
+def boundary_lines(sessions: DataFrame, lines: DataFrame) -> DataFrame:
+    """The boundaries of sessions found in file readings, each with the raw ``line_text`` of its reading.
+
+    Of lines with equal values, which sort by their text, a session starts at the first, and a vehicle's
+    last session ends at the last. So the texts need not travel through the detector.
+    """
+    values = "struct(vehicle_id, ts, current_a + 0D AS current_a, soc + 0D AS soc)"
+    edges = derive(session_boundaries(sessions, "row_key", "ended_by"), reading=values)
+    texts = lines.select("source_file", "line_text", *named(reading=values))
+    chosen = "IF(edge = 'end' AND max(ended_by) IS NULL, max(line_text), min(line_text))"
+    matched = lookup_join(texts, edges, "reading", spread_by=["source_file", "line_text"])
+    return matched.groupBy("vehicle_id", "session_type", "n", "edge", "row_key", "ts").agg(*named(line_text=chosen))
+
+
 def pair_boundaries(boundaries: DataFrame) -> DataFrame:
     """Pair the n-th start with the n-th end per vehicle and type; a lone edge gives no interval."""
     ends = {

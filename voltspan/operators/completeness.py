@@ -20,6 +20,7 @@ from voltspan.functions.times import (
     floor_time,
     seconds_between,
 )
+from voltspan.operators.joins import lookup_join
 from voltspan.operators.readings import IS_USABLE, in_time_order, usable, within
 
 
@@ -39,14 +40,17 @@ def completeness(
     )
 
 
-def lifetime_completeness(readings: DataFrame, samples_per_day: int = SAMPLES_PER_DAY) -> DataFrame:
-    """Readings sent and due from each vehicle's own first day through its last.
+def period_expectations(
+    readings: DataFrame, periods: DataFrame, samples_per_day: int = SAMPLES_PER_DAY
+) -> DataFrame:
+    """Per period: the readings ``expected`` of a vehicle, and how many vehicles sent how many on average.
 
-    This is fair to vehicles that joined or left the fleet part-way through a report's range.
+    A period without both dates, or that ends before it starts, expects null.
     """
-    spans = named(first_date=date_of("min(ts)"), last_date=date_of("max(ts)"), actual="count(*)")
-    due = expected_samples("first_date", "last_date", samples_per_day)
-    return derive(usable(readings).groupBy("vehicle_id").agg(*spans), expected=due)
+    sent = completeness_by_period(readings, periods, samples_per_day).groupBy("period_id")
+    due = f"IF(start_date <= end_date, {expected_samples('start_date', 'end_date', samples_per_day)}, NULL)"
+    fleet = sent.agg(*named(vehicles="count(*)", mean_actual="avg(actual)"))
+    return derive(periods, expected=due).join(fleet, "period_id", "left").fillna({"vehicles": 0})
 
 
 def completeness_by_period(
@@ -63,8 +67,7 @@ def completeness_by_period(
         month="explode(sequence(trunc(start_date, 'MONTH'), end_date, INTERVAL 1 MONTH))",
     )
     return (
-        derive(daily, month="trunc(day, 'MONTH')")
-        .join(months, "month")
+        lookup_join(derive(daily, month="trunc(day, 'MONTH')"), months, "month", spread_by=["vehicle_id"])
         .where("day BETWEEN start_date AND end_date")
         .groupBy("period_id", "vehicle_id")
         .agg(

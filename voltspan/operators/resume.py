@@ -11,49 +11,55 @@ from pyspark.sql import DataFrame
 from voltspan.functions.battery import direction, mode_name
 from voltspan.functions.columns import derive, named
 from voltspan.functions.scans import running_max, total
-from voltspan.operators.sessions import IS_OPEN, SessionRule, detect_spans, resume_points
+from voltspan.operators.sessions import SAVED_TYPE, SessionRule, detect_spans, resume_points
 from voltspan.operators.timeline import Timeline
+from voltspan.schemas import READINGS
 
+DETECTOR_STATE = f"{READINGS}, saved {SAVED_TYPE}, received BIGINT"
 
-def continue_timeline(saved: DataFrame | None, readings: DataFrame, order: Sequence[str]) -> Timeline:
-    """Each vehicle's saved row, then its new readings in order of arrival, without the late ones.
+IS_LATE = "ts < newest_ts"
 
-    ``is_new`` tells the two kinds apart. Every row carries two counts for its vehicle, late readings
-    included: the ``new_rows``, and all ``received`` so far if the saved row keeps that count.
+
+def arrivals(saved: DataFrame, readings: DataFrame, order: Sequence[str]) -> Timeline:
+    """Each vehicle's saved row, then its new readings in order of arrival, with the ``newest_ts`` so far.
+
+    ``is_new`` tells the two kinds apart. ``received`` counts all the vehicle's readings, those before
+    this step too if the saved row keeps that count.
     """
     rows = derive(readings, is_new="true", received="1L")
-    if saved is not None:
-        rows = rows.unionByName(derive(saved, is_new="false"), allowMissingColumns=True)
-    return (
-        Timeline.of(rows, ("is_new", *order))
-        .scan(newest_ts=running_max("ts"), new_rows=total("INT(is_new)"), received=total("received"))
-        .where("ts = newest_ts")
-    )
+    rows = rows.unionByName(derive(saved, is_new="false"), allowMissingColumns=True)
+    return Timeline.of(rows, ("is_new", *order)).scan(newest_ts=running_max("ts"), received=total("received"))
+
 
+def continue_timeline(saved: DataFrame, readings: DataFrame, order: Sequence[str]) -> Timeline:
+    """The :func:`arrivals` without the late readings."""
+    return arrivals(saved, readings, order).where(f"NOT {IS_LATE}")
 
-def continue_spans(
-    before: DataFrame | None, readings: DataFrame, order: Sequence[str], rule: SessionRule
-) -> DataFrame:
-    """Run the session detector on from the spans of the step before.
 
-    The result holds the sessions that closed in this step and every vehicle's open span.
+def continue_spans(saved: DataFrame, readings: DataFrame, order: Sequence[str], rule: SessionRule) -> DataFrame:
+    """Run the session detector on from :func:`detector_states`.
+
+    The result holds the sessions that closed in this step and each of its vehicles' open span.
     """
-    saved = None if before is None else resume_points(before, per_vehicle=["received"])
-    timeline = continue_timeline(saved, readings, order)
-    return detect_spans(timeline, rule, per_vehicle=["received", "new_rows"])
+    return detect_spans(continue_timeline(saved, readings, order), rule, per_vehicle=["received"])
+
+
+def detector_states(spans: DataFrame) -> DataFrame:
+    """What the next step needs of the result of :func:`continue_spans`."""
+    return resume_points(spans, per_vehicle=["received"])
 
 
-def vehicle_states(spans: DataFrame) -> DataFrame:
-    """A readable row per vehicle from the result of :func:`continue_spans`."""
-    return spans.where(IS_OPEN).select(
+def vehicle_states(states: DataFrame) -> DataFrame:
+    """The readable form of :func:`detector_states`."""
+    return states.select(
         "vehicle_id",
         *named(
-            mode=f"IF(opening IS NULL, 'unknown', {mode_name(direction('opening.current_a'))})",
-            counter="progress.counter",
-            open_start_ts="opening.ts",
-            open_start_soc="opening.soc",
-            last_ts="closing.ts",
-            last_soc="closing.soc",
-            late_rows="received - progress.readings",
+            mode=f"IF(saved.opening IS NULL, 'unknown', {mode_name(direction('saved.opening.current_a'))})",
+            counter="saved.counter",
+            open_start_ts="saved.opening.ts",
+            open_start_soc="saved.opening.soc",
+            last_ts="ts",
+            last_soc="soc",
+            late_rows="received - saved.readings",
         ),
     )

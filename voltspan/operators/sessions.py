@@ -64,13 +64,13 @@ _READING_TYPE = (
 
 # What a vehicle carries from one run to the next: its sessions and readings so far, the open
 # session's first reading, the counter, the current run's anchor and the last non-negative reading.
-_SAVED_TYPE = (
+SAVED_TYPE = (
     f"STRUCT<sessions: BIGINT, opening: {_READING_TYPE}, readings: BIGINT, counter: INT, "
     f"anchor: {_READING_TYPE}, drive: STRUCT<ts: TIMESTAMP_NTZ, soc: DOUBLE>>"
 )
 
 # Columns that the input may lack, and that then count as null.
-_OPTIONAL = {"seq": "BIGINT", "temp_max": "INT", "temp_min": "INT", "saved": _SAVED_TYPE}
+_OPTIONAL = {"seq": "BIGINT", "temp_max": "INT", "temp_min": "INT", "saved": SAVED_TYPE}
 
 # The last reading of a stretch if it is non-negative, or the saved one.
 _OWN_DRIVE = f"""coalesce(saved.drive,

@@ -1,10 +1,13 @@
 """From raw telemetry lines to typed readings. No line can make these steps fail."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from voltspan.functions.battery import is_finite
 from voltspan.functions.columns import derive, named
 from voltspan.functions.parsing import event_time_text, parse_double, parse_int, parse_time
+from voltspan.functions.scans import window_spec
 from voltspan.functions.times import seconds_between
 from voltspan.schemas import SENSOR_COLUMNS
 
@@ -25,6 +28,9 @@ FIELD_POSITIONS = {
 
 TYPED_COLUMNS = ("vehicle_id", "ts", *SENSOR_COLUMNS)
 
+# Lines carry no message number, so readings of one second are ordered by their values.
+LINE_ORDER = ("ts", "current_a", "soc")
+
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Add the known fields as untouched text, null where the line is too short for them."""
@@ -78,6 +84,15 @@ def preview(lines: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
+def preview_files(lines: DataFrame, order: Sequence[str], count: int = 10, file: str = "source_file") -> DataFrame:
+    """Each file's first lines by ``order``, unfiltered, with their key and any reason to reject them.
+
+    Every task hands on at most ``count`` lines per file, and only those that remain are parsed.
+    """
+    ranked = derive(lines, pos=f"row_number() OVER ({window_spec([file], order)})").where(f"pos <= {count}")
+    return parse_lines(ranked.select(file, "pos", "line_text")).select(file, "pos", "vehicle_id", "line_text", "reason")
+
+
 def file_quality(lines: DataFrame) -> DataFrame:
     """Audit each archived file: usable, rejected and resent lines, and their age on arrival.
 

@@ -135,6 +135,22 @@ def closed(histories: str, gap_s: int = 1800) -> str:
     return f"(SELECT * FROM {detected(histories, 5, gap_s)} WHERE ended_by IS NOT NULL)"
 
 
+def changed_sessions(old_histories: str, new_histories: str) -> str:
+    """The keys whose batch sessions differ between two sets of numbered readings."""
+    return f"""
+SELECT vehicle_id, start_ts,
+       CASE WHEN o.end_ts IS NULL THEN 'insert' WHEN n.end_ts IS NULL THEN 'delete'
+            ELSE 'update' END AS change_kind,
+       o.session_type AS old_session_type, o.end_ts AS old_end_ts,
+       o.start_soc AS old_start_soc, o.end_soc AS old_end_soc,
+       n.session_type AS new_session_type, n.end_ts AS new_end_ts,
+       n.start_soc AS new_start_soc, n.end_soc AS new_end_soc
+FROM {upserted(detected(old_histories, 4), "session_no")} o
+FULL JOIN {upserted(detected(new_histories, 4), "session_no")} n USING (vehicle_id, start_ts)
+WHERE (o.session_type, o.end_ts, o.start_soc, o.end_soc)
+      IS DISTINCT FROM (n.session_type, n.end_ts, n.start_soc, n.end_soc)"""
+
+
 def to_double(text: str, exponent: str = "([eE][+-]?[0-9]+)?") -> str:
     pattern = rf"[+-]?[0-9]+(\.[0-9]+)?{exponent}"
     return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS DOUBLE) END"
@@ -152,7 +168,10 @@ def to_time(text: str) -> str:
 
 _LINE_TIME = "f[23] || '/' || f[24] || '/' || f[25] || ' ' || string_split(f[21], ' ')[2]"
 
-PARSED_LINES = f"""(
+
+def parsed(lines: str) -> str:
+    """Lines with their typed reading and the reason to reject them."""
+    return f"""(
     SELECT *, CASE WHEN len(f) < 25 THEN 'fields'
                    WHEN vehicle_id = '' THEN 'id'
                    WHEN ts IS NULL THEN 'time'
@@ -163,7 +182,10 @@ PARSED_LINES = f"""(
                  {to_time(_LINE_TIME)} AS ts,
                  {to_double("f[3]")} AS current_a, {to_double("f[4]")} AS soc,
                  {to_int("f[13]")} AS temp_max, {to_int("f[16]")} AS temp_min
-          FROM (SELECT *, string_split(line_text, ',') AS f FROM telemetry_lines)))"""
+          FROM (SELECT *, string_split(line_text, ',') AS f FROM {lines})))"""
+
+
+PARSED_LINES = parsed("telemetry_lines")
 
 ACCEPTED_LINES = f"(SELECT * EXCLUDE (f, line_text) FROM {PARSED_LINES} WHERE reason IS NULL)"
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltspan.operators import thermal, usage, wear
+from voltspan.operators import ownership, thermal, usage, wear
 from voltspan.operators.session_log import current_sessions, session_timeline, valid_writes
 from voltspan.sources.archive import load
 
@@ -12,6 +12,11 @@ def daily_vehicle_usage(spark: SparkSession, archive: str) -> DataFrame:
     return usage.daily_vehicle_usage(current_sessions(load(spark, archive, "session_log")))
 
 
+def vehicle_timeline(spark: SparkSession, archive: str) -> DataFrame:
+    """Each vehicle's charging, discharging and idle stretches, in which no second counts twice."""
+    return ownership.vehicle_timeline(current_sessions(load(spark, archive, "session_log")))
+
+
 def charge_cycles(spark: SparkSession, archive: str) -> DataFrame:
     """What each charge was used for: the trips, time and SOC spent until the next charge."""
     return usage.charge_cycles(session_timeline(load(spark, archive, "session_log")))

@@ -112,3 +112,21 @@ walks(vehicle_id, soc_band, sessions, step, band, chance) AS (
     FROM walks w JOIN moves m ON m.vehicle_id = w.vehicle_id AND source = band
     WHERE step < 20 GROUP BY ALL)
 SELECT vehicle_id, soc_band, sessions, sum(if(band = 0, chance, 0)) AS risk FROM walks GROUP BY ALL"""
+
+VEHICLE_TIMELINE = f"""
+WITH sessions AS MATERIALIZED (SELECT * FROM {LOGGED_SESSIONS} WHERE length_s > 0),
+moments AS (SELECT DISTINCT vehicle_id, unnest([start_ts, end_ts]) AS since FROM sessions),
+steps AS (SELECT *, lead(since) OVER (PARTITION BY vehicle_id ORDER BY since) AS till FROM moments),
+owned AS (
+    SELECT p.vehicle_id, since, till, max(start_ts) AS owner,
+           coalesce(arg_max(session_type, start_ts), 'idle') AS state
+    FROM steps p
+    LEFT JOIN sessions s ON s.vehicle_id = p.vehicle_id AND start_ts <= since AND since < end_ts
+    WHERE till IS NOT NULL GROUP BY ALL),
+islands AS (
+    SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY since)
+              - row_number() OVER (PARTITION BY vehicle_id, owner ORDER BY since) AS island
+    FROM owned)
+SELECT vehicle_id, min(since) AS from_ts, max(till) AS to_ts, date_diff('second', from_ts, to_ts) AS length_s,
+       state, owner AS session_start_ts
+FROM islands GROUP BY vehicle_id, owner, state, island"""

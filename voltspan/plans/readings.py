@@ -62,12 +62,13 @@ def hourly_rollup(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def expected_samples(spark: SparkSession, archive: str) -> DataFrame:
-    """The readings that each vehicle owed from its first day through its last, and those it sent."""
-    return completeness.lifetime_completeness(load(spark, archive, "readings"))
+    """The readings due from one vehicle in each report period, and the fleet's average against that."""
+    periods = load(spark, archive, "report_periods")
+    return completeness.period_expectations(load(spark, archive, "readings"), periods)
 
 
 def format_percent(spark: SparkSession, archive: str) -> DataFrame:
-    """The completeness report's line for each vehicle that sends typed readings."""
+    """The completeness report's line for each vehicle with typed readings in the report days."""
     report = completeness.completeness(load(spark, archive, "readings"), REPORT_DAYS)
     return report.select("vehicle_id", "report")
 

@@ -57,9 +57,11 @@ SELECT vehicle_id, date_trunc('hour', ts) AS hour_start, count(*) AS reading_cou
 FROM {HISTORIES} GROUP BY ALL"""
 
 EXPECTED_SAMPLES = f"""
-SELECT vehicle_id, min(ts)::DATE AS first_date, max(ts)::DATE AS last_date, count(*) AS actual,
-       (last_date - first_date + 1) * 2880 AS expected
-FROM {USABLE_READINGS} GROUP BY vehicle_id"""
+SELECT period_id, start_date, end_date,
+       CASE WHEN start_date <= end_date THEN (end_date - start_date + 1) * 2880 END AS expected,
+       count(DISTINCT vehicle_id) AS vehicles, count(vehicle_id) / nullif(vehicles, 0) AS mean_actual
+FROM report_periods LEFT JOIN {USABLE_READINGS} ON ts::DATE BETWEEN start_date AND end_date
+GROUP BY period_id, start_date, end_date"""
 
 FORMAT_PERCENT = f"SELECT vehicle_id, report FROM ({completeness_of(USABLE_READINGS)})"
 

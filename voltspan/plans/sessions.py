@@ -10,6 +10,7 @@ from voltspan.operators.sessions import (
     BATCH_RULE,
     IS_OPEN,
     STREAM_RULE,
+    SessionRule,
     all_sessions,
     closed_sessions,
     detect_spans,
@@ -43,6 +44,17 @@ def sessions_gap_split(spark: SparkSession, archive: str) -> DataFrame:
     return found.select("vehicle_id", "session_no", *SESSION_COLUMNS, "ended_by")
 
 
+def union_session_types(spark: SparkSession, archive: str) -> DataFrame:
+    """The report days' charges by the batch rule, and their trips split at stops, as one tagged table."""
+    readings = in_time_order(within(load(spark, archive, "readings"), REPORT_DAYS))
+
+    def intervals(rule: SessionRule, kind: str) -> DataFrame:
+        found = all_sessions(detect_spans(readings, rule)).where(f"session_type = '{kind}'")
+        return found.select("vehicle_id", "start_ts", "end_ts", "start_soc", "end_soc")
+
+    return boundaries.union_session_types(intervals(BATCH_RULE, "charge"), intervals(_TRIP_RULE, "discharge"))
+
+
 def session_temperature_extremes(spark: SparkSession, archive: str) -> DataFrame:
     """The highest and lowest temperature that the streaming rule gives each closed session."""
     found = closed_sessions(detect_spans(_histories(spark, archive), STREAM_RULE))

@@ -130,3 +130,10 @@ SELECT vehicle_id, session_no, session_type, start_ts, end_ts,
        date_diff('second', start_ts, end_ts) - same_type_s - other_type_s AS uncovered_s,
        coalesce(bool_or(same_type AND same_times), false) AS exact_match
 FROM pairs GROUP BY vehicle_id, session_no, session_type, start_ts, end_ts"""
+
+_INTERVAL = "vehicle_id, start_ts, end_ts, start_soc, end_soc, session_type"
+
+UNION_SESSION_TYPES = f"""
+SELECT {_INTERVAL} FROM {_REPORTED_SESSIONS} WHERE session_type = 'charge'
+UNION ALL
+SELECT {_INTERVAL} FROM {detected(REPORTED_HISTORIES, 5, 1800)} WHERE session_type = 'discharge'"""

@@ -10,6 +10,7 @@ from voltspan.plans.common_sql import (
     ROW_KEY,
     SESSION_MEASURES,
     VALID_WRITES,
+    changed_sessions,
     detected,
     numbered,
     to_double,
@@ -77,15 +78,4 @@ LEFT JOIN {HISTORIES} r ON r.vehicle_id = s.vehicle_id AND r.pos = s.opened_pos"
 
 _PUNCTUAL_REPORTED = numbered(READINGS_WITH_LAG, f"behind_s = 0 AND {IN_REPORT_DAYS}")
 
-LATE_DATA_BACKFILL = f"""
-SELECT vehicle_id, start_ts,
-       CASE WHEN o.end_ts IS NULL THEN 'insert' WHEN n.end_ts IS NULL THEN 'delete'
-            ELSE 'update' END AS change_kind,
-       o.session_type AS old_session_type, o.end_ts AS old_end_ts,
-       o.start_soc AS old_start_soc, o.end_soc AS old_end_soc,
-       n.session_type AS new_session_type, n.end_ts AS new_end_ts,
-       n.start_soc AS new_start_soc, n.end_soc AS new_end_soc
-FROM {upserted(detected(_PUNCTUAL_REPORTED, 4), "session_no")} o
-FULL JOIN {upserted(detected(REPORTED_HISTORIES, 4), "session_no")} n USING (vehicle_id, start_ts)
-WHERE (o.session_type, o.end_ts, o.start_soc, o.end_soc)
-      IS DISTINCT FROM (n.session_type, n.end_ts, n.start_soc, n.end_soc)"""
+LATE_DATA_BACKFILL = changed_sessions(_PUNCTUAL_REPORTED, REPORTED_HISTORIES)

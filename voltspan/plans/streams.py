@@ -12,8 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from voltspan.functions.columns import named
-from voltspan.functions.times import date_of, time_literal
+from voltspan.functions.columns import derive, named
+from voltspan.functions.times import EPOCH, add_seconds, time_literal
 from voltspan.jobs.telemetry import run_batch_job
 from voltspan.operators.telemetry import TYPED_COLUMNS
 from voltspan.plans import REPORT_DAYS
@@ -24,12 +24,16 @@ from voltspan.sources.archive import TABLE_SCHEMAS, load
 from voltspan.sources.files import stream_table
 from voltspan.sources.replay import FILE_ID, deliver_rows, deliver_text_files, write_text_files
 from voltspan.streaming import alerts, ingest, sessions, totals
+from voltspan.streaming.reports import DeliveryReport, LateReadings, StreamReport
 from voltspan.streaming.runner import UNTIL_CAUGHT_UP
 from voltspan.workspace import scratch_path, scratch_scope
 
 # The restart drill stops the streaming job before the first file of this time or later.
 RESTART_AT = datetime(2015, 5, 6, 12)
 
+# A delivery's time as the archive states it, without a zone.
+_ARCHIVED_ARRIVAL = add_seconds(EPOCH, "unix_seconds(arrived_at)")
+
 _ARRIVAL_COLUMNS = {"readings": "seq", "session_log": "put_id"}
 
 
@@ -42,10 +46,10 @@ class _Replay:
     checkpoint: str
     reports: str
 
-    def catch_up_stream_job(self, target: SessionSink) -> None:
+    def catch_up_stream_job(self, target: SessionSink, *reports: StreamReport) -> None:
         quarantine = Quarantine(self.spark, f"{self.reports}/quarantine")
         sessions.start_stream_job(
-            self.spark, self.inbox, self.checkpoint, target, quarantine, trigger_s=UNTIL_CAUGHT_UP
+            self.spark, self.inbox, self.checkpoint, target, quarantine, trigger_s=UNTIL_CAUGHT_UP, reports=reports
         ).awaitTermination()
 
 
@@ -99,6 +103,28 @@ def stream_checkpoint_resume(spark: SparkSession, archive: str) -> DataFrame:
     return SessionFeed(spark, feed).read().drop("ended_by", "closed_seq")
 
 
+def _report_on_stream_job(spark: SparkSession, archive: str, report: StreamReport) -> None:
+    with _replay(spark) as replay:
+        table = SessionTable(spark, scratch_path(spark, "sessions"))
+        for _ in deliver_text_files(load(spark, archive, "telemetry_lines"), replay.inbox):
+            replay.catch_up_stream_job(table, report)
+
+
+def stream_delivery_report(spark: SparkSession, archive: str) -> DataFrame:
+    """Per vehicle and delivery to the streaming job: its readings, the late ones, and the sessions closed."""
+    report = DeliveryReport(spark, scratch_path(spark, "deliveries"))
+    _report_on_stream_job(spark, archive, report)
+    return derive(report.totals(), arrived_at=_ARCHIVED_ARRIVAL)
+
+
+def stream_job_late_report(spark: SparkSession, archive: str) -> DataFrame:
+    """The readings that the streaming job dropped as late, and how far behind each was."""
+    report = LateReadings(spark, scratch_path(spark, "late-readings"))
+    _report_on_stream_job(spark, archive, report)
+    late = derive(report.with_totals(), source_file=FILE_ID, arrived_at=_ARCHIVED_ARRIVAL)
+    return late.withColumnRenamed("source_file", "file_id")
+
+
 def stream_telemetry_files(spark: SparkSession, archive: str) -> DataFrame:
     """The typed readings that continuous ingest loads from the files, each file once."""
     target = scratch_path(spark, "ingested")
@@ -107,7 +133,7 @@ def stream_telemetry_files(spark: SparkSession, archive: str) -> DataFrame:
             query = ingest.start_ingest(spark, replay.inbox, replay.checkpoint, target, UNTIL_CAUGHT_UP)
             query.awaitTermination()
     readings = read_landed(spark, target).readings
-    return readings.select(*named(file_id=FILE_ID, reading_date=date_of("ts")), *TYPED_COLUMNS)
+    return readings.select(*named(file_id=FILE_ID), "reading_date", *TYPED_COLUMNS)
 
 
 def stream_sessions(spark: SparkSession, archive: str) -> DataFrame:

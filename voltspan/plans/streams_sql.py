@@ -86,3 +86,25 @@ SELECT vehicle_id, ts AS silent_since_ts, soc AS last_soc,
        lead(ts) OVER (PARTITION BY vehicle_id ORDER BY pos) AS resumed_ts
 FROM {PUNCTUAL_HISTORIES}
 QUALIFY coalesce(resumed_ts, max(ts) OVER ()) >= ts + INTERVAL 12 HOUR"""
+
+_LINES_WITH_NEWEST = f"""(
+    SELECT *, max(ts) OVER (PARTITION BY vehicle_id ORDER BY arrived_at
+                            RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 SECOND PRECEDING) AS newest_ts
+    FROM {ACCEPTED_LINES})"""
+
+STREAM_DELIVERY_REPORT = f"""
+WITH deliveries AS (
+    SELECT vehicle_id, arrived_at, count(*) AS received, count(*) FILTER (ts < newest_ts) AS late_rows
+    FROM {_LINES_WITH_NEWEST} GROUP BY ALL),
+closings AS (
+    SELECT s.vehicle_id, arrived_at, count(*) AS sessions
+    FROM {closed(DELIVERED_HISTORIES)} s
+    LEFT JOIN {DELIVERED_HISTORIES} r ON r.vehicle_id = s.vehicle_id AND r.pos = s.closed_pos GROUP BY ALL)
+SELECT deliveries.*, coalesce(sessions, 0) AS sessions_closed
+FROM deliveries LEFT JOIN closings USING (vehicle_id, arrived_at)"""
+
+STREAM_JOB_LATE_REPORT = f"""
+SELECT vehicle_id, file_id, arrived_at, ts, current_a, soc, temp_max, temp_min, newest_ts,
+       date_diff('second', ts, newest_ts) AS behind_s,
+       count(*) OVER (PARTITION BY vehicle_id) AS vehicle_late_rows
+FROM {_LINES_WITH_NEWEST} WHERE ts < newest_ts"""

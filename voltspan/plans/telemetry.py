@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltspan.functions.battery import direction
 from voltspan.functions.columns import named
-from voltspan.jobs.telemetry import ingest_files, report_completeness, run_batch_job
+from voltspan.jobs.clocks import repair_clocks
+from voltspan.jobs.corrections import CorrectableTelemetry
+from voltspan.jobs.telemetry import ingest_files, preview_feed, report_completeness, run_batch_job
 from voltspan.operators import telemetry
 from voltspan.operators.telemetry import FIELD_POSITIONS, TYPED_COLUMNS
 from voltspan.plans import REPORT_DAYS
 from voltspan.sinks.readings import LandedLines
-from voltspan.sinks.sessions import CellTable
+from voltspan.sinks.sessions import BoundaryLines, CellTable, SessionTable
 from voltspan.sources.archive import load
-from voltspan.sources.files import read_lines
+from voltspan.sources.files import folder_number, read_lines
 from voltspan.sources.replay import FILE_ID, restore_files
 from voltspan.workspace import scratch_path, scratch_scope
 
@@ -33,7 +35,16 @@ def battery_batch_job(spark: SparkSession, archive: str) -> DataFrame:
     reports = scratch_path(spark, "reports")
     with scratch_scope(spark):
         run = run_batch_job(spark, _files(spark, archive), REPORT_DAYS, table, reports)
-    return table.sessions(keys=run.sessions)
+    return table.sessions(REPORT_DAYS, only=run.sessions.select("row_key"))
+
+
+def batch_job_boundary_lines(spark: SparkSession, archive: str) -> DataFrame:
+    """Run the batch job, and read back the raw lines at which each of its sessions starts and ends."""
+    evidence = BoundaryLines(spark, scratch_path(spark, "boundary-lines"))
+    with scratch_scope(spark):
+        table, reports = SessionTable(spark, scratch_path(spark, "sessions")), scratch_path(spark, "reports")
+        run_batch_job(spark, _files(spark, archive), REPORT_DAYS, table, reports, evidence=evidence)
+    return evidence.read().drop("first_day", "last_day")
 
 
 def data_completeness(spark: SparkSession, archive: str) -> DataFrame:
@@ -79,6 +90,26 @@ def preview_readings(spark: SparkSession, archive: str) -> DataFrame:
     return telemetry.preview(load(spark, archive, "telemetry_lines"))
 
 
+def preview_raw_files(spark: SparkSession, archive: str) -> DataFrame:
+    """The first ten lines of each delivered text file, with their key and any reason to reject them."""
+    parts = preview_feed(spark, restore_files(load(spark, archive, "telemetry_lines"), number_parts=True))
+    places = named(file_id=FILE_ID, part=folder_number("source_file", "part"), place="pos")
+    return telemetry.preview_files(parts.select(*places, "line_text"), ["part", "place"], file="file_id")
+
+
+def repair_clock_faults(spark: SparkSession, archive: str) -> DataFrame:
+    """Store the lines' readings with repaired clocks, and list those stamped by a reset or stuck one."""
+    folder = scratch_path(spark, "clock-repair")
+    return repair_clocks(load(spark, archive, "telemetry_lines"), f"{folder}/readings", f"{folder}/quarantine").faults
+
+
+def replay_quarantined_lines(spark: SparkSession, archive: str) -> DataFrame:
+    """Load the lines, take in the senders' corrections, and list the sessions that change."""
+    stored = CorrectableTelemetry(spark, scratch_path(spark, "correctable"))
+    stored.load(load(spark, archive, "telemetry_lines"))
+    return stored.replay(load(spark, archive, "line_corrections"), "corrections")
+
+
 def file_quality_report(spark: SparkSession, archive: str) -> DataFrame:
     """Per delivered file: usable, rejected and resent lines, and their age on arrival."""
     return telemetry.file_quality(load(spark, archive, "telemetry_lines"))

@@ -8,6 +8,10 @@ from voltspan.plans.common_sql import (
     PARSED_LINES,
     ROW_KEY,
     SESSION_MEASURES,
+    changed_sessions,
+    detected,
+    numbered,
+    parsed,
     to_int,
 )
 
@@ -60,3 +64,49 @@ FROM (SELECT *, reason IS NULL AS ok,
              row_number() OVER (PARTITION BY line_text ORDER BY file_id, line_no) AS occurrence
       FROM {PARSED_LINES})
 GROUP BY file_id"""
+
+PREVIEW_RAW_FILES = f"""
+SELECT file_id, (row_number() OVER (PARTITION BY file_id ORDER BY line_no))::INT AS pos,
+       split_part(line_text, ',', 1) AS vehicle_id, line_text, reason
+FROM {PARSED_LINES} QUALIFY pos <= 10"""
+
+_LINE_ORDER = "ts, current_a, soc"
+_REPORTED_LINES = numbered(PARSED_LINES, f"reason IS NULL AND {IN_REPORT_DAYS}", f"{_LINE_ORDER}, line_text")
+
+BATCH_JOB_BOUNDARY_LINES = f"""
+WITH sessions AS (
+    SELECT *, row_number() OVER (PARTITION BY vehicle_id, session_type ORDER BY session_no) AS n
+    FROM {detected(_REPORTED_LINES, 4)}),
+edges AS (SELECT *, unnest(['start', 'end']) AS edge, unnest([start_pos, end_pos]) AS pos FROM sessions)
+SELECT vehicle_id, session_type, n, edge, {ROW_KEY} AS row_key, ts, line_text
+FROM edges LEFT JOIN {_REPORTED_LINES} USING (vehicle_id, pos)"""
+
+REPAIR_CLOCK_FAULTS = f"""
+WITH runs AS (
+    SELECT *, pos - row_number() OVER (PARTITION BY vehicle_id, ts ORDER BY pos) AS run
+    FROM {numbered(ACCEPTED_LINES, order="arrived_at, file_id, line_no")}),
+judged AS MATERIALIZED (
+    SELECT *, CASE WHEN ts > arrived_at OR ts < arrived_at - INTERVAL 30 DAY THEN 'reset'
+                   WHEN count(*) OVER same >= 10 AND pos > min(pos) OVER same THEN 'stuck' END AS fault
+    FROM runs WINDOW same AS (PARTITION BY vehicle_id, ts, run)),
+sound AS (SELECT * FROM judged WHERE fault IS NULL)
+SELECT f.file_id, f.line_no, f.vehicle_id, f.ts, f.fault,
+       a.ts + to_seconds(least(30 * (f.pos - a.pos), CASE WHEN b.ts > a.ts
+           THEN (f.pos - a.pos) * date_diff('second', a.ts, b.ts) // (b.pos - a.pos) END)) AS repaired_ts
+FROM judged f
+ASOF LEFT JOIN sound a ON a.vehicle_id = f.vehicle_id AND f.pos > a.pos
+ASOF LEFT JOIN sound b ON b.vehicle_id = f.vehicle_id AND f.pos < b.pos
+WHERE f.fault IS NOT NULL"""
+
+_CORRECTED_LINES = f"""(
+    SELECT corrected_text AS line_text
+    FROM line_corrections JOIN {PARSED_LINES} USING (file_id, line_no) WHERE reason IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY file_id, line_no ORDER BY correction_id DESC) = 1)"""
+
+REPLAY_QUARANTINED_LINES = f"""
+WITH stored AS MATERIALIZED {ACCEPTED_LINES},
+recovered AS MATERIALIZED (SELECT * FROM {parsed(_CORRECTED_LINES)} WHERE reason IS NULL),
+together AS (FROM stored UNION ALL BY NAME FROM recovered)
+SELECT *
+FROM ({changed_sessions(numbered("stored", order=_LINE_ORDER), numbered("together", order=_LINE_ORDER))})
+JOIN (SELECT vehicle_id, count(*) AS recovered_lines FROM recovered GROUP BY ALL) USING (vehicle_id)"""

@@ -21,6 +21,9 @@ SESSION_STORE = (
     "row_key STRING, family STRING, qualifier STRING, cell_value STRING, written_at TIMESTAMP_NTZ"
 )
 
+# Lines handed in to replace damaged ones. ``correction_id`` is the order of handing in.
+LINE_CORRECTIONS = "correction_id BIGINT, file_id BIGINT, line_no BIGINT, corrected_text STRING"
+
 REPORT_PERIODS = "period_id BIGINT, start_date DATE, end_date DATE"
 
 SENSOR_COLUMNS = ("current_a", "soc", "temp_max", "temp_min")

@@ -6,8 +6,10 @@ RECOMMENDED = {
     # Session detection generates more classes than the default cache of 100 holds, so every
     # micro-batch would compile them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Lets ingest fill the typed table and the quarantine side by side instead of sorting first.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Lets ingest fill the folders of its days and the quarantine side by side instead of sorting first.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # A few months of day folders are listed sooner than a job to list them is started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     # Windows cost far more per shuffled byte than scans do, so small inputs should stay spread out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }

@@ -1,75 +1,111 @@
-"""A keyed table whose upserts cost as much as the write, however large the table has grown."""
+"""Keyed tables: every row carries its version, and reading picks the newest of each key."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
+from functools import cached_property
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from voltspan.functions.columns import named
-from voltspan.sinks.commits import Commit, CommitLog
-from voltspan.workspace import empty_table
+from voltspan.functions.columns import derive, named
+from voltspan.sinks.tables import Table, now_version
+from voltspan.workspace import stage
 
-# Other ways than "latest wins" to combine a column's versions. Each can be applied in stages.
-LATEST_NON_NULL = "max_by({column}, _version) FILTER (WHERE {column} IS NOT NULL)"
-EARLIEST = "min_by({column}, _version)"
-SUM = "sum({column})"
+# A job compacts its own state whenever this many steps have added a folder to it.
+STEPS_PER_COMPACTION = 30
 
 
-class KeyedTable:
-    """Writes are appended as they come, and reading aggregates them by key.
+class Rule(NamedTuple):
+    """How a column's versions are ``merged``, in any order and in stages, and how it is stored for that."""
 
-    Subclasses declare a ``kind``, the ``schema``, the ``keys`` and the ``rules`` of the columns that
-    do not simply take the latest value.
+    merged: str
+    stored: str = "{column}"
+    shown: str = "{column}"
+
+
+_VERSIONED = "struct(_version, {column} AS value)"
+
+LATEST_NON_NULL = Rule("max({column})", f"IF({{column}} IS NULL, NULL, {_VERSIONED})", "{column}.value")
+EARLIEST = Rule("min({column})", _VERSIONED, "{column}.value")
+SUM = Rule("sum({column})")
+
+
+class KeyedTable(Table):
+    """Subclasses declare the ``keys``, and the ``rules`` of columns that do not take the newest value.
+
+    A ``day`` must follow from the keys.
     """
 
-    kind: str
-    schema: str
     keys: Sequence[str]
-    rules: Mapping[str, str] = {}
+    rules: Mapping[str, Rule] = {}
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._log = CommitLog(spark, path, self.kind)
-        self._fields = StructType.fromDDL(self.schema)
-
-    def write(self, rows: DataFrame, write_id: str, order: str = "0", delete: str = "") -> None:
+    def write(self, rows: DataFrame, write_id: str, order: str = "0", delete: str = "", version: str = "") -> None:
         """Upsert the rows, and delete the keys of those that meet the ``delete`` condition.
 
-        Among rows with one key the highest ``order`` counts as the latest. A repeated ``write_id``
-        changes nothing.
+        Rows rank by ``version``, by default the time of the write, and then by ``order``. Where the rows
+        bring their own version, writes can come in any order. A repeated ``write_id`` changes nothing.
         """
         if delete and self.rules:
             raise ValueError("Keys cannot be deleted from a table whose columns outlive a write")
-        if self._log.find(write_id):
+        self._add(self._versioned(rows, version or str(now_version()), order, delete or "false"), write_id)
+
+    def read(self, days: Iterable[date] | None = None, only: DataFrame | None = None) -> DataFrame:
+        """One row per key, optionally just for some ``days`` and for the key values listed in ``only``."""
+        rows = self._rows(days)
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi")
+        shown = {name: rule.shown.format(column=name) for name, rule in self.rules.items()}
+        return derive(self._condensed(rows).where("NOT _deleted"), **shown).select(*self._types)
+
+    @cached_property
+    def _types(self) -> dict[str, str]:
+        return {field.name: field.dataType.simpleString() for field in StructType.fromDDL(self.schema)}
+
+    @cached_property
+    def _stored_schema(self) -> str:
+        nulls = self._spark.range(0).selectExpr(*(f"NULL AS {name}" for name in self._types))
+        return ", ".join(map(" ".join, self._versioned(nulls, "0", "0", "false").dtypes))
+
+    def _versioned(self, rows: DataFrame, version: str, order: str, delete: str) -> DataFrame:
+        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items())
+        rank = f"struct(BIGINT({version}) AS major, BIGINT({order}) AS minor) AS _version"
+        stored = {name: rule.stored.format(column=name) for name, rule in self.rules.items()}
+        return derive(rows.selectExpr(*typed, rank, f"{delete} AS _deleted"), **stored)
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        plain = [name for name in self._types if name not in (*self.keys, *self.rules)]
+        newest = f"max_by(struct({', '.join([*plain, '_version', '_deleted'])}), _version)"
+        ruled = {name: rule.merged.format(column=name) for name, rule in self.rules.items()}
+        return rows.groupBy(*self.keys).agg(*named(_newest=newest, **ruled)).select(*self.keys, "_newest.*", *ruled)
+
+
+class Step(NamedTuple):
+    """One micro-batch or run of a job. A replay has the same ``number`` and ``write_id``."""
+
+    number: int
+    write_id: str
+
+
+class VehicleState(KeyedTable):
+    """One row per vehicle that a job carries from step to step."""
+
+    keys = ("vehicle_id",)
+
+    def advance(self, readings: DataFrame, step: Step, work: Callable[[DataFrame], DataFrame]) -> None:
+        """Give ``work`` the rows of the vehicles in ``readings``, and store the rows that it returns.
+
+        Idle vehicles are neither processed nor written. The state is stored last, so a step that was
+        cut short is redone from the same state, and one that was finished is skipped.
+        """
+        if self.has(step.write_id):
             return
-        self._log.merge_small_commits(self._compacted)
-        typed = {f.name: f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self._fields}
-        stored = named(**typed, _order=f"BIGINT({order})", _deleted=delete or "false")
-        self._log.append(rows.select(*stored), write_id)
-
-    def read(self) -> DataFrame:
-        """One row per key, as of now. Filters on the keys reach the files."""
-        commits = self._log.live()
-        if not commits:
-            return empty_table(self._spark, self.schema)
-        return self._merged(commits).where("NOT _deleted").select(*self._fields.names)
-
-    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self.schema}, _order BIGINT, _deleted BOOLEAN")
-        versions = [
-            reader.parquet(self._log.path_of(commit)).selectExpr(
-                "*", f"struct({age} AS commit, _order) AS _version"
-            )
-            for age, commit in enumerate(commits)
-        ]
-        plain = [name for name in self._fields.names if name not in (*self.keys, *self.rules)]
-        latest = f"max_by(struct({', '.join([*plain, '_deleted', '_order'])}), _version)"
-        ruled = {name: rule.format(column=name) for name, rule in self.rules.items()}
-        merged = reduce(DataFrame.union, versions).groupBy(*self.keys).agg(*named(_latest=latest, **ruled))
-        return merged.select(*self.keys, "_latest.*", *ruled)
-
-    def _compacted(self, commits: Sequence[Commit]) -> DataFrame:
-        """A deletion must be remembered for as long as older commits may hold its key."""
-        merged = self._merged(commits)
-        return merged.where("NOT _deleted") if commits[0].first == 1 else merged
+        vehicles = readings.select("vehicle_id").distinct()
+        is_first = not any(self._live(self._list()).values())
+        saved = self.read().limit(0) if is_first else stage(self.read(only=vehicles), "state")
+        self.write(work(saved), step.write_id, version=str(step.number))
+        if len(self._live(self._list())[self._writes]) >= STEPS_PER_COMPACTION:
+            self.compact()
+            for folder, name in self._made_here.intersection(self._unused()):
+                folder.remove(name)
+                self._made_here.remove((folder, name))

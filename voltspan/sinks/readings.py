@@ -1,31 +1,39 @@
 """Stored forms of readings: ingested lines with their quarantine, histories and hourly rollups."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltspan.functions.columns import derive
-from voltspan.functions.times import date_of
-from voltspan.operators.telemetry import TYPED_COLUMNS, accepted, rejected
-from voltspan.sinks.commits import AppendOnlyTable, CommitLog
-from voltspan.workspace import Folder, empty_table, save
+from voltspan.functions.columns import derive, named
+from voltspan.functions.times import DateRange, date_of, time_literal
+from voltspan.operators.telemetry import TYPED_COLUMNS, rejected
+from voltspan.sinks.tables import AppendOnlyTable, Table, now_version
 
-STATUS = "status"
-LANDED_SCHEMA = f"""source_file STRING, arrived_at TIMESTAMP_LTZ, line_text STRING, vehicle_id STRING,
+LANDED_PARTITIONS = ("status", "reading_date")
+LANDED_SCHEMA = """source_file STRING, arrived_at TIMESTAMP_LTZ, line_text STRING, vehicle_id STRING,
     ts TIMESTAMP_NTZ, current_a DOUBLE, soc DOUBLE, temp_max INT, temp_min INT, reason STRING,
-    {STATUS} STRING"""
+    status STRING, reading_date DATE"""
 
+HISTORY_BUCKETS = 64
 
-def for_landing(parsed: DataFrame) -> DataFrame:
-    """Prepare parsed lines for a write partitioned by ``STATUS``.
+
+def without_accepted_text(parsed: DataFrame) -> DataFrame:
+    """Parsed lines that keep their text only if they were rejected."""
+    return derive(parsed, line_text="IF(reason IS NULL, NULL, line_text)")
+
+
+def for_landing(parsed: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Prepare parsed lines for a write partitioned by ``LANDED_PARTITIONS``.
 
     One such write parses each line once, and fills the typed table and the quarantine together.
     """
     return derive(
-        parsed,
-        line_text="IF(reason IS NULL, NULL, line_text)",
-        **{STATUS: "IF(reason IS NULL, 'accepted', 'quarantined')"},
+        parsed if keep_text else without_accepted_text(parsed),
+        status="IF(reason IS NULL, 'accepted', 'quarantined')",
+        reading_date=f"IF(reason IS NULL, {date_of('ts')}, NULL)",
     )
 
 
@@ -38,16 +46,16 @@ class LandedLines:
 
 
 def read_landed(spark: SparkSession, path: str) -> LandedLines:
-    """Read what was written from :func:`for_landing`; each half scans only its own folder.
+    """Read what was written from :func:`for_landing`; a half, or a ``reading_date``, scans only its folder.
 
     Lines have no message number, so ``seq`` is a hash of the reading. That settles ties for the
     operators that go by time, but says nothing about arrival; ``arrived_at`` does.
     """
     lines = spark.read.schema(LANDED_SCHEMA).parquet(path)
-    readings = accepted(lines.where(f"{STATUS} = 'accepted'")).drop(STATUS)
+    readings = lines.where("status = 'accepted'").drop("status", "reason")
     return LandedLines(
         readings=readings.withColumn("seq", F.xxhash64(*TYPED_COLUMNS)),
-        quarantine=rejected(lines.where(f"{STATUS} = 'quarantined'")).drop(STATUS),
+        quarantine=rejected(lines.where("status = 'quarantined'")).drop(*LANDED_PARTITIONS),
     )
 
 
@@ -59,36 +67,45 @@ class Quarantine(AppendOnlyTable):
 
 
 def write_histories(histories: DataFrame, path: str) -> DataFrame:
-    """Store flat histories sorted within each file, so that Parquet's indexes find one vehicle."""
-    return save(histories.sortWithinPartitions("vehicle_id", "pos"), path)
+    """Store flat histories in folders by a hash of the vehicle, sorted so that Parquet's indexes find one."""
+    bucketed = histories.withColumn("bucket", _bucket(F.col("vehicle_id")))
+    ordered = bucketed.hint("rebalance", "bucket").sortWithinPartitions("bucket", "vehicle_id", "pos")
+    ordered.write.parquet(path, partitionBy="bucket")
+    return histories.sparkSession.read.schema(bucketed.schema).parquet(path).drop("bucket")
 
 
 def read_history(spark: SparkSession, path: str, vehicle_id: str) -> DataFrame:
     """One vehicle's stored history, in order."""
-    return spark.read.parquet(path).where(F.col("vehicle_id") == vehicle_id).orderBy("pos")
+    folder = spark.read.parquet(path).where(F.col("bucket") == _bucket(F.lit(vehicle_id))).drop("bucket")
+    return folder.where(F.col("vehicle_id") == vehicle_id).orderBy("pos")
+
+
+def _bucket(vehicle_id: Column) -> Column:
+    return F.pmod(F.xxhash64(vehicle_id), F.lit(HISTORY_BUCKETS))
 
 
-class HourlyTable:
-    """Hourly rollups, partitioned by date. A write replaces the dates it holds and no others."""
+class HourlyTable(Table):
+    """Hourly rollups. Each date is read from the last write that covered it."""
 
     kind = "hourly_rollup"
     schema = """vehicle_id STRING, hour_start TIMESTAMP_NTZ, reading_count BIGINT,
         min_current_a DOUBLE, max_current_a DOUBLE, mean_abs_current_a DOUBLE, first_soc DOUBLE,
-        last_soc DOUBLE, temp_max INT, temp_min INT"""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._log = CommitLog(spark, path, self.kind)
-
-    def replace_dates(self, hours: DataFrame, write_id: str) -> None:
-        self._log.append(derive(hours, date=date_of("hour_start")), write_id, partition_by=["date"])
-
-    def read(self) -> DataFrame:
-        """Each date from the last write that held it."""
-        newest = {}
-        for commit in self._log.live():
-            folder = Folder(self._spark, self._log.path_of(commit))
-            newest |= {n: folder.child(n) for n in folder.names() if n.startswith("date=")}
-        if not newest:
-            return empty_table(self._spark, self.schema)
-        return self._spark.read.schema(self.schema).parquet(*newest.values())
+        last_soc DOUBLE, temp_max INT, temp_min INT, version BIGINT"""
+    day = date_of("hour_start")
+
+    def replace_dates(self, hours: DataFrame, write_id: str, days: DateRange | None = None) -> None:
+        """Replace the dates that ``hours`` holds, and all ``days``, even those for which it has no row."""
+        if days:
+            # A row without a vehicle marks its date as covered.
+            midnights = f"explode(sequence({time_literal(days.first)}, {time_literal(days.last)})) AS hour_start"
+            hours = hours.unionByName(self._spark.range(1).selectExpr(midnights), allowMissingColumns=True)
+        self._add(derive(hours, version=f"{now_version()}L"), write_id)
+
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        return self._condensed(self._rows(days)).where("vehicle_id IS NOT NULL").drop("version")
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        """The calendar bounds the broadcast, which has one row per date."""
+        dated = derive(rows, date=self.day)
+        newest = dated.groupBy("date").agg(*named(version="max(version)"))
+        return dated.join(F.broadcast(newest), ["date", "version"], "left_semi").select(rows.columns)

@@ -1,22 +1,36 @@
 """The keyed session table, in a typed and in a wide-column layout.
 
 In both, a session's key is its vehicle and start time, the last write of a value wins, and values
-that a write omits survive. So batch and streaming jobs can share one table.
+that a write omits survive. So batch and streaming jobs can share one table. Both are partitioned by
+the day of the start. Imported cells rank lowest, then writes replayed from a log by their ``put_id``,
+then the writes of jobs by their time.
 """
 
+from collections.abc import Iterable
+from datetime import date
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from voltspan.functions.columns import derive
 from voltspan.functions.parsing import SCIENTIFIC
-from voltspan.functions.times import EPOCH
+from voltspan.functions.times import EPOCH, date_of
 from voltspan.operators.cells import parse_rows, session_cells, text_rows
+from voltspan.operators.resume import DETECTOR_STATE
 from voltspan.operators.session_log import valid_writes
 from voltspan.operators.sessions import with_session_measures
 from voltspan.schemas import SESSION_STORE, STORED_SESSION_COLUMNS
-from voltspan.sinks.commits import AppendOnlyTable
-from voltspan.sinks.keyed import LATEST_NON_NULL, KeyedTable
+from voltspan.sinks.keyed import LATEST_NON_NULL, KeyedTable, Rule, VehicleState
+from voltspan.sinks.tables import AppendOnlyTable
+
+# The one order that holds across writes, so that a log can be applied in any pieces and any number of times.
+LOG_ORDER = "put_id"
+
+_OLDEST_VERSION = f"{-(2**63)}L"
+
+
+def _version(order: str) -> str:
+    return order if order == LOG_ORDER else ""
 
 
 class SessionSink(Protocol):
@@ -41,16 +55,17 @@ class SessionTable(KeyedTable):
     rules = {
         "temp_max": LATEST_NON_NULL,
         "temp_min": LATEST_NON_NULL,
-        "written_by": "IF(min({column}) = max({column}), min({column}), 'both')",
+        "written_by": Rule("IF(min({column}) = max({column}), min({column}), 'both')"),
     }
+    day = date_of("start_ts")
 
     def upsert(self, sessions: DataFrame, write_id: str, order: str, writer: str) -> None:
         rows = with_session_measures(valid_writes(sessions))
-        put_id = "put_id" if "put_id" in sessions.columns else "NULL"
-        self.write(derive(rows, last_put_id=put_id, written_by=f"'{writer}'"), write_id, order)
+        rows = derive(rows, last_put_id=_version(order) or "NULL", written_by=f"'{writer}'")
+        self.write(rows, write_id, order, version=_version(order))
 
-    def sessions(self) -> DataFrame:
-        return self.read().select(*STORED_SESSION_COLUMNS)
+    def sessions(self, days: Iterable[date] | None = None) -> DataFrame:
+        return self.read(days).select(*STORED_SESSION_COLUMNS)
 
 
 class CellTable(KeyedTable):
@@ -62,25 +77,41 @@ class CellTable(KeyedTable):
     kind = "cells"
     schema = SESSION_STORE
     keys = ("row_key", "family", "qualifier")
+    day = "try_cast(replace(regexp_extract(row_key, ' ([0-9]{4}/[0-9]+/[0-9]+) [^ ]*$'), '/', '-') AS DATE)"
 
     def import_cells(self, store: DataFrame, write_id: str = "import") -> None:
         """Take over the versioned cells of an existing table."""
         microseconds = f"CAST(written_at - {EPOCH} AS DECIMAL(19, 6)) * 1000000"
-        self.write(store, write_id, order=microseconds)
+        self.write(store, write_id, order=microseconds, version=_OLDEST_VERSION)
 
     def upsert(self, sessions: DataFrame, write_id: str, order: str, writer: str) -> None:
-        self.write(derive(session_cells(sessions, order), written_at="NULL"), write_id, order)
-
-    def sessions(self, keys: DataFrame | None = None) -> DataFrame:
-        """The readable rows as typed sessions; with ``keys``, only those under its ``row_key``s."""
-        rows = text_rows(self.read())
-        if keys is not None:
-            rows = rows.join(keys, "row_key", "left_semi")
-        readable = parse_rows(rows, SCIENTIFIC).where("reason IS NULL")
+        cells = derive(session_cells(sessions, order), written_at="NULL")
+        self.write(cells, write_id, order, version=_version(order))
+
+    def sessions(self, days: Iterable[date] | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The readable rows as typed sessions, optionally just those of some days and row keys."""
+        readable = parse_rows(text_rows(self.read(days, only)), SCIENTIFIC).where("reason IS NULL")
         typed = with_session_measures(readable.selectExpr("row_key AS stored_key", "session.*"))
         return derive(typed, row_key="stored_key").select(*STORED_SESSION_COLUMNS)
 
 
+class DetectorState(VehicleState):
+    """Where the session detector stands for each vehicle."""
+
+    kind = "detector_state"
+    schema = DETECTOR_STATE
+
+
+class BoundaryLines(KeyedTable):
+    """The raw lines at which the batch job's sessions start and end, per date range that it was run for."""
+
+    kind = "boundary_lines"
+    schema = """first_day DATE, last_day DATE, vehicle_id STRING, session_type STRING, n BIGINT, edge STRING,
+        row_key STRING, ts TIMESTAMP_NTZ, line_text STRING"""
+    keys = ("first_day", "last_day", "vehicle_id", "session_type", "n", "edge")
+    day = "first_day"
+
+
 class SessionFeed(AppendOnlyTable):
     """Every closed session as its own row, for consumers that want events rather than a table.
 

@@ -10,6 +10,7 @@ TABLE_SCHEMAS = {
     "session_log": schemas.SESSION_LOG,
     "session_store": schemas.SESSION_STORE,
     "note_lines": schemas.NOTE_LINES,
+    "line_corrections": schemas.LINE_CORRECTIONS,
     "report_periods": schemas.REPORT_PERIODS,
 }
 

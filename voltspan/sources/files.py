@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltspan.functions.columns import named
 
+FILE_ORDER = ("split_start", "read_no")
+
 _READ_OPTIONS = {"recursiveFileLookup": "true"}
 
 # By default a stream ignores files that are a week older than its newest, such as restored ones.
+# The price is that it remembers the name of every file that it has read.
 _STREAM_OPTIONS = {**_READ_OPTIONS, "maxFileAge": "36500d"}
 
 
@@ -36,6 +39,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _as_lines(spark.read.options(**_READ_OPTIONS).text(path))
 
 
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line under ``path`` as ``source_file, line_text``, with columns ``FILE_ORDER`` that sort a file."""
+    place = named(split_start="_metadata.file_block_start", read_no="monotonically_increasing_id()")
+    text = spark.read.options(**_READ_OPTIONS).text(path)
+    return text.select(*named(source_file="_metadata.file_path", line_text="value"), *place)
+
+
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Like :func:`read_lines`, for the files that are in a folder and those that appear later."""
     return _as_lines(spark.readStream.options(**_STREAM_OPTIONS).text(folder))

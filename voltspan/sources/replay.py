@@ -8,7 +8,6 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from voltspan.functions.columns import derive
 from voltspan.functions.times import epoch_seconds
@@ -26,9 +25,10 @@ FILE_ID = folder_number("source_file", "file_id")
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def write_text_files(lines: DataFrame, folder: str) -> None:
-    """Add archived lines to a folder as ``[arrived=<epoch seconds>/]file_id=<id>/*.txt``."""
-    labels = ["file_id"]
+def write_text_files(lines: DataFrame, folder: str, number_parts: bool = False) -> None:
+    """Add archived lines to a folder as ``[arrived=<epoch seconds>/]file_id=<id>/[part=<n>/]*.txt``."""
+    lines = derive(lines, part=f"(line_no - 1) DIV {MAX_FILE_LINES}")
+    labels = ["file_id", "part"] if number_parts else ["file_id"]
     if "arrived_at" in lines.columns:
         lines = derive(lines, arrived=epoch_seconds("arrived_at"))
         labels.insert(0, "arrived")
@@ -36,7 +36,7 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
     text = f"""IF(line_no % {MAX_FILE_LINES} = 1 AND startswith(line_text, '{_BYTE_ORDER_MARK}'),
                   '{_BYTE_ORDER_MARK}' || line_text, line_text) AS line_text"""
     (
-        lines.repartition("file_id", F.expr(f"(line_no - 1) DIV {MAX_FILE_LINES}"))
+        lines.repartition("file_id", "part")
         .sortWithinPartitions(*labels, "line_no")
         .selectExpr(*labels, text)
         .write.mode("append")
@@ -46,10 +46,10 @@ def write_text_files(lines: DataFrame, folder: str) -> None:
     )
 
 
-def restore_files(lines: DataFrame) -> str:
+def restore_files(lines: DataFrame, number_parts: bool = False) -> str:
     """Write all archived lines as text files to a scratch folder, and return its path."""
     folder = scratch_path(lines.sparkSession, "files")
-    write_text_files(lines, folder)
+    write_text_files(lines, folder, number_parts)
     return folder
 
 

@@ -10,12 +10,13 @@ from voltspan.functions.times import HOUR_S, epoch_seconds, seconds_between
 from voltspan.operators.readings import usable
 from voltspan.operators.resume import continue_timeline
 from voltspan.operators.thermal import COOLED_AT, OVERHEATED_AT
-from voltspan.sinks.keyed import KeyedTable
-from voltspan.streaming.runner import TRIGGER_S, for_each_batch, vehicle_state
+from voltspan.sinks.keyed import KeyedTable, Step, VehicleState
+from voltspan.streaming.runner import TRIGGER_S, for_each_batch, state_path
+from voltspan.workspace import stage
 
 SILENCE_S = 12 * HOUR_S
 
-_NO_ALERT = "CAST(NULL AS STRUCT<raised_seq: BIGINT, raised_ts: TIMESTAMP_NTZ>)"
+_ALERT = "STRUCT<raised_seq: BIGINT, raised_ts: TIMESTAMP_NTZ>"
 
 
 class OverheatAlerts(KeyedTable):
@@ -36,6 +37,18 @@ class SilenceAlerts(KeyedTable):
     keys = ("vehicle_id", "silent_since_ts")
 
 
+class _HeatState(VehicleState):
+    """An open alert enters the next step as a reading at its peak, which raises the same alert again."""
+
+    kind = "heat_state"
+    schema = f"vehicle_id STRING, ts TIMESTAMP_NTZ, temp_max INT, saved_alert {_ALERT}"
+
+
+class _LastHeard(VehicleState):
+    kind = "last_heard"
+    schema = "vehicle_id STRING, ts TIMESTAMP_NTZ, soc DOUBLE"
+
+
 def start_overheat_alerts(
     readings: DataFrame,
     checkpoint: str,
@@ -50,31 +63,26 @@ def start_overheat_alerts(
     """
     if clear_at >= raise_at:
         raise ValueError("An alert must clear at a lower temperature than it is raised at")
-    state = vehicle_state(readings.sparkSession, checkpoint)
+    state = _HeatState(readings.sparkSession, state_path(checkpoint))
 
-    def handle(batch: DataFrame, write_id: str) -> None:
-        alerts = state.advance(write_id, lambda before: _track_heat(before, batch, raise_at, clear_at))
-        target.write(alerts.where("alert IS NOT NULL AND has_news").select("*", "alert.*"), write_id)
+    def handle(batch: DataFrame, step: Step) -> None:
+        def work(saved: DataFrame) -> DataFrame:
+            alerts = stage(_track_heat(saved, batch, raise_at, clear_at), "alerts")
+            target.write(alerts.where("alert IS NOT NULL AND has_news").select("*", "alert.*"), step.write_id)
+            peak = "IF(alert IS NOT NULL AND cleared_ts IS NULL, peak_temp, NULL)"
+            return derive(alerts.where("last_ts IS NOT NULL"), ts="last_ts", temp_max=peak, saved_alert="alert")
 
-    return for_each_batch(usable(readings), handle, checkpoint, trigger_s)
+        state.advance(batch, step, work)
 
+    return for_each_batch(usable(readings), handle, checkpoint, trigger_s)
 
-def _track_heat(before: DataFrame | None, readings: DataFrame, raise_at: int, clear_at: int) -> DataFrame:
-    """One row per alert of this step. Each vehicle has one row with ``last_ts``, alert or not.
 
-    An open alert enters the next step as a reading at its peak, which raises the same alert again.
-    """
-    saved = None
-    if before is not None:
-        is_open = "alert IS NOT NULL AND cleared_ts IS NULL"
-        saved = before.where("last_ts IS NOT NULL").select(
-            "vehicle_id",
-            *named(ts="last_ts", temp_max=f"IF({is_open}, peak_temp, NULL)", saved_alert="alert"),
-        )
+def _track_heat(saved: DataFrame, readings: DataFrame, raise_at: int, clear_at: int) -> DataFrame:
+    """One row per alert of this step. Each vehicle has one row with ``last_ts``, alert or not."""
     is_hot = f"CASE WHEN temperature >= {raise_at} THEN true WHEN temperature <= {clear_at} THEN false END"
     raising = "coalesce(saved_alert, struct(seq AS raised_seq, ts AS raised_ts))"
     tracked = (
-        continue_timeline(saved, derive(readings, saved_alert=_NO_ALERT), ["seq"])
+        continue_timeline(saved, derive(readings, saved_alert=f"CAST(NULL AS {_ALERT})"), ["seq"])
         .derive(temperature=f"IF(temp_max <= {PROBE_CEILING}, temp_max, NULL)")
         .scan(was_hot=latest(is_hot, before=True), is_hot=latest(is_hot), next_ts=following("ts"))
         .derive(in_alert="is_hot IS TRUE OR was_hot IS TRUE")
@@ -102,19 +110,22 @@ def start_silence_alerts(
 
     An alert gets its end when the vehicle is back, and is withdrawn if delayed readings disprove it.
     """
-    state = vehicle_state(readings.sparkSession, checkpoint)
+    state = _LastHeard(readings.sparkSession, state_path(checkpoint))
 
-    def handle(batch: DataFrame, write_id: str) -> None:
-        pauses = state.advance(write_id, lambda before: _track_pauses(before, batch, silence_s))
-        changes = _silence_changes(pauses, silence_s)
-        target.write(changes, write_id, order="INT(is_new)", delete="NOT is_silence")
+    def handle(batch: DataFrame, step: Step) -> None:
+        def work(saved: DataFrame) -> DataFrame:
+            pauses = stage(_track_pauses(saved, batch, silence_s), "pauses")
+            changes = _silence_changes(pauses, state.read(), silence_s)
+            target.write(changes, step.write_id, order="INT(is_new)", delete="NOT is_silence")
+            return pauses.where("is_new AND next_ts IS NULL")
+
+        state.advance(batch, step, work)
 
     return for_each_batch(usable(readings), handle, checkpoint, trigger_s)
 
 
-def _track_pauses(before: DataFrame | None, readings: DataFrame, silence_s: int) -> DataFrame:
-    """Each vehicle's last reading before and after this step, and those that began a silence."""
-    saved = None if before is None else before.where("next_ts IS NULL").drop("next_ts", "is_new")
+def _track_pauses(saved: DataFrame, readings: DataFrame, silence_s: int) -> DataFrame:
+    """Each sending vehicle's last reading before and after this step, and those that began a silence."""
     return (
         continue_timeline(saved, readings, ["seq"])
         .scan(next_ts=following("ts"))
@@ -125,13 +136,18 @@ def _track_pauses(before: DataFrame | None, readings: DataFrame, silence_s: int)
     )
 
 
-def _silence_changes(pauses: DataFrame, silence_s: int) -> DataFrame:
-    """The alerts to raise, end or withdraw now that the fleet's clock has moved."""
+def _silence_changes(pauses: DataFrame, last_heard: DataFrame, silence_s: int) -> DataFrame:
+    """The alerts to raise, end or withdraw now that the fleet's clock has moved.
+
+    Of the idle vehicles, only those matter whose deadline the clock has just passed.
+    """
     second = epoch_seconds("ts")
-    clocks = pauses.selectExpr(f"max({second}) FILTER (WHERE NOT is_new)", f"max({second})").first()
-    clock_before, clock = ("NULL" if value is None else value for value in clocks)
+    known = derive(last_heard, next_ts="CAST(NULL AS TIMESTAMP_NTZ)", is_new="false")
+    clocks = pauses.unionByName(known).selectExpr(f"max({second}) FILTER (WHERE NOT is_new)", f"max({second})")
+    clock_before, clock = ("NULL" if value is None else value for value in clocks.first())
+    overdue = known.where(f"{second} + {silence_s} BETWEEN {clock_before} + 1L AND {clock}")
     judged = derive(
-        pauses,
+        pauses.unionByName(overdue.join(pauses, "vehicle_id", "left_anti")),
         silent_since_ts="ts",
         last_soc="soc",
         resumed_ts="next_ts",

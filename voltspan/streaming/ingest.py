@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from voltspan.operators.telemetry import parse_lines
-from voltspan.sinks.readings import STATUS, for_landing
+from voltspan.sinks.readings import LANDED_PARTITIONS, for_landing
 from voltspan.sources.files import stream_lines
 from voltspan.streaming.runner import TRIGGER_S, start
 
@@ -21,5 +21,5 @@ def start_ingest(
     Read them back with ``sinks.readings.read_landed``.
     """
     lines = for_landing(parse_lines(stream_lines(spark, input_folder)))
-    writer = lines.writeStream.format("parquet").partitionBy(STATUS).option("path", target)
+    writer = lines.writeStream.format("parquet").partitionBy(*LANDED_PARTITIONS).option("path", target)
     return start(writer, checkpoint, trigger_s)

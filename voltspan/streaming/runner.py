@@ -2,10 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from voltspan.sinks.commits import Snapshots
+from voltspan.sinks.keyed import Step
 from voltspan.workspace import scratch_scope
 
 TRIGGER_S = 5
@@ -26,13 +26,13 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger_s: int | None) -> S
 
 def for_each_batch(
     stream: DataFrame,
-    handle: Callable[[DataFrame, str], None],
+    handle: Callable[[DataFrame, Step], None],
     checkpoint: str,
     trigger_s: int | None,
 ) -> StreamingQuery:
-    """Call ``handle(batch, write_id)`` for each micro-batch.
+    """Call ``handle(batch, step)`` for each micro-batch.
 
-    The id is the same when a micro-batch is replayed, and differs between checkpoints.
+    The step's write id is the same when a micro-batch is replayed, and differs between checkpoints.
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
@@ -40,14 +40,14 @@ def for_each_batch(
         if query_id is None:
             raise RuntimeError("The streaming query's id is unknown, so replays cannot be told apart")
         with scratch_scope(batch.sparkSession):
-            handle(batch, f"{query_id}-{batch_id}")
+            handle(batch, Step(batch_id, f"{query_id}-{batch_id}"))
 
     return start(stream.writeStream.foreachBatch(handle_batch), checkpoint, trigger_s)
 
 
-def vehicle_state(spark: SparkSession, checkpoint: str) -> Snapshots:
-    """A query's per-vehicle state, one snapshot per micro-batch.
+def state_path(checkpoint: str) -> str:
+    """Where a query keeps its state table.
 
     Spark's own keyed state would pass all new rows of a vehicle through one Python call.
     """
-    return Snapshots(spark, f"{checkpoint}/vehicles")
+    return f"{checkpoint}/vehicles"

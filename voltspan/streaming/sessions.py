@@ -4,23 +4,25 @@ Results do not depend on micro-batch boundaries. A reading older than its vehicl
 and counted. An idle vehicle keeps its open session, since a trip's end SOC is known only after it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from voltspan.functions.columns import derive
 from voltspan.operators.readings import usable
-from voltspan.operators.resume import continue_spans, vehicle_states
+from voltspan.operators.resume import arrivals, continue_spans, detector_states, vehicle_states
 from voltspan.operators.sessions import STREAM_RULE, SessionRule, closed_sessions
-from voltspan.operators.telemetry import TYPED_COLUMNS, accepted, parse_lines, rejected
+from voltspan.operators.telemetry import accepted, parse_lines, rejected
 from voltspan.schemas import SENSOR_COLUMNS
-from voltspan.sinks.keyed import KeyedTable
-from voltspan.sinks.readings import Quarantine, for_landing
-from voltspan.sinks.sessions import SessionSink
+from voltspan.sinks.keyed import KeyedTable, Step
+from voltspan.sinks.readings import Quarantine, without_accepted_text
+from voltspan.sinks.sessions import LOG_ORDER, DetectorState, SessionSink
 from voltspan.sources.files import stream_lines
-from voltspan.streaming.runner import TRIGGER_S, for_each_batch, vehicle_state
-from voltspan.workspace import empty_table
+from voltspan.streaming.reports import ARRIVAL_SEQ, StreamReport
+from voltspan.streaming.runner import TRIGGER_S, for_each_batch, state_path
+from voltspan.workspace import stage
 
 # Lines carry no message number, so those of one delivery and second are ordered by their values.
 _DELIVERY_ORDER = ("arrived_at", "ts", *SENSOR_COLUMNS)
@@ -43,27 +45,34 @@ def start_stream_job(
     quarantine: Quarantine,
     rule: SessionRule = STREAM_RULE,
     trigger_s: int | None = TRIGGER_S,
+    reports: Sequence[StreamReport] = (),
 ) -> StreamingQuery:
     """Watch a folder of telemetry files, and upsert each session into ``target`` as it closes.
 
-    :func:`read_vehicle_states` tells the open sessions and the late readings per vehicle.
+    Each of ``reports`` gets its rows in the same micro-batch. :func:`read_vehicle_states` tells the
+    open sessions and the number of late readings per vehicle.
     """
-    state = vehicle_state(spark, checkpoint)
-
-    def handle(lines: DataFrame, write_id: str) -> None:
-        parsed = for_landing(lines).persist()
-        try:
-            quarantine.append(rejected(parsed), write_id)
-            readings = accepted(parsed).select("arrived_at", *TYPED_COLUMNS)
-            spans = state.advance(
-                write_id, lambda before: continue_spans(before, readings, _DELIVERY_ORDER, rule)
-            )
-        finally:
-            parsed.unpersist()
-        target.upsert(closed_sessions(spans), write_id, order="session_no", writer="stream")
+    state = DetectorState(spark, state_path(checkpoint))
+    rule = replace(rule, closed_seq=bool(reports))
+
+    def handle(lines: DataFrame, step: Step) -> None:
+        parsed = stage(without_accepted_text(lines), "lines")
+        quarantine.append(rejected(parsed), step.write_id)
+        readings = derive(accepted(parsed), seq=ARRIVAL_SEQ)
+
+        def work(saved: DataFrame) -> DataFrame:
+            spans = stage(continue_spans(saved, readings.drop("source_file"), _DELIVERY_ORDER, rule), "spans")
+            closed = closed_sessions(spans)
+            target.upsert(closed, step.write_id, order="session_no", writer="stream")
+            if reports:
+                arrived = stage(arrivals(saved, readings, _DELIVERY_ORDER).rows.where("is_new"), "arrivals")
+                for report in reports:
+                    report.record(arrived, closed, step)
+            return detector_states(spans)
 
-    lines = parse_lines(stream_lines(spark, input_folder))
-    return for_each_batch(lines, handle, checkpoint, trigger_s)
+        state.advance(readings, step, work)
+
+    return for_each_batch(parse_lines(stream_lines(spark, input_folder)), handle, checkpoint, trigger_s)
 
 
 def _track_readings(
@@ -73,11 +82,15 @@ def _track_readings(
     rule: SessionRule,
     trigger_s: int | None,
 ) -> StreamingQuery:
-    state = vehicle_state(readings.sparkSession, checkpoint)
+    state = DetectorState(readings.sparkSession, state_path(checkpoint))
+
+    def handle(batch: DataFrame, step: Step) -> None:
+        def work(saved: DataFrame) -> DataFrame:
+            spans = stage(continue_spans(saved, batch, ["seq"], rule), "spans")
+            publish(spans, step.write_id)
+            return detector_states(spans)
 
-    def handle(batch: DataFrame, write_id: str) -> None:
-        spans = state.advance(write_id, lambda before: continue_spans(before, batch, ["seq"], rule))
-        publish(spans, write_id)
+        state.advance(batch, step, work)
 
     return for_each_batch(usable(readings), handle, checkpoint, trigger_s)
 
@@ -107,7 +120,7 @@ def start_vehicle_state_stream(
     """Update a vehicle's row in every micro-batch that has readings for it."""
 
     def publish(spans: DataFrame, write_id: str) -> None:
-        target.write(vehicle_states(spans.where("new_rows > 0")), write_id)
+        target.write(vehicle_states(detector_states(spans)), write_id)
 
     return _track_readings(readings, checkpoint, publish, replace(rule, temperatures=False), trigger_s)
 
@@ -117,15 +130,12 @@ def start_session_sink(
 ) -> StreamingQuery:
     """Upsert a stream of session writes in ``put_id`` order, skipping the invalid ones."""
 
-    def handle(batch: DataFrame, write_id: str) -> None:
-        target.upsert(batch, write_id, order="put_id", writer="stream")
+    def handle(batch: DataFrame, step: Step) -> None:
+        target.upsert(batch, step.write_id, order=LOG_ORDER, writer="stream")
 
     return for_each_batch(writes, handle, checkpoint, trigger_s)
 
 
 def read_vehicle_states(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Every vehicle's state as of a session stream's last micro-batch."""
-    spans = vehicle_state(spark, checkpoint).current()
-    if spans is None:
-        return empty_table(spark, VehicleStateTable.schema)
-    return vehicle_states(spans)
+    return vehicle_states(DetectorState(spark, state_path(checkpoint)).read())

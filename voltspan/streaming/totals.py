@@ -4,6 +4,9 @@ A watermark would drop late rows, and Spark's state would grow for ever without
 lives in stored tables, and each micro-batch writes only what it changes.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,8 +16,13 @@ from voltspan.functions.columns import derive, named
 from voltspan.functions.times import HOUR_S, date_of, seconds_between
 from voltspan.operators.completeness import hourly_counts
 from voltspan.operators.session_log import valid_writes
-from voltspan.sinks.keyed import SUM, KeyedTable
+from voltspan.sinks.keyed import SUM, KeyedTable, Step
 from voltspan.streaming.runner import TRIGGER_S, for_each_batch
+from voltspan.workspace import stage
+
+# Decimals cancel exactly when a session is rewritten. Absurd changes of SOC beyond this do not fit one.
+_MAX_EXACT_SOC = 1e9
+_AMOUNTS = "sessions BIGINT, total_s BIGINT, exact_soc DECIMAL(38, 18), outsized_soc DOUBLE"
 
 
 class HourlyCompleteness(KeyedTable):
@@ -24,27 +32,34 @@ class HourlyCompleteness(KeyedTable):
     schema = "vehicle_id STRING, hour_start TIMESTAMP_NTZ, actual BIGINT"
     keys = ("vehicle_id", "hour_start")
     rules = {"actual": SUM}
+    day = date_of("hour_start")
 
-    def read(self) -> DataFrame:
+    def read(self, days: Iterable[date] | None = None, only: DataFrame | None = None) -> DataFrame:
         """The counts with ``pct``, their share of the readings due in an hour."""
-        return derive(super().read(), pct=percent("actual", HOUR_S // SAMPLE_INTERVAL_S))
+        return derive(super().read(days, only), pct=percent("actual", HOUR_S // SAMPLE_INTERVAL_S))
 
 
 class DailyTotals(KeyedTable):
-    """The fleet's sessions, seconds and SOC moved per day and type."""
+    """The fleet's sessions, seconds and SOC moved per day and type; every write adds a difference."""
 
     kind = "daily_totals"
-    schema = "start_date DATE, session_type STRING, sessions BIGINT, total_s BIGINT, soc_moved DOUBLE"
+    schema = f"start_date DATE, session_type STRING, {_AMOUNTS}"
     keys = ("start_date", "session_type")
+    rules = dict.fromkeys(("sessions", "total_s", "exact_soc", "outsized_soc"), SUM)
+
+    def read(self) -> DataFrame:
+        moved = named(soc_moved="DOUBLE(exact_soc) + outsized_soc")
+        return super().read().where("sessions > 0").select(*self.keys, "sessions", "total_s", *moved)
 
 
-class _Contributions(KeyedTable):
+class Contributions(KeyedTable):
     """What the latest version of each session adds to its day."""
 
     kind = "contributions"
-    schema = """start_date DATE, vehicle_id STRING, start_ts TIMESTAMP_NTZ, session_type STRING,
-        length_s BIGINT, soc_moved DOUBLE"""
-    keys = ("start_date", "vehicle_id", "start_ts")
+    schema = f"""vehicle_id STRING, start_ts TIMESTAMP_NTZ, put_id BIGINT, start_date DATE,
+        session_type STRING, {_AMOUNTS}"""
+    keys = ("vehicle_id", "start_ts")
+    day = "start_date"
 
 
 def start_hourly_completeness(
@@ -55,8 +70,8 @@ def start_hourly_completeness(
 ) -> StreamingQuery:
     """Add each micro-batch's readings to the hours they belong to."""
 
-    def handle(batch: DataFrame, write_id: str) -> None:
-        target.write(hourly_counts(batch), write_id)
+    def handle(batch: DataFrame, step: Step) -> None:
+        target.write(hourly_counts(batch), step.write_id)
 
     return for_each_batch(readings, handle, checkpoint, trigger_s)
 
@@ -66,28 +81,31 @@ def start_daily_totals(
 ) -> StreamingQuery:
     """Keep daily totals of a stream of session writes, in which a rewrite replaces the original.
 
-    The days that a micro-batch touches are summed anew, so rounding errors never build up.
+    A micro-batch looks up its own sessions in the folders of their days, and adds new minus old.
     """
-    contributions = _Contributions(writes.sparkSession, f"{checkpoint}/contributions")
-
-    def handle(batch: DataFrame, write_id: str) -> None:
-        contributions.write(batch, write_id, order="put_id")
-        # The calendar bounds this list, and as literals the days let the scans skip other files.
-        touched = F.col("start_date").isin(batch.agg(F.collect_set("start_date")).first()[0])
-        known = target.read().where(touched).select(*target.keys)
-        totals = (
-            contributions.read()
-            .where(touched)
-            .unionByName(known, allowMissingColumns=True)
-            .groupBy(*target.keys)
-            .agg(*named(sessions="count(start_ts)", total_s="sum(length_s)", soc_moved="sum(soc_moved)"))
-        )
-        target.write(totals, write_id, delete="sessions = 0")
-
-    measured = derive(
-        valid_writes(writes),
+    contributions = Contributions(writes.sparkSession, f"{checkpoint}/contributions")
+    keys = list(contributions.keys)
+
+    def handle(batch: DataFrame, step: Step) -> None:
+        newest = batch.groupBy(*keys).agg(*named(write=f"max_by(struct({', '.join(batch.columns)}), put_id)"))
+        new = stage(newest.select("write.*"), "contributions")
+        # The calendar bounds this list.
+        days = new.agg(F.collect_set("start_date")).first()[0]
+        old = contributions.read(days, only=new.select(*keys))
+        pairs = new.selectExpr(*keys, "struct(*) AS new").join(old.selectExpr(*keys, "struct(*) AS old"), keys, "left")
+        changes = pairs.where("old IS NULL OR new.put_id > old.put_id")
+        signed = changes.selectExpr("1 AS sign", "new.*").unionByName(changes.selectExpr("-1 AS sign", "old.*"))
+        sums = {name: f"sum(IF(sign > 0, {name}, -{name}))" for name in target.rules}
+        target.write(signed.dropna(subset="put_id").groupBy(*target.keys).agg(*named(**sums)), step.write_id)
+        contributions.write(new, step.write_id, version="put_id")
+
+    moved = "abs(end_soc - start_soc)"
+    amounts = named(
         start_date=date_of("start_ts"),
-        length_s=seconds_between("start_ts", "end_ts"),
-        soc_moved="abs(end_soc - start_soc)",
+        sessions="1L",
+        total_s=seconds_between("start_ts", "end_ts"),
+        exact_soc=f"CAST(IF({moved} < {_MAX_EXACT_SOC}, {moved}, 0) AS DECIMAL(38, 18))",
+        outsized_soc=f"IF({moved} < {_MAX_EXACT_SOC}, 0, {moved})",
     )
+    measured = valid_writes(writes).select(*keys, "put_id", "session_type", *amounts)
     return for_each_batch(measured, handle, checkpoint, trigger_s)

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +34,21 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(folder)]
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, which must be new."""
-        self._fs.create(self._to_path(self.child(name)), False).close()
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._to_path(self.child(name)))
+
+    def read(self, name: str) -> str:
+        with closing(self._fs.open(self._to_path(self.child(name)))) as file:
+            return file.readAllBytes().decode()
+
+    def write(self, name: str, text: str) -> None:
+        """Create a small file, which must be new."""
+        with closing(self._fs.create(self._to_path(self.child(name)), False)) as file:
+            file.write(text.encode())
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._fs.rename(self._to_path(self.child(name)), self._to_path(self.child(new_name))):
+            raise OSError(f"Could not rename {self.child(name)} to {new_name}")
 
     def remove(self, name: str) -> None:
         """Remove an entry. Callers pass only names that they created in this run."""
@@ -101,8 +113,3 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows. Unlike ``createDataFrame``, this starts no Python workers."""
     fields = StructType.fromDDL(schema)
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a result's size, from file sizes and without running a job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
