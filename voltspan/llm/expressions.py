@@ -1,7 +1,5 @@
 """Spark SQL expressions over texts and arrays."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 
 # To Spark, white space is ASCII only: the space, and tab through carriage return.
@@ -14,8 +12,13 @@ def quoted(value: str) -> str:
 
 
 def ascii_lower(text: str) -> str:
-    """Lower-case A to Z alone, which gives the same result under every locale and Unicode version."""
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    """Lower-case A to Z alone, which gives the same result under every locale and Unicode version.
+
+    Only the runs of capitals are touched; ``translate`` would allocate a string for every character.
+    """
+    rejoined = "(_rest, _capitals) -> _rest || lower(coalesce(_capitals, ''))"
+    by_runs = f"array_join(zip_with(split({text}, '[A-Z]+'), {matches(text, '[A-Z]+')}, {rejoined}), '')"
+    return f"IF(octet_length({text}) = length({text}), lower({text}), {by_runs})"
 
 
 def matches(text: str, pattern: str) -> str:

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltspan.functions.columns import derive, named
 from voltspan.llm.documents import ids_and_texts
-from voltspan.llm.expressions import let
+from voltspan.llm.expressions import ascii_lower, let, matches
 from voltspan.operators.joins import salted_join
 from voltspan.workspace import stage
 
-# Every ASCII character that is neither a letter nor a digit, as an escape for a SQL string.
-_SEPARATORS = [rf"\u{code:04x}" for code in range(128) if not chr(code).isalnum()]
+# Every ASCII character that is neither a letter nor a digit. Listed one by one, they match faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 
 # Terms are hashed to this many buckets, which bounds the list of buckets that a search broadcasts.
 BUCKETS = 1 << 20
@@ -29,8 +28,7 @@ _POSTING = ["doc_id", "position", "term"]
 
 def terms_of(text: str) -> str:
     """A text's terms: its runs of letters, digits and anything beyond ASCII, with A to Z lower-cased."""
-    old, new = ascii_uppercase + "".join(_SEPARATORS), ascii_lowercase + " " * len(_SEPARATORS)
-    return f"array_remove(split(translate({text}, '{old}', '{new}'), ' '), '')"
+    return matches(ascii_lower(text), f"[^{_SEPARATORS}]+")
 
 
 @dataclass(frozen=True)
