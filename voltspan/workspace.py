@@ -34,6 +34,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(folder)]
 
+    def size(self) -> int:
+        """The bytes of all files under the path."""
+        return self._fs.getContentSummary(self._to_path(self.path)).getLength()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self.child(name)))
 
