@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltspan.functions.columns import named
-from voltspan.workspace import stage
+from voltspan.workspace import Folder, stage
 
 TABLE_SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -16,10 +16,19 @@ TABLE_SCHEMAS = {
 
 CARRIED = "carried"
 
+# Spark makes no smaller input partitions than this.
+_MIN_SPLIT_BYTES = 4 << 20
+
 
 def load(spark: SparkSession, corpus: str, table: str) -> DataFrame:
-    """Read ``<corpus>/<table>.parquet``, without any columns beyond the declared ones."""
-    return declared_columns(spark.read.parquet(f"{corpus}/{table}.parquet"), table)
+    """Read ``<corpus>/<table>.parquet``, without any columns beyond the declared ones.
+
+    Text is costly per byte, so a table that is too small to be split over the cores is dealt out to them.
+    """
+    path, cores = f"{corpus}/{table}.parquet", spark.sparkContext.defaultParallelism
+    rows = declared_columns(spark.read.parquet(path), table)
+    is_small = len(rows.inputFiles()) < cores and Folder(spark, path).size() < cores * _MIN_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def declared_columns(rows: DataFrame, table: str) -> DataFrame:
