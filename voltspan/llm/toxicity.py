@@ -120,10 +120,12 @@ class _Bags:
 
     def cells(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, bucket and count of each text's distinct n-grams, by row."""
-        counts = self.counts[self.word]
-        keys = np.repeat(self.row << BUCKET_BITS, counts) | self.ngrams[ranges(self.starts[self.word], counts)]
-        keys, times = np.unique(keys, return_counts=True)
-        return keys >> BUCKET_BITS, keys & (1 << BUCKET_BITS) - 1, times
+        pairs, times = np.unique(self.row << 32 | self.word, return_counts=True)
+        rows, words = pairs >> 32, pairs & (1 << 32) - 1
+        counts = self.counts[words]
+        keys = np.repeat(rows << BUCKET_BITS, counts) | self.ngrams[ranges(self.starts[words], counts)]
+        keys, cell = np.unique(keys, return_inverse=True)
+        return keys >> BUCKET_BITS, keys & (1 << BUCKET_BITS) - 1, np.bincount(cell, np.repeat(times, counts))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
