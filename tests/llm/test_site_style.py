@@ -60,10 +60,12 @@ def test_lone_and_odd_pages(spark):
         <div id=cookie-notice>Agree?</div><article>{story}</article><aside>More</aside></div><p>Bye</p></form>"""
     discussed = "<main><h1>Title</h1><div class=body>Body text, long enough.</div>"
     discussed += f"<ol class=comments><li>{prose(1, 99)}</ol>"
-    sources = [furnished, discussed, None, "", f"<p>{prose(1, 200_000)}", "<div>" * 5_000 + "deep"]
+    unnamed = f"<div><h1>Title</h1><p>{prose(1, 60)}</div><section><article>{prose(2, 40)}</article></section>"
+    sources = [unnamed, furnished, discussed, None, "", f"<p>{prose(1, 200_000)}", "<div>" * 5_000 + "deep"]
     rows = [(page_id, None, source) for page_id, source in enumerate(sources)]
     pages = with_clashing_columns(table(spark, [*rows, rows[0], (None, "u", "<p>x")], PAGES), "text")
     expected = ["Title\nFirst part of it.\nPoint", "Title\nBody text, long enough.", "", "", prose(1, 200_000), "deep"]
+    expected.insert(0, f"Title\n{prose(1, 60)}")
     assert tuples(extract_main_text(pages)) == [(page_id, None, text) for page_id, text in enumerate(expected)]
     assert extract_main_text(pages.limit(0)).count() == 0
 

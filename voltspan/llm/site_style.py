@@ -39,7 +39,7 @@ class Extraction:
     A node on fewer than ``min_pages`` distinct pages has shown no pattern and counts as important. With
     ``trust_markup``, what the markup calls furniture has no importance and ``<article>`` bounds the main
     text; entropy alone cannot tell reader comments from an article. Otherwise the main text is the
-    smallest branch with ``main_share`` of the page's important text.
+    smallest branch with ``main_share`` of the page's important text, or with half and the headline.
     """
 
     min_importance: float = 0.5
@@ -143,20 +143,19 @@ def _main_text(nodes: list[Node], blocks: list[Block], site: dict[int, _Importan
     merged = {node: site.get(node.key) or _Importance(1, 1.0, 1.0, unlinked[node]) for node in nodes}
     content = {node: merged[node].content * unlinked[node] / chars[node] for node in chars}
     weight = Counter({node: content[node] * merged[node].usual_chars for node in chars})
-    marked = [node for node in chars if settings.trust_markup and node.in_article]
-    is_marked = bool(marked) and sum(weight[node] for node in marked) >= (1 - settings.main_share) * weight.total()
-    main = max(marked if is_marked else chars, key=lambda node: (weight[node], chars[node]))
-    if content[main] < settings.min_importance and not is_marked:
-        return ""
-
+    headed = {block.node for block in blocks if block.is_headline}
+    is_marked = settings.trust_markup and any(node.in_article for node in headed)
+    main = max((node for node in chars if node.in_article or not is_marked), key=lambda n: (weight[n], chars[n]))
     trunk = [main]
     while trunk[-1].parent:
         trunk.append(trunk[-1].parent)
-    if is_marked:
+    if settings.trust_markup and main.in_article:
         top = next(node for node in trunk if node.tag == "article")
+    elif content[main] >= settings.min_importance:
+        headlines = Counter(node for node in headed if content[node] >= settings.min_importance)
+        top = _main_branch(trunk, _branch_totals(nodes, weight), _branch_totals(nodes, headlines), settings)
     else:
-        below = _branch_totals(nodes, weight)
-        top = next(node for node in trunk if below[node] >= settings.main_share * below[nodes[0]])
+        return ""
 
     composite, alive, inside = _composite(nodes, merged, content, chars), set(trunk), {top}
     for node in nodes:
@@ -168,6 +167,12 @@ def _main_text(nodes: list[Node], blocks: list[Block], site: dict[int, _Importan
     return "\n".join(_from_headline([block for block in blocks if block.node in speaking], inside))
 
 
+def _main_branch(trunk: list[Node], weight: Counter[Node], headlines: Counter[Node], settings: Extraction) -> Node:
+    """The lowest node of the trunk with nearly all the important text, or with half of it and the headline."""
+    total = weight[trunk[-1]]
+    return next(node for node in trunk if weight[node] >= total * (0.5 if headlines[node] else settings.main_share))
+
+
 def _composite(
     nodes: list[Node], merged: dict[Node, _Importance], content: dict[Node, float], chars: Counter[Node]
 ) -> dict[Node, float]:
