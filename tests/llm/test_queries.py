@@ -23,7 +23,8 @@ def test_quality_rules_keep_the_documents_labelled_good(spark, large_archive):
     assert kept > 0.99 and stripped > 0
 
 
-def test_personal_data_is_found_in_one_pass_without_python(spark, small_archive):
+def test_personal_data_is_found_in_one_pass_without_python(spark, small_archive, monkeypatch):
+    monkeypatch.setattr("voltspan.llm.documents._MIN_SPLIT_BYTES", 0)
     report = queries.personal_data_report(spark, small_archive)
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("Exchange", "Python", "Arrow"))
