@@ -77,6 +77,17 @@ def test_a_micro_batch_writes_only_the_state_of_its_own_vehicles(spark, tmp_path
     assert sessions.read_vehicle_states(spark, str(tmp_path / "checkpoint")).count() == 10_000
 
 
+def test_a_stream_goes_on_in_a_new_inbox_and_checkpoint(spark, tmp_path, feed_to):
+    emitted, readings = SessionFeed(spark, f"{tmp_path}/feed"), drive("P6 N11")
+    deliver(tmp_path / "old-in", readings[:16])
+    stream = stream_table(spark, f"{tmp_path}/old-in", schemas.READINGS)
+    sessions.start_session_stream(stream, f"{tmp_path}/old", emitted, trigger_s=UNTIL_CAUGHT_UP).awaitTermination()
+    sessions.carry_over_state(spark, f"{tmp_path}/old", f"{tmp_path}/checkpoint")
+    feed_to(sessions.start_session_stream, emitted)(readings[16])
+    assert tuples(emitted.read(), "start_ts", "end_ts") == [(at(0), at(180))]
+    assert tuples(sessions.read_vehicle_states(spark, f"{tmp_path}/checkpoint"), "mode") == [("charge",)]
+
+
 def test_uneven_micro_batches_with_a_crash_and_compactions_equal_brute_force(spark, tmp_path, feed_to, monkeypatch):
     monkeypatch.setattr(keyed, "STEPS_PER_COMPACTION", 6)
     rng = random.Random(4)

@@ -139,3 +139,9 @@ def start_session_sink(
 def read_vehicle_states(spark: SparkSession, checkpoint: str) -> DataFrame:
     """Every vehicle's state as of a session stream's last micro-batch."""
     return vehicle_states(DetectorState(spark, state_path(checkpoint)).read())
+
+
+def carry_over_state(spark: SparkSession, checkpoint: str, new_checkpoint: str) -> None:
+    """Let a stopped session stream go on from a new checkpoint, which remembers none of its files."""
+    states = DetectorState(spark, state_path(checkpoint)).read()
+    DetectorState(spark, state_path(new_checkpoint)).write(states, "carried-over", version="-1")
