@@ -22,12 +22,14 @@ def lookup_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join with a table that is measured first: broadcast if it is small, else by :func:`salted_join`."""
-    row_bytes = f"octet_length(STRING(struct({', '.join(table.columns)}))) + {_BROADCAST_ROW_OVERHEAD}"
-    table = stage(table, "lookup")
-    (size,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
-    if size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), key, how)
-    return salted_join(rows, table, key, spread_by, how)
+    table, is_small = _measured(table)
+    return rows.join(F.broadcast(table), key, how) if is_small else salted_join(rows, table, key, spread_by, how)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """For joins without hot keys: the table, stored and measured, and marked for broadcast only if it is small."""
+    table, is_small = _measured(table)
+    return F.broadcast(table) if is_small else table
 
 
 def salted_join(
@@ -56,6 +58,13 @@ def salted_join(
     return dealt.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def _measured(table: DataFrame) -> tuple[DataFrame, bool]:
+    row_bytes = f"octet_length(STRING(struct({', '.join(table.columns)}))) + {_BROADCAST_ROW_OVERHEAD}"
+    table = stage(table, "lookup")
+    (size,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    return table, size <= MAX_BROADCAST_BYTES
+
+
 def _salt_counts(sizes: DataFrame) -> dict[int, int]:
     """How many salts each key needs so that none fills over half an average shuffle partition."""
     largest = sizes.orderBy("size", ascending=False).limit(MAX_SALTED_KEYS)
