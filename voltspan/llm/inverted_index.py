@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from voltspan.functions.columns import derive, named
 from voltspan.llm.documents import ids_and_texts
 from voltspan.llm.expressions import ascii_lower, let, matches
-from voltspan.operators.joins import salted_join
+from voltspan.operators.joins import broadcast_if_small, salted_join
 from voltspan.workspace import stage
 
 # Every ASCII character that is neither a letter nor a digit. Listed one by one, they match faster than ranges.
@@ -133,7 +133,7 @@ class PositionalIndex:
         else:
             postings = self.postings.join(F.broadcast(buckets), "bucket", "left_semi")
         if within is not None:
-            postings = postings.join(stage(within.select("doc_id").distinct(), "ids"), "doc_id", "left_semi")
+            postings = postings.join(broadcast_if_small(within.select("doc_id").distinct()), "doc_id", "left_semi")
         return postings.select(*_POSTING)
 
 

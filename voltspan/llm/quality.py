@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from voltspan.functions.columns import derive, named
 from voltspan.llm.documents import carry, one_row_per_id, restore
 from voltspan.llm.expressions import WORD, ascii_lower, derive_once, let, quoted, shingles, words
-from voltspan.operators.joins import salted_join
+from voltspan.operators.joins import broadcast_if_small, salted_join
 from voltspan.workspace import stage
 
 SYMBOL = "[#*$%&|<>]"
@@ -46,7 +46,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules(), h
     packed = carry(one_row_per_id(docs), host=f"xxhash64({host})")
     measured = _measure(packed.drop("host"), rules.repeat_words)
     stripped = derive(
-        measured.join(_boilerplate(packed, rules), "doc_id", "left"),
+        measured.join(broadcast_if_small(_boilerplate(packed, rules)), "doc_id", "left"),
         text=f"IF(removed_lines IS NULL, text, {_without_lines('removed_lines')})",
         removed_lines="coalesce(removed_lines, array())",
         n_removed_words="coalesce(n_removed_words, 0L)",
@@ -82,7 +82,7 @@ def _boilerplate(packed: DataFrame, rules: QualityRules) -> DataFrame:
     frequent = stage(frequent.select("line", *named(count="occurrences")), "boilerplate")
     removed = salted_join(lines, frequent, "line", ["doc_id", "line_no"], "left_semi", sizes=frequent)
     per_document = named(removed_lines="sort_array(collect_list(line_no))", n_removed_words="sum(words)")
-    return stage(removed.groupBy("doc_id").agg(*per_document), "removed-lines")
+    return removed.groupBy("doc_id").agg(*per_document)
 
 
 def _without_lines(numbers: str) -> str:
