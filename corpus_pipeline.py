@@ -15,7 +15,8 @@ from voltspan.llm.line_dedup import remove_shared_lines
 from voltspan.llm.quality import apply_quality_rules
 from voltspan.llm.queries import checked_tokens
 from voltspan.llm.simhash import near_duplicate_groups
-from voltspan.workspace import stage
+from voltspan.operators.joins import broadcast_if_small
+from voltspan.workspace import save, scratch_path, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +59,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, each reading the Parquet that the one before wrote."""
     docs = load(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        output = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = save(apply(spark, docs, sf_dir), output)
     return docs
 
 
@@ -67,6 +70,5 @@ def _rewritten(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rejected ids are stored first: knowing their size, Spark broadcasts them only if they are few."""
-    ids = stage(rejected.select("doc_id"), "rejected")
+    ids = broadcast_if_small(rejected.select("doc_id"))
     return one_row_per_id(declared_columns(docs, "documents")).join(ids, "doc_id", "left_anti")
