@@ -5,11 +5,11 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltspan.functions.columns import named
+from voltspan.functions.columns import derive, named
 from voltspan.llm.components import connected_components
 from voltspan.llm.documents import ids_and_texts
 from voltspan.llm.expressions import ascii_lower, shingles, words
-from voltspan.operators.joins import salted_join
+from voltspan.operators.joins import lookup_join, salted_join
 from voltspan.workspace import stage
 
 BITS = 64
@@ -68,13 +68,16 @@ def fingerprint_links(prints: DataFrame, max_distance: int, max_bucket: int) ->
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be from 0 through {MAX_DISTANCE}")
     signatures = _signatures(prints, max_distance // 2 + 1)
-    shared = stage(signatures.groupBy("signature").count().where("count > 1"), "shared-signatures")
-    holders = stage(salted_join(signatures, shared, "signature", ["node"], sizes=shared), "holders")
+    # One holder more than fits shows that a signature is crowded, so no task passes on more than that.
+    numbered = derive(signatures, place="row_number() OVER (PARTITION BY signature ORDER BY node)")
+    counted = derive(numbered.where(f"place <= {max_bucket + 1}"), count="count(*) OVER (PARTITION BY signature)")
+    holders = stage(counted.where("count > 1"), "holders")
     roomy = holders.where(f"count <= {max_bucket}")
     left = roomy.select("signature", *named(a="node", a_print="fingerprint"))
     right = roomy.select("signature", *named(b="node", b_print="fingerprint"))
     verified = left.join(right, "signature").where(f"a < b AND bit_count(a_print ^ b_print) <= {max_distance}")
-    crowded = holders.where(f"count > {max_bucket}").select("node", "fingerprint").distinct()
+    overflowing = holders.where(f"place > {max_bucket}").select("signature")
+    crowded = lookup_join(signatures, overflowing, "signature", ["node"], "left_semi").drop("signature").distinct()
     return verified.select("a", "b").union(_links_through_midpoints(crowded, max_distance))
 
 
@@ -86,7 +89,7 @@ def _signatures(prints: DataFrame, segments: int) -> DataFrame:
         for start, end in zip(cuts, cuts[1:])
         for wildcard in range(start, end)
     ]
-    variants = prints.select("node", "fingerprint", *named(mask=f"explode({_longs(masks)})"))
+    variants = _spread(prints).select("node", "fingerprint", *named(mask=f"explode({_longs(masks)})"))
     return variants.select("node", "fingerprint", *named(signature="xxhash64(mask, fingerprint & mask)"))
 
 
@@ -99,7 +102,8 @@ def _links_through_midpoints(prints: DataFrame, max_distance: int) -> DataFrame:
     near, far = max_distance // 2, (max_distance + 1) // 2
     flips = [sum(1 << bit for bit in bits) for n in range(far + 1) for bits in combinations(range(BITS), n)]
     return (
-        prints.select("node", "fingerprint", *named(flip=f"explode({_longs(flips)})"))
+        _spread(prints)
+        .select("node", "fingerprint", *named(flip=f"explode({_longs(flips)})"))
         .groupBy(F.expr("fingerprint ^ flip"))
         .agg(*named(a=f"min(IF(bit_count(flip) <= {near}, node, NULL))", around="collect_list(node)"))
         .where("a IS NOT NULL")
@@ -107,6 +111,11 @@ def _links_through_midpoints(prints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _spread(prints: DataFrame) -> DataFrame:
+    """Fingerprints are so small that Spark would leave too many in one task to be multiplied there."""
+    return prints.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node")
+
+
 def _longs(bit_patterns: list[int]) -> str:
     signed = (pattern - (pattern >> BITS - 1 << BITS) for pattern in bit_patterns)
     return f"array({', '.join(f'{value}L' for value in signed)})"
