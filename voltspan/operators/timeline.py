@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from voltspan.functions.columns import derive, named
 from voltspan.functions.scans import Scan, last_values, window_spec
-from voltspan.workspace import stage
+from voltspan.workspace import stage_bucketed
 
 # A key below this size is sorted in one task sooner than it is split.
 MIN_HOT_ROWS_SETTING = "spark.voltspan.minHotKeyRows"
@@ -134,9 +134,9 @@ class Timeline:
             return self.scan_blocks(**scans)
         if self.is_staged:
             return self._scan_across_blocks(scans)
-        # An Observation would save this count, but leaves the session unable to serialize MLlib models.
-        timeline = self.staged()
-        if timeline.split.count() < _REJOIN_SHARE * _min_hot_rows(timeline.split):
+        timeline, enough = self.staged(), math.ceil(_REJOIN_SHARE * _min_hot_rows(self.split))
+        # An Observation would save this short count, but leaves the session unable to serialize MLlib models.
+        if timeline.split.coalesce(1).limit(enough).count() < enough:
             return timeline._rejoined().scan_blocks(**scans)
         return timeline._scan_across_blocks(scans)
 
@@ -174,10 +174,11 @@ class Timeline:
         """Store the hot keys' rows, as is needed before :meth:`summarize_blocks`.
 
         Block bounds come from a sample, so two computations of the same rows may cut them differently.
+        They are stored bucketed by block, which spares every later scan its shuffles.
         """
         if self.split is None:
             return self
-        return replace(self, split=stage(self.split, "blocks"), is_staged=True)
+        return replace(self, split=stage_bucketed(self.split, "blocks", BLOCK, self.tasks), is_staged=True)
 
     def summarize_blocks(self, **aggregates: str) -> DataFrame:
         """One row per hot key and block.
@@ -199,7 +200,7 @@ class Timeline:
 
         It leaves an explicit partition count alone, and Spark skips the shuffle if it is not needed.
         """
-        return self.split.repartition(self.tasks, *self.block_keys)
+        return self.split.repartition(self.tasks, BLOCK)
 
     @property
     def _block_window(self) -> str:

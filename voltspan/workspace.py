@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+# Spark's own limit on the buckets of a table.
+_MAX_BUCKETS = 100_000
+
 _run_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -113,6 +116,19 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return save(rows, scratch_path(rows.sparkSession, purpose))
 
 
+def stage_bucketed(rows: DataFrame, purpose: str, column: str, buckets: int, **options: str) -> DataFrame:
+    """Like :func:`stage`, and later groups, windows and joins on ``column`` need no shuffle.
+
+    Spark keeps bucketing in its catalog, so the table is listed there until it has been opened.
+    """
+    spark, name = rows.sparkSession, f"voltspan_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(min(buckets, _MAX_BUCKETS), column)
+    writer.saveAsTable(name, format="parquet", path=scratch_path(spark, purpose), **options)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows. Unlike ``createDataFrame``, this starts no Python workers."""
     fields = StructType.fromDDL(schema)
