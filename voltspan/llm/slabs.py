@@ -8,7 +8,6 @@ input order, so no source, host or group of copies can make one large.
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -19,14 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from voltspan.llm.batches import pack, regroup, unpack
-from voltspan.workspace import scratch_path, stage
+from voltspan.workspace import stage, stage_bucketed
 
 SLAB_BYTES_SETTING = "spark.voltspan.slabBytes"
 DEFAULT_SLAB_BYTES = 8 << 20
 
-# Spark's own limit on the buckets of a table.
-_MAX_BUCKETS = 100_000
-
 
 @dataclass(frozen=True)
 class Slabs:
@@ -49,13 +45,9 @@ class Slabs:
 
     @classmethod
     def store(cls, rows: DataFrame) -> Slabs:
-        """Store rows that already have their slab. The catalog knows the table only while it is opened."""
-        spark, name = rows.sparkSession, f"voltspan_slabs_{uuid.uuid4().hex}"
-        buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
-        options = {"path": scratch_path(spark, "slabs"), "compression": "zstd"}
-        rows.write.bucketBy(buckets, "slab").saveAsTable(name, format="parquet", **options)
-        stored = spark.table(name)
-        spark.sql(f"DROP TABLE {name}")
+        """Store rows that already have their slab."""
+        buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        stored = stage_bucketed(rows, "slabs", "slab", buckets, compression="zstd")
         return cls(stored, stored.select("slab").distinct().count())
 
     def select(self, *expressions: str) -> Slabs:
