@@ -1,15 +1,34 @@
 """Helpers for working on Arrow batches of texts inside tasks."""
 
+import ctypes
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 << 20
 
 # Counted for each row beside its text, so that a flood of empty texts is cut up too.
 _ROW_BYTES = 64
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on Arrow batches, unless it was set. Both sides buffer several off the heap."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. An idle worker would hold it through the stages that follow."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def regroup(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.Table]:
     """The same rows in tables that end with the row at which ``column`` reaches ``max_bytes``."""
     held, room = [], max_bytes

@@ -18,13 +18,13 @@ import regex
 from pyspark.sql import DataFrame
 
 from voltspan.functions.columns import named
-from voltspan.llm.batches import offsets_of, pack, ranges, regroup, unpack
+from voltspan.llm.batches import offsets_of, pack, prefer_small_batches, ranges, regroup, release_memory, unpack
 
 # The rule by which the common byte-level vocabularies cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # These bound a task's memory: the text that shares one replay, and the text per batch of results.
-REPLAY_BYTES = 16 << 20
+REPLAY_BYTES = 8 << 20
 _RESULT_BYTES = 1 << 20
 
 _NONE = -1
@@ -110,7 +110,9 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool) -> Data
                     ids, offsets = token_ids.values.to_numpy().astype("<u4"), token_ids.offsets.to_numpy()
                     columns |= {"packed_ids": pack(ids, offsets), "decoded": vocabulary.spell(token_ids)}
                 yield pa.record_batch(columns)
+            release_memory()
 
+    prefer_small_batches(docs.sparkSession)
     schema = "doc_id bigint, token_ids array<int>" + ", packed_ids binary, decoded binary" * with_decoded
     return docs.select(*named(doc_id="bigint(doc_id)", text="coalesce(text, '')")).mapInArrow(replay, schema)
 

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from voltspan.llm.batches import pack, regroup, unpack
+from voltspan.llm.batches import pack, prefer_small_batches, regroup, release_memory, unpack
 from voltspan.workspace import stage, stage_bucketed
 
 SLAB_BYTES_SETTING = "spark.voltspan.slabBytes"
@@ -40,7 +40,9 @@ class Slabs:
             first = TaskContext.get().partitionId() << 32
             for slab, table in enumerate(regroup(batches, content, slab_bytes), first):
                 yield from table.append_column("slab", pa.array(np.full(len(table), slab))).to_batches()
+            release_memory()
 
+        prefer_small_batches(rows.sparkSession)
         return cls.store(rows.mapInArrow(number, StructType(rows.schema.fields[:]).add("slab", "long")))
 
     @classmethod
@@ -55,14 +57,14 @@ class Slabs:
 
     def map(self, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``step`` to each slab. The rows that it returns get that slab's number."""
-        return self.rows.groupBy("slab").applyInArrow(lambda slab: _label(step(slab), slab), _labelled(schema))
+        return self.rows.groupBy("slab").applyInArrow(lambda slab: _finish(step(slab), slab), _labelled(schema))
 
     def map_with(
         self, facts: DataFrame, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str | StructType
     ) -> DataFrame:
         """Like :meth:`map`, and ``step`` also gets the rows of ``facts`` that name the slab."""
         both = self.rows.groupBy("slab").cogroup(stage(facts, "slab-facts").groupBy("slab"))
-        return both.applyInArrow(lambda slab, own: _label(step(slab, own), slab), _labelled(schema))
+        return both.applyInArrow(lambda slab, own: _finish(step(slab, own), slab), _labelled(schema))
 
     def consult(
         self,
@@ -101,7 +103,8 @@ class Slabs:
         return self.map_with(answers, receive, schema)
 
 
-def _label(rows: pa.Table, slab: pa.Table) -> pa.Table:
+def _finish(rows: pa.Table, slab: pa.Table) -> pa.Table:
+    release_memory()
     return rows.append_column("slab", pa.repeat(slab["slab"][0], rows.num_rows))
 
 
