@@ -66,4 +66,5 @@ def test_the_report_digests_unescaped_text(spark):
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (transcript, targets)]
     report = chat_report(turns)
     assert tuples(report, "n_turns", "loss_chars", "turns_sha256", "loss_sha256") == [(3, len(targets), *digests)]
+    assert chat_report(turns)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert chat_report(turns.limit(0)).count() == 0

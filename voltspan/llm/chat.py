@@ -1,15 +1,15 @@
 """Format conversations as training windows that fit a token budget, with a loss mask."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from voltspan.functions.columns import derive, named
-from voltspan.functions.scans import running_count, running_sum, total
+from voltspan.functions.scans import following, previous, running_count, running_sum, upcoming
 from voltspan.llm.expressions import let, quoted, running_totals
-from voltspan.operators.joins import salted_join
-from voltspan.operators.timeline import Timeline
-from voltspan.workspace import stage
+from voltspan.operators.joins import lookup_join
+from voltspan.operators.timeline import BLOCK, Timeline
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -24,7 +24,7 @@ TEMPLATE_TOKENS = 5
 @dataclass(frozen=True)
 class WindowBudget:
     """A window holds up to ``tokens`` tokens, of which up to ``history_tokens`` repeat up to
-    ``history_turns`` turns of the windows before it."""
+    ``history_turns`` turns of the window before it."""
 
     tokens: int = 1024
     history_tokens: int = 256
@@ -46,14 +46,7 @@ def format_conversations(
     Null roles and texts are empty. Null turn numbers come last, ties are ordered by role and text, and
     repeated rows are turns of their own. Rows without a ``conv_id`` are left out; other columns are ignored.
     """
-    placed = stage(_place_turns(turns, budget, text_tokens), "turns")
-    windows = placed.groupBy("conv_id", "window", "room").agg(
-        *named(first_turn="min(turn_no)", first_token="min(start)", last_token="max(end)")
-    )
-    windows = stage(windows, "windows")
-    new = derive(placed, is_new="true")
-    repeated = derive(_context(placed, windows, budget), is_new="false")
-    members = repeated.unionByName(new.select(repeated.columns))
+    members = _members(_place_turns(turns, budget, text_tokens), budget)
     gathered = members.groupBy("conv_id", "window").agg(
         *named(
             first_turn="min(IF(is_new, turn_no, NULL))",
@@ -88,6 +81,7 @@ def unescape(text: str) -> str:
     return f"regexp_replace({text}, {quoted(r'<\\(?=\\*+\|)')}, '<')"
 
 
+_TURN = "struct(turn_no, role, text, tokens)"
 _RENDERED_TURN = rf"""struct(
     turn_no,
     {quoted(TURN_START)} || url_encode(role) || '\n' AS head,
@@ -95,7 +89,7 @@ _RENDERED_TURN = rf"""struct(
     is_new AND role = 'assistant' AS is_target)"""
 
 
-def _place_turns(turns: DataFrame, budget: WindowBudget, text_tokens: str) -> DataFrame:
+def _place_turns(turns: DataFrame, budget: WindowBudget, text_tokens: str) -> Timeline:
     """Give each turn its token range after the system turn, and from that its window.
 
     ``room`` is the budget less the system turn. Turns that start in the same ``stride`` share a window,
@@ -111,38 +105,48 @@ def _place_turns(turns: DataFrame, budget: WindowBudget, text_tokens: str) -> Da
             text="coalesce(text, '')",
         ),
     )
-    summed = (
+    stands_alone = "start % stride > 0 AND end - (start - start % stride) > room"
+    return (
         Timeline.of(cleaned, order=("unnumbered", "turn", "role", "text", "tokens"), keys=("conv_id",))
-        .scan(turn_no=running_count(), through=running_sum("tokens"), n_turns=total("1"))
+        .scan(turn_no=running_count(), through=running_sum("tokens"))
         .derive(is_system="turn_no = 1 AND role = 'system'")
         .scan(system_tokens=running_sum("IF(is_system, tokens, 0)"))
-        .rows
+        .derive(
+            start="greatest(through - tokens - system_tokens, 0)",
+            end="through - system_tokens",
+            room=f"{budget.tokens} - system_tokens",
+        )
+        .derive(stride=f"greatest(room - {budget.history_tokens}, room DIV 2, 1)")
+        .derive(window=f"2 * (start DIV stride) + IF({stands_alone}, 1, 0)")
     )
-    ranges = derive(
-        summed,
-        start="greatest(through - tokens - system_tokens, 0)",
-        end="through - system_tokens",
-        room=f"{budget.tokens} - system_tokens",
+
+
+def _members(placed: Timeline, budget: WindowBudget) -> DataFrame:
+    """Each turn in its own window and, if it fits, as history in the next; and the retained system turns."""
+    opens, closing_end = "NOT (window <=> window_before)", "IF(window <=> window_after, NULL, end)"
+    opening = f"struct(window, turn_no, start, coalesce({closing_end}, later_end) AS end)"
+    linked = (
+        placed.scan(window_before=previous("window"), window_after=following("window"))
+        .scan(later_end=upcoming(closing_end))
+        .scan(next_window=upcoming(f"IF({opens}, {opening}, NULL)"))
+        .transform_blocks(_with_system_turn)
     )
-    strides = derive(ranges, stride=f"greatest(room - {budget.history_tokens}, room DIV 2, 1)")
-    stands_alone = "start % stride > 0 AND end - (start - start % stride) > room"
-    placed = derive(strides, window=f"2 * (start DIV stride) + IF({stands_alone}, 1, 0)")
-    kept = ("turn_no", "n_turns", "role", "text", "tokens", "is_system", "start", "end", "room", "window")
-    return placed.select("conv_id", *kept)
-
-
-def _context(placed: DataFrame, windows: DataFrame, budget: WindowBudget) -> DataFrame:
-    """The turns that each window repeats."""
-    later = windows.where("first_turn > 1")
-    earlier = placed.drop("window", "room")
-    systems = earlier.where("is_system")
-    sizes = systems.select("conv_id", *named(count="n_turns"))
-    retained = salted_join(later, systems, "conv_id", ["window"], sizes=sizes)
-    recent = f"explode(sequence(greatest(first_turn - {budget.history_turns}, 1), first_turn))"
-    fits = f"first_token - start <= {budget.history_tokens} AND last_token - start <= room"
-    history = derive(later, turn_no=recent).where("turn_no < first_turn").join(earlier, ["conv_id", "turn_no"])
-    both = retained.unionByName(history.where(f"NOT is_system AND {fits}"))
-    return both.select("conv_id", "window", "turn_no", "role", "text", "tokens")
+    is_history = f"""NOT is_system AND next_window.turn_no - turn_no <= {budget.history_turns}
+        AND next_window.start - start <= {budget.history_tokens} AND next_window.end - start <= room"""
+    uses = f"""stack(3,
+        window, true, {_TURN},
+        next_window.window, false, IF({is_history}, {_TURN}, NULL),
+        window, false, IF({opens} AND turn_no > 1, system_turn, NULL)) AS (window, is_new, member)"""
+    members = linked.rows.selectExpr("conv_id", uses).where("member IS NOT NULL")
+    return members.select("conv_id", "window", "is_new", "member.*")
+
+
+def _with_system_turn(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+    """A text has no bounded size, so the blocks of a hot conversation get it by a join and not as a carry."""
+    if BLOCK in partition:
+        systems = rows.where("is_system").select("conv_id", *named(system_turn=_TURN))
+        return lookup_join(rows, systems, "conv_id", ["turn_no"], "left")
+    return derive(rows, system_turn=f"max(IF(is_system, {_TURN}, NULL)) OVER (PARTITION BY conv_id)")
 
 
 def _loss_spans() -> str:
