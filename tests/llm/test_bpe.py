@@ -37,6 +37,16 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, vocabulary, small_
     assert all(row.packed_ids == struct.pack(f"<{len(row.token_ids)}I", *row.token_ids) for row in found)
 
 
+def test_every_code_point_is_encoded_as_by_the_library(spark, vocabulary):
+    # After a letter or digit 's is one token; any other sign takes the apostrophe from it.
+    probes = [f"{code:c}'s" for code in (*range(0xD800), *range(0xE000, 0x110000))]
+    rows = [(start, "".join(probes[start : start + 4096])) for start in range(0, len(probes), 4096)]
+    ids = library_encoder(vocabulary)
+    found = encode(table(spark, rows), vocabulary).toArrow().sort_by("doc_id")["token_ids"]
+    for (start, text), own in zip(rows, found, strict=True):
+        assert own.values.equals(pa.array(ids(text), pa.int32())), start
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_replay_is_exact_even_if_ranks_are_out_of_training_order(seed):
     rng = random.Random(seed)

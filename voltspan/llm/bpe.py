@@ -18,7 +18,16 @@ import regex
 from pyspark.sql import DataFrame
 
 from voltspan.functions.columns import named
-from voltspan.llm.batches import offsets_of, pack, prefer_small_batches, ranges, regroup, release_memory, unpack
+from voltspan.llm.batches import (
+    as_bytes,
+    offsets_of,
+    pack,
+    prefer_small_batches,
+    ranges,
+    regroup,
+    release_memory,
+    unpack,
+)
 
 # The rule by which the common byte-level vocabularies cut a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,6 +38,9 @@ _RESULT_BYTES = 1 << 20
 
 _NONE = -1
 
+# A private-use character: no letter, digit or space in any version of Unicode.
+_STAND_IN = "\ue000"
+
 
 class Vocabulary:
     """Tokens by their bytes. A token's id is also the rank of the merge that makes it."""
@@ -37,6 +49,7 @@ class Vocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte")
         self.pattern = pattern
+        self._too_new = _too_new_characters()
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
@@ -55,6 +68,19 @@ class Vocabulary:
             entries = (line.split() for line in lines if line.strip())
             return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    def split(self, texts: pa.ChunkedArray) -> pa.ListArray:
+        """The words of each text. Characters that are too new are split as the unassigned ones they once were."""
+        pattern = regex.compile(self.pattern)
+
+        def words_of(text: bytes, masked: bytes) -> list[str]:
+            characters = text.decode(errors="replace")
+            if masked == text:
+                return pattern.findall(characters)
+            return [characters[word.start() : word.end()] for word in pattern.finditer(masked.decode(errors="replace"))]
+
+        masked = pc.replace_substring_regex(texts, self._too_new, _STAND_IN)
+        return pa.array(map(words_of, as_bytes(texts), as_bytes(masked)), pa.list_(pa.string()), size=len(texts))
+
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges into, or -1."""
         pairs = left.astype(np.int64) << 32 | right
@@ -119,11 +145,9 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary, with_decoded: bool) -> Data
 
 def _encode_texts(docs: pa.Table, vocabulary: Vocabulary) -> Iterator[tuple[pa.Array, pa.ListArray]]:
     """The ids of the documents and their tokens, a few documents at a time."""
-    find_words = regex.compile(vocabulary.pattern).findall
     parts, words = [], []
     for part in regroup(docs.to_batches(), "text", _RESULT_BYTES):
-        texts = (text.decode(errors="replace") for text in part["text"].cast(pa.binary()).to_pylist())
-        split = pa.array(map(find_words, texts), pa.list_(pa.string()), size=part.num_rows)
+        split = vocabulary.split(part["text"])
         parts.append((part["doc_id"].combine_chunks(), split.offsets.to_numpy()))
         words.append(split.values)
     words = pa.concat_arrays(words).dictionary_encode()
@@ -135,6 +159,19 @@ def _encode_texts(docs: pa.Table, vocabulary: Vocabulary) -> Iterator[tuple[pa.A
         yield doc_ids, pa.ListArray.from_arrays(tokens.offsets.take(word_offsets), tokens.values)
 
 
+def _too_new_characters() -> str:
+    """A character class of the letters and digits that ``regex`` knows and Arrow does not.
+
+    Arrow follows Unicode 16, as tiktoken does, while ``regex`` adopts each new version at once.
+    """
+    everything = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    codes = set(map(ord, known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist()))
+    firsts = sorted(code for code in codes if code - 1 not in codes)
+    lasts = sorted(code for code in codes if code + 1 not in codes)
+    return "[" + _STAND_IN + "".join(f"{first:c}-{last:c}" for first, last in zip(firsts, lasts)) + "]"
+
+
 class MergeReplay:
     """Non-empty words as linked lists of tokens, with an inverted index from each merge to its places.
 
