@@ -52,6 +52,13 @@ def test_contamination_equals_brute_force(spark, as_at_scale):
     assert [row[-1] for row in found[:6]] == [True, False, False, False, True, True]
 
 
+def test_a_short_answer_that_many_items_share_and_one_text_repeats(spark):
+    docs = table(spark, [(1, "yes " * 50_000), (2, "no")])
+    items = table(spark, [(item_id, "Yes.") for item_id in range(20_000)], ITEMS)
+    found = tuples(contamination(docs, items), "doc_id", "n_hit", "item_ids")
+    assert found == [(1, 50_000, list(range(20_000))), (2, 0, [])]
+
+
 def test_empty_tables(spark):
     docs, items = table(spark, [(1, "some words")]), table(spark, [(1, "some words")], ITEMS)
     assert tuples(contamination(docs, items.limit(0)), "n_words", "n_hit", "contaminated") == [(2, 0, False)]

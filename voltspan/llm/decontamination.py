@@ -38,9 +38,7 @@ def contamination(
     target = scratch_path(spark, "contamination")
     with scratch_scope(spark):
         index = index or PositionalIndex.build(docs, scratch_path(spark, "index"))
-        found = stage(item_matches(index, benchmark, window_words), "item-matches")
-        spans, items = "sort_array(collect_set(struct(start, end)))", "sort_array(collect_set(item_id))"
-        hits = found.groupBy("doc_id").agg(*named(hit_spans=spans, item_ids=items))
+        hits = _hits(index, benchmark, window_words)
         ids = docs.select("doc_id").dropna().distinct()
         report = derive(
             ids.join(index.lengths(), "doc_id", "left").join(hits, "doc_id", "left"),
@@ -53,12 +51,20 @@ def contamination(
         return save(report.select("doc_id", "n_words", "n_hit", "hit_spans", "item_ids", *verdict), target)
 
 
-def item_matches(index: PositionalIndex, benchmark: DataFrame, window_words: int = 13) -> DataFrame:
-    """``(doc_id, item_id, start, end)`` for every occurrence of a window of an item, in word positions."""
+def _hits(index: PositionalIndex, benchmark: DataFrame, window_words: int) -> DataFrame:
+    """``(doc_id, hit_spans, item_ids)`` of the documents that hold a window of some item.
+
+    Items are looked up once per document and phrase. A short answer may be thousands of items and
+    occur thousands of times in one text, and the two must not be multiplied.
+    """
     phrases_of_item = shingles(terms_of("coalesce(text, '')"), window_words)
     windows = benchmark.select("item_id", *named(phrase=f"explode({phrases_of_item})")).distinct()
     phrases = derive(windows.select("phrase").distinct(), query_id="monotonically_increasing_id()")
     phrases = stage(phrases, "phrases")
-    found = stage(index.phrase_matches(phrases.select("query_id", *named(terms="split(phrase, ' ')"))), "matches")
+    found = index.phrase_matches(phrases.select("query_id", *named(terms="split(phrase, ' ')")))
+    per_document = named(hit_spans="sort_array(collect_list(struct(start, end)))", quoted="collect_set(query_id)")
+    hits = stage(found.groupBy("doc_id").agg(*per_document), "hits")
     owners = stage(windows.join(phrases, "phrase").select("query_id", "item_id"), "phrase-items")
-    return salted_join(found, owners, "query_id", ["doc_id", "start"]).select("doc_id", "item_id", "start", "end")
+    quotes = salted_join(hits.select("doc_id", *named(query_id="explode(quoted)")), owners, "query_id", ["doc_id"])
+    items = quotes.groupBy("doc_id").agg(*named(item_ids="sort_array(collect_set(item_id))"))
+    return hits.drop("quoted").join(items, "doc_id")
