@@ -56,6 +56,24 @@ MOD_97 = let(
         (rest, number) -> (rest * IF(number < 10, 10, 100) + number) % 97)""",
 )
 
+# By length, the countries whose IBANs end on a full group of four (ISO 13616 registry).
+_FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+
+
+def _iban_pattern() -> str:
+    """A short last group shows where an IBAN ends. Without one, only its length tells it from a following ``EUR``."""
+    group = r"(?:\x20?[A-Z0-9]{4})"
+    exact = [f"(?:{countries})..{group}{{{length // 4 - 1}}}" for length, countries in _FULL_GROUP_IBANS.items()]
+    any_country = rf"....{group}{{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*exact, any_country])})\b"
+
+
 _PHONE_WORDS = ("phone", "telephone", "tel", "mobile", "cell", "call", "fax")
 _SERIAL_WORDS = ("order", "invoice", "serial", "isbn", "tracking")
 
@@ -87,7 +105,7 @@ RECOGNIZERS = (
     Recognizer("phone", r"\+[0-9][\x20().0-9-]+[0-9]", 0.75, f"length({_DIGITS}) BETWEEN 9 AND 15", _PHONE_WORDS),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         0.85,
         MOD_97,
         supported_by=("iban", "account", "bank", "transfer"),
