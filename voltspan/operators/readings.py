@@ -13,6 +13,7 @@ from voltspan.functions.times import (
     floor_time,
     seconds_between,
 )
+from voltspan.operators.task_sizes import aggregate_spread
 from voltspan.operators.timeline import Timeline
 from voltspan.schemas import SENSOR_COLUMNS
 
@@ -89,17 +90,13 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
         f"NOT min({name}) <=> max({name}) OR count({name}) NOT IN (0, count(*))"
         for name in SENSOR_COLUMNS
     ]
-    return (
-        usable(readings)
-        .groupBy("vehicle_id", "ts")
-        .agg(
-            *named(
-                seq="max(seq)",
-                **{name: f"max_by({name}, seq)" for name in SENSOR_COLUMNS},
-                copies="count(*)",
-                conflicting=" OR ".join(differs),
-            )
-        )
+    return aggregate_spread(
+        usable(readings),
+        ("vehicle_id", "ts"),
+        seq="max(seq)",
+        **{name: f"max_by({name}, seq)" for name in SENSOR_COLUMNS},
+        copies="count(*)",
+        conflicting=" OR ".join(differs),
     )
 
 
