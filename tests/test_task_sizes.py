@@ -6,9 +6,14 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.compare import assert_matches_sql, tuples
+from voltspan.functions.scans import running_count
 from voltspan.operators.readings import dedupe_readings
+from voltspan.operators.resume import DETECTOR_STATE, continue_timeline
+from voltspan.operators.sessions import STREAM_RULE, mark_cuts
+from voltspan.operators.timeline import MIN_HOT_ROWS_SETTING, Timeline
 from voltspan.plans import readings_sql
 from voltspan.plans.catalog import QUERIES
+from voltspan.workspace import empty_table
 
 ROWS_PER_TASK = 500
 
@@ -70,3 +75,29 @@ def test_spread_deduplication_matches_its_definition(spark, awkward_archive):
     result = QUERIES["dedupe_readings"](sized_session(spark, 100), awkward_archive)
     assert result.rdd.getNumPartitions() > 2
     assert_matches_sql(result, readings_sql.DEDUPE_READINGS, awkward_archive)
+
+
+def micro_batch(readings: DataFrame) -> Timeline:
+    return continue_timeline(empty_table(readings.sparkSession, DETECTOR_STATE), readings, ["seq"])
+
+
+@pytest.mark.parametrize("count", [3_000, 12_000])
+def test_a_larger_micro_batch_makes_no_larger_tasks(sized, count):
+    rows = micro_batch(readings_of(sized, count)).rows
+    assert largest_task(rows) <= 2 * ROWS_PER_TASK
+    assert rows.count() == count
+
+
+def test_a_hot_vehicle_gets_the_tasks_it_needs_and_rejoins_without_crowding_the_others(sized):
+    sized.conf.set(MIN_HOT_ROWS_SETTING, "1000")
+    timeline = micro_batch(readings_of(sized, 6_000, vehicle="IF(id % 2 = 0, -1, id DIV 50)", step="id"))
+    assert largest_task(timeline.split) <= 2 * ROWS_PER_TASK
+    rejoined = timeline.where("vehicle_id <> '-1' OR seq = 0").scan(pos=running_count())
+    assert rejoined.split is None
+    assert largest_task(rejoined.rows) <= 2 * ROWS_PER_TASK
+
+
+def test_a_hot_vehicle_with_few_stretches_is_debounced_in_blocks(sized):
+    sized.conf.set(MIN_HOT_ROWS_SETTING, "1000")
+    timeline = Timeline.of(readings_of(sized, 1_000, vehicle="0", step="id"), ["seq"])
+    assert mark_cuts(timeline, STREAM_RULE).split is not None

@@ -123,9 +123,11 @@ def mark_cuts(readings: Timeline, rule: SessionRule) -> Timeline:
     """
     given = set(readings.columns).difference(() if rule.temperatures else TEMPERATURE_COLUMNS)
     absent = {name: f"CAST(NULL AS {kind})" for name, kind in _OPTIONAL.items() if name not in given}
+    # Staging keeps hot vehicles split however few their stretches, which debouncing takes apart again.
     stretches = (
         condense(readings, rule)
         .derive(**absent)
+        .staged()
         .scan(sign_before=previous("sign"), next_ts=following("ts"))
     )
     confirmed = f"IF(saved.opening IS NULL, confirmed, {direction('saved.opening.current_a')})"
