@@ -11,7 +11,7 @@ from voltspan.operators.readings import dedupe_readings
 from voltspan.operators.resume import DETECTOR_STATE, continue_timeline
 from voltspan.operators.sessions import STREAM_RULE, mark_cuts
 from voltspan.operators.timeline import MIN_HOT_ROWS_SETTING, Timeline
-from voltspan.plans import readings_sql
+from voltspan.plans import readings_sql, streams_sql
 from voltspan.plans.catalog import QUERIES
 from voltspan.workspace import empty_table
 
@@ -101,3 +101,10 @@ def test_a_hot_vehicle_with_few_stretches_is_debounced_in_blocks(sized):
     sized.conf.set(MIN_HOT_ROWS_SETTING, "1000")
     timeline = Timeline.of(readings_of(sized, 1_000, vehicle="0", step="id"), ["seq"])
     assert mark_cuts(timeline, STREAM_RULE).split is not None
+
+
+def test_spread_session_stream_matches_its_definition(spark, awkward_archive):
+    result = QUERIES["stream_sessions"](sized_session(spark, 200), awkward_archive)
+    files_per_micro_batch = Counter(file.rpartition("/")[0] for file in result.inputFiles())
+    assert max(files_per_micro_batch.values()) > 2
+    assert_matches_sql(result, streams_sql.STREAM_SESSIONS, awkward_archive)

@@ -13,6 +13,7 @@ from voltspan.functions.columns import clamp, derive
 from voltspan.functions.times import DAY_S, epoch_seconds, time_literal
 from voltspan.models.features import fit_least_squares, time_of_day, with_features
 from voltspan.operators.readings import dedupe_readings
+from voltspan.operators.task_sizes import spread
 from voltspan.workspace import stage
 
 HORIZON_S = 600
@@ -39,7 +40,8 @@ def temperature_examples(readings: DataFrame) -> DataFrame:
     midnight are lent to the neighbouring day so that its frames are whole.
     """
     reach_s = HORIZON_S + TOLERANCE_S
-    kept = dedupe_readings(readings.where(f"temp_max <= {PROBE_CEILING}")).selectExpr(
+    probed = readings.where(f"temp_max <= {PROBE_CEILING}")
+    kept = dedupe_readings(probed).selectExpr(
         "vehicle_id",
         "ts",
         "temp_max",
@@ -52,7 +54,7 @@ def temperature_examples(readings: DataFrame) -> DataFrame:
     ahead = f"{window} {HORIZON_S} FOLLOWING AND {reach_s} FOLLOWING"
     behind = f"{window} {LOOK_BACK_S} PRECEDING AND CURRENT ROW"
     framed = derive(
-        derive(kept, day=f"explode({days})"),
+        spread(derive(kept, day=f"explode({days})"), ("vehicle_id", "day"), probed.count()),
         actual_temp=f"first(temp_max) OVER ({ahead})",
         recent_rise=f"DOUBLE(temp_max) - first(temp_max) OVER ({behind})",
         recent_heating=f"avg(amps * amps) OVER ({behind})",
