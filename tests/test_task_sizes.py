@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.compare import assert_matches_sql, tuples
 from voltspan.functions.scans import running_count
+from voltspan.models.temperature import temperature_examples
 from voltspan.operators.readings import dedupe_readings
 from voltspan.operators.resume import DETECTOR_STATE, continue_timeline
 from voltspan.operators.sessions import STREAM_RULE, mark_cuts
@@ -108,3 +109,11 @@ def test_spread_session_stream_matches_its_definition(spark, awkward_archive):
     files_per_micro_batch = Counter(file.rpartition("/")[0] for file in result.inputFiles())
     assert max(files_per_micro_batch.values()) > 2
     assert_matches_sql(result, streams_sql.STREAM_SESSIONS, awkward_archive)
+
+
+@pytest.mark.parametrize("count", [3_000, 12_000])
+def test_more_temperature_examples_make_no_larger_tasks(sized, count):
+    """Of each vehicle's 25 readings, the first five have another one ten minutes later."""
+    examples = temperature_examples(readings_of(sized, count))
+    assert largest_task(examples) <= 2 * ROWS_PER_TASK / 5
+    assert examples.count() == count / 5
