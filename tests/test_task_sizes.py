@@ -6,17 +6,20 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.compare import assert_matches_sql, tuples
+from voltspan.functions.columns import derive
 from voltspan.functions.scans import running_count
 from voltspan.models.temperature import temperature_examples
 from voltspan.operators.readings import dedupe_readings
 from voltspan.operators.resume import DETECTOR_STATE, continue_timeline
 from voltspan.operators.sessions import STREAM_RULE, mark_cuts
+from voltspan.operators.task_sizes import spread
 from voltspan.operators.timeline import MIN_HOT_ROWS_SETTING, Timeline
 from voltspan.plans import readings_sql, streams_sql
 from voltspan.plans.catalog import QUERIES
 from voltspan.workspace import empty_table
 
 ROWS_PER_TASK = 500
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def sized_session(spark: SparkSession, rows_per_task: int) -> SparkSession:
@@ -117,3 +120,25 @@ def test_more_temperature_examples_make_no_larger_tasks(sized, count):
     examples = temperature_examples(readings_of(sized, count))
     assert largest_task(examples) <= 2 * ROWS_PER_TASK / 5
     assert examples.count() == count / 5
+
+
+@pytest.mark.parametrize(
+    ("operator", "current", "share"), [(temperature_examples, "amps", 1 / 5), (dedupe_readings, "current_a", 1)]
+)
+def test_a_wide_shuffle_is_fed_by_small_input_splits(spark, tmp_path, operator, current, share):
+    """Each reading carries the number of its input split as its current."""
+    session, path = sized_session(spark, 100), str(tmp_path / "readings")
+    readings_of(session, 21_000).write.option("maxRecordsPerFile", 200).parquet(path)
+    readings = derive(session.read.parquet(path), current_a="DOUBLE(spark_partition_id())")
+    rows_per_split = Counter(row[current] for row in operator(readings).collect())
+    assert max(rows_per_split.values()) <= 600 * share
+    assert rows_per_split.total() == 21_000 * share
+
+
+def test_input_splits_are_kept_for_narrow_shuffles_and_never_made_larger(sized):
+    readings = readings_of(sized, 10)
+    spread(readings, ["vehicle_id"], 200 * ROWS_PER_TASK)
+    assert sized.conf.get(MIN_SPLITS_SETTING, None) is None
+    sized.conf.set(MIN_SPLITS_SETTING, "5000")
+    spread(readings, ["vehicle_id"], 1_000 * ROWS_PER_TASK)
+    assert sized.conf.get(MIN_SPLITS_SETTING) == "5000"
